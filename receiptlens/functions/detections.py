@@ -1,7 +1,7 @@
 """Questions about one receipt's list of detections, answered inside its row without a shuffle.
 
-Each function takes only the fields it needs from the list, so Parquet scans skip the boxes, which
-are most of the bytes.
+The detections come as parallel lists, such as ``texts`` and ``confs``. A scan then reads only the
+lists that are used and can skip the boxes, which are most of the bytes.
 """
 
 from pyspark.sql import Column
@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from receiptlens.functions.text import LOW_CONFIDENCE, has_digit, is_word, ocr_digits
 
 
-def detection_fields(ocr: Column, *names: str) -> Column:
-    """The detections reduced to the named fields; a null detection has them all null."""
-    return F.arrays_zip(*(ocr[name].alias(name) for name in names))
+def zip_fields(**lists: Column) -> Column:
+    """Parallel lists as one list of structs, whose fields are named after the arguments."""
+    return F.arrays_zip(*(values.alias(name) for name, values in lists.items()))
 
 
-def receipt_words(ocr: Column, *fields: str) -> Column:
+def receipt_words(texts: Column, **fields: Column) -> Column:
     """The words in reading order: ``pos`` in the raw list, trimmed ``text`` and ``fields``."""
     numbered = F.transform(
-        detection_fields(ocr, "text", *fields),
+        zip_fields(text=texts, **fields),
         lambda detection, pos: F.struct(
             pos.alias("pos"),
             F.trim(detection["text"]).alias("text"),
@@ -33,14 +33,14 @@ def list_length(items: Column) -> Column:
     return F.coalesce(F.array_size(items), F.lit(0))
 
 
-def word_count(ocr: Column) -> Column:
+def word_count(texts: Column) -> Column:
     """The number of words."""
-    return list_length(F.filter(ocr["text"], is_word))
+    return list_length(F.filter(texts, is_word))
 
 
-def word_confidences(ocr: Column) -> Column:
+def word_confidences(texts: Column, confs: Column) -> Column:
     """The confidence of every word, nulls kept."""
-    detections = detection_fields(ocr, "text", "conf")
+    detections = zip_fields(text=texts, conf=confs)
     return F.filter(detections, lambda detection: is_word(detection["text"]))["conf"]
 
 

@@ -25,9 +25,18 @@ def with_totals(records: DataFrame, path: Sequence[str] = TOTAL_PATH) -> DataFra
     return with_column_once(annotated, "true_total", normalize_total(F.col("true_total_raw")))
 
 
+def texts_and_totals(records: DataFrame) -> DataFrame:
+    """:func:`with_totals`, with the lists ``texts`` and ``confs`` in place of ``ocr``.
+
+    The lists are taken out first, because only then does Spark reliably leave the boxes unread.
+    """
+    lists = records.withColumns({"texts": F.col("ocr.text"), "confs": F.col("ocr.conf")})
+    return with_totals(lists.drop("ocr"))
+
+
 def annotated_receipts(records: DataFrame) -> DataFrame:
-    """The records that have a total, with the columns of :func:`with_totals`."""
-    return with_totals(records).where(F.col("true_total").isNotNull())
+    """The records that have a total, with the columns of :func:`texts_and_totals`."""
+    return texts_and_totals(records).where(F.col("true_total").isNotNull())
 
 
 def receipt_totals(records: DataFrame, path: Sequence[str] = TOTAL_PATH) -> DataFrame:

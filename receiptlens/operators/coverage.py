@@ -9,15 +9,15 @@ from receiptlens.functions.binding import with_column_once
 from receiptlens.functions.detections import (
     any_digits,
     captures,
-    detection_fields,
     digit_strings,
     embeds,
     reads_as,
     word_confidences,
+    zip_fields,
 )
 from receiptlens.functions.ratios import percent
 from receiptlens.functions.text import text_shape
-from receiptlens.operators.annotations import annotated_receipts, with_totals
+from receiptlens.operators.annotations import annotated_receipts, texts_and_totals
 from receiptlens.schemas import RECEIPT
 
 
@@ -58,7 +58,7 @@ def total_coverage(records: DataFrame) -> DataFrame:
     Both flags are null if OCR read no digit at all. This equals the two ``total_match`` joins but
     works inside each record.
     """
-    texts, total = F.col("ocr.text"), F.col("true_total")
+    texts, total = F.col("texts"), F.col("true_total")
     comparable = any_digits(texts)
     return annotated_receipts(records).select(
         *RECEIPT,
@@ -69,7 +69,7 @@ def total_coverage(records: DataFrame) -> DataFrame:
 
 
 def _hit_counts() -> list[Column]:
-    texts, total = F.col("ocr.text"), F.col("true_total")
+    texts, total = F.col("texts"), F.col("true_total")
     return [
         F.count_if(captures(texts, total)).alias("exact_hits"),
         F.count_if(embeds(texts, total)).alias("substring_hits"),
@@ -80,7 +80,7 @@ def capture_rate(records: DataFrame, by: Sequence[str] = ("split",)) -> DataFram
     """The share of receipts with a total on which OCR read it, exactly and as a substring."""
     checked = F.col("checked")
     return (
-        with_totals(records)
+        texts_and_totals(records)
         .groupBy(*by)
         .agg(F.count("true_total").alias("checked"), *_hit_counts())
         .withColumns(
@@ -96,7 +96,7 @@ def capture_by_total_format(records: DataFrame) -> DataFrame:
     """Hits by the way the total is written, which shows the formats that matching loses."""
     raw = F.col("true_total_raw")
     return (
-        with_totals(records)
+        texts_and_totals(records)
         .where(raw.isNotNull())
         .groupBy(text_shape(raw).alias("shape"))
         .agg(F.count("*").alias("receipts"), F.count("true_total").alias("parsed"), *_hit_counts())
@@ -110,16 +110,16 @@ def capture_by_confidence_cutoff(
 
     A word without a confidence survives every cutoff. All cutoffs are counted in one pass.
     """
-    ocr, total = F.col("ocr"), F.col("true_total")
+    texts, confs, total = F.col("texts"), F.col("confs"), F.col("true_total")
 
     def strength(conf: Column) -> Column:
         return F.coalesce(conf, F.lit(float("inf")))
 
-    matches = F.filter(detection_fields(ocr, "text", "conf"), lambda d: reads_as(d["text"], total))
-    receipts = with_totals(records).select(
+    matches = F.filter(zip_fields(text=texts, conf=confs), lambda d: reads_as(d["text"], total))
+    receipts = texts_and_totals(records).select(
         total.isNotNull().alias("has_total"),
         F.array_max(F.transform(matches["conf"], strength)).alias("best_match"),
-        F.transform(word_confidences(ocr), strength).alias("strengths"),
+        F.transform(word_confidences(texts, confs), strength).alias("strengths"),
     )
     words = receipts.select(
         "has_total", "best_match", F.posexplode_outer("strengths").alias("nth", "strength")

@@ -79,9 +79,8 @@ def record_features(
     further receipt columns to repeat on each row.
     """
     own_size = ("width", "height") if sizes is None else ()
-    receipts = records.select(
-        *RECEIPT, *own_size, *keep, receipt_words(F.col("ocr"), "box").alias("words")
-    )
+    words = receipt_words(F.col("ocr.text"), box=F.col("ocr.box")).alias("words")
+    receipts = records.select(*RECEIPT, *own_size, *keep, words)
     if sizes is not None:
         receipts = attach_page_size(receipts, sizes)
     return describe_layout(words_with_neighbours(receipts).withColumn("rect", word_rect()), keep)

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from receiptlens.functions.detections import captures, reads_as
+from receiptlens.functions.detections import captures, reads_as, zip_fields
 from receiptlens.functions.labels import OTHER, TOTAL, tag
 from receiptlens.functions.ratios import f1_score, percent, ratio_or_zero
 from receiptlens.functions.text import amount_order, ascii_upper, is_price_like, without_separators
@@ -104,7 +104,9 @@ def chained_accuracy(
     ``top_right`` counts those whose highest-scoring word is the total and is tagged.
     """
     total = F.col("true_total")
-    annotated = with_totals(records).withColumn("is_captured", captures(F.col("ocr.text"), total))
+    texts, boxes = F.col("ocr.text"), F.col("ocr.box")
+    annotated = with_totals(records.withColumn("ocr", zip_fields(text=texts, box=boxes)))
+    annotated = annotated.withColumn("is_captured", captures(texts, total))
     keep = [name for name in (*by, "true_total", "is_captured") if name not in RECEIPT]
     receipts = predicted_totals(score_tokens(record_features(annotated, sizes, keep), tagger), keep)
     counts = receipts.groupBy(*by).agg(

@@ -27,12 +27,12 @@ MATCH_MODES = ("exact", "substring")
 
 def uncaptured_receipts(records: DataFrame) -> DataFrame:
     """The records with a total that no detection's digits equal."""
-    return annotated_receipts(records).where(~captures(F.col("ocr.text"), F.col("true_total")))
+    return annotated_receipts(records).where(~captures(F.col("texts"), F.col("true_total")))
 
 
 def loosely_missed_receipts(records: DataFrame) -> DataFrame:
     """The records that hold numbers, none of which even contains their total."""
-    texts = F.col("ocr.text")
+    texts = F.col("texts")
     return annotated_receipts(records).where(
         any_digits(texts) & ~embeds(texts, F.col("true_total"))
     )
@@ -45,7 +45,7 @@ def missed_totals(records: DataFrame, modes: Sequence[str] = MATCH_MODES) -> Dat
     """
     if unknown := set(modes) - set(MATCH_MODES):
         raise ValueError(f"unknown match modes {sorted(unknown)}; choose from {MATCH_MODES}")
-    texts, total, numbers = F.col("ocr.text"), F.col("true_total"), F.col("ocr_numbers")
+    texts, total, numbers = F.col("texts"), F.col("true_total"), F.col("ocr_numbers")
     embedded = F.exists(numbers, lambda number: number.contains(total))
     missed_modes = F.when(embedded, F.lit(["exact"])).otherwise(F.lit(list(MATCH_MODES)))
     return (
@@ -61,7 +61,7 @@ def _uncaptured_words(records: DataFrame) -> DataFrame:
     """Each uncaptured receipt's ``words`` and, aligned with them, their ``digits``."""
     return (
         uncaptured_receipts(records)
-        .select(*RECEIPT, "true_total", receipt_words(F.col("ocr")).alias("words"))
+        .select(*RECEIPT, "true_total", receipt_words(F.col("texts")).alias("words"))
         .withColumn("digits", F.transform("words.text", ocr_digits))
     )
 
@@ -105,14 +105,18 @@ def fragmented_totals(records: DataFrame) -> DataFrame:
     )
 
 
+def _doubtful_words(texts: Column, confs: Column) -> Column:
+    return low_confidence_count(word_confidences(texts, confs))
+
+
 def rescan_queue(records: DataFrame, per_store: int = 5) -> DataFrame:
     """Each shop's uncaptured receipts with the highest share of low-confidence words.
 
     Spark applies the rank limit inside every task before the shuffle, so even the largest shop
     sends only ``per_store`` rows from each.
     """
-    ocr = F.col("ocr")
-    low_share = F.try_divide(low_confidence_count(word_confidences(ocr)), word_count(ocr))
+    texts, confs = F.col("texts"), F.col("confs")
+    low_share = F.try_divide(_doubtful_words(texts, confs), word_count(texts))
     worst_first = Window.partitionBy("store_id").orderBy(F.desc("low_share"), *RECEIPT)
     return (
         uncaptured_receipts(records)
@@ -129,20 +133,23 @@ def reread_gain(records: DataFrame, rereads: DataFrame) -> DataFrame:
     Both readings are judged against the stored annotation. The stored side is reduced to a few
     numbers before the join, so its detections aren't shuffled.
     """
-    ocr, total = F.col("ocr"), F.col("true_total")
-    low_conf = low_confidence_count(word_confidences(ocr))
+    texts, total = F.col("texts"), F.col("true_total")
     stored = annotated_receipts(records).select(
         *RECEIPT,
         total,
-        captures(ocr["text"], total).alias("before"),
-        low_conf.alias("low_conf_before"),
+        captures(texts, total).alias("before"),
+        _doubtful_words(texts, F.col("confs")).alias("low_conf_before"),
+    )
+    second = rereads.select(
+        *RECEIPT,
+        F.col("ocr.text").alias("texts"),
+        _doubtful_words(F.col("ocr.text"), F.col("ocr.conf")).alias("low_conf_after"),
     )
-    second = rereads.select(*RECEIPT, ocr["text"].alias("texts"), low_conf.alias("low_conf_after"))
     before, after = F.col("before"), F.col("after")
     outcome = F.when(before & after, "both").when(after, "gained").when(before, "lost")
     return (
         stored.join(second, list(RECEIPT))
-        .withColumn("after", captures(F.col("texts"), total))
+        .withColumn("after", captures(texts, total))
         .select(
             *RECEIPT,
             total,

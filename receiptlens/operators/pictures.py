@@ -140,7 +140,7 @@ def missed_pictures(pictures: DataFrame, engine: Engine) -> DataFrame:
     """
     readings = ocr_images(pictures, engine, keep=("ground_truth", "content"))
     return loosely_missed_receipts(readings).select(
-        *RECEIPT, "content", "true_total", digit_strings(F.col("ocr.text")).alias("first_digits")
+        *RECEIPT, "content", "true_total", digit_strings(F.col("texts")).alias("first_digits")
     )
 
 

@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from receiptlens.functions.detections import (
     captures,
-    detection_fields,
     list_length,
     low_confidence_count,
     word_confidences,
     word_count,
+    zip_fields,
 )
 from receiptlens.functions.ratios import percent
 from receiptlens.functions.text import LOW_CONFIDENCE, is_price_like, is_word, ocr_digits
-from receiptlens.operators.annotations import annotated_receipts, with_totals
+from receiptlens.operators.annotations import annotated_receipts, texts_and_totals
 from receiptlens.operators.tokens import clean_tokens, explode_tokens
 
 # An estimated quantile is an observed value whose rank is off by at most n / QUANTILE_ACCURACY.
@@ -32,10 +32,10 @@ SKETCH_BITS = 15
 
 def corpus_size(records: DataFrame, by: Sequence[str] = ("split",)) -> DataFrame:
     """Receipts, detections, words and parsed totals, which shows what cleaning removes."""
-    sized = with_totals(records).withColumn("n_words", word_count(F.col("ocr")))
+    sized = texts_and_totals(records).withColumn("n_words", word_count(F.col("texts")))
     return sized.groupBy(*by).agg(
         F.count("*").alias("receipts"),
-        F.zeroifnull(F.sum(list_length(F.col("ocr.text")))).alias("detections"),
+        F.zeroifnull(F.sum(list_length(F.col("texts")))).alias("detections"),
         F.zeroifnull(F.sum("n_words")).alias("words"),
         F.count_if(F.col("n_words") > 0).alias("receipts_with_words"),
         F.count("true_total").alias("parsed_totals"),
@@ -46,7 +46,8 @@ def token_flag_counts(
     records: DataFrame, by: Sequence[str] = ("split",), threshold: float = LOW_CONFIDENCE
 ) -> DataFrame:
     """The words that are low in confidence, price-like or both."""
-    detections = records.select(*by, F.inline_outer(detection_fields(F.col("ocr"), "text", "conf")))
+    pairs = zip_fields(text=F.col("ocr.text"), conf=F.col("ocr.conf"))
+    detections = records.select(*by, F.inline_outer(pairs))
     word = is_word(F.col("text"))
     flagged = detections.select(
         *by,
@@ -94,8 +95,9 @@ def _total_figures(amount: Column) -> list[Column]:
 
 
 def _words(records: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per word, holding only the grouping columns and ``conf``."""
-    return records.select(*by, F.explode(word_confidences(F.col("ocr"))).alias("conf"))
+    """One row per word, with the grouping columns, ``text`` and ``conf``."""
+    pairs = zip_fields(text=F.col("ocr.text"), conf=F.col("ocr.conf"))
+    return records.select(*by, F.inline(pairs)).where(is_word(F.col("text")))
 
 
 def confidence_stats(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -114,7 +116,7 @@ def low_confidence_rate(
 
 def words_per_receipt(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Mean, least and greatest length of the receipts that have words."""
-    lengths = records.select(*by, word_count(F.col("ocr")).alias("n_words"))
+    lengths = records.select(*by, word_count(F.col("ocr.text")).alias("n_words"))
     return lengths.groupBy(*by).agg(*_length_figures(F.nullifzero("n_words")))
 
 
@@ -128,10 +130,10 @@ def corpus_report(
     records: DataFrame, by: Sequence[str] = ("split",), threshold: float = LOW_CONFIDENCE
 ) -> DataFrame:
     """Corpus size with the confidence, length and total figures, all from a single pass."""
-    receipts = with_totals(records).select(
+    receipts = texts_and_totals(records).select(
         *by,
         F.col("true_total").cast("double").alias("amount"),
-        word_confidences(F.col("ocr")).alias("confs"),
+        word_confidences(F.col("texts"), F.col("confs")).alias("confs"),
     )
     words = receipts.withColumn("n_words", list_length(F.col("confs"))).select(
         *by, "amount", "n_words", F.posexplode_outer("confs").alias("nth", "conf")
@@ -166,12 +168,12 @@ def ocr_quality(
     records: DataFrame, by: Sequence[str] = ("store_id",), threshold: float = LOW_CONFIDENCE
 ) -> DataFrame:
     """Word confidence and total capture side by side. ``records`` may be a stream."""
-    ocr, confs, total = F.col("ocr"), F.col("confs"), F.col("true_total")
-    receipts = with_totals(records).select(
+    texts, confs, total = F.col("texts"), F.col("confs"), F.col("true_total")
+    receipts = texts_and_totals(records).select(
         *by,
         total,
-        word_confidences(ocr).alias("confs"),
-        captures(ocr["text"], total).alias("is_captured"),
+        word_confidences(texts, confs).alias("confs"),
+        captures(texts, total).alias("is_captured"),
     )
     rated = F.array_compact(confs)
     conf_sum = F.aggregate(rated, F.lit(0.0), lambda so_far, conf: so_far + conf)

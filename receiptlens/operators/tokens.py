@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from receiptlens.functions.detections import detection_fields, reads_as, receipt_words
+from receiptlens.functions.detections import reads_as, receipt_words, zip_fields
 from receiptlens.functions.labels import tag
 from receiptlens.functions.text import LOW_CONFIDENCE, is_word, ocr_digits, price_tokens
 from receiptlens.operators.annotations import with_totals
@@ -22,7 +22,15 @@ def explode_tokens(
     Only the named ``fields`` of a detection are read. ``keep`` names further receipt columns to
     repeat on each row.
     """
-    detections = F.posexplode(detection_fields(F.col("ocr"), *fields)).alias("pos", "detection")
+    return _explode(_only_fields(records, fields), keep)
+
+
+def _only_fields(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return records.withColumn("ocr", zip_fields(**{name: F.col("ocr")[name] for name in fields}))
+
+
+def _explode(records: DataFrame, keep: Sequence[str]) -> DataFrame:
+    detections = F.posexplode("ocr").alias("pos", "detection")
     return records.select(*RECEIPT, *keep, detections).select(*WORD, "detection.*", *keep)
 
 
@@ -77,7 +85,7 @@ def label_tokens(
     records: DataFrame, fields: Sequence[str] = DETECTION_FIELDS, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Every word with its receipt's ``true_total`` and its ``label``, without a shuffle."""
-    tokens = explode_tokens(with_totals(records), fields, keep=(*keep, "true_total"))
+    tokens = _explode(with_totals(_only_fields(records, fields)), (*keep, "true_total"))
     return label_words(clean_tokens(tokens))
 
 
@@ -86,5 +94,6 @@ def replacement_words(records: DataFrame) -> DataFrame:
 
     A record without words gives one row without ``pos``, so that it replaces the old words too.
     """
-    words = F.inline_outer(receipt_words(F.col("ocr"), "conf", "box"))
+    ocr = F.col("ocr")
+    words = F.inline_outer(receipt_words(ocr["text"], conf=ocr["conf"], box=ocr["box"]))
     return label_words(with_totals(records).select(*RECEIPT, *WRITE_ORDER, "true_total", words))

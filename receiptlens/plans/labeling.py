@@ -19,7 +19,7 @@ from receiptlens.operators.writes import (
 from receiptlens.plans.ocr import choose_records
 from receiptlens.schemas import WRITE_ORDER
 from receiptlens.scratch import cached, checkpointed
-from receiptlens.sources import stores
+from receiptlens.sources import files, stores
 from receiptlens.sources.ocr_json import OcrFolder
 
 log = logging.getLogger(__name__)
@@ -82,7 +82,9 @@ def merge_ocr_records(
     """Merge each receipt's current record into the OCR store and return the merged store.
 
     ``action`` tells the receipts that merges have ``inserted`` or ``updated`` from those ``kept``.
+    A store that doesn't exist yet starts empty.
     """
+    files.make_folder(spark, store)
     table = stores.ocr_store(spark, store)
     with _accepted_records(OcrFolder(spark, ocr_folder), quarantine) as records:
         table.upsert(record_changes(records, table.read()))

@@ -25,7 +25,7 @@ from receiptlens.operators.folds import (
 )
 from receiptlens.operators.tagger import count_terms, fit_term_counts
 from receiptlens.plans.training import DEFAULTS, TrainingSettings
-from receiptlens.scratch import cached, small_table
+from receiptlens.scratch import checkpointed, small_table
 
 CANDIDATE_WEIGHTS = (1, 5, 15, 30)
 
@@ -90,18 +90,16 @@ def _run(
 ) -> dict[_Trial, _Outcome]:
     """For each trial, fit to all folds but its own and measure on that one."""
     words = trainable_features(labeled, sizes).withColumn("fold", folds.column)
-    with cached(count_terms(words, by=["fold"])) as counts:
-        # Fill the cache first, or every thread would describe the words for itself.
-        counts.count()
-
-        @inheritable_thread_target(labeled.sparkSession)
-        def run(trial: _Trial) -> _Outcome:
-            measured = F.col("fold") == trial.measured_fold
-            tagger = fit_term_counts(counts.where(~measured), trial.total_weight, epochs)
-            return _outcome(tagger.score_terms(counts.where(measured)))
-
-        with ThreadPoolExecutor(_PARALLEL_FITS) as pool:
-            return dict(zip(trials, pool.map(run, trials)))
+    counts = checkpointed(count_terms(words, by=["fold"]))
+
+    @inheritable_thread_target(labeled.sparkSession)
+    def run(trial: _Trial) -> _Outcome:
+        measured = F.col("fold") == trial.measured_fold
+        tagger = fit_term_counts(counts.where(~measured), trial.total_weight, epochs)
+        return _outcome(tagger.score_terms(counts.where(measured)))
+
+    with ThreadPoolExecutor(_PARALLEL_FITS) as pool:
+        return dict(zip(trials, pool.map(run, trials)))
 
 
 def _outcome(scored_counts: DataFrame) -> _Outcome:

@@ -4,3 +4,28 @@ Queries that store something work in a new folder inside the session's shared fo
 state a query's result, a constant beside the query says it in DuckDB's dialect, over views named
 after the tables, and the tests hold the two against each other.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def catalog() -> dict[str, Query]:
+    """Every query by name: the public functions of this package that return a DataFrame."""
+    modules = [
+        importlib.import_module(module.name)
+        for module in pkgutil.iter_modules(__path__, prefix=f"{__name__}.")
+    ]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and inspect.signature(function).return_annotation is DataFrame
+    }

@@ -18,8 +18,10 @@ from receiptlens.sources import files
 NAME_DIGITS = 4
 
 
-def scan_checked_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read Parquet with a declared schema, refusing files that lack one of its fields.
+def scan_checked_parquet(
+    spark: SparkSession, path: str, schema: StructType, optional: Sequence[str] = ()
+) -> DataFrame:
+    """Read Parquet with a declared schema, refusing files that lack a field not named optional.
 
     Spark would fill a missing field with nulls, and a dataset without ``content`` would pass for
     one of unreadable pictures.
@@ -28,7 +30,7 @@ def scan_checked_parquet(spark: SparkSession, path: str, schema: StructType) ->
         stored = spark.read.parquet(path).columns
     except AnalysisException as error:
         raise FileNotFoundError(f"there are no Parquet files at {path}") from error
-    if missing := [name for name in schema.names if name not in stored]:
+    if missing := [name for name in schema.names if name not in (*stored, *optional)]:
         raise ValueError(f"{path} lacks the fields {missing}; it has {stored}")
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 

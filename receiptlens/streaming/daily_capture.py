@@ -7,6 +7,7 @@ from pyspark.sql.types import DateType, LongType
 
 from receiptlens.operators.profile import ocr_quality
 from receiptlens.schemas import struct_of
+from receiptlens.sources import files
 from receiptlens.sources.keyed_table import KeyedTable
 
 FIGURES = ("receipts", "words", "low_conf_words", "checked", "captured")
@@ -27,6 +28,7 @@ def daily_capture_streams(
     The running sums are the stream's state. They are one small row per day, so they can be kept for
     good and a record counts in its own day however late it comes.
     """
+    files.make_folder(records.sparkSession, table)
 
     def store_changed_days(days: DataFrame, batch_id: int) -> None:
         _table(days.sparkSession, table).upsert(days.withColumn("batch", F.lit(batch_id)))

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from receiptlens.operators.tokens import replacement_words
 from receiptlens.operators.writes import current_records, invalid_writes, parse_writes
 from receiptlens.scratch import cached
+from receiptlens.sources import files
 from receiptlens.sources.stores import add_to_quarantine, labeled_store
 
 
@@ -17,6 +18,7 @@ def labeling_stream(
     The store lets the latest write of a receipt win whenever it arrived. The stream therefore needs
     no state, never reads the store, and may repeat a batch after a stop.
     """
+    files.make_folder(writes.sparkSession, labeled_folder)
 
     def store_batch(batch: DataFrame, _batch_id: int) -> None:
         with cached(batch) as parsed:

@@ -16,6 +16,7 @@ from receiptlens.joins import only_receipts
 from receiptlens.operators.writes import parse_writes, valid_records
 from receiptlens.schemas import RECEIPT, RECEIPT_KEY, struct_of
 from receiptlens.scratch import cached
+from receiptlens.sources import files
 from receiptlens.sources.keyed_table import KeyedTable
 
 DEADLINE = timedelta(hours=1)
@@ -53,6 +54,7 @@ def delay_stream(
     """
     wait = deadline // _MICROSECOND
     log = f"{folder}/events"
+    files.make_folder(pictures.sparkSession, _table(pictures.sparkSession, folder).path)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         spark, at = batch.sparkSession, F.col("at")

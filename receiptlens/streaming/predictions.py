@@ -27,12 +27,12 @@ def prediction_stream(
     Each batch has its own folder, so one that is repeated after a stop adds no row twice. The page
     sizes are cut down to the batch's receipts before they are joined.
     """
+    files.make_folder(records.sparkSession, table)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         words = record_features(batch, only_receipts(sizes, batch))
         predictions = predicted_totals(score_tokens(words, tagger)).select(*PREDICTIONS.names)
-        writer = predictions.write.mode("overwrite").options(**files.MARK_SUCCESS)
-        writer.parquet(f"{table}/batch={batch_id}")
+        predictions.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
     return records.writeStream.foreachBatch(store_batch).option("checkpointLocation", checkpoint)
 
