@@ -1,0 +1 @@
+"""The NumPy arithmetic that a Spark task runs on its share of a layout transformer's batches."""

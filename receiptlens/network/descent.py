@@ -1,0 +1,81 @@
+"""The two training objectives, and AdamW over one task's batches."""
+
+from collections.abc import Callable, Iterable
+from typing import NamedTuple
+
+import numpy as np
+
+from receiptlens.functions.labels import IGNORED_ID
+from receiptlens.network.encoder import Batch, Encoder
+
+# The share of pieces that pretraining hides.
+HIDDEN_SHARE = 0.15
+
+# AdamW's decay rates for the gradient's mean and square, its guard against zero, its weight decay.
+_MEAN_DECAY, _SQUARE_DECAY, _EPSILON, _WEIGHT_DECAY = 0.9, 0.999, 1e-8, 0.01
+
+
+class Loss(NamedTuple):
+    """A weighted sum of cross-entropies, the sum of those weights and the gradient of the mean."""
+
+    total: float
+    weight: float
+    gradient: np.ndarray
+
+
+Objective = Callable[[Encoder, Batch, np.ndarray, np.random.Generator], Loss]
+
+
+def tagging(total_weight: float) -> Objective:
+    """Predict each labeled position's class, with TOTAL counting ``total_weight`` times OTHER."""
+
+    def objective(encoder: Encoder, batch: Batch, labels: np.ndarray, _random) -> Loss:
+        weights = np.where(labels == 1, total_weight, 1) * (labels != IGNORED_ID)
+        return _cross_entropy(encoder, batch, "classes", labels.clip(0), weights)
+
+    return objective
+
+
+def filling_gaps(gap_id: int) -> Objective:
+    """Predict pieces that are hidden behind ``gap_id``. This needs no labels."""
+
+    def objective(encoder: Encoder, batch: Batch, _labels, random: np.random.Generator) -> Loss:
+        hidden = (random.random(batch.input_ids.shape) < HIDDEN_SHARE) * batch.attention_mask
+        gapped = batch._replace(input_ids=np.where(hidden, gap_id, batch.input_ids))
+        return _cross_entropy(encoder, gapped, "hidden_pieces", batch.input_ids, hidden)
+
+    return objective
+
+
+def _cross_entropy(
+    encoder: Encoder, batch: Batch, head: str, targets: np.ndarray, weights: np.ndarray
+) -> Loss:
+    logits, backward = encoder.forward(batch, head)
+    shifted = logits - logits.max(-1, keepdims=True)
+    log_odds = shifted - np.log(np.exp(shifted).sum(-1, keepdims=True))
+    is_target = targets[:, :, None] == np.arange(logits.shape[-1])
+    shares = (weights / (weights.sum() or 1)).astype(logits.dtype)
+    gradient = backward((np.exp(log_odds) - is_target) * shares[:, :, None])
+    return Loss(-float(weights.ravel() @ log_odds[is_target]), float(weights.sum()), gradient)
+
+
+def descend(
+    encoder: Encoder,
+    batches: Iterable[tuple[Batch, np.ndarray]],
+    objective: Objective,
+    learning_rate: float,
+    random: np.random.Generator,
+) -> tuple[np.ndarray, float, float]:
+    """One step per batch from the encoder's weights: the new weights, the loss and its weight."""
+    encoder = Encoder(encoder.n_ids, encoder.weights.copy())
+    mean = square = np.zeros_like(encoder.weights)
+    total = weight = 0.0
+    for step, (batch, labels) in enumerate(batches, start=1):
+        loss = objective(encoder, batch, labels, random)
+        total, weight = total + loss.total, weight + loss.weight
+        mean = _MEAN_DECAY * mean + (1 - _MEAN_DECAY) * loss.gradient
+        square = _SQUARE_DECAY * square + (1 - _SQUARE_DECAY) * loss.gradient**2
+        spread = np.sqrt(square / (1 - _SQUARE_DECAY**step)) + _EPSILON
+        direction = mean / (1 - _MEAN_DECAY**step) / spread
+        encoder.weights -= learning_rate * (direction + _WEIGHT_DECAY * encoder.weights)
+    return encoder.weights, total, weight

@@ -1,0 +1,189 @@
+"""A small transformer encoder over a receipt's sub-words, their boxes and patches of its picture.
+
+Attention is biased by how far apart two pieces are, in reading order and down the page, as in
+"Self-Attention with Relative Position Representations" (Shaw et al., 2018).
+"""
+
+import math
+from collections.abc import Callable
+from typing import NamedTuple
+
+import numpy as np
+
+from receiptlens.functions.boxes import GRID
+from receiptlens.functions.labels import CLASSES
+
+WIDTH, HEADS, BLOCKS = 32, 4, 2
+
+# The page is seen as a grey square of this many pixels a side, cut into square patches.
+PAGE_SIDE, _PATCH_SIDE = 32, 8
+_PATCHES = (PAGE_SIDE // _PATCH_SIDE) ** 2
+
+# Box edges are embedded in steps of this size. Distances beyond the reach count as the reach.
+_EDGE_STEP = 40
+_EDGE_STEPS = GRID // _EDGE_STEP + 1
+_REACH = 12
+
+# Given the gradient of a step's output, adds to the weights' gradient and returns the input's.
+Backward = Callable[[np.ndarray], np.ndarray]
+
+
+class Batch(NamedTuple):
+    """Sequences padded to one length. ``page`` holds each one's picture as values from 0 to 1."""
+
+    input_ids: np.ndarray
+    attention_mask: np.ndarray
+    bbox: np.ndarray
+    page: np.ndarray
+
+
+class Encoder:
+    """The network for piece ids below ``n_ids``. All its ``weights`` are one flat vector."""
+
+    def __init__(self, n_ids: int, weights: np.ndarray | None = None, seed: int = 0) -> None:
+        self.n_ids = n_ids
+        self._shapes = {
+            "pieces": (n_ids, WIDTH),
+            "edges": (4 * _EDGE_STEPS, WIDTH),
+            "patch_places": (_PATCHES, WIDTH),
+            "patch": (_PATCH_SIDE**2, WIDTH),
+            "classes": (WIDTH, len(CLASSES)),
+            "hidden_pieces": (WIDTH, n_ids),
+        }
+        for block in range(BLOCKS):
+            self._shapes |= {
+                f"distances{block}": (3 * (2 * _REACH + 1), HEADS),
+                f"attend{block}": (WIDTH, 3 * WIDTH),
+                f"mix{block}": (WIDTH, WIDTH),
+                f"widen{block}": (WIDTH, 2 * WIDTH),
+                f"narrow{block}": (2 * WIDTH, WIDTH),
+            }
+        self.weights = self._random_weights(seed) if weights is None else weights
+
+    def __call__(self, batch: Batch) -> np.ndarray:
+        """The class logits of every position."""
+        return self.forward(batch, "classes")[0]
+
+    def forward(self, batch: Batch, head: str) -> tuple[np.ndarray, Backward]:
+        """The logits of ``head``, and a function from their gradient to that of the weights."""
+        gradient = np.zeros_like(self.weights)
+        tape = _Tape(self._named(self.weights), self._named(gradient))
+        states, embed_backward = tape.embed(batch)
+        distances, visible = _relations(batch)
+        steps = []
+        for block in range(BLOCKS):
+            change, attend_backward = tape.attend(states, block, distances, visible)
+            states = states + change
+            change, feed_backward = tape.feed_forward(states, block)
+            states = states + change
+            steps += [attend_backward, feed_backward]
+        logits, head_backward = tape.project(states[:, :-_PATCHES], head)
+
+        def backward(d_logits: np.ndarray) -> np.ndarray:
+            d_states = np.pad(head_backward(d_logits), ((0, 0), (0, _PATCHES), (0, 0)))
+            for step in reversed(steps):
+                d_states = d_states + step(d_states)
+            embed_backward(d_states)
+            return gradient
+
+        return logits, backward
+
+    def _named(self, flat: np.ndarray) -> dict[str, np.ndarray]:
+        ends = np.cumsum([math.prod(shape) for shape in self._shapes.values()])
+        parts = zip(self._shapes.items(), np.split(flat, ends))
+        return {name: part.reshape(shape) for (name, shape), part in parts}
+
+    def _random_weights(self, seed: int) -> np.ndarray:
+        size = sum(map(math.prod, self._shapes.values()))
+        weights = np.random.default_rng(seed).normal(0, 0.05, size).astype(np.float32)
+        named = self._named(weights)
+        named["pieces"] *= 6
+        # From the start, each head prefers near pieces, the first strongly and the last hardly.
+        apart = np.tile(np.abs(np.arange(-_REACH, _REACH + 1)), 3)
+        for block in range(BLOCKS):
+            named[f"distances{block}"] -= np.outer(apart, 0.6 ** np.arange(HEADS))
+        return weights
+
+
+def _relations(batch: Batch) -> tuple[np.ndarray, np.ndarray]:
+    """For each pair of positions, the row of the distance table; and which positions are real."""
+    tops = np.pad(batch.bbox[:, :, 1], ((0, 0), (0, _PATCHES)))
+    # Patches lie out of reach of every piece, however much padding there is in between.
+    places = np.arange(tops.shape[1]) + _REACH * (np.arange(tops.shape[1]) >= batch.bbox.shape[1])
+    in_order = (places - places[:, None]).clip(-_REACH, _REACH) + _REACH
+    line = np.sign(tops[:, None, :] - tops[:, :, None]) + 1
+    visible = np.pad(batch.attention_mask, ((0, 0), (0, _PATCHES)), constant_values=1)
+    return line * (2 * _REACH + 1) + in_order, visible.astype(bool)
+
+
+class _Tape(NamedTuple):
+    """The layers. Each returns its output and its :data:`Backward` function."""
+
+    weights: dict[str, np.ndarray]
+    gradients: dict[str, np.ndarray]
+
+    def linear(self, x: np.ndarray, name: str) -> tuple[np.ndarray, Backward]:
+        def backward(d_y: np.ndarray) -> np.ndarray:
+            self.gradients[name] += np.tensordot(x, d_y, ((0, 1), (0, 1)))
+            return d_y @ self.weights[name].T
+
+        return x @ self.weights[name], backward
+
+    def project(self, x: np.ndarray, name: str) -> tuple[np.ndarray, Backward]:
+        """A linear layer whose input is first scaled to a root mean square of 1."""
+        scale = 1 / np.sqrt((x * x).mean(-1, keepdims=True) + 1e-6)
+        unit = x * scale
+        y, linear_backward = self.linear(unit, name)
+
+        def backward(d_y: np.ndarray) -> np.ndarray:
+            d_unit = linear_backward(d_y)
+            return scale * (d_unit - unit * (d_unit * unit).mean(-1, keepdims=True))
+
+        return y, backward
+
+    def embed(self, batch: Batch) -> tuple[np.ndarray, Callable[[np.ndarray], None]]:
+        edges = batch.bbox // _EDGE_STEP + np.arange(4) * _EDGE_STEPS
+        pieces = self.weights["pieces"][batch.input_ids] + self.weights["edges"][edges].sum(2)
+        across = PAGE_SIDE // _PATCH_SIDE
+        pixels = batch.page.reshape(-1, across, _PATCH_SIDE, across, _PATCH_SIDE).swapaxes(2, 3)
+        patches, patch_backward = self.linear(1 - pixels.reshape(len(edges), _PATCHES, -1), "patch")
+
+        def backward(d_states: np.ndarray) -> None:
+            d_pieces, d_patches = d_states[:, :-_PATCHES], d_states[:, -_PATCHES:]
+            np.add.at(self.gradients["pieces"], batch.input_ids, d_pieces)
+            np.add.at(self.gradients["edges"], edges, d_pieces[:, :, None])
+            self.gradients["patch_places"] += d_patches.sum(0)
+            patch_backward(d_patches)
+
+        return np.concatenate([pieces, patches + self.weights["patch_places"]], 1), backward
+
+    def attend(
+        self, x: np.ndarray, block: int, distances: np.ndarray, visible: np.ndarray
+    ) -> tuple[np.ndarray, Backward]:
+        count, length, _ = x.shape
+        scale, table = 1 / math.sqrt(WIDTH // HEADS), f"distances{block}"
+        packed, packed_backward = self.project(x, f"attend{block}")
+        query, key, value = packed.reshape(count, length, 3, HEADS, -1).transpose(2, 3, 0, 1, 4)
+        scores = (query * scale) @ key.swapaxes(2, 3) + self.weights[table].T.take(distances, 1)
+        scores += np.where(visible, 0, -np.inf).astype(x.dtype)[:, None, :]
+        shares = np.exp(scores - scores.max(-1, keepdims=True))
+        shares /= shares.sum(-1, keepdims=True)
+        gathered = (shares @ value).transpose(1, 2, 0, 3).reshape(x.shape)
+        y, mix_backward = self.linear(gathered, f"mix{block}")
+
+        def backward(d_y: np.ndarray) -> np.ndarray:
+            d_gathered = mix_backward(d_y).reshape(count, length, HEADS, -1).transpose(2, 0, 1, 3)
+            d_scores = shares * (d_gathered @ value.swapaxes(2, 3))
+            d_scores -= shares * d_scores.sum(-1, keepdims=True)
+            for d_head, d_table in zip(d_scores, self.gradients[table].T):
+                d_table += np.bincount(distances.ravel(), d_head.ravel(), len(d_table))
+            d_query, d_key = scale * (d_scores @ key), scale * (d_scores.swapaxes(2, 3) @ query)
+            d_packed = np.stack([d_query, d_key, shares.swapaxes(2, 3) @ d_gathered])
+            return packed_backward(d_packed.transpose(2, 3, 0, 1, 4).reshape(packed.shape))
+
+        return y, backward
+
+    def feed_forward(self, x: np.ndarray, block: int) -> tuple[np.ndarray, Backward]:
+        wide, widen_backward = self.project(x, f"widen{block}")
+        y, narrow_backward = self.linear(np.maximum(wide, 0), f"narrow{block}")
+        return y, lambda d_y: widen_backward(narrow_backward(d_y) * (wide > 0))

@@ -21,7 +21,7 @@ from receiptlens.functions.detections import digit_strings, embeds
 from receiptlens.functions.text import ocr_digits
 from receiptlens.imaging.glyphs import Detection, GlyphReader
 from receiptlens.imaging.png import SIGNATURE, decode_png
-from receiptlens.imaging.resample import enlarge
+from receiptlens.imaging.resample import enlarge, thumbnail
 from receiptlens.operators.misses import loosely_missed_receipts
 from receiptlens.operators.tokens import explode_tokens
 from receiptlens.schemas import DETECTIONS, RECEIPT, struct_of
@@ -113,19 +113,26 @@ def ocr_images(
     keep: Sequence[str] = ("ground_truth",),
     scale: float = 1,
     profile: ResourceProfile | None = None,
+    page_side: int | None = None,
 ) -> DataFrame:
     """Read every picture: one row with its ``ocr`` list and size, or with an ``error``.
 
     ``keep`` names the input columns to carry along, ``scale`` enlarges the pictures first, and
-    ``profile`` can ask for accelerators for this stage alone. ``pictures`` may be a stream.
+    ``profile`` can ask for accelerators for this stage alone. ``page_side`` adds ``page``, a grey
+    square of that many pixels a side. ``pictures`` may be a stream.
+
     Every action on the result reads the pictures again, so store what is needed twice.
     """
 
     def make_reader() -> Callable[[np.ndarray], dict[str, Any]]:
         recognise = engine()
-        return lambda pixels: {"ocr": [_plain(*found) for found in recognise(pixels, scale)]}
+        return lambda pixels: {
+            "ocr": [_plain(*found) for found in recognise(pixels, scale)],
+            "page": thumbnail(pixels, page_side).tobytes() if page_side else None,
+        }
 
-    return _map_pictures(pictures, make_reader, struct_of(ocr=DETECTIONS), keep, scale, profile)
+    fields = struct_of(ocr=DETECTIONS, **({"page": BinaryType()} if page_side else {}))
+    return _map_pictures(pictures, make_reader, fields, keep, scale, profile)
 
 
 def _plain(box: Iterable[Iterable[float]], text: str, conf: float | None) -> tuple:

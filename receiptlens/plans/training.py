@@ -62,7 +62,7 @@ def train_if_absent(
     labeled: DataFrame, sizes: DataFrame, model_folder: str, settings: TrainingSettings = DEFAULTS
 ) -> None:
     """:func:`train_and_save`, unless ``model_folder`` already holds a complete model."""
-    if not models.has_tagger(labeled.sparkSession, model_folder):
+    if not models.has_model(labeled.sparkSession, model_folder):
         train_and_save(labeled, sizes, model_folder, settings)
 
 
