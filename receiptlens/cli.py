@@ -9,7 +9,6 @@ from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from receiptlens import schemas
 from receiptlens.operators.pictures import Engine, glyph_engine, picture_sizes, reread_missed_totals
@@ -17,16 +16,17 @@ from receiptlens.operators.scoring import linear_tagger
 from receiptlens.plans import analysis, extraction, ingest, labeling, ocr, selection, training
 from receiptlens.queries import catalog
 from receiptlens.session import build_session
-from receiptlens.sources.images import scan_checked_parquet
+from receiptlens.sources.images import scan_checked_parquet, spread_over_cores
 from receiptlens.sources.models import load_tagger
 from receiptlens.sources.ocr_json import write_ocr_json
 from receiptlens.sources.stores import scan_labeled_parquet, scan_ocr_store
 from receiptlens.streaming.daily_capture import daily_capture_streams
-from receiptlens.streaming.inbox import drain, read_inbox
+from receiptlens.streaming.inbox import read_inbox
 from receiptlens.streaming.labeling import labeling_stream
 from receiptlens.streaming.ocr import ocr_stream
 from receiptlens.streaming.ocr_delay import DEADLINE, delay_stream
 from receiptlens.streaming.predictions import prediction_stream
+from receiptlens.streaming.running import wait_for
 
 Job = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -184,22 +184,23 @@ def _end_to_end(spark: SparkSession, args: Namespace) -> DataFrame:
 def _stream_ocr(spark: SparkSession, args: Namespace) -> None:
     """Read pictures as they arrive."""
     pictures = read_inbox(spark, args.inbox, schemas.RECEIPT_IMAGES)
-    _run(spark, args, ocr_stream(pictures, args.ocr_folder, _engine(spark, args), args.checkpoint))
+    engine = _engine(spark, args)
+    wait_for(ocr_stream(pictures, args.ocr_folder, engine, args.checkpoint, args.every))
 
 
 @_command("stream-labels", "writes_inbox", "labeled", "quarantine", "checkpoint", "--every")
 def _stream_labels(spark: SparkSession, args: Namespace) -> None:
     """Keep the labeled words current as OCR writes arrive."""
     writes = read_inbox(spark, args.writes_inbox, schemas.OCR_WRITES)
-    _run(spark, args, labeling_stream(writes, args.labeled, args.quarantine, args.checkpoint))
+    wait_for(labeling_stream(writes, args.labeled, args.quarantine, args.checkpoint, args.every))
 
 
 @_command("stream-daily", "inbox", "target", "quarantine", "checkpoint", "--every")
 def _stream_daily(spark: SparkSession, args: Namespace) -> None:
     """Keep capture figures per scan day as OCR records arrive."""
     records = read_inbox(spark, args.inbox, schemas.OCR_STORE)
-    writers = daily_capture_streams(records, args.target, args.quarantine, args.checkpoint)
-    _run(spark, args, *writers)
+    folders = args.target, args.quarantine, args.checkpoint
+    wait_for(*daily_capture_streams(records, *folders, args.every))
 
 
 @_command("stream-totals", "inbox", "sizes", "model", "target", "checkpoint", "--linear", "--every")
@@ -210,7 +211,7 @@ def _stream_totals(spark: SparkSession, args: Namespace) -> None:
     else:
         tagger = load_tagger(args.model)
     records, sizes = read_inbox(spark, args.inbox, schemas.OCR_STORE), _sizes(spark, args)
-    _run(spark, args, prediction_stream(records, sizes, tagger, args.target, args.checkpoint))
+    wait_for(prediction_stream(records, sizes, tagger, args.target, args.checkpoint, args.every))
 
 
 @_command(
@@ -221,7 +222,7 @@ def _stream_delay(spark: SparkSession, args: Namespace) -> None:
     pictures = read_inbox(spark, args.inbox, schemas.RECEIPT_IMAGES)
     writes = read_inbox(spark, args.writes_inbox, schemas.OCR_WRITES)
     deadline = timedelta(seconds=args.deadline_seconds)
-    _run(spark, args, delay_stream(pictures, writes, args.target, args.checkpoint, deadline))
+    wait_for(delay_stream(pictures, writes, args.target, args.checkpoint, args.every, deadline))
 
 
 @_command("query", "name", "data_dir")
@@ -235,7 +236,8 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _pictures(spark: SparkSession, args: Namespace) -> DataFrame:
     optional = ("ground_truth", "uploaded_at")
-    return scan_checked_parquet(spark, args.pictures, schemas.RECEIPT_IMAGES, optional)
+    scan = scan_checked_parquet(spark, args.pictures, schemas.RECEIPT_IMAGES, optional)
+    return spread_over_cores(scan)
 
 
 def _sizes(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -256,15 +258,6 @@ def _settings(args: Namespace) -> training.TrainingSettings:
     )
 
 
-def _run(spark: SparkSession, args: Namespace, *writers: DataStreamWriter) -> None:
-    if args.every is None:
-        drain(*writers)
-        return
-    for writer in writers:
-        writer.trigger(processingTime=args.every).start()
-    spark.streams.awaitAnyTermination()
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="receiptlens", description=__doc__)
     commands = parser.add_subparsers(metavar="COMMAND", required=True)

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from receiptlens.schemas import BY_RECEIPT
+
 BROADCAST_LIMIT_SETTING = "spark.receiptlens.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
@@ -38,6 +40,15 @@ def fits_broadcast(side: DataFrame) -> bool:
     return side.agg(total_bytes(side)).first()[0] <= broadcast_limit(side.sparkSession)
 
 
+def attach(rows: DataFrame, receipts: DataFrame, *columns: str) -> DataFrame:
+    """Add ``columns`` from a table with one row per receipt; they are null without a match.
+
+    Such a table grows with the corpus, so the join gets no broadcast hint.
+    """
+    joined = rows.join(receipts.select(*BY_RECEIPT, *columns), BY_RECEIPT, "left")
+    return joined.select(*rows.columns, *columns)
+
+
 def only_receipts(rows: DataFrame, receipts: DataFrame) -> DataFrame:
     """The ``rows`` whose receipt is among ``receipts``, which are read twice."""
     return _join_receipt_set(rows, receipts, "left_semi")

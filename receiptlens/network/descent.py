@@ -52,11 +52,11 @@ def _cross_entropy(
 ) -> Loss:
     logits, backward = encoder.forward(batch, head)
     shifted = logits - logits.max(-1, keepdims=True)
-    log_odds = shifted - np.log(np.exp(shifted).sum(-1, keepdims=True))
+    log_probs = shifted - np.log(np.exp(shifted).sum(-1, keepdims=True))
     is_target = targets[:, :, None] == np.arange(logits.shape[-1])
     shares = (weights / (weights.sum() or 1)).astype(logits.dtype)
-    gradient = backward((np.exp(log_odds) - is_target) * shares[:, :, None])
-    return Loss(-float(weights.ravel() @ log_odds[is_target]), float(weights.sum()), gradient)
+    gradient = backward((np.exp(log_probs) - is_target) * shares[:, :, None])
+    return Loss(-float(weights.ravel() @ log_probs[is_target]), float(weights.sum()), gradient)
 
 
 def descend(
@@ -65,9 +65,8 @@ def descend(
     objective: Objective,
     learning_rate: float,
     random: np.random.Generator,
-) -> tuple[np.ndarray, float, float]:
-    """One step per batch from the encoder's weights: the new weights, the loss and its weight."""
-    encoder = Encoder(encoder.n_ids, encoder.weights.copy())
+) -> tuple[float, float]:
+    """Change the encoder's weights by one step per batch; return the summed loss and its weight."""
     mean = square = np.zeros_like(encoder.weights)
     total = weight = 0.0
     for step, (batch, labels) in enumerate(batches, start=1):
@@ -78,4 +77,4 @@ def descend(
         spread = np.sqrt(square / (1 - _SQUARE_DECAY**step)) + _EPSILON
         direction = mean / (1 - _MEAN_DECAY**step) / spread
         encoder.weights -= learning_rate * (direction + _WEIGHT_DECAY * encoder.weights)
-    return encoder.weights, total, weight
+    return total, weight

@@ -18,7 +18,7 @@ from receiptlens.functions.detections import (
 from receiptlens.functions.ratios import percent
 from receiptlens.functions.text import text_shape
 from receiptlens.operators.annotations import annotated_receipts, texts_and_totals
-from receiptlens.schemas import RECEIPT
+from receiptlens.schemas import BY_RECEIPT, RECEIPT
 
 
 def receipt_numbers(records: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def total_match_substring(totals: DataFrame, numbers: DataFrame) -> DataFrame:
 
 def _match_totals(totals: DataFrame, numbers: DataFrame, flag: Column) -> DataFrame:
     parsed = totals.where(F.col("true_total").isNotNull())
-    return parsed.join(numbers, list(RECEIPT), "left").select(*RECEIPT, "true_total", flag)
+    return parsed.join(numbers, BY_RECEIPT, "left").select(*RECEIPT, "true_total", flag)
 
 
 def total_coverage(records: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from receiptlens.functions.boxes import GRID, quad_to_bbox, scale_bbox
 from receiptlens.functions.labels import TOTAL, label_ids
-from receiptlens.joins import only_receipts
-from receiptlens.schemas import RECEIPT, WORD
+from receiptlens.joins import attach, only_receipts
+from receiptlens.schemas import BY_RECEIPT, RECEIPT, WORD
 from receiptlens.scratch import checkpointed
 
 
@@ -34,7 +34,7 @@ def gather_words(labeled: DataFrame, *fields: str | Column) -> DataFrame:
     need no further shuffle.
     """
     words = labeled.select(*RECEIPT, F.struct("pos", *fields).alias("word"))
-    return words.groupBy(*RECEIPT).agg(F.sort_array(F.collect_set("word")).alias("words"))
+    return words.groupBy(*BY_RECEIPT).agg(F.sort_array(F.collect_set("word")).alias("words"))
 
 
 def is_trainable() -> Column:
@@ -55,13 +55,14 @@ def trainable_receipts(labeled: DataFrame) -> DataFrame:
 
 def attach_page_size(rows: DataFrame, sizes: DataFrame) -> DataFrame:
     """Add each receipt's ``width`` and ``height``, null where ``sizes`` doesn't know it."""
-    return rows.join(sizes.select(*RECEIPT, "width", "height").distinct(), list(RECEIPT), "left")
+    return attach(rows, sizes.dropDuplicates(BY_RECEIPT), "width", "height")
 
 
 def scale_boxes(labeled: DataFrame, sizes: DataFrame, *fields: str) -> DataFrame:
     """Each word's pixel ``rect`` and its place on the page grid, ``unclamped`` and as ``grid``."""
     geometry = F.col("rect"), F.col("width"), F.col("height")
-    return attach_page_size(distinct_words(labeled, word_rect(), *fields), sizes).select(
+    receipts = attach_page_size(gather_words(labeled, word_rect(), *fields), sizes)
+    return receipts.select(*RECEIPT, "width", "height", F.inline("words")).select(
         *WORD,
         *fields,
         "width",

@@ -13,7 +13,7 @@ from receiptlens.functions.boxes import EDGES, grid_edges
 from receiptlens.functions.detections import receipt_words
 from receiptlens.functions.text import amount_order, is_price_like, ocr_digits
 from receiptlens.operators.examples import attach_page_size, gather_words, is_trainable, word_rect
-from receiptlens.schemas import RECEIPT, WORD
+from receiptlens.schemas import BY_RECEIPT, RECEIPT, WORD
 
 LAYOUT_COLUMNS = (
     "text",
@@ -53,7 +53,7 @@ def describe_layout(words: DataFrame, keep: Sequence[str | Column] = ()) -> Data
             "amount": amount_order(digits),
         }
     )
-    rank = F.rank().over(Window.partitionBy(*RECEIPT).orderBy(amount.desc()))
+    rank = F.rank().over(Window.partitionBy(*BY_RECEIPT).orderBy(amount.desc()))
     ranked = described.withColumn("amount_rank", F.when(amount.isNotNull(), rank))
     return ranked.select(*WORD, *LAYOUT_COLUMNS, *keep)
 

@@ -22,7 +22,7 @@ from receiptlens.operators.features import record_features
 from receiptlens.operators.folds import SEED
 from receiptlens.operators.scoring import Tagger, predicted_totals, score_tokens
 from receiptlens.operators.word_stats import with_share
-from receiptlens.schemas import RECEIPT
+from receiptlens.schemas import BY_RECEIPT, RECEIPT
 
 OUTCOMES = ("tp", "fp", "fn")
 
@@ -42,9 +42,8 @@ def outcome_counts(is_tagged: Column | None = None) -> list[Column]:
 def confusion_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``tp``, ``fp`` and ``fn`` pooled over the words of each group, and its ``receipts``."""
     per_receipt = scored.groupBy(*dict.fromkeys([*by, *RECEIPT])).agg(*outcome_counts())
-    return per_receipt.groupBy(*by).agg(
-        F.count("*").alias("receipts"), *(F.zeroifnull(F.sum(name)).alias(name) for name in OUTCOMES)
-    )
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in OUTCOMES]
+    return per_receipt.groupBy(*by).agg(F.count("*").alias("receipts"), *sums)
 
 
 def precision_recall_f1(counts: DataFrame) -> DataFrame:
@@ -90,7 +89,7 @@ def tag_largest_amount(labeled: DataFrame) -> DataFrame:
     text, amount = F.col("text"), F.col("amount")
     price = F.when(is_price_like(text), amount_order(without_separators(text))).alias("amount")
     receipts = gather_words(labeled, price, "label").where(is_trainable())
-    largest = F.max(amount).over(Window.partitionBy(*RECEIPT))
+    largest = F.max(amount).over(Window.partitionBy(*BY_RECEIPT))
     return receipts.select(*RECEIPT, F.inline("words")).withColumn(
         "predicted", tag(amount == largest)
     )
@@ -148,7 +147,7 @@ def f1_confidence_interval(
         return pd.DataFrame([(split, counts.sum(), f1(counts), low, high)])
 
     return (
-        scored.groupBy(*RECEIPT)
+        scored.groupBy(*BY_RECEIPT)
         .agg(*outcome_counts())
         .groupBy("split", "tp", (F.col("fp") + F.col("fn")).alias("errors"))
         .count()

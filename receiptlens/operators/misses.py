@@ -20,7 +20,7 @@ from receiptlens.functions.detections import (
 from receiptlens.functions.text import ocr_digits
 from receiptlens.functions.totals import normalize_total
 from receiptlens.operators.annotations import annotated_receipts
-from receiptlens.schemas import RECEIPT
+from receiptlens.schemas import BY_RECEIPT, RECEIPT
 
 MATCH_MODES = ("exact", "substring")
 
@@ -148,7 +148,7 @@ def reread_gain(records: DataFrame, rereads: DataFrame) -> DataFrame:
     before, after = F.col("before"), F.col("after")
     outcome = F.when(before & after, "both").when(after, "gained").when(before, "lost")
     return (
-        stored.join(second, list(RECEIPT))
+        stored.join(second, BY_RECEIPT)
         .withColumn("after", captures(texts, total))
         .select(
             *RECEIPT,

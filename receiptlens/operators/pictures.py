@@ -22,6 +22,7 @@ from receiptlens.functions.text import ocr_digits
 from receiptlens.imaging.glyphs import Detection, GlyphReader
 from receiptlens.imaging.png import SIGNATURE, decode_png
 from receiptlens.imaging.resample import enlarge, thumbnail
+from receiptlens.joins import attach
 from receiptlens.operators.misses import loosely_missed_receipts
 from receiptlens.operators.tokens import explode_tokens
 from receiptlens.schemas import DETECTIONS, RECEIPT, struct_of
@@ -103,8 +104,9 @@ def picture_sizes(pictures: DataFrame) -> DataFrame:
     def header_number(offset: int) -> Column:
         return F.conv(F.hex(F.substring("content", offset + 1, 4)), 16, 10).try_cast("int")
 
-    files = pictures.where(F.substring("content", 1, len(SIGNATURE)) == F.lit(SIGNATURE))
-    return files.select(*RECEIPT, header_number(16).alias("width"), header_number(20).alias("height"))
+    return pictures.where(F.substring("content", 1, len(SIGNATURE)) == F.lit(SIGNATURE)).select(
+        *RECEIPT, header_number(16).alias("width"), header_number(20).alias("height")
+    )
 
 
 def ocr_images(
@@ -188,4 +190,4 @@ def reocr_upscaled(
 
 def attach_annotations(rows: DataFrame, annotations: DataFrame) -> DataFrame:
     """Add each receipt's ``ground_truth``. Do this after the picture bytes have been dropped."""
-    return rows.join(annotations.select(*RECEIPT, "ground_truth"), list(RECEIPT), "left")
+    return attach(rows, annotations, "ground_truth")

@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType
 from receiptlens.functions.labels import TOTAL, label_names
 from receiptlens.functions.totals import normalize_total
 from receiptlens.joins import broadcast_limit, look_up, total_bytes
-from receiptlens.schemas import RECEIPT, WORD
+from receiptlens.schemas import BY_RECEIPT, RECEIPT, WORD
 
 Tagger = Callable[[DataFrame], DataFrame]
 
@@ -103,7 +103,7 @@ def predicted_totals(scored: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         .otherwise("found")
     )
     return (
-        scored.groupBy(*RECEIPT, *keep)
+        scored.groupBy(*BY_RECEIPT, *keep)
         .agg(F.count("pos").cast("int").alias("n_words"), tagged_words().alias("tagged"))
         .select(
             *RECEIPT,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from receiptlens.functions.detections import reads_as, receipt_words, zip_fields
 from receiptlens.functions.labels import tag
 from receiptlens.functions.text import LOW_CONFIDENCE, is_word, ocr_digits, price_tokens
+from receiptlens.joins import attach
 from receiptlens.operators.annotations import with_totals
 from receiptlens.schemas import RECEIPT, WORD, WRITE_ORDER
 
@@ -69,7 +70,7 @@ def attach_totals(tokens: DataFrame, totals: DataFrame) -> DataFrame:
     This serves annotations that are corrected apart from the OCR records. Where the record carries
     its own annotation, :func:`label_tokens` needs no join.
     """
-    return tokens.join(totals.select(*RECEIPT, "true_total"), list(RECEIPT), "left")
+    return attach(tokens, totals, "true_total")
 
 
 def label_words(words: DataFrame) -> DataFrame:

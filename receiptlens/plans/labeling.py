@@ -1,4 +1,4 @@
-"""From raw OCR output to the stores: building the labeled words, and keeping both stores current."""
+"""From raw OCR output to the stores: building the labeled words and keeping stores current."""
 
 import logging
 from collections.abc import Iterator, Sequence
@@ -56,7 +56,8 @@ def build_labeled_words(
     Returns the words as read back, after checking their number and logging the class balance.
     """
     with _accepted_records(OcrFolder(spark, ocr_folder, splits), quarantine) as records:
-        words = stores.write_labeled_parquet(label_tokens(records, keep=WRITE_ORDER), labeled_folder)
+        labeled = label_tokens(records, keep=WRITE_ORDER)
+        words = stores.write_labeled_parquet(labeled, labeled_folder)
     log.info("words per label in %s: %s", labeled_folder, dict(label_counts(words).collect()))
     return words
 

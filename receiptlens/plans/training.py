@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from receiptlens.functions.labels import TOTAL
 from receiptlens.joins import only_receipts
 from receiptlens.operators.examples import trainable_keys
-from receiptlens.operators.features import LAYOUT_COLUMNS, trainable_features
+from receiptlens.operators.features import trainable_features
 from receiptlens.operators.folds import HELD_OUT_FRACTION, SEED, TEST, TRAIN, Folds, hold_out
 from receiptlens.operators.metrics import confusion_counts, precision_recall_f1
 from receiptlens.operators.scoring import score_tokens
 from receiptlens.operators.tagger import EPOCHS, TOTAL_WEIGHT, TrainedTagger, train_tagger
-from receiptlens.schemas import RECEIPT, WORD
+from receiptlens.schemas import BY_RECEIPT, WORD
 from receiptlens.scratch import checkpointed, small_table
 from receiptlens.sources import models
 from receiptlens.sources.stores import scan_labeled_parquet
@@ -79,10 +79,15 @@ def train_total_tagger(
     """
     labeled = scan_labeled_parquet(spark, labeled_folder)
     fitted, folds = train_and_save(labeled, sizes, model_folder, settings)
-    before = score_tokens(trainable_features(labeled, sizes), fitted).select(
-        *WORD, *LAYOUT_COLUMNS, "label", F.col("predicted").alias("before_saving")
+    reloaded = models.load_tagger(model_folder)
+    if reloaded.term_statement != fitted.term_statement:
+        raise RuntimeError(f"reloading the tagger from {model_folder} changed its preprocessing")
+
+    words = reloaded.add_terms(trainable_features(labeled, sizes))
+    before = score_tokens(words, fitted.score_terms).select(
+        *WORD, "terms", "label", F.col("predicted").alias("before_saving")
     )
-    after = score_tokens(before, models.load_tagger(model_folder))
+    after = score_tokens(before, reloaded.score_terms)
     tagged = checkpointed(
         after.select(*WORD, "label", folds.column.alias("fold"), "predicted", "before_saving")
     )
@@ -109,7 +114,7 @@ def evaluate_total_tagger(
     test_words = only_receipts(labeled, models.scan_held_out(spark, model_folder))
     counts = confusion_counts(score_tokens(trainable_features(test_words, sizes), tagger))
     corpus = (
-        labeled.groupBy(*RECEIPT)
+        labeled.groupBy(*BY_RECEIPT)
         .agg(F.bool_or(F.col("label") == TOTAL).alias("trainable"))
         .agg(F.count("*").alias("receipts"), F.count_if("trainable").alias("trainable_receipts"))
     )

@@ -18,6 +18,15 @@ def default_engine(spark: SparkSession, data_dir: str) -> pictures.Engine:
     return pictures.glyph_engine(load_table(spark, data_dir, "glyph_shapes"))
 
 
+def _pictures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return images.spread_over_cores(load_table(spark, data_dir, "receipt_images"))
+
+
+def pictures_and_engine(spark: SparkSession, data_dir: str) -> tuple[DataFrame, pictures.Engine]:
+    """The data folder's pictures, and the engine that reads them."""
+    return _pictures(spark, data_dir), default_engine(spark, data_dir)
+
+
 def ingest_receipt_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the pictures as Parquet shards per split and report each split's size."""
     source = table_path(data_dir, "receipt_images")
@@ -66,27 +75,27 @@ FROM receipt_images WHERE octet_length(content) > 0
 
 def decode_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every picture to RGB, give its size and colour sums, and flag the unreadable ones."""
-    return pictures.decode_images(load_table(spark, data_dir, "receipt_images")).drop("error")
+    return pictures.decode_images(_pictures(spark, data_dir)).drop("error")
 
 
 def ocr_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every picture without storing anything: its size and texts, or the reason it failed."""
-    table = load_table(spark, data_dir, "receipt_images")
-    readings = pictures.ocr_images(table, default_engine(spark, data_dir), keep=())
+    table, engine = pictures_and_engine(spark, data_dir)
+    readings = pictures.ocr_images(table, engine, keep=())
     return readings.select(*RECEIPT, "width", "height", F.col("ocr.text").alias("texts"), "error")
 
 
 def ocr_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every picture, store the records as JSON and return their detections."""
     folder = new_folder(spark, "ocr")
-    table = load_table(spark, data_dir, "receipt_images")
-    ocr.run_ocr(table, folder, default_engine(spark, data_dir))
+    table, engine = pictures_and_engine(spark, data_dir)
+    ocr.run_ocr(table, folder, engine)
     return tokens.explode_tokens(ocr.stored_records(OcrFolder(spark, folder)))
 
 
 def ocr_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish the stopped run that left the raw OCR files, then run again to show it is finished."""
-    table, engine = load_table(spark, data_dir, "receipt_images"), default_engine(spark, data_dir)
+    table, engine = pictures_and_engine(spark, data_dir)
     folder = import_ocr_files(spark, data_dir)
     first = ocr.resume_ocr(table, folder, engine)
     second = ocr.resume_ocr(table, folder, engine)
@@ -95,8 +104,8 @@ def ocr_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reocr_missed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-read at double size the pictures whose total was missed: is resolution the cause?"""
-    table = load_table(spark, data_dir, "receipt_images")
-    return pictures.reread_missed_totals(table, default_engine(spark, data_dir)).withColumnsRenamed(
+    table, engine = pictures_and_engine(spark, data_dir)
+    return pictures.reread_missed_totals(table, engine).withColumnsRenamed(
         {
             "first_digits": "digits_1x",
             "width": "width_2x",
@@ -108,5 +117,5 @@ def reocr_missed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reocr_upscaled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every number on the missed pictures at single and double size, with its confidence."""
-    table, engine = load_table(spark, data_dir, "receipt_images"), default_engine(spark, data_dir)
+    table, engine = pictures_and_engine(spark, data_dir)
     return pictures.reocr_upscaled(checkpointed(pictures.missed_pictures(table, engine)), engine)

@@ -20,9 +20,10 @@ from receiptlens.sources.ocr_json import OcrFolder
 from receiptlens.sources.stores import scan_labeled_parquet
 from receiptlens.sources.tables import load_table
 from receiptlens.streaming import daily_capture, ocr_delay, predictions
-from receiptlens.streaming.inbox import drain, read_inbox, replay
+from receiptlens.streaming.inbox import read_inbox, replay
 from receiptlens.streaming.labeling import labeling_stream
 from receiptlens.streaming.ocr import ocr_stream
+from receiptlens.streaming.running import wait_for
 
 DELIVERIES = 3
 
@@ -40,7 +41,7 @@ def stream_ocr_images(spark: SparkSession, data_dir: str) -> DataFrame:
     job, engine = new_folder(spark, "ocr-stream"), default_engine(spark, data_dir)
     folder = OcrFolder(spark, f"{job}/ocr")
     for pictures in _arrivals(spark, data_dir, "receipt_images"):
-        drain(ocr_stream(pictures, folder.path, engine, f"{job}/checkpoint"))
+        wait_for(ocr_stream(pictures, folder.path, engine, f"{job}/checkpoint"))
     stored = stored_records(folder).unionByName(folder.failed_attempts(), allowMissingColumns=True)
     return stored.select(
         *RECEIPT,
@@ -54,8 +55,9 @@ def stream_ocr_images(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_labeled_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the labeled words current as the raw OCR files arrive, and return them."""
     job = new_folder(spark, "labeling-stream")
+    folders = f"{job}/labeled", f"{job}/quarantine", f"{job}/checkpoint"
     for writes in _arrivals(spark, data_dir, "ocr_files"):
-        drain(labeling_stream(writes, f"{job}/labeled", f"{job}/quarantine", f"{job}/checkpoint"))
+        wait_for(labeling_stream(writes, *folders))
     words = scan_labeled_parquet(spark, f"{job}/labeled")
     return words.select(*WORD, "text", "conf", "label", "write_id")
 
@@ -71,7 +73,7 @@ def stream_daily_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     job = new_folder(spark, "daily-stream")
     folders = f"{job}/days", f"{job}/undated", f"{job}/checkpoint"
     for records in _arrivals(spark, data_dir, "ocr_records"):
-        drain(*daily_capture.daily_capture_streams(records, *folders))
+        wait_for(*daily_capture.daily_capture_streams(records, *folders))
     return daily_capture.scan_daily_capture(spark, f"{job}/days")
 
 
@@ -90,7 +92,7 @@ def stream_predicted_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes, tagger = load_table(spark, data_dir, "page_sizes"), supplied_tagger(spark, data_dir)
     table, checkpoint = f"{job}/predictions", f"{job}/checkpoint"
     for records in _arrivals(spark, data_dir, "ocr_records"):
-        drain(predictions.prediction_stream(records, sizes, tagger, table, checkpoint))
+        wait_for(predictions.prediction_stream(records, sizes, tagger, table, checkpoint))
     return predictions.scan_predictions(spark, table)
 
 
@@ -106,9 +108,10 @@ def stream_ocr_delay(
 ) -> DataFrame:
     """Match arriving pictures with arriving OCR files and flag those not read within an hour."""
     job = new_folder(spark, "delay-stream")
+    checkpoint = f"{job}/checkpoint"
     arrivals = (_arrivals(spark, data_dir, table) for table in ("receipt_images", "ocr_files"))
     for pictures, writes in zip(*arrivals):
-        drain(ocr_delay.delay_stream(pictures, writes, job, f"{job}/checkpoint", deadline))
+        wait_for(ocr_delay.delay_stream(pictures, writes, job, checkpoint, deadline=deadline))
     return ocr_delay.scan_delays(spark, job)
 
 

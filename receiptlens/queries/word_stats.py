@@ -51,7 +51,8 @@ def total_position_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOTAL_POSITION_GRID_SQL = f"""
 WITH {sql.LABELED}, {sql.placed("labeled")}
-SELECT least(9, (grid[1] + grid[3]) // 200) AS cell_x, least(9, (grid[2] + grid[4]) // 200) AS cell_y,
+SELECT least(9, (grid[1] + grid[3]) // 200) AS cell_x,
+  least(9, (grid[2] + grid[4]) // 200) AS cell_y,
   count(*) AS words, count(*) FILTER (label = 'TOTAL') AS total_words,
   total_words / words AS total_share
 FROM placed WHERE grid IS NOT NULL GROUP BY cell_x, cell_y

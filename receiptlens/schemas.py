@@ -20,6 +20,10 @@ from pyspark.sql.types import (
 RECEIPT = ("split", "idx")
 WORD = (*RECEIPT, "pos")
 
+# The same key for joins, windows and groups. Spark sorts by a prefix of the first column and
+# compares whole rows only on a tie, so the column with many values goes first.
+BY_RECEIPT = ["idx", "split"]
+
 # Of several OCR writes for one receipt, the greatest by these columns is the current one.
 WRITE_ORDER = ("written_at", "write_id")
 

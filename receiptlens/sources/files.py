@@ -36,7 +36,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 def split_folders(
     spark: SparkSession, folder: str, splits: Sequence[str] | None = None
 ) -> dict[str, str]:
-    """The ``split=NAME`` folders inside ``folder`` by split name, limited to ``splits`` if given."""
+    """The ``split=NAME`` folders inside ``folder`` by name, limited to ``splits`` if given."""
     found = {
         unquote(name.removeprefix("split=")): f"{folder}/{name}"
         for name in child_names(spark, folder)

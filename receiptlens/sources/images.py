@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from receiptlens.schemas import RECEIPT_IMAGES
+from receiptlens.schemas import BY_RECEIPT, RECEIPT_IMAGES
 from receiptlens.sources import files
 
 # A picture file is named after its receipt's idx, zero-padded to this many digits.
@@ -47,6 +47,18 @@ def scan_dataset_splits(
     return reduce(DataFrame.unionByName, splits) if splits else spark.createDataFrame([], schema)
 
 
+def spread_over_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a scan of pictures that has fewer partitions than the cluster has cores.
+
+    Spark sizes partitions by bytes, but a megabyte of pictures is far more work than a megabyte of
+    rows. A scan that already fills the cluster is left alone, so no large table is shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartition(cores, *BY_RECEIPT)
+
+
 def write_image_shards(images: DataFrame, folder: str) -> None:
     """Store pictures as Parquet shards in a folder per split, replacing those splits."""
     writer = images.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

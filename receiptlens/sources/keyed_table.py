@@ -112,5 +112,5 @@ class KeyedTable:
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         order = map(F.desc, [*self.version, "update_number"])
-        ranked = rows.withColumn("age", F.rank().over(Window.partitionBy(*self.key).orderBy(*order)))
-        return ranked.where(F.col("age") == 1).select(*self.schema.names)
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(*order))
+        return rows.withColumn("age", age).where(F.col("age") == 1).select(*self.schema.names)

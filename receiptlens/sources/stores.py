@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from receiptlens.schemas import (
+    BY_RECEIPT,
     LABELED_WORDS,
     OCR_STORE,
     OCR_WRITES,
-    RECEIPT,
     WRITE_ORDER,
     WRITE_VERSION,
     struct_of,
@@ -19,7 +19,7 @@ from receiptlens.sources.keyed_table import KeyedTable
 def ocr_store(spark: SparkSession, path: str) -> KeyedTable:
     """The store of OCR records. Merged records also name their write and their ``action``."""
     schema = struct_of(OCR_STORE, WRITE_VERSION, action=StringType())
-    return KeyedTable(spark, path, schema, RECEIPT, WRITE_ORDER)
+    return KeyedTable(spark, path, schema, BY_RECEIPT, WRITE_ORDER)
 
 
 def write_ocr_store(records: DataFrame, path: str) -> None:
@@ -34,7 +34,7 @@ def scan_ocr_store(spark: SparkSession, path: str) -> DataFrame:
 
 def labeled_store(spark: SparkSession, path: str) -> KeyedTable:
     """The store of labeled words. A row without ``pos`` says that a receipt has no words left."""
-    return KeyedTable(spark, path, struct_of(LABELED_WORDS, WRITE_VERSION), RECEIPT, WRITE_ORDER)
+    return KeyedTable(spark, path, struct_of(LABELED_WORDS, WRITE_VERSION), BY_RECEIPT, WRITE_ORDER)
 
 
 def scan_labeled_parquet(spark: SparkSession, path: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Structured Streaming versions of the jobs, for receipts that keep arriving.
 
-Each job takes streaming DataFrames and returns writers that aren't started yet. Give them a
-trigger and start them to run continuously, or pass them to ``inbox.drain`` to process what has
-arrived and stop. No job uses a watermark: a late row counts like any other.
+Each job takes streaming DataFrames and returns its running queries. With ``every``, such as
+``"1 minute"``, they keep running; without, they process what has arrived and stop. No job uses a
+watermark: a late row counts like any other.
 """

@@ -2,16 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType
 
 from receiptlens.operators.profile import ocr_quality
 from receiptlens.schemas import struct_of
+from receiptlens.session import session_settings
 from receiptlens.sources import files
 from receiptlens.sources.keyed_table import KeyedTable
+from receiptlens.streaming.running import start
 
 FIGURES = ("receipts", "words", "low_conf_words", "checked", "captured")
 
+# A stream commits a state file per shuffle partition in every batch, and keeps the number that it
+# started with. The sums reach it already merged per task, so a cluster's thousands would be waste.
+_FEW_STATE_PARTITIONS = {"spark.sql.shuffle.partitions": "2"}
+
 _SECONDS_PER_DAY = 24 * 60 * 60
 _SCHEMA = struct_of(scan_day=DateType(), **dict.fromkeys(FIGURES, LongType()), batch=LongType())
 
@@ -21,8 +27,8 @@ def _table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def daily_capture_streams(
-    records: DataFrame, table: str, undated: str, checkpoint: str
-) -> list[DataStreamWriter]:
+    records: DataFrame, table: str, undated: str, checkpoint: str, every: str | None = None
+) -> list[StreamingQuery]:
     """Keep ``table`` of figures per UTC day current, and append timeless records to ``undated``.
 
     The running sums are the stream's state. They are one small row per day, so they can be kept for
@@ -37,14 +43,13 @@ def daily_capture_streams(
     utc_day = F.floor(F.unix_seconds("scanned_at") / _SECONDS_PER_DAY).cast("int")
     dated = records.where(is_dated).withColumn("scan_day", F.date_from_unix_date(utc_day))
     days = ocr_quality(dated, by=["scan_day"]).select("scan_day", *FIGURES)
-    return [
-        days.writeStream.outputMode("update")
-        .foreachBatch(store_changed_days)
-        .option("checkpointLocation", f"{checkpoint}/days"),
-        records.where(~is_dated)
-        .writeStream.format("parquet")
-        .options(path=undated, checkpointLocation=f"{checkpoint}/undated"),
-    ]
+    summing = days.writeStream.outputMode("update").foreachBatch(store_changed_days)
+    setting_aside = records.where(~is_dated).writeStream.format("parquet").option("path", undated)
+    with session_settings(records.sparkSession, _FEW_STATE_PARTITIONS):
+        return [
+            start(summing, f"{checkpoint}/days", every),
+            start(setting_aside, f"{checkpoint}/undated", every),
+        ]
 
 
 def scan_daily_capture(spark: SparkSession, table: str) -> DataFrame:

@@ -4,7 +4,6 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from receiptlens.scratch import new_folder
@@ -27,19 +26,6 @@ def read_inbox(
     return reader.parquet(inbox)
 
 
-def drain(*writers: DataStreamWriter) -> None:
-    """Run the writers from their checkpoints until all that has arrived is processed."""
-    queries = []
-    try:
-        for writer in writers:
-            queries.append(writer.trigger(availableNow=True).start())
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
-
-
 def replay(table: DataFrame, inbox: str, key: Sequence[str], deliveries: int) -> Iterator[int]:
     """Move a stored table into a new inbox in parts, pausing after each, to backfill a stream.
 

@@ -1,18 +1,23 @@
 """Keeping the labeled words current as OCR writes arrive late, twice or in newer versions."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from receiptlens.operators.tokens import replacement_words
 from receiptlens.operators.writes import current_records, invalid_writes, parse_writes
 from receiptlens.scratch import cached
 from receiptlens.sources import files
 from receiptlens.sources.stores import add_to_quarantine, labeled_store
+from receiptlens.streaming.running import start
 
 
 def labeling_stream(
-    writes: DataFrame, labeled_folder: str, quarantine: str, checkpoint: str
-) -> DataStreamWriter:
+    writes: DataFrame,
+    labeled_folder: str,
+    quarantine: str,
+    checkpoint: str,
+    every: str | None = None,
+) -> StreamingQuery:
     """Upsert the words of each valid write into ``labeled_folder`` and quarantine the others.
 
     The store lets the latest write of a receipt win whenever it arrived. The stream therefore needs
@@ -26,5 +31,4 @@ def labeling_stream(
             words = replacement_words(current_records(parsed))
             labeled_store(batch.sparkSession, labeled_folder).upsert(words)
 
-    writer = parse_writes(writes).writeStream.foreachBatch(store_batch)
-    return writer.option("checkpointLocation", checkpoint)
+    return start(parse_writes(writes).writeStream.foreachBatch(store_batch), checkpoint, every)

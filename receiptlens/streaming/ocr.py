@@ -2,10 +2,11 @@
 
 from pyspark.resource import ResourceProfile
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from receiptlens.operators.pictures import Engine, ocr_images
 from receiptlens.sources.ocr_json import LINE_PARTITIONS, reading_lines
+from receiptlens.streaming.running import start
 
 
 def ocr_stream(
@@ -13,16 +14,14 @@ def ocr_stream(
     output: str,
     engine: Engine,
     checkpoint: str,
+    every: str | None = None,
     profile: ResourceProfile | None = None,
-) -> DataStreamWriter:
+) -> StreamingQuery:
     """Append each picture's record, or its failure, to the OCR folder ``output``.
 
     The checkpoint remembers which files were read and the file sink which output is committed, so
     after a restart only new pictures are recognised and none is lost or stored twice.
     """
-    return (
-        reading_lines(ocr_images(pictures, engine, profile=profile))
-        .writeStream.format("text")
-        .partitionBy(*LINE_PARTITIONS)
-        .options(path=output, checkpointLocation=checkpoint)
-    )
+    lines = reading_lines(ocr_images(pictures, engine, profile=profile))
+    writer = lines.writeStream.format("text").partitionBy(*LINE_PARTITIONS).option("path", output)
+    return start(writer, checkpoint, every)

@@ -9,15 +9,16 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, LongType, TimestampType
 
 from receiptlens.joins import only_receipts
 from receiptlens.operators.writes import parse_writes, valid_records
-from receiptlens.schemas import RECEIPT, RECEIPT_KEY, struct_of
+from receiptlens.schemas import BY_RECEIPT, RECEIPT, RECEIPT_KEY, struct_of
 from receiptlens.scratch import cached
 from receiptlens.sources import files
 from receiptlens.sources.keyed_table import KeyedTable
+from receiptlens.streaming.running import start
 
 DEADLINE = timedelta(hours=1)
 
@@ -37,7 +38,7 @@ _STATES = struct_of(
 
 
 def _table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/states", _STATES, key=RECEIPT, version=["batch"])
+    return KeyedTable(spark, f"{folder}/states", _STATES, key=BY_RECEIPT, version=["batch"])
 
 
 def delay_stream(
@@ -45,8 +46,9 @@ def delay_stream(
     writes: DataFrame,
     folder: str,
     checkpoint: str,
+    every: str | None = None,
     deadline: timedelta = DEADLINE,
-) -> DataStreamWriter:
+) -> StreamingQuery:
     """Keep in ``folder`` each picture's first valid write within ``deadline`` of its upload.
 
     A picture is ``overdue`` until such a write is known. Only the timestamps count, not the order
@@ -58,16 +60,15 @@ def delay_stream(
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         spark, at = batch.sparkSession, F.col("at")
-        with cached(batch.distinct()) as events:
+        with cached(batch) as events:
             earliest, latest = events.agg(F.min(at), F.max(at)).fillna(0).first()
             # A batch that is repeated logs its events again, which changes no earliest time.
-            dated = events.withColumn("week", at - F.pmod(at, _WEEK)).hint("rebalance", "week")
-            dated.write.mode("append").partitionBy("week").parquet(log)
+            dated = events.distinct().withColumn("week", at - F.pmod(at, _WEEK))
+            dated.hint("rebalance", "week").write.mode("append").partitionBy("week").parquet(log)
 
-            start, end = earliest - wait, latest + wait
-            logged = spark.read.schema(_EVENTS).parquet(log)
-            nearby = logged.where(F.col("week").between(start - _WEEK, end) & at.between(start, end))
-            related = only_receipts(nearby, events)
+            since, until = earliest - wait, latest + wait
+            is_near = F.col("week").between(since - _WEEK, until) & at.between(since, until)
+            related = only_receipts(spark.read.schema(_EVENTS).parquet(log).where(is_near), events)
             uploads = related.where(F.col("is_upload") & (at <= latest))
             states = _picture_states(uploads, related.where(~F.col("is_upload")), wait)
             _table(spark, folder).upsert(states.withColumn("batch", F.lit(batch_id)))
@@ -80,16 +81,16 @@ def delay_stream(
     stream = as_events(pictures, "uploaded_at", True).unionByName(
         as_events(valid_records(parse_writes(writes)), "written_at", False)
     )
-    return stream.writeStream.foreachBatch(store_batch).option("checkpointLocation", checkpoint)
+    return start(stream.writeStream.foreachBatch(store_batch), checkpoint, every)
 
 
 def _picture_states(uploads: DataFrame, writes: DataFrame, wait: int) -> DataFrame:
-    uploads = uploads.groupBy(*RECEIPT).agg(F.min("at").alias("uploaded"))
+    uploads = uploads.groupBy(*BY_RECEIPT).agg(F.min("at").alias("uploaded"))
     delay = F.col("at") - F.col("uploaded")
     shortest = F.col("shortest")
     return (
-        uploads.join(writes.select(*RECEIPT, "at"), list(RECEIPT), "left")
-        .groupBy(*RECEIPT, "uploaded")
+        uploads.join(writes.select(*RECEIPT, "at"), BY_RECEIPT, "left")
+        .groupBy(*BY_RECEIPT, "uploaded")
         .agg(F.min(F.when(delay.between(0, wait), delay)).alias("shortest"))
         .select(
             *RECEIPT,

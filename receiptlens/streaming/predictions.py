@@ -1,7 +1,7 @@
 """Extracting each receipt's total as its OCR record arrives."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, StringType
 
 from receiptlens.joins import only_receipts
@@ -9,6 +9,7 @@ from receiptlens.operators.features import record_features
 from receiptlens.operators.scoring import Tagger, predicted_totals, score_tokens
 from receiptlens.schemas import RECEIPT_KEY, struct_of
 from receiptlens.sources import files
+from receiptlens.streaming.running import start
 
 PREDICTIONS = struct_of(
     RECEIPT_KEY,
@@ -20,8 +21,13 @@ PREDICTIONS = struct_of(
 
 
 def prediction_stream(
-    records: DataFrame, sizes: DataFrame, tagger: Tagger, table: str, checkpoint: str
-) -> DataStreamWriter:
+    records: DataFrame,
+    sizes: DataFrame,
+    tagger: Tagger,
+    table: str,
+    checkpoint: str,
+    every: str | None = None,
+) -> StreamingQuery:
     """Append one prediction per arriving record to ``table``. ``sizes`` is a static table.
 
     Each batch has its own folder, so one that is repeated after a stop adds no row twice. The page
@@ -34,7 +40,7 @@ def prediction_stream(
         predictions = predicted_totals(score_tokens(words, tagger)).select(*PREDICTIONS.names)
         predictions.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
-    return records.writeStream.foreachBatch(store_batch).option("checkpointLocation", checkpoint)
+    return start(records.writeStream.foreachBatch(store_batch), checkpoint, every)
 
 
 def scan_predictions(spark: SparkSession, table: str) -> DataFrame:

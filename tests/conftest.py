@@ -1,13 +1,14 @@
 """The Spark session and the data folders that the tests share."""
 
+import contextlib
 import os
 
 import pytest
 
 from receiptlens.joins import BROADCAST_LIMIT_SETTING
-from receiptlens.session import build_session
+from receiptlens.session import build_session, session_settings
 from tests import awkward_tables
-from tests.helpers import session_settings, write_tables
+from tests.helpers import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,9 +16,10 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("local[*]", settings)
+    # Started elsewhere, the workers can't import the package, just as on a cluster without it.
+    with contextlib.chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -4,7 +4,6 @@ import json
 import struct
 import zlib
 from collections import Counter
-from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -189,18 +188,3 @@ def files_below(folder):
     """Every visible file below ``folder`` with its bytes."""
     paths = (path for path in Path(folder).rglob("[!._]*") if path.is_file())
     return {path: path.read_bytes() for path in paths}
-
-
-@contextmanager
-def session_settings(spark, settings):
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 
 from receiptlens import joins, scratch
 from receiptlens.operators.examples import example_summary
+from receiptlens.operators.pictures import reread_missed_totals
 from receiptlens.queries import catalog
+from receiptlens.queries.pictures import default_engine
 from receiptlens.scratch import small_table
-from tests.helpers import session_settings
+from receiptlens.session import session_settings
+from receiptlens.sources.images import spread_over_cores
+from receiptlens.sources.tables import load_table
 
 QUERIES = catalog()
 
@@ -57,15 +61,34 @@ def test_store_reports_scan_once_in_the_jvm_without_the_boxes(spark, small_dir,
 
 
 @pytest.mark.parametrize(
-    "name", ["layout_features", "group_examples", "encode_subwords", "tagger_metrics"]
+    ("name", "shuffled"),
+    [
+        ("group_examples", ["words"]),
+        ("trainable_receipts", ["words"]),
+        ("scale_boxes", ["words", "page sizes"]),
+        ("layout_features", ["words", "page sizes"]),
+        ("encode_subwords", ["words", "page sizes"]),
+        ("predicted_totals", ["records", "page sizes"]),
+        ("tagger_metrics", ["words", "page sizes", "sums per split"]),
+    ],
 )
-def test_words_are_shuffled_by_receipt_only_once(spark, small_dir, name):
-    plan = plan_of(QUERIES[name](spark, small_dir))
-    assert len(re.findall(r"Exchange hashpartitioning\(split#\d+, idx#\d+L, \d+\)", plan)) == 1
+def test_each_large_table_is_shuffled_only_once(spark, small_dir, name, shuffled):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffles(plan_of(QUERIES[name](spark, small_dir))) == len(shuffled)
 
 
 def test_rereading_moves_no_picture_through_a_shuffle(spark, small_dir):
-    assert shuffles(plan_of(QUERIES["reocr_missed_totals"](spark, small_dir))) == 0
+    pictures = load_table(spark, small_dir, "receipt_images")
+    assert shuffles(plan_of(reread_missed_totals(pictures, default_engine(spark, small_dir)))) == 0
+
+
+def test_pictures_are_dealt_out_only_if_their_scan_leaves_cores_idle(spark, small_dir):
+    cores = spark.sparkContext.defaultParallelism
+    scan = load_table(spark, small_dir, "receipt_images")
+    assert spread_over_cores(scan).rdd.getNumPartitions() == cores
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "64"}):
+        wide_scan = load_table(spark, small_dir, "receipt_images")
+        assert spread_over_cores(wide_scan) is wide_scan
 
 
 def test_listing_pending_pictures_does_not_read_them(spark, small_dir):

@@ -114,7 +114,8 @@ def test_labeling_per_receipt_files_quarantines_the_broken_ones(spark, tmp_path,
     folders = [str(tmp_path / name) for name in ("ocr", "labeled", "quarantine")]
     for _ in range(2):
         words = labeling.build_labeled_words(spark, *folders, splits=["train"])
-    assert sorted(words.select("idx", "pos", "label").collect()) == [(7, 0, "OTHER"), (7, 2, "TOTAL")]
+    labels = words.select("idx", "pos", "label").collect()
+    assert sorted(labels) == [(7, 0, "OTHER"), (7, 2, "TOTAL")]
     quarantined = stores.scan_quarantine(spark, folders[2]).select("split", "idx", "body")
     assert quarantined.collect() == [("train", 8, contents["train/0008.json"])]
     assert "'TOTAL': 1" in caplog.text
@@ -134,7 +135,9 @@ def test_merging_twice_or_out_of_order_changes_nothing(spark, tmp_path):
     new = add_writes(
         spark, tmp_path / "new", write(2, 0, 20, body("1", "1")), write(3, 5, 20, body("3"))
     )
-    old = add_writes(spark, tmp_path / "old", write(4, 0, 10, body("1", "old")), write(5, 1, 99, "{"))
+    old = add_writes(
+        spark, tmp_path / "old", write(4, 0, 10, body("1", "old")), write(5, 1, 99, "{")
+    )
     for folder in (new, new, old):
         merged = labeling.merge_ocr_records(spark, folder, store, quarantine)
         assert sorted(merged.select("idx", "action", "write_id", "store_id").collect()) == [
@@ -150,7 +153,9 @@ def test_refreshing_relabels_only_what_changed(spark, tmp_path):
     labeled, quarantine = str(tmp_path / "labeled"), str(tmp_path / "quarantine")
     stored = [record(0, "1", "a", "b", "1"), record(1, "2", "2"), record(2, "3", "3")]
     stores.write_labeled_parquet(label_tokens(table(spark, "ocr_records", stored)), labeled)
-    ocr = add_writes(spark, tmp_path / "ocr", write(1, 0, 0, body("4", "4")), write(2, 1, 0, body("2")))
+    ocr = add_writes(
+        spark, tmp_path / "ocr", write(1, 0, 0, body("4", "4")), write(2, 1, 0, body("2"))
+    )
     labeling.refresh_labeled_words(spark, ocr, labeled, quarantine)
     add_writes(spark, ocr, write(3, 9, 0, body("5", "x")))
     words = labeling.refresh_labeled_words(spark, ocr, labeled, quarantine)

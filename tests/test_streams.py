@@ -10,14 +10,16 @@ from receiptlens.operators.scoring import linear_tagger
 from receiptlens.plans.ocr import failed_pictures, run_ocr, stored_records
 from receiptlens.queries import streams
 from receiptlens.schemas import TABLES
+from receiptlens.session import session_settings
 from receiptlens.sources.ocr_json import OcrFolder
 from receiptlens.sources.stores import scan_labeled_parquet, scan_quarantine
 from receiptlens.streaming.daily_capture import daily_capture_streams, scan_daily_capture
-from receiptlens.streaming.inbox import drain, read_inbox
+from receiptlens.streaming.inbox import read_inbox
 from receiptlens.streaming.labeling import labeling_stream
 from receiptlens.streaming.ocr import ocr_stream
 from receiptlens.streaming.ocr_delay import delay_stream, scan_delays
 from receiptlens.streaming.predictions import prediction_stream, scan_predictions
+from receiptlens.streaming.running import wait_for
 from tests.brute_force import pictures_of
 from tests.helpers import (
     arrow_table,
@@ -29,7 +31,6 @@ from tests.helpers import (
     png,
     printed,
     record,
-    session_settings,
     table,
     write,
 )
@@ -82,7 +83,7 @@ def test_each_picture_is_stored_once_and_read_again_only_after_a_stop(spark, tmp
     folder, checkpoint = OcrFolder(spark, str(tmp_path / "ocr")), tmp_path / "checkpoint"
 
     def run():
-        drain(ocr_stream(inbox.stream(max_batch_bytes=1), folder.path, engine, str(checkpoint)))
+        wait_for(ocr_stream(inbox.stream(max_batch_bytes=1), folder.path, engine, str(checkpoint)))
 
     inbox.deliver(picture(0, png(printed("A"))), picture(1, b"broken"))
     inbox.deliver(picture(2, png(printed("B"))))
@@ -106,7 +107,7 @@ def test_only_a_newer_valid_write_replaces_a_receipts_words(spark, tmp_path):
 
     def words_after(*writes):
         inbox.deliver(*writes)
-        drain(labeling_stream(inbox.stream(), labeled, quarantine, str(checkpoint)))
+        wait_for(labeling_stream(inbox.stream(), labeled, quarantine, str(checkpoint)))
         return sorted(scan_labeled_parquet(spark, labeled).select("idx", "text", "label").collect())
 
     first, broken = write(1, 0, 10, body("5", "SUM", "5")), write(2, 0, 99, "{")
@@ -127,7 +128,7 @@ def test_a_late_record_counts_once_in_its_own_utc_day(spark, tmp_path):
 
     def run():
         with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Kiritimati"}):
-            drain(*daily_capture_streams(inbox.stream(), days, undated, str(checkpoint)))
+            wait_for(*daily_capture_streams(inbox.stream(), days, undated, str(checkpoint)))
 
     inbox.deliver(
         record(0, "5", "5", scanned_at=at(0)),
@@ -151,10 +152,10 @@ def test_a_repeated_batch_adds_no_prediction_twice(spark, tmp_path):
     arguments = table(spark, "page_sizes", []), linear_tagger(weights), str(tmp_path / "totals")
 
     inbox.deliver(record(0, None, "SUM", " ", "9.000,00", "SUM", "8"), record(1, None))
-    drain(prediction_stream(inbox.stream(), *arguments, str(checkpoint)))
+    wait_for(prediction_stream(inbox.stream(), *arguments, str(checkpoint)))
     stop_before_last_commit(checkpoint)
     inbox.deliver(record(2, None, "7"))
-    drain(prediction_stream(inbox.stream(), *arguments, str(checkpoint)))
+    wait_for(prediction_stream(inbox.stream(), *arguments, str(checkpoint)))
     assert sorted(scan_predictions(spark, arguments[2]).drop("split").collect()) == [
         (0, "found", "9.000,00", 2.0, "9000"),
         (1, "no_text", None, None, None),
@@ -168,7 +169,7 @@ def test_delays_depend_on_the_timestamps_and_not_on_arrival(spark, tmp_path):
 
     def delays():
         inputs = pictures.stream(), writes.stream()
-        drain(delay_stream(*inputs, folder, str(checkpoint), timedelta(minutes=10)))
+        wait_for(delay_stream(*inputs, folder, str(checkpoint), deadline=timedelta(minutes=10)))
         states = sorted(scan_delays(spark, folder).collect())
         assert all(state.overdue == (state.first_written_at is None) for state in states)
         return [state.delay_seconds for state in states]

@@ -25,7 +25,9 @@ def piece_ids(data_dir):
     return {row["piece"]: row["piece_id"] for row in read_rows(data_dir, "subword_vocab")}
 
 
-@pytest.mark.parametrize(("count", "held_out"), [(0, 0), (4, 0), (5, 1), (499, 99), (70_003, 14_000)])
+@pytest.mark.parametrize(
+    ("count", "held_out"), [(0, 0), (4, 0), (5, 1), (499, 99), (70_003, 14_000)]
+)
 def test_exactly_a_fifth_is_held_out(spark, count, held_out):
     keys = receipts(spark, count)
     dealt = folds.hold_out(keys)
