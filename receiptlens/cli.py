@@ -11,12 +11,18 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from receiptlens import schemas
-from receiptlens.operators.pictures import Engine, glyph_engine, picture_sizes, reread_missed_totals
+from receiptlens.operators.pictures import (
+    Engine,
+    attach_annotations,
+    glyph_engine,
+    picture_sizes,
+    reread_missed_totals,
+)
 from receiptlens.operators.scoring import linear_tagger
 from receiptlens.plans import analysis, extraction, ingest, labeling, ocr, selection, training
 from receiptlens.queries import catalog
 from receiptlens.session import build_session
-from receiptlens.sources.images import scan_checked_parquet, spread_over_cores
+from receiptlens.sources.images import scan_checked_parquet, scan_receipt_images, spread_over_cores
 from receiptlens.sources.models import load_tagger
 from receiptlens.sources.ocr_json import write_ocr_json
 from receiptlens.sources.stores import scan_labeled_parquet, scan_ocr_store
@@ -35,6 +41,7 @@ ARGUMENTS = {
     "source": {"help": "table of pictures to land"},
     "target": {"help": "folder to write"},
     "pictures": {"help": "table of pictures"},
+    "picture_folder": {"help": "folder of SPLIT/IDX.png files"},
     "ocr_folder": {"help": "folder of raw OCR output"},
     "store": {"help": "OCR store"},
     "labeled": {"help": "folder of labeled words"},
@@ -47,6 +54,7 @@ ARGUMENTS = {
     "name": {"help": "name of a ready-made query"},
     "data_dir": {"help": "folder with the tables, each as NAME.parquet"},
     "--splits": {"nargs": "+", "help": "work on these splits only"},
+    "--annotations": {"help": "table of split, idx and ground_truth"},
     "--font": {"help": "table of glyph shapes for the built-in recogniser"},
     "--engine": {"metavar": "MODULE:FUNCTION", "help": "function that returns a recogniser"},
     "--scale": {"type": float, "default": 2, "help": "how much to enlarge the pictures"},
@@ -78,6 +86,16 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     return ingest.ingest_dataset(spark, args.source, args.target, args.splits)
 
 
+@_command("load-files", "picture_folder", "--annotations")
+def _load_files(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Turn a folder of picture files into a table of pictures."""
+    pictures = scan_receipt_images(spark, args.picture_folder)
+    if args.annotations is None:
+        return pictures
+    annotations = scan_checked_parquet(spark, args.annotations, schemas.ANNOTATIONS)
+    return attach_annotations(pictures, annotations)
+
+
 @_command("sizes", "pictures")
 def _page_sizes(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the size of every picture, for training."""
@@ -209,7 +227,7 @@ def _stream_totals(spark: SparkSession, args: Namespace) -> None:
     if args.linear:
         tagger = linear_tagger(scan_checked_parquet(spark, args.model, schemas.TAGGER_WEIGHTS))
     else:
-        tagger = load_tagger(args.model)
+        tagger = load_tagger(spark, args.model)
     records, sizes = read_inbox(spark, args.inbox, schemas.OCR_STORE), _sizes(spark, args)
     wait_for(prediction_stream(records, sizes, tagger, args.target, args.checkpoint, args.every))
 

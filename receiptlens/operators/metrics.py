@@ -137,14 +137,15 @@ def f1_confidence_interval(
         split = pairs["split"].iloc[0]
         hits, errors, counts = (pairs[name].to_numpy() for name in ("tp", "errors", "count"))
 
-        def f1(receipts_per_pair: np.ndarray) -> np.ndarray:
+        def f1(receipts_per_pair: np.ndarray) -> float:
             twice_tp = 2 * (receipts_per_pair @ hits)
-            return twice_tp / np.maximum(twice_tp + receipts_per_pair @ errors, 1)
+            return twice_tp / max(twice_tp + receipts_per_pair @ errors, 1)
 
         random = np.random.default_rng([seed, zlib.crc32(split.encode())])
-        draws = random.multinomial(counts.sum(), counts / counts.sum(), resamples)
-        low, high = np.quantile(f1(draws), [(1 - level) / 2, (1 + level) / 2])
-        return pd.DataFrame([(split, counts.sum(), f1(counts), low, high)])
+        receipts, shares = counts.sum(), counts / counts.sum()
+        drawn = [f1(random.multinomial(receipts, shares)) for _ in range(resamples)]
+        low, high = np.quantile(drawn, [(1 - level) / 2, (1 + level) / 2])
+        return pd.DataFrame([(split, receipts, f1(counts), low, high)])
 
     return (
         scored.groupBy(*BY_RECEIPT)

@@ -189,5 +189,5 @@ def reocr_upscaled(
 
 
 def attach_annotations(rows: DataFrame, annotations: DataFrame) -> DataFrame:
-    """Add each receipt's ``ground_truth``. Do this after the picture bytes have been dropped."""
+    """Add each receipt's ``ground_truth``. It is a join, so drop unneeded picture bytes first."""
     return attach(rows, annotations, "ground_truth")

@@ -39,7 +39,7 @@ def tag_pictures(pictures: DataFrame, engine: Engine, tagger: Tagger) -> DataFra
 
 def extract_totals(pictures: DataFrame, engine: Engine, model_folder: str) -> DataFrame:
     """:func:`tag_pictures` with the tagger that is saved in ``model_folder``."""
-    return tag_pictures(pictures, engine, load_tagger(model_folder))
+    return tag_pictures(pictures, engine, load_tagger(pictures.sparkSession, model_folder))
 
 
 def receipts_end_to_end(

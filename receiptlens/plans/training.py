@@ -79,7 +79,7 @@ def train_total_tagger(
     """
     labeled = scan_labeled_parquet(spark, labeled_folder)
     fitted, folds = train_and_save(labeled, sizes, model_folder, settings)
-    reloaded = models.load_tagger(model_folder)
+    reloaded = models.load_tagger(spark, model_folder)
     if reloaded.term_statement != fitted.term_statement:
         raise RuntimeError(f"reloading the tagger from {model_folder} changed its preprocessing")
 
@@ -110,7 +110,7 @@ def evaluate_total_tagger(
     """
     labeled = scan_labeled_parquet(spark, labeled_folder)
     train_if_absent(labeled, sizes, model_folder, settings)
-    tagger = models.load_tagger(model_folder)
+    tagger = models.load_tagger(spark, model_folder)
     test_words = only_receipts(labeled, models.scan_held_out(spark, model_folder))
     counts = confusion_counts(score_tokens(trainable_features(test_words, sizes), tagger))
     corpus = (

@@ -44,7 +44,8 @@ RECEIPT_IMAGES = struct_of(
     RECEIPT_KEY, content=BinaryType(), ground_truth=StringType(), uploaded_at=TimestampType()
 )
 OCR_WRITES = struct_of(RECEIPT_KEY, WRITE_VERSION, body=StringType())
-OCR_RECORD = struct_of(RECEIPT_KEY, ground_truth=StringType(), ocr=DETECTIONS)
+ANNOTATIONS = struct_of(RECEIPT_KEY, ground_truth=StringType())
+OCR_RECORD = struct_of(ANNOTATIONS, ocr=DETECTIONS)
 OCR_STORE = struct_of(OCR_RECORD, store_id=LongType(), scanned_at=TimestampType())
 LABELED_WORDS = struct_of(
     RECEIPT_KEY,

@@ -1,5 +1,6 @@
 """Folder operations through the session's Hadoop file systems, so they work wherever Spark does."""
 
+import re
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -33,6 +34,18 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def numbered_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The folders that :func:`next_numbered_folder` has named inside ``folder``, oldest first."""
+    names = child_names(spark, folder)
+    return [f"{folder}/{name}" for name in names if re.fullmatch("[0-9]{8}-[a-z]+", name)]
+
+
+def next_numbered_folder(spark: SparkSession, folder: str, kind: str) -> str:
+    """The path ``folder/NUMBER-kind`` with a higher number than any there, complete or not."""
+    numbers = [int(path.rpartition("/")[2][:8]) for path in numbered_folders(spark, folder)]
+    return f"{folder}/{max(numbers, default=0) + 1:08d}-{kind}"
+
+
 def split_folders(
     spark: SparkSession, folder: str, splits: Sequence[str] | None = None
 ) -> dict[str, str]:

@@ -90,7 +90,7 @@ class KeyedTable:
         return f"{self.path}/_updates"
 
     def _update_folders(self) -> list[str]:
-        return [f"{self._updates}/{name}" for name in files.child_names(self.spark, self._updates)]
+        return files.numbered_folders(self.spark, self._updates)
 
     def _live_folders(self) -> tuple[str, list[str]]:
         """The newest complete snapshot, or the table's own folder, and the changes since."""
@@ -104,9 +104,7 @@ class KeyedTable:
         return self.path, change_folders
 
     def _add_update(self, rows: DataFrame, kind: str) -> str:
-        names = files.child_names(self.spark, self._updates)
-        number = int(names[-1].partition("-")[0]) + 1 if names else 1
-        folder = f"{self._updates}/{number:08d}-{kind}"
+        folder = files.next_numbered_folder(self.spark, self._updates, kind)
         rows.to(self.schema).write.options(**files.MARK_SUCCESS).parquet(folder)
         return folder
 

@@ -13,6 +13,7 @@ from receiptlens.schemas import (
     WRITE_VERSION,
     struct_of,
 )
+from receiptlens.sources import files
 from receiptlens.sources.keyed_table import KeyedTable
 
 
@@ -43,7 +44,13 @@ def scan_labeled_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_labeled_parquet(labeled: DataFrame, path: str) -> DataFrame:
-    """Replace the labeled folder, check that it holds every row written and return its words."""
+    """Replace the labeled folder, check that it holds every row written and return its words.
+
+    A folder that holds anything but Spark's output is refused, in case the path is mistyped.
+    """
+    names = files.child_names(labeled.sparkSession, path)
+    if others := [name for name in names if not name.startswith(("part-", "_", "."))]:
+        raise FileExistsError(f"{path} is not a labeled folder: it holds {others[0]}")
     columns = [*LABELED_WORDS.names, *(name for name in WRITE_ORDER if name in labeled.columns)]
     sent = Observation()
     counted = labeled.select(*columns).observe(sent, F.count("*").alias("rows"))

@@ -23,5 +23,5 @@ def ocr_stream(
     after a restart only new pictures are recognised and none is lost or stored twice.
     """
     lines = reading_lines(ocr_images(pictures, engine, profile=profile))
-    writer = lines.writeStream.format("text").partitionBy(*LINE_PARTITIONS).option("path", output)
+    writer = lines.writeStream.format("json").partitionBy(*LINE_PARTITIONS).option("path", output)
     return start(writer, checkpoint, every)

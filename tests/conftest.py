@@ -15,6 +15,8 @@ from tests.helpers import write_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     # Started elsewhere, the workers can't import the package, just as on a cluster without it.

@@ -101,6 +101,20 @@ def test_writing_labeled_words_replaces_the_folder_and_checks_it(spark, tmp_path
         stores.write_labeled_parquet(words, str(tmp_path))
 
 
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        stores.write_labeled_parquet(table(spark, "labeled_words", []), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
+def test_an_export_can_be_labeled(spark, tmp_path):
+    folders = [str(tmp_path / name) for name in ("export", "labeled", "quarantine")]
+    write_ocr_json(table(spark, "ocr_records", [record(3, "5", "5", split="007")]), folders[0])
+    words = labeling.build_labeled_words(spark, *folders)
+    assert words.select("split", "idx", "label").collect() == [("007", 3, "TOTAL")]
+
+
 def test_labeling_per_receipt_files_quarantines_the_broken_ones(spark, tmp_path, caplog):
     caplog.set_level(logging.INFO, "receiptlens")
     contents = {
