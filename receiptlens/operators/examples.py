@@ -3,10 +3,12 @@
 Stored words may come twice and in any order. Everything here counts a repeated row once and
 orders words by ``pos``.
 
-The only groups that are gathered are single receipts. A receipt's words came out of one OCR record,
-so they fit one row however large the corpus is. Repeated rows are merged before the shuffle.
+Repeated rows are merged before any shuffle. A receipt's words are gathered only where their order
+matters; they came out of one OCR record, so they fit one row however large the corpus is.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,12 @@ def distinct_words(labeled: DataFrame, *fields: str | Column) -> DataFrame:
     return labeled.select(*WORD, *fields).distinct()
 
 
+def per_receipt(words: DataFrame, figures: Mapping[str, Column]) -> DataFrame:
+    """One row per receipt with the named aggregates of its words."""
+    aggregates = (figure.alias(name) for name, figure in figures.items())
+    return words.groupBy(*BY_RECEIPT).agg(*aggregates).select(*RECEIPT, *figures)
+
+
 def gather_words(labeled: DataFrame, *fields: str | Column) -> DataFrame:
     """One row per receipt with ``words``: the ``pos`` and ``fields`` of each, in reading order.
 
@@ -49,8 +57,8 @@ def trainable_keys(labeled: DataFrame) -> DataFrame:
 
 def trainable_receipts(labeled: DataFrame) -> DataFrame:
     """All words of the receipts that have a word labeled TOTAL."""
-    receipts = gather_words(labeled, "text", "conf", "box", "label")
-    return receipts.where(is_trainable()).select(*RECEIPT, F.inline("words"))
+    words = distinct_words(labeled, "text", "conf", "box", "label")
+    return words.join(trainable_keys(labeled), BY_RECEIPT, "left_semi").select(*words.columns)
 
 
 def attach_page_size(rows: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -61,8 +69,7 @@ def attach_page_size(rows: DataFrame, sizes: DataFrame) -> DataFrame:
 def scale_boxes(labeled: DataFrame, sizes: DataFrame, *fields: str) -> DataFrame:
     """Each word's pixel ``rect`` and its place on the page grid, ``unclamped`` and as ``grid``."""
     geometry = F.col("rect"), F.col("width"), F.col("height")
-    receipts = attach_page_size(gather_words(labeled, word_rect(), *fields), sizes)
-    return receipts.select(*RECEIPT, "width", "height", F.inline("words")).select(
+    return attach_page_size(distinct_words(labeled, word_rect(), *fields), sizes).select(
         *WORD,
         *fields,
         "width",
@@ -85,14 +92,14 @@ def group_examples(labeled: DataFrame) -> DataFrame:
 
 def example_summary(labeled: DataFrame) -> DataFrame:
     """Each receipt's length, the places of its TOTAL words and the labels that it uses."""
-    total_positions = F.filter("words", lambda word: word["label"] == TOTAL)["pos"]
-    return gather_words(labeled, "label").select(
-        *RECEIPT,
-        F.array_size("words").alias("n_words"),
-        F.array_size(total_positions).alias("n_total"),
-        total_positions.alias("total_positions"),
-        F.sort_array(F.array_distinct(F.array_compact("words.label"))).alias("labels_present"),
-    )
+    total_pos = F.when(F.col("label") == TOTAL, F.col("pos"))
+    figures = {
+        "n_words": F.count("*").cast("int"),
+        "n_total": F.count(total_pos).cast("int"),
+        "total_positions": F.sort_array(F.collect_list(total_pos)),
+        "labels_present": F.sort_array(F.collect_set("label")),
+    }
+    return per_receipt(distinct_words(labeled, "label"), figures)
 
 
 def validate_examples(labeled: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -105,19 +112,16 @@ def validate_examples(labeled: DataFrame, sizes: DataFrame) -> DataFrame:
         return F.count_if(condition).cast("int")
 
     bad_label = label_ids(F.col("label")).isNull()
-    checked = (
-        scale_boxes(labeled, sizes, "label")
-        .groupBy(*RECEIPT)
-        .agg(
-            count(bad_label).alias("bad_label_words"),
-            F.sort_array(F.collect_set(F.when(bad_label, F.col("label")))).alias("bad_labels"),
-            count(leaves_grid("unclamped")).alias("off_grid_words"),
-            count(F.col("unclamped").isNull()).alias("no_box_words"),
-            F.min(F.array_min("unclamped")).alias("min_coord"),
-            F.max(F.array_max("unclamped")).alias("max_coord"),
-            count(leaves_grid("grid")).alias("off_grid_after_clamping"),
-        )
-    )
+    figures = {
+        "bad_label_words": count(bad_label),
+        "bad_labels": F.sort_array(F.collect_set(F.when(bad_label, F.col("label")))),
+        "off_grid_words": count(leaves_grid("unclamped")),
+        "no_box_words": count(F.col("unclamped").isNull()),
+        "min_coord": F.min(F.array_min("unclamped")),
+        "max_coord": F.max(F.array_max("unclamped")),
+        "off_grid_after_clamping": count(leaves_grid("grid")),
+    }
+    checked = per_receipt(scale_boxes(labeled, sizes, "label"), figures)
     return checked.where(F.greatest("bad_label_words", "off_grid_words", "no_box_words") > 0)
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from receiptlens.functions.detections import captures, reads_as, zip_fields
@@ -17,12 +17,12 @@ from receiptlens.functions.labels import OTHER, TOTAL, tag
 from receiptlens.functions.ratios import f1_score, percent, ratio_or_zero
 from receiptlens.functions.text import amount_order, ascii_upper, is_price_like, without_separators
 from receiptlens.operators.annotations import with_totals
-from receiptlens.operators.examples import gather_words, is_trainable
+from receiptlens.operators.examples import distinct_words, per_receipt
 from receiptlens.operators.features import record_features
 from receiptlens.operators.folds import SEED
 from receiptlens.operators.scoring import Tagger, predicted_totals, score_tokens
 from receiptlens.operators.word_stats import with_share
-from receiptlens.schemas import BY_RECEIPT, RECEIPT
+from receiptlens.schemas import BY_RECEIPT, RECEIPT, WORD
 
 OUTCOMES = ("tp", "fp", "fn")
 
@@ -86,13 +86,12 @@ def false_positive_contexts(scored: DataFrame) -> DataFrame:
 
 def tag_largest_amount(labeled: DataFrame) -> DataFrame:
     """The words of trainable receipts, ``predicted`` by the rule that the largest price wins."""
-    text, amount = F.col("text"), F.col("amount")
-    price = F.when(is_price_like(text), amount_order(without_separators(text))).alias("amount")
-    receipts = gather_words(labeled, price, "label").where(is_trainable())
-    largest = F.max(amount).over(Window.partitionBy(*BY_RECEIPT))
-    return receipts.select(*RECEIPT, F.inline("words")).withColumn(
-        "predicted", tag(amount == largest)
-    )
+    text = F.col("text")
+    amount = F.when(is_price_like(text), amount_order(without_separators(text)))
+    figures = {"largest": F.max(amount), "trainable": F.bool_or(F.col("label") == TOTAL)}
+    receipts = per_receipt(labeled, figures).where("trainable")
+    words = distinct_words(labeled, "text", "label").join(receipts, BY_RECEIPT)
+    return words.select(*WORD, "label", tag(amount == F.col("largest")).alias("predicted"))
 
 
 def chained_accuracy(

@@ -64,19 +64,34 @@ def test_store_reports_scan_once_in_the_jvm_without_the_boxes(spark, small_dir,
     ("name", "shuffled"),
     [
         ("group_examples", ["words"]),
-        ("trainable_receipts", ["words"]),
-        ("scale_boxes", ["words", "page sizes"]),
         ("layout_features", ["words", "page sizes"]),
         ("encode_subwords", ["words", "page sizes"]),
         ("predicted_totals", ["records", "page sizes"]),
         ("tagger_metrics", ["words", "page sizes", "sums per split"]),
     ],
 )
-def test_each_large_table_is_shuffled_only_once(spark, small_dir, name, shuffled):
+def test_work_in_reading_order_shuffles_each_table_once(spark, small_dir, name, shuffled):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert shuffles(plan_of(QUERIES[name](spark, small_dir))) == len(shuffled)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "trainable_receipts",
+        "scale_boxes",
+        "total_position_grid",
+        "split_train_test",
+        "word_label_stats",
+        "largest_amount_baseline",
+    ],
+)
+def test_work_that_needs_no_order_never_gathers_a_receipt(spark, small_dir, name):
+    plan = plan_of(QUERIES[name](spark, small_dir))
+    assert "collect_" not in plan and "Window" not in plan
+    assert re.search(r"Exchange hashpartitioning\([^)]*pos#", plan)
+
+
 def test_rereading_moves_no_picture_through_a_shuffle(spark, small_dir):
     pictures = load_table(spark, small_dir, "receipt_images")
     assert shuffles(plan_of(reread_missed_totals(pictures, default_engine(spark, small_dir)))) == 0
