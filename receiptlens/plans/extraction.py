@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from receiptlens.functions.ratios import percent
 from receiptlens.operators.features import record_features
-from receiptlens.operators.pictures import Engine, ocr_images, picture_sizes
+from receiptlens.operators.pictures import Engine, ocr_images
 from receiptlens.operators.profile import corpus_size
 from receiptlens.operators.scoring import Tagger, predicted_totals, score_tokens
 from receiptlens.plans.labeling import build_labeled_words
@@ -17,7 +17,6 @@ from receiptlens.plans.training import (
     side_by_side,
     train_and_save,
 )
-from receiptlens.scratch import checkpointed
 from receiptlens.sources.models import load_tagger
 from receiptlens.sources.ocr_json import OcrFolder
 
@@ -52,9 +51,9 @@ def receipts_end_to_end(
     """
     spark = pictures.sparkSession
     ocr, labeled, model = (f"{folder}/{stage}" for stage in ("ocr", "labeled", "model"))
-    sizes = checkpointed(picture_sizes(pictures))
 
     run_ocr(pictures, ocr, engine)
+    sizes = OcrFolder(spark, ocr).page_sizes()
     words = build_labeled_words(spark, ocr, labeled, f"{folder}/quarantine")
     train_and_save(words, sizes, model, settings)
     scores = evaluate_total_tagger(spark, labeled, sizes, model)

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job of many steps generates more than the 100 classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

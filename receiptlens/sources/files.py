@@ -40,9 +40,14 @@ def numbered_folders(spark: SparkSession, folder: str) -> list[str]:
     return [f"{folder}/{name}" for name in names if re.fullmatch("[0-9]{8}-[a-z]+", name)]
 
 
+def folder_number(path: str) -> int:
+    """The number of one of :func:`numbered_folders`."""
+    return int(path.rpartition("/")[2].partition("-")[0])
+
+
 def next_numbered_folder(spark: SparkSession, folder: str, kind: str) -> str:
     """The path ``folder/NUMBER-kind`` with a higher number than any there, complete or not."""
-    numbers = [int(path.rpartition("/")[2][:8]) for path in numbered_folders(spark, folder)]
+    numbers = map(folder_number, numbered_folders(spark, folder))
     return f"{folder}/{max(numbers, default=0) + 1:08d}-{kind}"
 
 

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from receiptlens.joins import fits_broadcast
 from receiptlens.sources import files
 
-# After this many change sets, and as many again, a table checks whether to compact itself.
+# Once in this many updates, a table checks whether to compact itself.
 COMPACTION_INTERVAL = 16
 
 
@@ -66,14 +66,9 @@ class KeyedTable:
         The table is compacted when its changes have outgrown the rest, so over time every row is
         rewritten only a few times.
         """
-        self._add_update(rows, "changes")
-        base_folder, change_folders = self._live_folders()
-        if len(change_folders) % COMPACTION_INTERVAL == 0:
-            base_bytes = files.size_in_bytes(self.spark, base_folder)
-            if base_folder == self.path:
-                base_bytes -= files.size_in_bytes(self.spark, self._updates)
-            if sum(files.size_in_bytes(self.spark, path) for path in change_folders) > base_bytes:
-                self.compact()
+        number = files.folder_number(self._add_update(rows, "changes"))
+        if number % COMPACTION_INTERVAL == 0 and self._changes_outgrew_base():
+            self.compact()
 
     def compact(self) -> str:
         """Write the whole table as one plain Parquet folder, read from then on, and return it."""
@@ -103,6 +98,13 @@ class KeyedTable:
             change_folders.append(folder)
         return self.path, change_folders
 
+    def _changes_outgrew_base(self) -> bool:
+        base_folder, change_folders = self._live_folders()
+        base_bytes = files.size_in_bytes(self.spark, base_folder)
+        if base_folder == self.path:
+            base_bytes -= files.size_in_bytes(self.spark, self._updates)
+        return sum(files.size_in_bytes(self.spark, path) for path in change_folders) > base_bytes
+
     def _add_update(self, rows: DataFrame, kind: str) -> str:
         folder = files.next_numbered_folder(self.spark, self._updates, kind)
         rows.to(self.schema).write.options(**files.MARK_SUCCESS).parquet(folder)

@@ -33,14 +33,14 @@ _READINGS = [
     ("25,000", ["TOTAL", "25", "  ", None, "000", "25", "x", "000"]),
     ("25,000", ["25,00O"]),
     ("25,000", ["26,100", "7"]),
-    ("25,000", ["TOTAL", "\t", " "]),
+    ("25,000", ["TOTAL", "\t", "\N{NO-BREAK SPACE}"]),
     ("25,000", ["  ", ""]),
     ("25,000", []),
     ("111", ["1", "1", "1", "1", "11"]),
     ("7", ["TOTAL", "123"]),
     ("007", ["7", "007", "0", "12\n"]),
-    (" 9 500\t", ["Sub total", "9,500", "🙂", '"quoted" \\  ']),
-    (" 12,000.50 ", ["12,000"]),
+    (" 9 500\t", ["Sub total", "9,500", "🙂", '"quoted" \\ \N{LINE SEPARATOR}']),
+    ("\N{NO-BREAK SPACE}12,000.50 ", ["12,000"]),
     ("25.000,50", ["25000", "２５０００"]),
     (LONG_NUMBER, ["TOTAL", LONG_NUMBER, "x" * 3000 + "1"]),
     (25000, ["25000"]),
