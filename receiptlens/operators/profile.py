@@ -64,12 +64,19 @@ def token_flag_counts(
     return counts.withColumn("low_conf_pct", percent(F.col("low_conf_words"), F.col("words")))
 
 
-def _confidence_figures(conf: Column) -> list[Column]:
+def _confidence_figures() -> list[Column]:
+    """Figures of ``conf`` to 3 decimals. Of two middle values, the median is the lower.
+
+    Rounding keeps the order, so the median can be taken of thousandths. That makes it exact, with
+    no more than 1,001 counters for a group of any size.
+    """
+    thousandths = "floor(conf * 1000) + int(conf >= (floor(conf * 1000) * 2 + 1) / 2000)"
+    median = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {thousandths})") / 1000
     return [
-        F.round(F.avg(conf), 3).alias("mean_conf"),
-        F.round(F.percentile_approx(conf, 0.5, QUANTILE_ACCURACY), 3).alias("median_conf"),
-        F.round(F.min(conf), 3).alias("min_conf"),
-        F.round(F.max(conf), 3).alias("max_conf"),
+        F.round(F.avg("conf"), 3).alias("mean_conf"),
+        median.alias("median_conf"),
+        F.round(F.min("conf"), 3).alias("min_conf"),
+        F.round(F.max("conf"), 3).alias("max_conf"),
     ]
 
 
@@ -101,8 +108,8 @@ def _words(records: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def confidence_stats(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Mean, estimated median, least and greatest word confidence, to 3 decimals."""
-    return _words(records, by).groupBy(*by).agg(*_confidence_figures(F.col("conf")))
+    """Mean, median, least and greatest word confidence, to 3 decimals."""
+    return _words(records, by).groupBy(*by).agg(*_confidence_figures())
 
 
 def low_confidence_rate(
@@ -143,7 +150,7 @@ def corpus_report(
     return words.groupBy(*by).agg(
         F.count_if(nth == 0).alias("receipts"),
         F.count(nth).alias("words"),
-        *_confidence_figures(conf),
+        *_confidence_figures(),
         *_low_confidence_figures(conf, F.count(nth), threshold),
         *_length_figures(F.when(nth == 0, F.col("n_words"))),
         *_total_figures(F.when(nth.isNull() | (nth == 0), F.col("amount"))),

@@ -8,22 +8,23 @@ from receiptlens.plans.analysis import report_corpus
 from receiptlens.queries import shared_sql as sql
 from receiptlens.sources.tables import load_table, table_path
 
+_CONFIDENCE_FIGURES = f"""
+  {sql.half_up("avg(conf)", 3)} AS mean_conf,
+  {sql.half_up("quantile_disc(conf, 0.5)", 3)} AS median_conf,
+  {sql.half_up("min(conf)", 3)} AS min_conf,
+  {sql.half_up("max(conf)", 3)} AS max_conf"""
+
 
 def corpus_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split: the corpus's size, its confidence, its receipt lengths and its total values."""
     return report_corpus(spark, table_path(data_dir, "ocr_records"))
 
 
-# Everything in the report but the median, which is an estimate.
-CORPUS_REPORT_EXACT_FIGURES_SQL = f"""
+CORPUS_REPORT_SQL = f"""
 WITH {sql.RECEIPTS},
-confidences AS (
-  SELECT split, {sql.half_up("avg(conf)", 3)} AS mean_conf,
-    {sql.half_up("min(conf)", 3)} AS min_conf, {sql.half_up("max(conf)", 3)} AS max_conf
-  FROM words GROUP BY split
-)
+confidences AS (SELECT split, {_CONFIDENCE_FIGURES} FROM words GROUP BY split)
 SELECT split, count(*) FILTER (n_words > 0) AS receipts, sum(n_words)::BIGINT AS words,
-  mean_conf, min_conf, max_conf, sum(n_low)::BIGINT AS low_conf_words,
+  mean_conf, median_conf, min_conf, max_conf, sum(n_low)::BIGINT AS low_conf_words,
   {sql.percentage("sum(n_low)", "sum(n_words)")} AS low_conf_pct,
   {sql.half_up("avg(nullif(n_words, 0))", 1)} AS avg_words,
   min(nullif(n_words, 0)) AS min_words, max(nullif(n_words, 0)) AS max_words,
@@ -66,10 +67,13 @@ FROM (SELECT DISTINCT split FROM ocr_records) LEFT JOIN words USING (split) GROU
 
 
 def confidence_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean, estimated median, least and greatest confidence over all words."""
+    """Mean, median, least and greatest confidence over all words."""
     return profile.confidence_stats(load_table(spark, data_dir, "ocr_records"))
 
 
+CONFIDENCE_STATS_SQL = f"WITH {sql.WORDS} SELECT {_CONFIDENCE_FIGURES} FROM words"
+
+
 def low_confidence_rate(
     spark: SparkSession, data_dir: str, threshold: float = LOW_CONFIDENCE
 ) -> DataFrame:

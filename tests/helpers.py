@@ -5,12 +5,14 @@ import struct
 import zlib
 from collections import Counter
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -169,19 +171,23 @@ def by_receipt(rows):
     return keyed
 
 
-def comparable(value):
-    """A hashable form of a value, in which floats that differ only in their last bits are equal."""
+def _plain(value, number=float):
+    """A value as nested tuples, with ``number`` applied to each float."""
     if isinstance(value, dict):
-        return tuple((key, comparable(item)) for key, item in value.items())
+        value = list(value.items())
     if isinstance(value, list | tuple):
-        return tuple(map(comparable, value))
-    return float(f"{value:.11g}") if isinstance(value, float) else value
+        return tuple(_plain(item, number) for item in value)
+    if isinstance(value, datetime):
+        return value.astimezone(UTC)
+    return number(value) if isinstance(value, float) else value
 
 
 def assert_same_rows(actual, expected):
-    actual, expected = (Counter(map(comparable, rows)) for rows in (actual, expected))
-    unexpected, missing = list(actual - expected), list(expected - actual)
-    assert not unexpected and not missing, f"unexpected {unexpected[:3]}, missing {missing[:3]}"
+    """The same rows in any order. Floats may differ in their last bits, as sums do."""
+    actual, expected = (Counter(map(_plain, rows)) for rows in (actual, expected))
+    unexpected = sorted((actual - expected).elements(), key=repr)
+    missing = sorted((expected - actual).elements(), key=repr)
+    assert unexpected == [_plain(row, partial(pytest.approx, rel=1e-12)) for row in missing]
 
 
 def files_below(folder):
