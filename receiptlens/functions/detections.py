@@ -7,6 +7,7 @@ lists that are used and can skip the boxes, which are most of the bytes.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from receiptlens.functions.boxes import quad_to_bbox
 from receiptlens.functions.text import LOW_CONFIDENCE, has_digit, is_word, ocr_digits
 
 
@@ -28,6 +29,11 @@ def receipt_words(texts: Column, **fields: Column) -> Column:
     return F.filter(numbered, lambda word: word["text"] != "")
 
 
+def placed_words(ocr: Column, **fields: Column) -> Column:
+    """The :func:`receipt_words` of a list of detections, each with the ``rect`` around its box."""
+    return receipt_words(ocr["text"], rect=F.transform(ocr["box"], quad_to_bbox), **fields)
+
+
 def list_length(items: Column) -> Column:
     """The length of a list, 0 for null."""
     return F.coalesce(F.array_size(items), F.lit(0))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from receiptlens.functions.boxes import EDGES, grid_edges
-from receiptlens.functions.detections import receipt_words
+from receiptlens.functions.detections import placed_words
 from receiptlens.functions.text import amount_order, is_price_like, ocr_digits
 from receiptlens.operators.examples import attach_page_size, gather_words, is_trainable, word_rect
 from receiptlens.schemas import BY_RECEIPT, RECEIPT, WORD
@@ -79,8 +79,7 @@ def record_features(
     further receipt columns to repeat on each row.
     """
     own_size = ("width", "height") if sizes is None else ()
-    words = receipt_words(F.col("ocr.text"), box=F.col("ocr.box")).alias("words")
-    receipts = records.select(*RECEIPT, *own_size, *keep, words)
+    receipts = records.select(*RECEIPT, *own_size, *keep, placed_words(F.col("ocr")).alias("words"))
     if sizes is not None:
         receipts = attach_page_size(receipts, sizes)
-    return describe_layout(words_with_neighbours(receipts).withColumn("rect", word_rect()), keep)
+    return describe_layout(words_with_neighbours(receipts), keep)
