@@ -1,6 +1,6 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
 import numpy as np
@@ -110,3 +110,11 @@ def sum_vectors(
     for start, part in slices_of(sums.toArrow()):
         total[start : start + len(part)] = part
     return total
+
+
+def with_group_sums(
+    rows: DataFrame, keys: Sequence[str], sums: Mapping[str, Column | str], spread_by: Sequence[str]
+) -> DataFrame:
+    """Add named ``sums`` over all rows with the same ``keys``, without gathering such a group."""
+    totals = rows.groupBy(*keys).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+    return spread_join(rows, totals, keys, spread_by)

@@ -1,21 +1,56 @@
 """The corpus operators applied to the tables of a data folder. Each takes ``(spark, data_dir)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from receiptlens.llm.credentials import scan_secrets
+from receiptlens.llm.decontamination import find_contamination
 from receiptlens.llm.exact_dedup import find_exact_duplicates
+from receiptlens.llm.language import fit_language_model, identify_languages, page_evidence
+from receiptlens.llm.licenses import scan_licenses
 from receiptlens.llm.packing import pack_pieces
+from receiptlens.llm.pii import find_personal_data
 from receiptlens.llm.simhash import find_near_duplicates
 from receiptlens.llm.substring_dedup import remove_repeated_passages
 from receiptlens.llm.token_ids import cut_into_pieces
+from receiptlens.llm.url_filter import Rule, filter_urls
 from receiptlens.sources.tables import table_path
 
+URL_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``documents``, ``pages`` or ``benchmark`` of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page, allowed or blocked by a rule or else by its path template."""
+    return filter_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its best covered licence, and the spans of all its licence notices."""
+    found = scan_licenses(read_table(spark, data_dir, "documents"))
+    coverage = F.array_max("matches.coverage")
+    best = F.get(F.filter("matches", lambda match: match.coverage == coverage), 0)
+    return found.select(
+        "doc_id",
+        F.size("matches").cast("bigint").alias("n_matches"),
+        best.license.alias("license"),
+        coverage.alias("coverage"),
+        _written(F.col("matches"), "license").alias("spans"),
+    )
+
+
 EXACT_DUPLICATES_SQL = """
 WITH normalised AS (
     SELECT doc_id,
@@ -59,6 +94,40 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its secrets. A source is an owner, and a document a repository."""
+    found = scan_secrets(read_table(spark, data_dir, "documents"))
+    by_status = [_count(F.col("spans"), "status", status) for status in ("live", "example")]
+    return found.select("doc_id", *_span_summary(("assign", "access", "hex")), *by_status)
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page, by a text model of the labelled documents."""
+    model = fit_language_model(read_table(spark, data_dir, "documents"))
+    evidence = page_evidence(read_table(spark, data_dir, "pages"))
+    return identify_languages(evidence, model).withColumnRenamed("doc_id", "page_id")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document, and which benchmark items it holds where."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    overlap = F.array_max("matches.overlap")
+    best = F.get(F.filter("matches", lambda match: match.overlap == overlap), 0)
+    return find_contamination(docs, benchmark).select(
+        "doc_id",
+        (F.size("matches") > 0).alias("contaminated"),
+        F.size("matches").cast("bigint").alias("n_items"),
+        *(best[name].alias(name) for name in ("item_id", "evidence", "overlap", "cosine")),
+        _written(F.col("matches"), "item_id").alias("spans"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the spans of its personal data."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", *_span_summary(("email", "ip", "card", "phone")))
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """The place of every piece of ``docs``, with a checksum instead of its token ids."""
     pieces = cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
@@ -68,3 +137,24 @@ def packing_plan(docs: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document, with its place in a sequence of at most 2,048 tokens."""
     return packing_plan(read_table(spark, data_dir, "documents"))
+
+
+def _span_summary(base_kinds: Sequence[str]) -> list[Column]:
+    """Counts and a digest of the base spans, and all spans as text."""
+    base = F.filter("spans", lambda span: span.is_base)
+    return [
+        *(_count(base, "kind", kind) for kind in base_kinds),
+        F.sha2(_written(base, "kind"), 256).alias("base_sha256"),
+        _written(F.col("spans"), "kind").alias("spans"),
+    ]
+
+
+def _count(spans: Column, field: str, value: str) -> Column:
+    matching = F.filter(spans, lambda span: span[field] == value)
+    return F.size(matching).cast("bigint").alias(f"n_{value}")
+
+
+def _written(spans: Column, name: str) -> Column:
+    """Spans as ``name:start:end``, separated by commas."""
+    each = F.transform(spans, lambda span: F.concat_ws(":", span[name], span.start, span.end))
+    return F.array_join(each, ",")
