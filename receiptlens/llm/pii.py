@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from receiptlens.functions.binding import let
 from receiptlens.llm.boosting import fit_boosted_trees
 from receiptlens.llm.frames import document_texts, stored
 from receiptlens.llm.pii_candidates import DOCUMENT, FEATURES, KINDS, propose_spans
@@ -71,7 +70,7 @@ def redact_personal_data(docs: DataFrame, model: SpanModel | None = None) -> Dat
 
     in_order = F.array_sort("spans", lambda a, b: F.signum(a.start - b.start).cast("int"))
     nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("bigint").alias("end"))
-    redacted = let(F.aggregate(in_order, nothing, append), close)
+    redacted = F.aggregate(in_order, nothing, append, close)
     return _with_spans(docs, model).select("doc_id", redacted.alias("text"), "spans")
 
 

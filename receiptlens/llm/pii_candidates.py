@@ -104,6 +104,7 @@ _CUES_AGAINST = "version|release|build|order|invoice|isbn|serial|sku|part|ref|se
 FEATURES = (
     "generator",
     "is_valid",
+    "is_base",
     "length",
     "digits",
     "letters",
@@ -120,8 +121,8 @@ FEATURES = (
 def propose_spans(texts: DataFrame) -> DataFrame:
     """One row per candidate in ``texts`` (``doc_id``, ``version``, ``text``), with its FEATURES.
 
-    Each also has ``kind``, ``start``, ``end`` (code points, end exclusive) and ``is_base``.
-    Candidates of different generators overlap freely. The proposed text itself is not returned.
+    Each also has ``kind``, ``start`` and ``end`` (code points, end exclusive). Candidates of
+    different generators overlap freely. The proposed text itself is not returned.
     """
 
     def matches_of(generator: Generator) -> Column:
