@@ -6,8 +6,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from receiptlens.llm import stages
-from receiptlens.llm.frames import stored
 from receiptlens.llm.queries import read_table
+from receiptlens.scratch import stored
 
 STAGES = [
     ("language_id", stages.keep_identified_languages),
