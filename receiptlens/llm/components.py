@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from receiptlens.llm.frames import spread_join, stored
+from receiptlens.llm.frames import spread_join
+from receiptlens.scratch import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from receiptlens.llm.batches import small_batches
-from receiptlens.llm.frames import document_texts, spread_join, stored
+from receiptlens.llm.frames import document_texts, spread_join
+from receiptlens.scratch import stored
 
 
 class Detector(NamedTuple):

@@ -1,19 +1,11 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from receiptlens.scratch import new_folder
-from receiptlens.session import session_settings
-
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-_SLICE = 8192
-
 
 def document_texts(docs: DataFrame, *others: Column | str) -> DataFrame:
     """``doc_id``, a ``text`` that is never null or malformed, and the ``others`` of each row."""
@@ -45,19 +37,6 @@ def union(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """``rows`` written as Parquet to the shared folder and read from there.
-
-    Unlike a checkpoint, the table is compressed and can be read by column. Spark frees the shuffle
-    files that led to it as soon as it is written.
-    """
-    spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
-    with session_settings(spark, _FREE_SHUFFLE_FILES):
-        rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
 def salt(rows: DataFrame, *columns: str) -> Column:
     """A repeatable number that deals ``rows`` into as many lots as a shuffle has partitions."""
     lots = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -77,41 +56,6 @@ def spread_join(
     return salted.join(copies, [*keys, "spread_salt"], "left").drop("spread_salt")
 
 
-def sum_vectors(
-    rows: DataFrame, of_task: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
-) -> np.ndarray:
-    """Add up the ``size`` numbers that ``of_task`` computes from each partition of ``rows``.
-
-    The vectors are shuffled and summed in slices, so only the one total is collected.
-    """
-
-    def as_batch(slices: dict[int, np.ndarray]) -> pa.RecordBatch:
-        values = pa.array([part.tobytes() for part in slices.values()], pa.binary())
-        return pa.record_batch({"start": pa.array(list(slices), pa.int64()), "values": values})
-
-    def slices_of(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-        return zip(batch["start"].to_pylist(), map(np.frombuffer, batch["values"].to_pylist()))
-
-    def cut(batches):
-        vector = of_task(batches).astype(np.float64).ravel()
-        slices = {start: vector[start : start + _SLICE] for start in range(0, size, _SLICE)}
-        yield as_batch({start: part for start, part in slices.items() if part.any()})
-
-    def add(batches):
-        sums = {}
-        for batch in batches:
-            for start, part in slices_of(batch):
-                sums[start] = sums.get(start, 0) + part
-        yield as_batch(sums)
-
-    schema = "start bigint, values binary"
-    sums = rows.mapInArrow(cut, schema).repartition("start").mapInArrow(add, schema)
-    total = np.zeros(size)
-    for start, part in slices_of(sums.toArrow()):
-        total[start : start + len(part)] = part
-    return total
-
-
 def with_group_sums(
     rows: DataFrame, keys: Sequence[str], sums: Mapping[str, Column | str], spread_by: Sequence[str]
 ) -> DataFrame:

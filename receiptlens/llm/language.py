@@ -18,16 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from receiptlens.llm.batches import changes, small_batches
-from receiptlens.llm.frames import (
-    document_texts,
-    optional,
-    spread_join,
-    stored,
-    sum_vectors,
-    valid_text,
-)
+from receiptlens.llm.frames import document_texts, optional, spread_join, valid_text
 from receiptlens.llm.urls import url_host
 from receiptlens.llm.words import SPACE, blank_punctuation, lower_case
+from receiptlens.scratch import stored
+from receiptlens.vectors import sum_vectors
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from receiptlens.llm.bin_patterns import Pattern, plan_bins
-from receiptlens.llm.frames import salt, stored
-from receiptlens.scratch import small_table
+from receiptlens.llm.frames import salt
+from receiptlens.scratch import small_table, stored
 
 _SLOT_COLUMNS = (
     "slot_length bigint, first_rank bigint, end_rank bigint, "

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from receiptlens.llm.batches import changes, columns, small_batches, whole_groups
 from receiptlens.llm.components import connected_components
-from receiptlens.llm.frames import document_bytes, spread_join, stored, union
+from receiptlens.llm.frames import document_bytes, spread_join, union
+from receiptlens.scratch import stored
 
 SEED = 42
 

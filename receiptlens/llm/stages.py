@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from receiptlens.joins import fits_broadcast
 from receiptlens.llm.decontamination import find_contamination
 from receiptlens.llm.exact_dedup import find_exact_duplicates
-from receiptlens.llm.frames import optional, stored
+from receiptlens.llm.frames import optional
 from receiptlens.llm.language import fit_language_model, identify_languages
 from receiptlens.llm.queries import packing_plan, read_table
 from receiptlens.llm.simhash import find_near_duplicates
+from receiptlens.scratch import stored
 
 DOCUMENT_COLUMNS = {
     "doc_id": "bigint",

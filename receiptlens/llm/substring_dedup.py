@@ -40,7 +40,8 @@ from receiptlens.llm.batches import (
     small_batches,
     whole_groups,
 )
-from receiptlens.llm.frames import document_bytes, spread_join, stored, union
+from receiptlens.llm.frames import document_bytes, spread_join, union
+from receiptlens.scratch import stored
 
 _DOCUMENT = ["doc_id", "version"]
 _RUN = [*_DOCUMENT, "first", "count"]

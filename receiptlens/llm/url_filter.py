@@ -11,8 +11,9 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from receiptlens.llm.frames import spread_join, stored, valid_text, with_group_sums
+from receiptlens.llm.frames import spread_join, valid_text, with_group_sums
 from receiptlens.llm.urls import url_host, url_path
+from receiptlens.scratch import stored
 
 WILDCARD = "*"
 
