@@ -2,16 +2,18 @@
 
 ``from_json`` alone stops at the end of the first value and returns what it could read of a broken
 one. Here the text is parsed as the first item of a list that must go on to a closing marker, so
-text that is cut off or followed by anything else is rejected. Of repeated keys, the last counts.
+text that is cut off or followed by anything else is rejected. The marker holds the text's own hash,
+so no text can imitate it. Of repeated keys, the last counts.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from receiptlens.functions.binding import let
 
 _MARKER = "end_of_framed_text"
-_CLOSING_ITEM = f'{{"{_MARKER}":true}}'
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -19,17 +21,34 @@ _OPTIONS = {
 }
 
 
-def _parse_framed(text: Column, item_type: str) -> Column:
-    framed = F.concat(F.lit('{"items":['), text, F.lit(f",{_CLOSING_ITEM}]}}"))
-    return F.from_json(framed, f"items array<{item_type}>, error string", _OPTIONS)
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def _closing_item(text: Column) -> Column:
+    return F.concat(F.lit(f'{{"{_MARKER}":"'), _seal(text), F.lit('"}'))
+
+
+def _parse_framed(text: Column, item_type: str, result: Callable[..., Column]) -> Column:
+    """``result(text, its value, the item after it)``; null if the frame is malformed."""
+
+    def parse(text: Column) -> Column:
+        framed = F.concat(F.lit('{"items":['), text, F.lit(","), _closing_item(text), F.lit("]}"))
+        return let(
+            F.from_json(framed, f"items array<{item_type}>, error string", _OPTIONS),
+            lambda frame: F.when(
+                frame["error"].isNull(),
+                result(text, F.get(frame["items"], 0), F.get(frame["items"], 1)),
+            ),
+        )
+
+    return let(text, parse)
 
 
 def is_json(text: Column) -> Column:
     """Whether the text is one complete JSON value of any type. Never null."""
-    return let(
-        _parse_framed(text, "string"),
-        lambda frame: frame["error"].isNull() & F.get(frame["items"], 1).eqNullSafe(_CLOSING_ITEM),
-    )
+    is_closed = _parse_framed(text, "string", lambda text, _, after: after == _closing_item(text))
+    return is_closed.eqNullSafe(True)
 
 
 def parse_object(text: Column, fields: str) -> Column:
@@ -37,11 +56,10 @@ def parse_object(text: Column, fields: str) -> Column:
 
     A ``string`` field fits any value and holds the JSON text of one that isn't a string.
     """
-    return let(
-        _parse_framed(text, f"struct<{fields}, {_MARKER} boolean>"),
-        lambda frame: F.when(
-            frame["error"].isNull() & F.get(frame["items"], 1)[_MARKER], F.get(frame["items"], 0)
-        ),
+    return _parse_framed(
+        text,
+        f"struct<{fields}, {_MARKER} string>",
+        lambda text, value, after: F.when(after[_MARKER] == _seal(text), value),
     )
 
 

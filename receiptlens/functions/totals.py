@@ -4,6 +4,7 @@ Money is a string of digits in whole currency units and is compared as text, so
 length stay exact and leading zeros matter.
 """
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -20,6 +21,7 @@ TOTAL_PATH = ("gt_parse", "total", "total_price")
 SIMPLE_RULES = ("separators", "dot_cents")
 
 _OUTER_WHITE_SPACE = r"(?U)^\s+|\s+\z"
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 
 
 def raw_total(annotation: Column, path: Sequence[str] = TOTAL_PATH) -> Column:
@@ -28,6 +30,9 @@ def raw_total(annotation: Column, path: Sequence[str] = TOTAL_PATH) -> Column:
     Of a list, the first item counts. A value that isn't a string gives its JSON text.
     """
     *parents, leaf = path
+    # Spark's parser would turn 25000.50 into 25000.5, so a number is put in quotes first.
+    number = rf'("{re.escape(leaf)}"\s*:\s*(?:\[\s*)?)({_JSON_NUMBER})'
+    annotation = F.regexp_replace(annotation, number, '$1"$2"')
     fields = f"`{leaf}` string"
     for key in reversed(parents):
         fields = f"`{key}` struct<{fields}>"
