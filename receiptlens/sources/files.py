@@ -1,7 +1,9 @@
 """Folder operations through the session's Hadoop file systems, so they work wherever Spark does."""
 
 import re
+import uuid
 from collections.abc import Sequence
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -69,6 +71,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def size_of_parts(spark: SparkSession, folder: str) -> int:
+    """The bytes below ``folder`` that Spark reads as data: none under names with ``_`` or ``.``."""
+    names = (name for name in child_names(spark, folder) if not name.startswith(("_", ".")))
+    return sum(size_in_bytes(spark, f"{folder}/{name}") for name in names)
+
+
 def modified_at(spark: SparkSession, path: str) -> int:
     """When the file or folder last changed, in milliseconds since 1970."""
     file_system, location = _locate(spark, path)
@@ -93,3 +101,20 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     file_system, location = _locate(spark, source)
     if not file_system.rename(location, _locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears under its name only once it is complete."""
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/_{name}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, draft)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()

@@ -5,15 +5,18 @@
     FOLDER/...                          the rows as first written: plain Parquet
     FOLDER/_updates/00000001-changes/   rows that replace those of the same key
     FOLDER/_updates/00000002-snapshot/  the whole table, superseding everything before it
+    FOLDER/_updates/_live/2             the folders that make up the table after its second update
 
-An update is a new folder and counts only once Spark has marked it complete. Nothing is modified or
-deleted, so a stop at any point leaves either the old table or the new one. A table has one writer
-at a time. Tools that read ``FOLDER`` as plain Parquet don't see the updates; give them the folder
-that :meth:`KeyedTable.compact` returns.
+An update is a new folder and counts only once a new list names it. Nothing is modified or deleted,
+so a stop at any point leaves either the old table or the new one. A table has one writer at a time.
+Tools that read ``FOLDER`` as plain Parquet don't see the updates; give them the folder that
+:meth:`KeyedTable.compact` returns.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,16 +25,20 @@ from pyspark.sql.types import StructType
 from receiptlens.joins import fits_broadcast
 from receiptlens.sources import files
 
-# Once in this many updates, a table checks whether to compact itself.
-COMPACTION_INTERVAL = 16
+# A read never has to combine more folders of changes than this.
+MAX_CHANGE_FOLDERS = 16
+
+# Touched keys are noted one by one if that fits a broadcast, else in ranges of 2 ** bits keys.
+_RANGE_BITS = (0, 6, 12, 18, 24, 40)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A Parquet table in which, for each ``key``, the rows of the greatest ``version`` count.
 
-    A key may have many rows, which are replaced together. On equal versions the later update wins,
-    so applying an update twice, or updates in another order, gives the same table.
+    A key starts with an integer column. It may have many rows, which are replaced together. On
+    equal versions the later update wins, so applying an update twice, or updates in another order,
+    gives the same table.
     """
 
     spark: SparkSession
@@ -41,74 +48,96 @@ class KeyedTable:
     version: Sequence[str] = ()
 
     def read(self) -> DataFrame:
-        """The table as it is now. Later updates don't affect the returned DataFrame."""
-        base_folder, change_folders = self._live_folders()
+        """The table as it is now. Later updates don't affect the returned DataFrame.
+
+        Only the ranges of keys that an update touched pass through a shuffle.
+        """
+        base_folder, *change_folders = self.live_folders()
         base = self.spark.read.schema(self.schema).parquet(base_folder).select(*self.schema.names)
         if not change_folders:
             return base
-        base = base.withColumn("update_number", F.lit(0))
-        number = F.regexp_extract("_metadata.file_path", r"/([0-9]+)-changes/[^/]+$", 1)
-        changes = self.spark.read.schema(self.schema).parquet(*change_folders)
-        changes = changes.withColumn("update_number", number.cast("int"))
-
-        changed_keys = changes.select(*self.key).distinct()
-        if base.isEmpty() or not fits_broadcast(changed_keys):
-            return self._newest(base.unionByName(changes))
-        # With few changes, the rows that nobody touched bypass the shuffle.
-        changed_keys = F.broadcast(changed_keys)
-        untouched = base.join(changed_keys, list(self.key), "left_anti").select(*self.schema.names)
-        contested = base.join(changed_keys, list(self.key), "left_semi")
-        return untouched.unionByName(self._newest(contested.unionByName(changes)))
+        changes = self._read_changes(change_folders)
+        if not base.inputFiles():
+            return self._newest(changes)
+        untouched, contested = self._divide(base, changes)
+        contested = contested.withColumn("update_number", F.lit(0)).unionByName(changes)
+        return untouched.unionByName(self._newest(contested))
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace or add the keys of ``rows``, at a cost that depends only on ``rows``.
 
-        The table is compacted when its changes have outgrown the rest, so over time every row is
-        rewritten only a few times.
+        When there are too many folders, the newest are merged with all older ones that they have
+        outgrown, so over time every row is rewritten only a few times.
         """
-        number = files.folder_number(self._add_update(rows, "changes"))
-        if number % COMPACTION_INTERVAL == 0 and self._changes_outgrew_base():
+        live = self._add_update(rows, "changes", after=self.live_folders())
+        if len(live) - 1 <= MAX_CHANGE_FOLDERS:
+            return
+        sizes = [files.size_of_parts(self.spark, folder) for folder in live]
+        outgrown = (n for n in range(len(live)) if sizes[n] <= sum(sizes[n + 1 :]))
+        if (first := min(next(outgrown, len(live)), len(live) - 2)) == 0:
             self.compact()
+        else:
+            self._add_update(self._newest(self._read_changes(live[first:])), "changes", live[:first])
 
     def compact(self) -> str:
         """Write the whole table as one plain Parquet folder, read from then on, and return it."""
-        return self._add_update(self.read(), "snapshot")
+        return self._add_update(self.read(), "snapshot", after=[])[0]
+
+    def live_folders(self) -> list[str]:
+        """The latest snapshot or else the table's own folder, then the changes, oldest first."""
+        lists = self._count_lists()
+        names = files.read_text(self.spark, self._list_path(lists)).split() if lists else []
+        folders = [f"{self._updates}/{name}" for name in names]
+        return folders if names and names[0].endswith("-snapshot") else [self.path, *folders]
 
     def superseded(self) -> list[str]:
         """Update folders that no new reader needs, for housekeeping while no job is running."""
-        base_folder, change_folders = self._live_folders()
-        live = {base_folder, *change_folders}
-        return [folder for folder in self._update_folders() if folder not in live]
+        live = self.live_folders()
+        return [it for it in files.numbered_folders(self.spark, self._updates) if it not in live]
 
     @property
     def _updates(self) -> str:
         return f"{self.path}/_updates"
 
-    def _update_folders(self) -> list[str]:
-        return files.numbered_folders(self.spark, self._updates)
-
-    def _live_folders(self) -> tuple[str, list[str]]:
-        """The newest complete snapshot, or the table's own folder, and the changes since."""
-        change_folders = []
-        for folder in reversed(self._update_folders()):
-            if not files.is_complete(self.spark, folder):
-                continue
-            if folder.endswith("-snapshot"):
-                return folder, change_folders
-            change_folders.append(folder)
-        return self.path, change_folders
-
-    def _changes_outgrew_base(self) -> bool:
-        base_folder, change_folders = self._live_folders()
-        base_bytes = files.size_in_bytes(self.spark, base_folder)
-        if base_folder == self.path:
-            base_bytes -= files.size_in_bytes(self.spark, self._updates)
-        return sum(files.size_in_bytes(self.spark, path) for path in change_folders) > base_bytes
-
-    def _add_update(self, rows: DataFrame, kind: str) -> str:
-        folder = files.next_numbered_folder(self.spark, self._updates, kind)
-        rows.to(self.schema).write.options(**files.MARK_SUCCESS).parquet(folder)
-        return folder
+    def _list_path(self, number: int) -> str:
+        return f"{self._updates}/_live/{number}"
+
+    def _count_lists(self) -> int:
+        """Lists are numbered without gaps, so bisection finds the last without listing them."""
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, self._list_path(number))
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+    def _add_update(self, rows: DataFrame, kind: str, after: list[str]) -> list[str]:
+        """Write ``rows`` to a new folder, and make it and the folders ``after`` the live ones."""
+        newest = self.live_folders()[-1]
+        numbers = count(1 if newest == self.path else files.folder_number(newest) + 1)
+        candidates = (f"{self._updates}/{number:08d}-{kind}" for number in numbers)
+        live = [*after, next(it for it in candidates if not files.exists(self.spark, it))]
+        rows.to(self.schema).write.parquet(live[-1])
+        names = "\n".join(folder.rpartition("/")[2] for folder in live if folder != self.path)
+        files.publish_text(self.spark, self._list_path(self._count_lists() + 1), names)
+        return live
+
+    def _read_changes(self, folders: list[str]) -> DataFrame:
+        number = F.regexp_extract("_metadata.file_path", r"/([0-9]+)-changes/[^/]+$", 1)
+        changes = self.spark.read.schema(self.schema).parquet(*folders)
+        return changes.withColumn("update_number", number.cast("int"))
+
+    def _divide(self, base: DataFrame, changes: DataFrame) -> list[DataFrame]:
+        """The rows of ``base`` outside and inside the finest touched ranges that fit a broadcast."""
+        number, *others = self.key
+        for bits in _RANGE_BITS:
+            range_of, on = F.shiftright(F.col(number).cast("bigint"), bits), ["key_range", *others]
+            touched = changes.withColumn("key_range", range_of).select(on).distinct()
+            if fits_broadcast(touched):
+                ranged, touched = base.withColumn("key_range", range_of), F.broadcast(touched)
+                return [ranged.join(touched, on, how).select(base.columns) for how in ("anti", "semi")]
+        is_touched = F.col(number).between(*changes.agg(F.min(number), F.max(number)).first())
+        return [base.where(~is_touched.eqNullSafe(True)), base.where(is_touched)]
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         order = map(F.desc, [*self.version, "update_number"])

@@ -1,5 +1,7 @@
 """The two Parquet stores, OCR records and labeled words, and the quarantine for broken writes."""
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -16,6 +18,8 @@ from receiptlens.schemas import (
 from receiptlens.sources import files
 from receiptlens.sources.keyed_table import KeyedTable
 
+log = logging.getLogger(__name__)
+
 
 def ocr_store(spark: SparkSession, path: str) -> KeyedTable:
     """The store of OCR records. Merged records also name their write and their ``action``."""
@@ -44,22 +48,29 @@ def scan_labeled_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_labeled_parquet(labeled: DataFrame, path: str) -> DataFrame:
-    """Replace the labeled folder, check that it holds every row written and return its words.
+    """Replace the whole labeled folder, log its class balance and return its words.
 
+    The words are written and counted in ``PATH.versions`` first. Only then do the folders change
+    places, so a failure leaves the old words as they are, and success keeps them in that folder.
     A folder that holds anything but Spark's output is refused, in case the path is mistyped.
     """
-    names = files.child_names(labeled.sparkSession, path)
+    spark, versions = labeled.sparkSession, f"{path.rstrip('/')}.versions"
+    names = files.child_names(spark, path)
     if others := [name for name in names if not name.startswith(("part-", "_", "."))]:
         raise FileExistsError(f"{path} is not a labeled folder: it holds {others[0]}")
     columns = [*LABELED_WORDS.names, *(name for name in WRITE_ORDER if name in labeled.columns)]
-    sent = Observation()
-    counted = labeled.select(*columns).observe(sent, F.count("*").alias("rows"))
-    counted.write.mode("overwrite").parquet(path)
-    stored = scan_labeled_parquet(labeled.sparkSession, path)
-    written, read = sent.get["rows"], stored.count()
+    draft, sent = files.next_numbered_folder(spark, versions, "draft"), Observation()
+    labeled.select(*columns).observe(sent, F.count("*").alias("rows")).write.parquet(draft)
+    balance = dict(scan_labeled_parquet(spark, draft).groupBy("label").count().collect())
+    written, read = sent.get["rows"], sum(balance.values())
     if written != read:
-        raise RuntimeError(f"wrote {written} labeled words to {path} but read back {read}")
-    return stored
+        raise RuntimeError(f"wrote {written} labeled words to {draft} but read back {read}")
+
+    if files.exists(spark, path):
+        files.move(spark, path, files.next_numbered_folder(spark, versions, "replaced"))
+    files.move(spark, draft, path)
+    log.info("words per label in %s: %s", path, balance)
+    return scan_labeled_parquet(spark, path)
 
 
 def add_to_quarantine(invalid: DataFrame, path: str) -> None:

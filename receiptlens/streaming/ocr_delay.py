@@ -1,13 +1,13 @@
 """Matching arriving pictures with arriving OCR writes, to flag those not read in time.
 
 A join of the two streams would have to drop late rows or hold every row in state for good. Instead,
-keys and times go to a log that is partitioned by week. A batch reads back only the stretch of time
-that it can affect and recomputes the state of its own receipts.
+keys and times go to a log that is partitioned by day. A batch reads back only the days that its own
+rows can affect, however late some of them are, and recomputes the state of its own receipts.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, LongType, TimestampType
@@ -24,10 +24,10 @@ DEADLINE = timedelta(hours=1)
 
 _MICROSECOND = timedelta(microseconds=1)
 _SECOND = timedelta(seconds=1) // _MICROSECOND
-_WEEK = timedelta(weeks=1) // _MICROSECOND
+_DAY = timedelta(days=1) // _MICROSECOND
 
 # An event is an upload or a valid write; ``at`` is its time in microseconds since 1970.
-_EVENTS = struct_of(RECEIPT_KEY, is_upload=BooleanType(), at=LongType(), week=LongType())
+_EVENTS = struct_of(RECEIPT_KEY, is_upload=BooleanType(), at=LongType())
 _STATES = struct_of(
     RECEIPT_KEY,
     first_written_at=TimestampType(),
@@ -61,15 +61,18 @@ def delay_stream(
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         spark, at = batch.sparkSession, F.col("at")
         with cached(batch) as events:
-            earliest, latest = events.agg(F.min(at), F.max(at)).fillna(0).first()
             # A batch that is repeated logs its events again, which changes no earliest time.
-            dated = events.distinct().withColumn("week", at - F.pmod(at, _WEEK))
-            dated.hint("rebalance", "week").write.mode("append").partitionBy("week").parquet(log)
-
-            since, until = earliest - wait, latest + wait
-            is_near = F.col("week").between(since - _WEEK, until) & at.between(since, until)
-            related = only_receipts(spark.read.schema(_EVENTS).parquet(log).where(is_near), events)
-            uploads = related.where(F.col("is_upload") & (at <= latest))
+            dated = events.distinct().withColumn("day", _day(at))
+            dated.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(log)
+
+            near = events.select(F.explode(F.sequence(_day(at - wait), _day(at + wait)))).distinct()
+            days = [day for (day,) in near.collect()]
+            if not days:
+                return
+            related = only_receipts(_read_days(spark, log, days), events)
+            # An upload can be judged only if all the days up to its deadline were read.
+            is_covered = F.forall(F.sequence(_day(at), _day(at + wait)), lambda day: day.isin(days))
+            uploads = related.where(F.col("is_upload") & is_covered)
             states = _picture_states(uploads, related.where(~F.col("is_upload")), wait)
             _table(spark, folder).upsert(states.withColumn("batch", F.lit(batch_id)))
 
@@ -84,6 +87,15 @@ def delay_stream(
     return start(stream.writeStream.foreachBatch(store_batch), checkpoint, every)
 
 
+def _day(at: Column) -> Column:
+    return F.call_function("div", at - F.pmod(at, _DAY), F.lit(_DAY))
+
+
+def _read_days(spark: SparkSession, log: str, days: list[int]) -> DataFrame:
+    folders = (f"{log}/day={day}" for day in days)
+    return spark.read.schema(_EVENTS).parquet(*(it for it in folders if files.exists(spark, it)))
+
+
 def _picture_states(uploads: DataFrame, writes: DataFrame, wait: int) -> DataFrame:
     uploads = uploads.groupBy(*BY_RECEIPT).agg(F.min("at").alias("uploaded"))
     delay = F.col("at") - F.col("uploaded")

@@ -8,6 +8,7 @@ from receiptlens.joins import only_receipts
 from receiptlens.operators.features import record_features
 from receiptlens.operators.scoring import Tagger, predicted_totals, score_tokens
 from receiptlens.schemas import RECEIPT_KEY, struct_of
+from receiptlens.scratch import cached
 from receiptlens.sources import files
 from receiptlens.streaming.running import start
 
@@ -30,15 +31,16 @@ def prediction_stream(
 ) -> StreamingQuery:
     """Append one prediction per arriving record to ``table``. ``sizes`` is a static table.
 
-    Each batch has its own folder, so one that is repeated after a stop adds no row twice. The page
-    sizes are cut down to the batch's receipts before they are joined.
+    Each batch has its own folder, so one that is repeated after a stop adds no row twice. Of the page
+    sizes, only the files in the batch's range of receipts are read, and only its own are joined.
     """
     files.make_folder(records.sparkSession, table)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        words = record_features(batch, only_receipts(sizes, batch))
-        predictions = predicted_totals(score_tokens(words, tagger)).select(*PREDICTIONS.names)
-        predictions.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        with cached(batch):
+            words = record_features(batch, only_receipts(sizes, batch))
+            predictions = predicted_totals(score_tokens(words, tagger)).select(*PREDICTIONS.names)
+            predictions.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
     return start(records.writeStream.foreachBatch(store_batch), checkpoint, every)
 
