@@ -4,13 +4,15 @@ A side is broadcast only after its size has been measured. Beyond the limit each
 way to the same result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from receiptlens.schemas import BY_RECEIPT
+from receiptlens.scratch import checkpointed
 
 BROADCAST_LIMIT_SETTING = "spark.receiptlens.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -27,11 +29,13 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def total_bytes(side: DataFrame) -> Column:
-    """An aggregate: the size of a table of numbers and strings in Spark's row format."""
-    strings = [field.name for field in side.schema if isinstance(field.dataType, StringType)]
-    row_bytes = F.lit(8 * (1 + len(side.columns) + len(strings)))
-    for name in strings:
-        row_bytes += F.zeroifnull(F.octet_length(name))
+    """An aggregate: the size in Spark's row format of numbers, lists of them, texts and bytes."""
+    row_bytes = F.lit(8 * (1 + len(side.columns)))
+    for field in side.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            row_bytes += 8 + F.zeroifnull(F.octet_length(field.name))
+        elif isinstance(field.dataType, ArrayType):
+            row_bytes += 16 + 8 * F.zeroifnull(F.array_size(field.name))
     return F.zeroifnull(F.sum(row_bytes))
 
 
@@ -50,33 +54,62 @@ def attach(rows: DataFrame, receipts: DataFrame, *columns: str) -> DataFrame:
 
 
 def only_receipts(rows: DataFrame, receipts: DataFrame) -> DataFrame:
-    """The ``rows`` whose receipt is among ``receipts``, which are read twice."""
-    return _join_receipt_set(rows, receipts, "left_semi")
+    """The ``rows`` whose receipt is among ``receipts``, which are read twice.
 
-
-def without_receipts(rows: DataFrame, receipts: DataFrame) -> DataFrame:
-    """The ``rows`` whose receipt is not among ``receipts``, which are read twice."""
-    return _join_receipt_set(rows, receipts, "left_anti")
+    Their range of splits and numbers becomes a plain filter, with which a scan can skip files.
+    """
+    bitmap = _bitmap(receipts)
+    size, _, in_range = _measure(bitmap)
+    if size <= broadcast_limit(rows.sparkSession):
+        bitmap = F.broadcast(bitmap)
+    return rows.where(in_range).join(bitmap, _is_in_bitmap(), "left_semi")
 
 
-def _join_receipt_set(rows: DataFrame, receipts: DataFrame, how: str) -> DataFrame:
-    """Filter by a bitmap of receipts.
+def only_receipts_in_parts(rows: DataFrame, receipts: DataFrame) -> Iterator[DataFrame]:
+    """:func:`only_receipts` for ``rows`` that are too large to shuffle, such as pictures.
 
-    Receipts are numbered consecutively, so 64 of them fit one row of the bitmap. That keeps a set
-    of a hundred million small enough to broadcast, and picture bytes out of the shuffle.
+    Each part is a range of ``idx`` whose bitmap is about half the broadcast limit at most. There is
+    one part if the whole bitmap is within the limit, and none without receipts.
     """
+    bitmap, limit = checkpointed(_bitmap(receipts)), broadcast_limit(rows.sparkSession)
+    size, blocks, in_range = _measure(bitmap)
+    if not blocks:
+        return
+    cuts = []
+    if size > limit:
+        parts = min(blocks, -(-2 * size // max(limit, 1)))
+        shares = [(part + 0.5) / parts for part in range(parts)]
+        cuts = bitmap.agg(F.percentile_approx("set_block", shares, 100 * parts)).first()[0][1:]
+    for start, end in pairwise([-(2**63), *sorted(set(cuts)), 2**63]):
+        part = F.broadcast(bitmap.where(F.col("set_block").between(start, end - 1)))
+        in_part = rows.where(in_range & F.col("idx").between(start, end - 1))
+        yield in_part.join(part, _is_in_bitmap(), "left_semi")
+
+
+def _bitmap(receipts: DataFrame) -> DataFrame:
+    """Receipts are numbered consecutively, so 64 of them fit one row."""
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), _place_in_block())
-    bitmap = receipts.groupBy(F.col("split").alias("set_split"), _block().alias("set_block")).agg(
+    return receipts.groupBy(F.col("split").alias("set_split"), _block().alias("set_block")).agg(
         F.bit_or(bit).alias("set_bits")
     )
-    if fits_broadcast(bitmap):
-        bitmap = F.broadcast(bitmap)
-    is_member = (
+
+
+def _measure(bitmap: DataFrame) -> tuple[int, int, Column]:
+    """A bitmap's bytes and rows, and a condition that all its receipts meet."""
+    ends = (end(name) for name in ("set_split", "set_block") for end in (F.min, F.max))
+    size, blocks, *splits, first, last = bitmap.agg(total_bytes(bitmap), F.count("*"), *ends).first()
+    if last is None:
+        return size, 0, F.lit(False)
+    numbered = F.col("idx").between(first, last + _RECEIPTS_PER_BLOCK - 1)
+    return size, blocks, F.col("split").between(*splits) & numbered
+
+
+def _is_in_bitmap() -> Column:
+    return (
         (F.col("split") == F.col("set_split"))
         & (_block() == F.col("set_block"))
         & (F.getbit("set_bits", _place_in_block()) == 1)
     )
-    return rows.join(bitmap, is_member, how)
 
 
 def _place_in_block() -> Column:

@@ -2,10 +2,12 @@
 
 An *engine* is a function without arguments that returns a *recogniser*. It is called once per
 task, so it may load a model. A recogniser takes RGB pixels and the factor by which they have been
-enlarged, and returns ``(box, text, conf)`` for each detection, in reading order.
+enlarged, and returns ``(box, text, conf)`` for each detection, in reading order. Wherever an engine
+is expected, an :class:`OcrSetup` also chooses the picture format and the accelerators.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Any
 
@@ -29,6 +31,10 @@ from receiptlens.schemas import DETECTIONS, RECEIPT, struct_of
 
 Recogniser = Callable[[np.ndarray, float], Iterable[Detection]]
 Engine = Callable[[], Recogniser]
+Decoder = Callable[[bytes], np.ndarray]
+
+# The ``error_kind`` of a picture that is no valid file, and of one that may well be read next time.
+UNREADABLE, UNRECOGNISED = "unreadable", "unrecognised"
 
 # The font travels with every task, so its size is bounded.
 MAX_FONT_SYMBOLS = 10_000
@@ -36,6 +42,22 @@ MAX_FONT_SYMBOLS = 10_000
 _CHANNEL_SUMS = struct_of(red_sum=LongType(), green_sum=LongType(), blue_sum=LongType())
 
 
+@dataclass(frozen=True)
+class OcrSetup:
+    """An ``engine`` together with what it needs.
+
+    ``decoder`` turns a file's bytes into ``(height, width, 3)`` pixels, and raises ``ValueError``
+    or ``OSError`` for a bad file. ``profile`` asks for accelerators for the OCR stage alone.
+    """
+
+    engine: Engine
+    decoder: Decoder = decode_png
+    profile: ResourceProfile | None = None
+
+    def __call__(self) -> Recogniser:
+        return self.engine()
+
+
 def glyph_engine(glyph_shapes: DataFrame) -> Engine:
     """The built-in engine, for receipts printed in the font of ``glyph_shapes``."""
     font = glyph_shapes.select("symbol", "bitmap").take(MAX_FONT_SYMBOLS + 1)
@@ -50,27 +72,40 @@ def _map_pictures(
     fields: StructType,
     keep: Sequence[str] = (),
     scale: float = 1,
+    decoder: Decoder = decode_png,
     profile: ResourceProfile | None = None,
+    list_failures: bool = False,
 ) -> DataFrame:
     """One row per picture with its size and the ``fields`` that a worker makes from its pixels.
 
-    A picture that can't be decoded, or on which the worker fails, gets only an ``error``.
+    A bad file gets only an ``error`` and its ``error_kind``. Any other failure ends the task,
+    unless ``list_failures`` asks for it to be reported in the same way.
     """
     if scale < 1:
         raise ValueError(f"scale must be at least 1, not {scale}")
     kept = [*RECEIPT, *keep]
-    added = struct_of(fields, width=IntegerType(), height=IntegerType(), error=StringType())
+    sized = struct_of(fields, width=IntegerType(), height=IntegerType())
+    added = struct_of(sized, error=StringType(), error_kind=StringType())
     added_arrow = to_arrow_schema(added)
 
     def process(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         worker = make_worker()
 
+        def attempt(content: bytes) -> dict[str, Any]:
+            try:
+                pixels = decoder(content)
+            except (ValueError, OSError) as error:
+                return _failure(UNREADABLE, error)
+            pixels = enlarge(pixels, scale)
+            return {"height": pixels.shape[0], "width": pixels.shape[1], **worker(pixels)}
+
         def outcome(content: pa.Scalar) -> dict[str, Any]:
             try:
-                pixels = enlarge(decode_png(content.as_py()), scale)
-                return {"height": pixels.shape[0], "width": pixels.shape[1], **worker(pixels)}
+                return attempt(content.as_py() or b"")
             except Exception as error:
-                return {"error": f"{type(error).__name__}: {error}"}
+                if not list_failures:
+                    raise
+                return _failure(UNRECOGNISED, error)
 
         for batch in batches:
             results = pa.RecordBatch.from_pylist(list(map(outcome, batch["content"])), added_arrow)
@@ -81,7 +116,13 @@ def _map_pictures(
     return inputs.mapInArrow(process, schema, profile=profile)
 
 
-def decode_images(pictures: DataFrame, with_pixels: bool = False) -> DataFrame:
+def _failure(kind: str, error: Exception) -> dict[str, str]:
+    return {"error": f"{type(error).__name__}: {error}", "error_kind": kind}
+
+
+def decode_images(
+    pictures: DataFrame, with_pixels: bool = False, decoder: Decoder = decode_png
+) -> DataFrame:
     """Whether each picture is readable, its size, its sum per colour and the ``error`` if any.
 
     ``with_pixels`` adds the RGB bytes, row by row, as ``pixels``.
@@ -94,7 +135,7 @@ def decode_images(pictures: DataFrame, with_pixels: bool = False) -> DataFrame:
 
     fields = struct_of(_CHANNEL_SUMS, pixels=BinaryType()) if with_pixels else _CHANNEL_SUMS
     readable = F.col("error").isNull().alias("readable")
-    decoded = _map_pictures(pictures, lambda: measure, fields)
+    decoded = _map_pictures(pictures, lambda: measure, fields, decoder=decoder)
     return decoded.select(*RECEIPT, readable, "width", "height", *fields.names, "error")
 
 
@@ -114,27 +155,33 @@ def ocr_images(
     engine: Engine,
     keep: Sequence[str] = ("ground_truth",),
     scale: float = 1,
-    profile: ResourceProfile | None = None,
     page_side: int | None = None,
+    list_failures: bool = False,
 ) -> DataFrame:
     """Read every picture: one row with its ``ocr`` list and size, or with an ``error``.
 
-    ``keep`` names the input columns to carry along, ``scale`` enlarges the pictures first, and
-    ``profile`` can ask for accelerators for this stage alone. ``page_side`` adds ``page``, a grey
-    square of that many pixels a side. ``pictures`` may be a stream.
+    Only a bad file is an error of the picture. If the recogniser fails, so does the task, which
+    Spark then repeats; with ``list_failures`` that picture gets the ``error_kind`` UNRECOGNISED.
+
+    ``keep`` names the input columns to carry along, and ``scale`` enlarges the pictures first.
+    ``page_side`` adds ``page``, an RGB square of that many pixels. ``pictures`` may be a stream.
 
     Every action on the result reads the pictures again, so store what is needed twice.
     """
+    setup = engine if isinstance(engine, OcrSetup) else OcrSetup(engine)
+    load_recogniser = setup.engine
 
     def make_reader() -> Callable[[np.ndarray], dict[str, Any]]:
-        recognise = engine()
+        recognise = load_recogniser()
         return lambda pixels: {
             "ocr": [_plain(*found) for found in recognise(pixels, scale)],
             "page": thumbnail(pixels, page_side).tobytes() if page_side else None,
         }
 
     fields = struct_of(ocr=DETECTIONS, **({"page": BinaryType()} if page_side else {}))
-    return _map_pictures(pictures, make_reader, fields, keep, scale, profile)
+    return _map_pictures(
+        pictures, make_reader, fields, keep, scale, setup.decoder, setup.profile, list_failures
+    )
 
 
 def _plain(box: Iterable[Iterable[float]], text: str, conf: float | None) -> tuple:

@@ -1,14 +1,13 @@
 """From raw OCR output to the stores: building the labeled words and keeping stores current."""
 
-import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from receiptlens.operators.profile import corpus_size
 from receiptlens.operators.tokens import label_tokens, replacement_words
-from receiptlens.operators.word_stats import label_counts
 from receiptlens.operators.writes import (
     invalid_writes,
     mark_current,
@@ -22,8 +21,6 @@ from receiptlens.scratch import cached, checkpointed
 from receiptlens.sources import files, stores
 from receiptlens.sources.ocr_json import OcrFolder
 
-log = logging.getLogger(__name__)
-
 
 @contextmanager
 def _accepted_records(folder: OcrFolder, quarantine: str) -> Iterator[DataFrame]:
@@ -51,15 +48,23 @@ def build_labeled_words(
     quarantine: str,
     splits: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Label the words of every receipt's current record, replacing ``labeled_folder``.
+    """Label the words of every receipt's current record, replacing all of ``labeled_folder``.
 
-    Returns the words as read back, after checking their number and logging the class balance.
+    Returns the words as read back, after checking their number and logging the class balance. It
+    is an error to name a split that has no OCR output.
     """
-    with _accepted_records(OcrFolder(spark, ocr_folder, splits), quarantine) as records:
-        labeled = label_tokens(records, keep=WRITE_ORDER)
-        words = stores.write_labeled_parquet(labeled, labeled_folder)
-    log.info("words per label in %s: %s", labeled_folder, dict(label_counts(words).collect()))
-    return words
+    folder = OcrFolder(spark, ocr_folder, splits)
+    if missing := folder.missing_splits():
+        raise FileNotFoundError(f"{ocr_folder} has no OCR output for the splits {missing}")
+    with _accepted_records(folder, quarantine) as records:
+        return stores.write_labeled_parquet(label_tokens(records, keep=WRITE_ORDER), labeled_folder)
+
+
+def label_and_count(folder: OcrFolder, labeled_folder: str, quarantine: str) -> Row:
+    """:func:`build_labeled_words`, returning the ``corpus_size`` of the records while at hand."""
+    with _accepted_records(folder, quarantine) as records:
+        stores.write_labeled_parquet(label_tokens(records, keep=WRITE_ORDER), labeled_folder)
+        return corpus_size(records, by=()).first()
 
 
 def refresh_labeled_words(

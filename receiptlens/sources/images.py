@@ -106,14 +106,17 @@ def write_picture_files(images: DataFrame, folder: str) -> None:
     named.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
-def scan_receipt_images(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``content`` of every file ``SPLIT/IDX.png``, with the receipt taken from its path."""
+def scan_receipt_images(spark: SparkSession, folder: str, pattern: str = "*.png") -> DataFrame:
+    """The ``content`` of every file ``SPLIT/IDX.SUFFIX`` whose name matches the glob ``pattern``.
+
+    The receipt is taken from the path. Give a pattern such as ``*.{png,jpg}`` for other formats.
+    """
     pictures = spark.read.load(
-        folder, format="binaryFile", pathGlobFilter="*.png", recursiveFileLookup=True
+        folder, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True
     )
-    pattern = r"/([^/]+)/(-?[0-9]+)\.png$"
-    return pictures.where(F.col("path").rlike(pattern)).select(
-        F.url_decode(F.regexp_extract("path", pattern, 1)).alias("split"),
-        F.regexp_extract("path", pattern, 2).cast("bigint").alias("idx"),
+    receipt = r"/([^/]+)/(-?[0-9]+)\.[^/.]+$"
+    return pictures.where(F.col("path").rlike(receipt)).select(
+        F.url_decode(F.regexp_extract("path", receipt, 1)).alias("split"),
+        F.regexp_extract("path", receipt, 2).cast("bigint").alias("idx"),
         "content",
     )

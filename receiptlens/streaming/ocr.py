@@ -1,6 +1,5 @@
 """Reading pictures as they arrive."""
 
-from pyspark.resource import ResourceProfile
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,18 +9,15 @@ from receiptlens.streaming.running import start
 
 
 def ocr_stream(
-    pictures: DataFrame,
-    output: str,
-    engine: Engine,
-    checkpoint: str,
-    every: str | None = None,
-    profile: ResourceProfile | None = None,
+    pictures: DataFrame, output: str, engine: Engine, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each picture's record, or its failure, to the OCR folder ``output``.
 
     The checkpoint remembers which files were read and the file sink which output is committed, so
-    after a restart only new pictures are recognised and none is lost or stored twice.
+    after a restart only new pictures are recognised and none is lost or stored twice. Only a bad
+    file counts as a failure. A recogniser that keeps failing stops the stream before its batch is
+    committed, so a restart reads those pictures again.
     """
-    lines = reading_lines(ocr_images(pictures, engine, profile=profile))
-    writer = lines.writeStream.format("json").partitionBy(*LINE_PARTITIONS).option("path", output)
+    lines = reading_lines(ocr_images(pictures, engine))
+    writer = lines.writeStream.format("text").partitionBy(*LINE_PARTITIONS).option("path", output)
     return start(writer, checkpoint, every)

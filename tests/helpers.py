@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from receiptlens.imaging.glyphs import GlyphReader
 from receiptlens.schemas import TABLES
 from receiptlens.scratch import small_table
+from receiptlens.session import session_settings
 
 START = datetime(2025, 3, 1, 12, tzinfo=UTC)
 
@@ -127,6 +128,19 @@ def counting_engine(spark):
     return lambda: recognise, calls
 
 
+def engine_that_fails_once(marker):
+    """An engine for ``FONT`` that runs out of memory unless the file ``marker`` exists."""
+    reader = GlyphReader(FONT)
+
+    def recognise(pixels, scale):
+        if not marker.exists():
+            marker.touch()
+            raise MemoryError("out of GPU memory")
+        return reader(pixels, scale)
+
+    return lambda: recognise
+
+
 def arrow_table(name, rows):
     return pa.Table.from_pylist(rows, to_arrow_schema(TABLES[name]))
 
@@ -165,6 +179,11 @@ def rows_of(frame):
     return frame.toArrow().to_pylist()
 
 
+def plan_of(frame):
+    with session_settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+        return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def by_receipt(rows):
     keyed = {(row["split"], row["idx"]): row for row in rows}
     assert len(keyed) == len(rows), "a receipt occurs twice"

@@ -8,13 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from receiptlens.joins import BROADCAST_LIMIT_SETTING
 from receiptlens.operators.tokens import label_tokens
 from receiptlens.plans import analysis, labeling
 from receiptlens.scratch import small_table
+from receiptlens.session import session_settings
 from receiptlens.sources import keyed_table, stores
 from receiptlens.sources.keyed_table import KeyedTable
 from receiptlens.sources.ocr_json import OcrFolder, scan_ocr_json, write_ocr_json
-from tests.helpers import assert_same_rows, body, files_below, record, table, word, write
+from tests.helpers import assert_same_rows, body, files_below, plan_of, record, table, word, write
 
 COLUMNS = "key int, version int, value string"
 
@@ -67,7 +69,7 @@ def test_an_unfinished_update_leaves_the_old_table(spark, keyed):
 
 
 def test_a_table_compacts_itself_once_the_changes_outgrow_it(spark, keyed, monkeypatch):
-    monkeypatch.setattr(keyed_table, "COMPACTION_INTERVAL", 2)
+    monkeypatch.setattr(keyed_table, "MAX_CHANGE_FOLDERS", 1)
     before = keyed.read()
     for version in (6, 7):
         upsert(keyed, *((key, version, "z") for key in range(2, 12)))
@@ -80,6 +82,34 @@ def test_a_table_compacts_itself_once_the_changes_outgrow_it(spark, keyed, monke
     assert values(before) == "abcd"
 
 
+@pytest.fixture
+def large(spark, tmp_path):
+    path = str(tmp_path / "large")
+    columns = "int(id) AS key", "0 AS version", "md5(string(id)) AS value"
+    spark.range(50_000).selectExpr(*columns).write.parquet(path)
+    return KeyedTable(spark, path, StructType.fromDDL(COLUMNS), ["key"], ["version"])
+
+
+def test_many_small_updates_leave_few_folders_and_never_rewrite_the_base(large):
+    for version in range(1, 101):
+        upsert(large, (version % 30, version, "new"))
+        assert len(large.live_folders()) <= 1 + keyed_table.MAX_CHANGE_FOLDERS
+    assert large.live_folders()[0] == large.path and large.read().count() == 50_000
+    changed = large.read().where("value = 'new'").collect()
+    assert sorted(row.version for row in changed) == list(range(71, 101))
+
+
+def test_untouched_ranges_bypass_the_shuffle_when_the_changed_keys_are_too_many(spark, large):
+    upsert(large, *((key, 1, "new") for key in [*range(640), *range(32_000, 32_640)]))
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
+        rows = large.read()
+        _, contested = large._divide(*map(spark.read.parquet, large.live_folders()))
+    untouched_branch = plan_of(rows).partition("FileScan")[0]
+    assert "LeftAnti" in untouched_branch and "Exchange" not in untouched_branch
+    assert contested.count() == rows.where("value = 'new'").count() == 1280
+    assert rows.count() == 50_000
+
+
 def test_exporting_one_split_leaves_the_others(spark, tmp_path):
     first = [record(0, "1", "café 🙂"), record(0, "2", "old", split="test")]
     write_ocr_json(table(spark, "ocr_records", first), str(tmp_path))
@@ -93,12 +123,28 @@ def test_exporting_one_split_leaves_the_others(spark, tmp_path):
     assert sorted(exported.collect()) == [("test", ["new"]), ("train", ["café 🙂"])]
 
 
-def test_writing_labeled_words_replaces_the_folder_and_checks_it(spark, tmp_path, monkeypatch):
-    words = table(spark, "labeled_words", [word(0, 0, "a"), word(0, 1, "b")])
-    assert [stores.write_labeled_parquet(words, str(tmp_path)).count() for _ in range(2)] == [2, 2]
+def test_labeled_words_are_replaced_only_by_a_complete_and_checked_write(
+    spark, tmp_path, monkeypatch
+):
+    words, path = table(spark, "labeled_words", [word(0, 0, "a"), word(0, 1, "b")]), f"{tmp_path}/w"
+    assert [stores.write_labeled_parquet(words, path).count() for _ in range(2)] == [2, 2]
+    before = files_below(path)
+    with pytest.raises(Exception, match="stopped"):
+        failing = words.repartition(1).withColumn("text", F.raise_error("stopped").cast("string"))
+        stores.write_labeled_parquet(failing, path)
     monkeypatch.setattr(stores, "scan_labeled_parquet", lambda *_: words.limit(1))
     with pytest.raises(RuntimeError, match="wrote 2 .* read back 1"):
-        stores.write_labeled_parquet(words, str(tmp_path))
+        stores.write_labeled_parquet(words, path)
+    assert files_below(path) == before
+
+
+def test_a_mistyped_split_leaves_the_labeled_words(spark, tmp_path):
+    ocr = add_writes(spark, tmp_path / "ocr", write(1, 0, 0, body("5", "5")))
+    folders = ocr, str(tmp_path / "labeled"), str(tmp_path / "quarantine")
+    labeling.build_labeled_words(spark, *folders, ["train"])
+    with pytest.raises(FileNotFoundError, match="tarin"):
+        labeling.build_labeled_words(spark, *folders, ["train", "tarin"])
+    assert stores.scan_labeled_parquet(spark, folders[1]).count() == 1
 
 
 def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):

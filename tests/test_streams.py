@@ -13,6 +13,7 @@ from receiptlens.schemas import TABLES
 from receiptlens.session import session_settings
 from receiptlens.sources.ocr_json import OcrFolder
 from receiptlens.sources.stores import scan_labeled_parquet, scan_quarantine
+from receiptlens.streaming import ocr_delay
 from receiptlens.streaming.daily_capture import daily_capture_streams, scan_daily_capture
 from receiptlens.streaming.inbox import read_inbox
 from receiptlens.streaming.labeling import labeling_stream
@@ -27,6 +28,7 @@ from tests.helpers import (
     at,
     body,
     counting_engine,
+    engine_that_fails_once,
     picture,
     png,
     printed,
@@ -101,6 +103,17 @@ def test_each_picture_is_stored_once_and_read_again_only_after_a_stop(spark, tmp
         run_ocr(table(spark, "receipt_images", []), folder.path, engine)
 
 
+def test_a_failing_recogniser_stops_the_stream_and_a_restart_loses_nothing(spark, tmp_path):
+    inbox, folder = Inbox(spark, tmp_path, "receipt_images"), OcrFolder(spark, f"{tmp_path}/ocr")
+    arguments = folder.path, engine_that_fails_once(tmp_path / "failed"), f"{tmp_path}/checkpoint"
+    inbox.deliver(picture(0, png(printed("A"))), picture(1, b"broken"), picture(2, png(printed("B"))))
+    with pytest.raises(Exception, match="out of GPU memory"):
+        wait_for(ocr_stream(inbox.stream(), *arguments))
+    wait_for(ocr_stream(inbox.stream(), *arguments))
+    assert sorted(row.idx for row in stored_records(folder).collect()) == [0, 2]
+    assert failed_pictures(folder).select("idx", "error_kind").collect() == [(1, "unreadable")]
+
+
 def test_only_a_newer_valid_write_replaces_a_receipts_words(spark, tmp_path):
     inbox, checkpoint = Inbox(spark, tmp_path, "ocr_files"), tmp_path / "checkpoint"
     labeled, quarantine = str(tmp_path / "labeled"), str(tmp_path / "quarantine")
@@ -185,3 +198,18 @@ def test_delays_depend_on_the_timestamps_and_not_on_arrival(spark, tmp_path):
     pictures.deliver(picture(3, b""))
     writes.deliver(write(8, 1, 500, good))
     assert delays() == [0, 59, None, 7]
+
+
+def test_a_late_row_makes_a_batch_read_only_its_own_day_too(spark, tmp_path, monkeypatch):
+    pictures, writes = Inbox(spark, tmp_path, "receipt_images"), Inbox(spark, tmp_path, "ocr_files")
+    days_read, read_days = [], ocr_delay._read_days
+
+    def noting(session, log, days):
+        days_read.extend(days)
+        return read_days(session, log, days)
+
+    monkeypatch.setattr(ocr_delay, "_read_days", noting)
+    pictures.deliver(picture(0, b""), picture(1, b"", seconds=-10 * 86_400))
+    folders = str(tmp_path / "delays"), str(tmp_path / "checkpoint")
+    wait_for(delay_stream(pictures.stream(), writes.stream(), *folders))
+    assert [day - min(days_read) for day in sorted(days_read)] == [0, 10]
