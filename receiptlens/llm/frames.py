@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from receiptlens.joins import fits_broadcast
+from receiptlens.scratch import stored
+
 
 def document_texts(docs: DataFrame, *others: Column | str) -> DataFrame:
     """``doc_id``, a ``text`` that is never null or malformed, and the ``others`` of each row."""
@@ -56,9 +59,22 @@ def spread_join(
     return salted.join(copies, [*keys, "spread_salt"], "left").drop("spread_salt")
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """:func:`spread_join` with a ``summary`` that is usually much smaller than the ``rows``.
+
+    It is stored and measured. While it is within the broadcast limit, no row is shuffled.
+    """
+    summary = stored(summary, "summary")
+    if fits_broadcast(summary):
+        return rows.join(F.broadcast(summary), list(keys), "left")
+    return spread_join(rows, summary, keys, spread_by)
+
+
 def with_group_sums(
     rows: DataFrame, keys: Sequence[str], sums: Mapping[str, Column | str], spread_by: Sequence[str]
 ) -> DataFrame:
     """Add named ``sums`` over all rows with the same ``keys``, without gathering such a group."""
     totals = rows.groupBy(*keys).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
-    return spread_join(rows, totals, keys, spread_by)
+    return join_summary(rows, totals, keys, spread_by)

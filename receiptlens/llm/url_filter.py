@@ -11,7 +11,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from receiptlens.llm.frames import spread_join, valid_text, with_group_sums
+from receiptlens.llm.frames import join_summary, valid_text, with_group_sums
 from receiptlens.llm.urls import url_host, url_path
 from receiptlens.scratch import stored
 
@@ -82,7 +82,7 @@ def filter_urls(
     labelled = stored(labelled, "urls")
     templates = _rate(_templates(_tree(labelled, settings), settings), settings)
     learnt = F.when(F.col("is_rejected"), "block").otherwise("allow")
-    return spread_join(labelled, templates, ["route"], ["page_id"]).select(
+    return join_summary(labelled, templates, ["route"], ["page_id"]).select(
         "page_id",
         "host",
         "path",
@@ -154,7 +154,7 @@ def _templates(tree: DataFrame, settings: TemplateSettings) -> DataFrame:
 
     step = F.struct("depth", F.coalesce("merged", "segment").alias("segment"))
     path = F.array_join(F.array_sort(F.collect_list(step)).getField("segment"), "/")
-    routes = spread_join(tree, merged, branch, ["route"]).groupBy("route", "host", "labels", "bad")
+    routes = join_summary(tree, merged, branch, ["route"]).groupBy("route", "host", "labels", "bad")
     return stored(routes.agg(F.concat(F.lit("/"), path).alias("template")), "templates")
 
 
@@ -175,5 +175,5 @@ def _rate(routes: DataFrame, settings: TemplateSettings) -> DataFrame:
     rated = templates.select(
         "host", "template", purity.alias("purity"), is_rejected.alias("is_rejected")
     )
-    by_route = spread_join(routes, rated, ["host", "template"], ["route"])
+    by_route = join_summary(routes, rated, ["host", "template"], ["route"])
     return by_route.select("route", "template", "purity", "is_rejected")
