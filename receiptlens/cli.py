@@ -8,12 +8,15 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
+from pyspark.resource import ResourceProfileBuilder, TaskResourceRequests
 from pyspark.sql import DataFrame, SparkSession
 
 from receiptlens import schemas
+from receiptlens.imaging.png import decode_png
 from receiptlens.operators.pictures import (
-    Engine,
+    OcrSetup,
     attach_annotations,
+    decode_images,
     glyph_engine,
     picture_sizes,
     reread_missed_totals,
@@ -41,7 +44,7 @@ ARGUMENTS = {
     "source": {"help": "table of pictures to land"},
     "target": {"help": "folder to write"},
     "pictures": {"help": "table of pictures"},
-    "picture_folder": {"help": "folder of SPLIT/IDX.png files"},
+    "picture_folder": {"help": "folder of SPLIT/IDX.SUFFIX files"},
     "ocr_folder": {"help": "folder of raw OCR output"},
     "store": {"help": "OCR store"},
     "labeled": {"help": "folder of labeled words"},
@@ -54,20 +57,30 @@ ARGUMENTS = {
     "name": {"help": "name of a ready-made query"},
     "data_dir": {"help": "folder with the tables, each as NAME.parquet"},
     "--splits": {"nargs": "+", "help": "work on these splits only"},
+    "--ids": {"nargs": "+", "type": int, "help": "work on the receipts with these idx only"},
+    "--pattern": {"default": "*.png", "help": "names of the picture files, e.g. '*.{png,jpg}'"},
     "--annotations": {"help": "table of split, idx and ground_truth"},
     "--font": {"help": "table of glyph shapes for the built-in recogniser"},
     "--engine": {"metavar": "MODULE:FUNCTION", "help": "function that returns a recogniser"},
+    "--decoder": {
+        "metavar": "MODULE:FUNCTION",
+        "type": pkgutil.resolve_name,
+        "default": decode_png,
+        "help": "function from a file's bytes to RGB pixels; the default reads PNG",
+    },
+    "--gpus": {"type": float, "help": "GPUs, or the share of one, that each OCR task needs"},
     "--scale": {"type": float, "default": 2, "help": "how much to enlarge the pictures"},
     "--linear": {"action": "store_true", "help": "the model is a table of feature weights"},
     "--total-weight": {"type": float, "default": training.DEFAULTS.total_weight},
     "--epochs": {"type": int, "default": training.DEFAULTS.epochs},
     "--held-out-fraction": {"type": float, "default": training.DEFAULTS.held_out_fraction},
     "--seed": {"type": int, "default": training.DEFAULTS.seed},
+    "--width": {"type": int, "default": training.DEFAULTS.width, "help": "number of hashed terms"},
     "--deadline-seconds": {"type": float, "default": DEADLINE.total_seconds()},
     "--every": {"metavar": "INTERVAL", "help": "keep running, e.g. '1 minute'; else catch up once"},
 }
-_ENGINE = ("--font", "--engine")
-_TRAINING = ("--total-weight", "--epochs", "--held-out-fraction", "--seed")
+_ENGINE = ("--font", "--engine", "--decoder", "--gpus")
+_TRAINING = ("--total-weight", "--epochs", "--held-out-fraction", "--seed", "--width")
 
 _COMMANDS: dict[str, tuple[Job, Sequence[str]]] = {}
 
@@ -86,20 +99,23 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     return ingest.ingest_dataset(spark, args.source, args.target, args.splits)
 
 
-@_command("load-files", "picture_folder", "--annotations")
+@_command("load-files", "picture_folder", "--pattern", "--annotations")
 def _load_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Turn a folder of picture files into a table of pictures."""
-    pictures = scan_receipt_images(spark, args.picture_folder)
+    pictures = scan_receipt_images(spark, args.picture_folder, args.pattern)
     if args.annotations is None:
         return pictures
     annotations = scan_checked_parquet(spark, args.annotations, schemas.ANNOTATIONS)
     return attach_annotations(pictures, annotations)
 
 
-@_command("sizes", "pictures")
+@_command("sizes", "pictures", "--decoder")
 def _page_sizes(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the size of every picture, for training."""
-    return picture_sizes(_pictures(spark, args))
+    if args.decoder is decode_png:
+        return picture_sizes(_pictures(spark, args))
+    decoded = decode_images(_pictures(spark, args), decoder=args.decoder)
+    return decoded.where("readable").select(*schemas.PAGE_SIZES.names)
 
 
 @_command("ocr", "pictures", "ocr_folder", "--splits", *_ENGINE)
@@ -117,7 +133,7 @@ def _reread(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @_command("label", "ocr_folder", "labeled", "quarantine", "--splits")
 def _label(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Build the labeled words from raw OCR output."""
+    """Label raw OCR output, replacing the whole labeled folder even if --splits names only some."""
     folders = args.ocr_folder, args.labeled, args.quarantine
     return labeling.build_labeled_words(spark, *folders, args.splits)
 
@@ -185,10 +201,11 @@ def _cross_validate(spark: SparkSession, args: Namespace) -> DataFrame:
     return selection.cross_validate_tagger(labeled, _sizes(spark, args), settings=_settings(args))
 
 
-@_command("extract", "pictures", "model", *_ENGINE)
+@_command("extract", "pictures", "model", "--splits", "--ids", *_ENGINE)
 def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Find the total on every picture with the saved tagger."""
-    return extraction.extract_totals(_pictures(spark, args), _engine(spark, args), args.model)
+    """Find the total on every chosen picture with the saved tagger."""
+    pictures = ocr.choose_pictures(_pictures(spark, args), args.splits, args.ids)
+    return extraction.extract_totals(pictures, _engine(spark, args), args.model)
 
 
 @_command("end-to-end", "pictures", "target", *_ENGINE, *_TRAINING)
@@ -262,17 +279,22 @@ def _sizes(spark: SparkSession, args: Namespace) -> DataFrame:
     return scan_checked_parquet(spark, args.sizes, schemas.PAGE_SIZES)
 
 
-def _engine(spark: SparkSession, args: Namespace) -> Engine:
+def _engine(spark: SparkSession, args: Namespace) -> OcrSetup:
     if bool(args.font) == bool(args.engine):
         raise SystemExit("name the recogniser with either --font or --engine")
     if args.engine:
-        return pkgutil.resolve_name(args.engine)
-    return glyph_engine(scan_checked_parquet(spark, args.font, schemas.GLYPH_SHAPES))
+        engine = pkgutil.resolve_name(args.engine)
+    else:
+        engine = glyph_engine(scan_checked_parquet(spark, args.font, schemas.GLYPH_SHAPES))
+    if not args.gpus:
+        return OcrSetup(engine, args.decoder)
+    needs = TaskResourceRequests().resource("gpu", args.gpus)
+    return OcrSetup(engine, args.decoder, ResourceProfileBuilder().require(needs).build)
 
 
 def _settings(args: Namespace) -> training.TrainingSettings:
     return training.TrainingSettings(
-        args.total_weight, args.epochs, args.held_out_fraction, args.seed
+        args.total_weight, args.epochs, args.held_out_fraction, args.seed, args.width
     )
 
 

@@ -5,26 +5,23 @@ from pyspark.sql import functions as F
 
 from receiptlens.functions.ratios import percent
 from receiptlens.operators.features import record_features
+from receiptlens.operators.folds import TEST
+from receiptlens.operators.metrics import outcome_counts, precision_recall_f1
 from receiptlens.operators.pictures import Engine, ocr_images
-from receiptlens.operators.profile import corpus_size
 from receiptlens.operators.scoring import Tagger, predicted_totals, score_tokens
-from receiptlens.plans.labeling import build_labeled_words
-from receiptlens.plans.ocr import run_ocr, stored_records
-from receiptlens.plans.training import (
-    DEFAULTS,
-    TrainingSettings,
-    evaluate_total_tagger,
-    side_by_side,
-    train_and_save,
-)
+from receiptlens.plans.labeling import label_and_count
+from receiptlens.plans.ocr import run_ocr
+from receiptlens.plans.training import DEFAULTS, TrainingSettings, train_and_save
 from receiptlens.sources.models import load_tagger
 from receiptlens.sources.ocr_json import OcrFolder
+from receiptlens.sources.stores import scan_labeled_parquet
 
 
 def tag_pictures(pictures: DataFrame, engine: Engine, tagger: Tagger) -> DataFrame:
     """One row per picture with the words tagged as its total. Annotations aren't even read.
 
-    A picture that can't be read has the status ``unreadable`` and a null ``n_words``.
+    A bad file has the status ``unreadable`` and a null ``n_words``. A recogniser that keeps failing
+    fails the job instead, so no valid picture is ever reported as unreadable.
     """
     readings = ocr_images(pictures, engine, keep=()).withColumn("read", F.col("error").isNull())
     scored = score_tokens(record_features(readings, keep=["read"]), tagger)
@@ -47,25 +44,32 @@ def receipts_end_to_end(
     """Run OCR, labeling, training and evaluation, and report the OCR ceiling beside the scores.
 
     Each stage reads what the one before stored under ``folder``: ``ocr``, ``labeled`` and
-    ``model``. A restart repeats no finished OCR.
+    ``model``. A restart repeats no finished OCR. If the recogniser fails on any picture, the job
+    stops after the OCR stage, so that no figure is taken from an incomplete reading.
     """
     spark = pictures.sparkSession
-    ocr, labeled, model = (f"{folder}/{stage}" for stage in ("ocr", "labeled", "model"))
+    ocr, labeled, model = OcrFolder(spark, f"{folder}/ocr"), f"{folder}/labeled", f"{folder}/model"
 
-    run_ocr(pictures, ocr, engine)
-    sizes = OcrFolder(spark, ocr).page_sizes()
-    words = build_labeled_words(spark, ocr, labeled, f"{folder}/quarantine")
-    train_and_save(words, sizes, model, settings)
-    scores = evaluate_total_tagger(spark, labeled, sizes, model)
+    if unrecognised := run_ocr(pictures, ocr.path, engine).unrecognised:
+        raise RuntimeError(f"the recogniser failed on {unrecognised} pictures; see {ocr.path}")
+    corpus = label_and_count(ocr, labeled, f"{folder}/quarantine")
+    fit = train_and_save(scan_labeled_parquet(spark, labeled), ocr.page_sizes(), model, settings)
+    test_words = fit.words.where(fit.folds.column == TEST)
+    scored = score_tokens(test_words, load_tagger(spark, model).score_terms)
 
-    corpus = corpus_size(stored_records(OcrFolder(spark, ocr)), by=())
-    summary = side_by_side(
-        pictures.agg(F.count("*").alias("images")),
-        corpus.select(
-            F.col("receipts").alias("recognised"), "words", F.col("parsed_totals").alias("checked")
-        ),
-        scores.withColumnRenamed("trainable_receipts", "captured"),
+    counts = {
+        "images": pictures.count(),
+        "recognised": corpus.receipts,
+        "words": corpus.words,
+        "checked": corpus.parsed_totals,
+        "captured": sum(fit.folds.sizes.values()),
+    }
+    ceiling = {name: F.lit(count).cast("bigint") for name, count in counts.items()}
+    return precision_recall_f1(scored.agg(*outcome_counts())).select(
+        *(count.alias(name) for name, count in ceiling.items()),
+        percent(ceiling["captured"], ceiling["checked"]).alias("capture_pct"),
+        F.lit(fit.folds.sizes[TEST]).cast("bigint").alias("test_receipts"),
+        "precision",
+        "recall",
+        "f1",
     )
-    capture_pct = percent(F.col("captured"), F.col("checked")).alias("capture_pct")
-    ceiling = ("images", "recognised", "words", "checked", "captured", capture_pct)
-    return summary.select(*ceiling, "test_receipts", "precision", "recall", "f1")

@@ -1,7 +1,7 @@
 """Model selection: choosing the class weight, and cross-validating the tagger.
 
-The words are described and counted once. All candidate models are then fitted to those counts side
-by side, and measured on them.
+The words are described once. All candidate models are then fitted to the stored terms side by side,
+and measured on them.
 """
 
 from collections.abc import Sequence
@@ -9,12 +9,9 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
-from receiptlens.functions.labels import OTHER, TOTAL
 from receiptlens.operators.examples import trainable_keys
-from receiptlens.operators.features import trainable_features
 from receiptlens.operators.folds import (
     TEST,
     VALIDATION,
@@ -23,9 +20,11 @@ from receiptlens.operators.folds import (
     hold_out_with_validation,
     k_folds,
 )
-from receiptlens.operators.tagger import count_terms, fit_term_counts
-from receiptlens.plans.training import DEFAULTS, TrainingSettings
-from receiptlens.scratch import checkpointed, small_table
+from receiptlens.operators.metrics import outcome_counts
+from receiptlens.operators.scoring import score_tokens
+from receiptlens.operators.tagger import train_tagger
+from receiptlens.plans.training import DEFAULTS, TrainingSettings, training_words
+from receiptlens.scratch import small_table
 
 CANDIDATE_WEIGHTS = (1, 5, 15, 30)
 
@@ -54,11 +53,12 @@ def tune_class_weight(
 
     The validation receipts come out of the train fold, so the test fold stays unseen.
     """
+    words = training_words(labeled, sizes)
     folds = hold_out_with_validation(
-        trainable_keys(labeled), settings.held_out_fraction, settings.seed
+        trainable_keys(words), settings.held_out_fraction, settings.seed
     )
     trials = [_Trial(VALIDATION, weight) for weight in sorted(weights)]
-    outcomes = _run(trials, labeled.where(folds.column != TEST), sizes, folds, settings.epochs)
+    outcomes = _run(trials, words.where(folds.column != TEST), folds, settings)
     best = max(trials, key=lambda trial: outcomes[trial].f1)
     return small_table(
         labeled.sparkSession,
@@ -75,9 +75,10 @@ def cross_validate_tagger(
     labeled: DataFrame, sizes: DataFrame, k: int = 5, settings: TrainingSettings = DEFAULTS
 ) -> DataFrame:
     """Each fold's scores under a tagger trained on the others, so every receipt is tested once."""
-    folds = k_folds(trainable_keys(labeled), k, settings.seed)
+    words = training_words(labeled, sizes)
+    folds = k_folds(trainable_keys(words), k, settings.seed)
     trials = [_Trial(fold, settings.total_weight) for fold in folds.sizes]
-    outcomes = _run(trials, labeled, sizes, folds, settings.epochs)
+    outcomes = _run(trials, words, folds, settings)
     return small_table(
         labeled.sparkSession,
         [(fold, folds.sizes[fold], *outcome) for (fold, _), outcome in outcomes.items()],
@@ -86,25 +87,18 @@ def cross_validate_tagger(
 
 
 def _run(
-    trials: Sequence[_Trial], labeled: DataFrame, sizes: DataFrame, folds: Folds, epochs: int
+    trials: Sequence[_Trial], words: DataFrame, folds: Folds, settings: TrainingSettings
 ) -> dict[_Trial, _Outcome]:
     """For each trial, fit to all folds but its own and measure on that one."""
-    words = trainable_features(labeled, sizes).withColumn("fold", folds.column)
-    counts = checkpointed(count_terms(words, by=["fold"]))
 
-    @inheritable_thread_target(labeled.sparkSession)
+    @inheritable_thread_target(words.sparkSession)
     def run(trial: _Trial) -> _Outcome:
-        measured = F.col("fold") == trial.measured_fold
-        tagger = fit_term_counts(counts.where(~measured), trial.total_weight, epochs)
-        return _outcome(tagger.score_terms(counts.where(measured)))
+        measured = folds.column == trial.measured_fold
+        train = words.where(~measured)
+        tagger = train_tagger(train, trial.total_weight, settings.epochs, settings.width)
+        scored = score_tokens(words.where(measured), tagger.score_terms)
+        tp, fp, fn = scored.agg(*outcome_counts()).first()
+        return _Outcome(tp, fp, fn, 2 * tp / (2 * tp + fp + fn) if tp else 0.0)
 
     with ThreadPoolExecutor(_PARALLEL_FITS) as pool:
         return dict(zip(trials, pool.map(run, trials)))
-
-
-def _outcome(scored_counts: DataFrame) -> _Outcome:
-    label, tagged = F.col("label"), F.col("score") > 0
-    cases = ((label == TOTAL) & tagged, (label == OTHER) & tagged, (label == TOTAL) & ~tagged)
-    words = (F.zeroifnull(F.sum(F.when(case, F.col("count")))) for case in cases)
-    tp, fp, fn = scored_counts.agg(*words).first()
-    return _Outcome(tp, fp, fn, 2 * tp / (2 * tp + fp + fn) if tp else 0.0)

@@ -2,20 +2,28 @@
 
 import logging
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from receiptlens.functions.labels import TOTAL
+from receiptlens.functions.labels import TOTAL, tag
 from receiptlens.joins import only_receipts
 from receiptlens.operators.examples import trainable_keys
 from receiptlens.operators.features import trainable_features
 from receiptlens.operators.folds import HELD_OUT_FRACTION, SEED, TEST, TRAIN, Folds, hold_out
 from receiptlens.operators.metrics import confusion_counts, precision_recall_f1
 from receiptlens.operators.scoring import score_tokens
-from receiptlens.operators.tagger import EPOCHS, TOTAL_WEIGHT, TrainedTagger, train_tagger
+from receiptlens.operators.tagger import (
+    EPOCHS,
+    TOTAL_WEIGHT,
+    WIDTH,
+    TrainedTagger,
+    add_terms,
+    train_tagger,
+)
 from receiptlens.schemas import BY_RECEIPT, WORD
-from receiptlens.scratch import checkpointed, small_table
+from receiptlens.scratch import small_table, stored
 from receiptlens.sources import models
 from receiptlens.sources.stores import scan_labeled_parquet
 
@@ -30,32 +38,47 @@ class TrainingSettings:
     epochs: int = EPOCHS
     held_out_fraction: float = HELD_OUT_FRACTION
     seed: int = SEED
+    width: int = WIDTH
 
 
 DEFAULTS = TrainingSettings()
 
 
+class Fit(NamedTuple):
+    """A tagger, its folds, and the stored :func:`training_words` of both folds."""
+
+    tagger: TrainedTagger
+    folds: Folds
+    words: DataFrame
+
+
+def training_words(labeled: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The ``label`` and ``terms`` of every word of a trainable receipt, derived once and stored."""
+    words = add_terms(trainable_features(labeled, sizes))
+    return stored(words.select(*WORD, "label", "terms"), "terms")
+
+
 def fit_train_fold(
     labeled: DataFrame, sizes: DataFrame, settings: TrainingSettings = DEFAULTS
-) -> tuple[TrainedTagger, Folds]:
+) -> Fit:
     """Hold out a test fold of the trainable receipts and fit a tagger to the others."""
-    folds = hold_out(trainable_keys(labeled), settings.held_out_fraction, settings.seed)
+    words = training_words(labeled, sizes)
+    folds = hold_out(trainable_keys(words), settings.held_out_fraction, settings.seed)
     log.info("%d train and %d test receipts", folds.sizes[TRAIN], folds.sizes[TEST])
-    words = trainable_features(labeled.where(folds.column == TRAIN), sizes)
-    tagger = train_tagger(words, settings.total_weight, settings.epochs)
-    for epoch, loss in enumerate(tagger.losses, start=1):
-        log.info("epoch %d of %d: loss %.4f", epoch, settings.epochs, loss)
-    return tagger, folds
+    train = words.where(folds.column == TRAIN)
+    tagger = train_tagger(train, settings.total_weight, settings.epochs, settings.width)
+    return Fit(tagger, folds, words)
 
 
 def train_and_save(
     labeled: DataFrame, sizes: DataFrame, model_folder: str, settings: TrainingSettings = DEFAULTS
-) -> tuple[TrainedTagger, Folds]:
+) -> Fit:
     """:func:`fit_train_fold`, then replace the model in ``model_folder``."""
-    tagger, folds = fit_train_fold(labeled, sizes, settings)
-    models.save_tagger(tagger, trainable_keys(labeled.where(folds.column == TEST)), model_folder)
+    fit = fit_train_fold(labeled, sizes, settings)
+    held_out = trainable_keys(fit.words.where(fit.folds.column == TEST))
+    models.save_tagger(fit.tagger, held_out, model_folder)
     log.info("saved the tagger to %s", model_folder)
-    return tagger, folds
+    return fit
 
 
 def train_if_absent(
@@ -78,22 +101,19 @@ def train_total_tagger(
     It is an error if the reloaded tagger disagrees with the fitted one about any word.
     """
     labeled = scan_labeled_parquet(spark, labeled_folder)
-    fitted, folds = train_and_save(labeled, sizes, model_folder, settings)
+    fitted, folds, words = train_and_save(labeled, sizes, model_folder, settings)
     reloaded = models.load_tagger(spark, model_folder)
-    if reloaded.term_statement != fitted.term_statement:
+    if reloaded.statement != fitted.statement:
         raise RuntimeError(f"reloading the tagger from {model_folder} changed its preprocessing")
 
-    words = reloaded.add_terms(trainable_features(labeled, sizes))
-    before = score_tokens(words, fitted.score_terms).select(
-        *WORD, "terms", "label", F.col("predicted").alias("before_saving")
-    )
-    after = score_tokens(before, reloaded.score_terms)
-    tagged = checkpointed(
-        after.select(*WORD, "label", folds.column.alias("fold"), "predicted", "before_saving")
-    )
-    if changed := tagged.where(F.col("predicted") != F.col("before_saving")).count():
+    before, after = (tag(tagger.score(F.col("terms")) > 0) for tagger in (fitted, reloaded))
+    both = words.withColumns({"fold": folds.column, "predicted": after, "before": before})
+    check, is_changed = Observation(), F.col("predicted") != F.col("before")
+    checked = both.observe(check, F.count_if(is_changed).alias("changed"))
+    tagged = stored(checked.drop("terms", "before"), "tags")
+    if changed := check.get["changed"]:
         raise RuntimeError(f"reloading the tagger from {model_folder} changed {changed} tags")
-    return tagged.drop("before_saving")
+    return tagged
 
 
 def evaluate_total_tagger(
@@ -133,7 +153,7 @@ def training_loss(
     labeled: DataFrame, sizes: DataFrame, settings: TrainingSettings = DEFAULTS
 ) -> DataFrame:
     """The class-weighted loss on the train fold after each epoch; null without train receipts."""
-    tagger, folds = fit_train_fold(labeled, sizes, settings)
+    tagger, folds, _ = fit_train_fold(labeled, sizes, settings)
     losses = tagger.losses or [None] * settings.epochs
     rows = [(epoch, folds.sizes[TRAIN], loss) for epoch, loss in enumerate(losses, start=1)]
     return small_table(labeled.sparkSession, rows, "epoch int, train_receipts bigint, loss double")

@@ -167,6 +167,14 @@ def encode_subwords(
     return subwords.encode_subwords(labeled, sizes, _tokenizer(spark, data_dir), max_length)
 
 
+def encode_windows(
+    spark: SparkSession, data_dir: str, max_length: int = subwords.MAX_LENGTH
+) -> DataFrame:
+    """Every receipt as one or more sub-word sequences, so that truncation loses no word."""
+    labeled, sizes = load_tables(spark, data_dir, "labeled_words", "page_sizes")
+    return subwords.encode_windows(labeled, sizes, _tokenizer(spark, data_dir), max_length)
+
+
 def truncation_loss(
     spark: SparkSession, data_dir: str, max_length: int = subwords.MAX_LENGTH
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.types import (
     BinaryType,
     DataType,
     DoubleType,
+    FloatType,
     IntegerType,
     LongType,
     StringType,
@@ -59,6 +60,13 @@ PAGE_SIZES = struct_of(RECEIPT_KEY, width=IntegerType(), height=IntegerType())
 GLYPH_SHAPES = struct_of(symbol=StringType(), bitmap=StringType())
 SUBWORD_VOCAB = struct_of(piece_id=LongType(), piece=StringType())
 TAGGER_WEIGHTS = struct_of(feature=StringType(), weight=DoubleType())
+LAYOUT_GRAPHS = struct_of(graph=StringType(), content=BinaryType())
+LAYOUT_WEIGHTS = struct_of(
+    tensor=StringType(),
+    shape=ArrayType(IntegerType()),
+    pretrained=ArrayType(FloatType()),
+    total_tagger=ArrayType(FloatType()),
+)
 
 # The tables of a data folder, each stored there as NAME.parquet.
 TABLES = {
@@ -70,4 +78,6 @@ TABLES = {
     "glyph_shapes": GLYPH_SHAPES,
     "subword_vocab": SUBWORD_VOCAB,
     "tagger_weights": TAGGER_WEIGHTS,
+    "layout_graphs": LAYOUT_GRAPHS,
+    "layout_weights": LAYOUT_WEIGHTS,
 }

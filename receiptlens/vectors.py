@@ -1,12 +1,15 @@
 """Adding up the vectors, such as counts or gradients, that tasks compute from their rows."""
 
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 _SLICE = 8192
+_COLUMNS = "start bigint, places binary, values binary"
+_SCHEMA = pa.schema({"start": "int64", "places": "binary", "values": "binary"})
 
 
 def sum_vectors(
@@ -14,31 +17,34 @@ def sum_vectors(
 ) -> np.ndarray:
     """Add up the ``size`` numbers that ``of_task`` computes from each partition of ``rows``.
 
-    The vectors are shuffled and summed in slices, so only the one total is collected.
+    The vectors are shuffled and summed in slices without their zeros. Only the total is collected.
     """
 
-    def as_batch(slices: dict[int, np.ndarray]) -> pa.RecordBatch:
-        values = pa.array([part.tobytes() for part in slices.values()], pa.binary())
-        return pa.record_batch({"start": pa.array(list(slices), pa.int64()), "values": values})
-
-    def slices_of(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-        return zip(batch["start"].to_pylist(), map(np.frombuffer, batch["values"].to_pylist()))
-
     def cut(batches):
         vector = of_task(batches).astype(np.float64).ravel()
-        slices = {start: vector[start : start + _SLICE] for start in range(0, size, _SLICE)}
-        yield as_batch({start: part for start, part in slices.items() if part.any()})
+        yield _pack({start: vector[start : start + _SLICE] for start in range(0, size, _SLICE)})
 
     def add(batches):
-        sums = {}
-        for batch in batches:
-            for start, part in slices_of(batch):
-                sums[start] = sums.get(start, 0) + part
-        yield as_batch(sums)
-
-    schema = "start bigint, values binary"
-    sums = rows.mapInArrow(cut, schema).repartition("start").mapInArrow(add, schema)
-    total = np.zeros(size)
-    for start, part in slices_of(sums.toArrow()):
-        total[start : start + len(part)] = part
-    return total
+        yield _pack(_add_slices(batches))
+
+    sums = rows.mapInArrow(cut, _COLUMNS).repartition("start").mapInArrow(add, _COLUMNS)
+    total = np.zeros(size + _SLICE)
+    for start, part in _add_slices(sums.toArrow().to_batches()).items():
+        total[start : start + _SLICE] = part
+    return total[:size]
+
+
+def _pack(slices: Mapping[int, np.ndarray]) -> pa.RecordBatch:
+    rows = [
+        {"start": start, "places": places.tobytes(), "values": part[places].tobytes()}
+        for start, part in slices.items()
+        if len(places := np.flatnonzero(part).astype(np.uint16))
+    ]
+    return pa.RecordBatch.from_pylist(rows, _SCHEMA)
+
+
+def _add_slices(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
+    sums = defaultdict(lambda: np.zeros(_SLICE))
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        sums[row["start"]][np.frombuffer(row["places"], np.uint16)] += np.frombuffer(row["values"])
+    return sums

@@ -73,14 +73,12 @@ def test_every_trainable_receipt_is_in_one_fold(spark, data_dir):
     assert sum(row["fold"] == "test" for row in rows.values()) == len(expected) // 5
 
 
-def test_encoding_equals_brute_force(spark, data_dir):
+def expected_windows(data_dir, max_length=512):
+    """For each receipt, its windows as lists of (id, mask, word, box, label)."""
     boxes = run_sql(queries.SCALE_BBOX_SQL, data_dir).to_pylist()
     grids = {(row["split"], row["idx"], row["pos"]): row["grid"] for row in boxes}
-    vocabulary, no_box = piece_ids(data_dir), [0, 0, 0, 0]
-    encoded = by_receipt(rows_of(queries.encode_subwords(spark, data_dir)))
-    assert encoded.keys() == trainable_receipts(data_dir).keys()
-
-    for key, words in trainable_receipts(data_dir).items():
+    vocabulary, no_box, room = piece_ids(data_dir), [0, 0, 0, 0], max_length - 2
+    for key, words in words_by_receipt(read_rows(data_dir, "labeled_words")).items():
         pieces = [
             (
                 piece,
@@ -92,10 +90,40 @@ def test_encoding_equals_brute_force(spark, data_dir):
             for rank, row in enumerate(words)
             for nth, piece in enumerate(cut_into_pieces(row["text"], vocabulary))
         ]
-        sequence = [(0, 1, -1, no_box, -100), *pieces[:510], (2, 1, -1, no_box, -100)]
-        sequence += [(1, 0, -1, no_box, -100)] * (512 - len(sequence))
-        columns = ("input_ids", "attention_mask", "word_ids", "bbox", "labels")
-        assert list(zip(*(encoded[key][name] for name in columns), strict=True)) == sequence
+        for number, start in enumerate(range(0, len(pieces) or 1, room)):
+            sequence = [(0, 1, -1, no_box, -100), *pieces[start:][:room], (2, 1, -1, no_box, -100)]
+            yield (*key, number), sequence + [(1, 0, -1, no_box, -100)] * (max_length - len(sequence))
+
+
+def sequences_of(encoded):
+    columns = ("input_ids", "attention_mask", "word_ids", "bbox", "labels")
+    return sorted(
+        (
+            (row["split"], row["idx"], row.get("window_no", 0)),
+            list(zip(*(row[name] for name in columns), strict=True)),
+        )
+        for row in rows_of(encoded)
+    )
+
+
+def test_encoding_equals_brute_force(spark, data_dir):
+    windows = dict(expected_windows(data_dir))
+    expected = [((*key, 0), windows[(*key, 0)]) for key in sorted(trainable_receipts(data_dir))]
+    assert sequences_of(queries.encode_subwords(spark, data_dir)) == expected
+
+
+@pytest.mark.parametrize("max_length", [512, 9])
+def test_every_piece_of_every_word_is_in_exactly_one_window(spark, data_dir, max_length):
+    windows = queries.encode_windows(spark, data_dir, max_length)
+    assert sequences_of(windows) == sorted(expected_windows(data_dir, max_length))
+
+
+def test_a_window_is_added_only_for_a_piece_that_needs_it(spark):
+    words = table(spark, "labeled_words", [word(n, 0, "a" * n) for n in (0, 510, 511)])
+    tokenizer = subwords.LongestMatchTokenizer({"a": 4})
+    windows = subwords.encode_windows(words, table(spark, "page_sizes", []), tokenizer).collect()
+    sizes = sorted((row.idx, row.window_no, row.input_ids.count(4)) for row in windows)
+    assert sizes == [(0, 0, 0), (510, 0, 510), (511, 0, 510), (511, 1, 1)]
 
 
 @pytest.mark.parametrize("max_length", [512, 12])
