@@ -40,10 +40,14 @@ def union(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle of ``rows`` has."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def salt(rows: DataFrame, *columns: str) -> Column:
     """A repeatable number that deals ``rows`` into as many lots as a shuffle has partitions."""
-    lots = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.pmod(F.xxhash64(*columns), F.lit(lots)).cast("int")
+    return F.pmod(F.xxhash64(*columns), F.lit(shuffle_partitions(rows))).cast("int")
 
 
 def spread_join(

@@ -40,7 +40,7 @@ from receiptlens.llm.batches import (
     small_batches,
     whole_groups,
 )
-from receiptlens.llm.frames import document_bytes, spread_join, union
+from receiptlens.llm.frames import document_bytes, shuffle_partitions, spread_join, union
 from receiptlens.scratch import stored
 
 _DOCUMENT = ["doc_id", "version"]
@@ -55,6 +55,8 @@ _HASHED_BYTES = 8
 _SETTLED = -1
 # A crowded bucket is divided by the suffixes' distance from the trigger, in bands of these widths.
 _BANDS = (12, 1, 1)
+# A bucket of fewer contexts than this is no burden to any task.
+_SMALL_BUCKET = 1000
 
 
 def remove_repeated_passages(
@@ -63,8 +65,9 @@ def remove_repeated_passages(
     """Remove from ``docs`` (``doc_id``, ``text``) every string of ``min_bytes`` that occurs twice.
 
     Texts are UTF-8 bytes. All occurrences go, whether they lie in one document, overlap or lie in
-    different ones; none crosses the end of a document. A bucket with more than ``max_bucket``
-    different contexts is divided, which bounds a task's memory and never changes the result.
+    different ones; none crosses the end of a document. A bucket is divided if it has more
+    different contexts than ``max_bucket`` or than a task's fair share. That bounds a task's memory
+    and time, and never changes the result.
 
     Returns one row per input row: ``doc_id``, ``kept`` (the remaining bytes, which may end inside
     a character) and ``removed`` (the maximal runs, as byte offsets with an exclusive end). A null
@@ -93,9 +96,11 @@ def _repeated_suffixes(texts: DataFrame, min_bytes: int, max_bucket: int) -> Ite
     parse = _screen(texts.mapInArrow(partial(_parse, min_bytes=min_bytes), _PARSE_COLUMNS))
     yield parse.where("repeated")
     contexts = stored(_spell(parse.where("undecided"), texts, min_bytes), "contexts")
+    fair_share = contexts.count() // shuffle_partitions(contexts)
+    limit = min(max_bucket, max(fair_share, _SMALL_BUCKET))
     for band in _BANDS:
         sizes = contexts.groupBy("bucket").agg(F.count("*").alias("size"))
-        crowded = stored(sizes.where(F.col("size") > max_bucket), "crowded")
+        crowded = stored(sizes.where(F.col("size") > limit), "crowded")
         if crowded.isEmpty():
             break
         marked = stored(spread_join(contexts, crowded, ["bucket"], _RUN), "contexts")
