@@ -21,7 +21,9 @@ def small_batches(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES):
             yield batch.slice(start, end - start)
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by ``keys`` so that no key is divided between two of them."""
     held = []
     for batch in filter(len, batches):
@@ -39,7 +41,7 @@ def columns(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
 
 
 def flatten(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all ``texts`` in a row, and the offsets at which each starts and the last ends."""
+    """The bytes of all ``texts`` in a row, and the offsets where each starts and the last ends."""
     texts = texts.cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)

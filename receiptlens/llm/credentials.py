@@ -109,7 +109,8 @@ def scan_secrets(
     is_example = (F.col("owners") > max_owners) | (
         (F.col("owners") > 1) & (F.col("repositories") > max_repositories)
     )
-    status = F.when(is_example, "example").when(F.col("looks_live"), "live").otherwise("placeholder")
+    by_looks = F.when(F.col("looks_live"), "live").otherwise("placeholder")
+    status = F.when(is_example, "example").otherwise(by_looks)
     judged = spread_join(found, ownership, ["digest"], ["doc_id"]).withColumn("status", status)
 
     span = F.struct("place", "kind", "start", "end", "is_base", "status", "owners", "repositories")

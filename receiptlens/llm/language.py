@@ -51,7 +51,8 @@ _MIN_FAMILIAR_SHARE = 0.25
 
 _DECLARED = r"""(?i)<html\b[^<>]*?[\s:]lang\s*+=\s*+["']?([a-z]{2,3})\b"""
 _NOT_CONTENT = (
-    r"(?is)<(script|style|nav|aside|footer)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>|&#?\w++;"
+    r"(?is)<(script|style|nav|aside|footer)\b.*?(?:</\1\s*>|\z)"
+    r"|<!--.*?(?:-->|\z)|<[^<>]*+>|&#?\w++;"
 )
 
 
@@ -178,7 +179,7 @@ def _text_likelihoods(batches: Iterator[pa.RecordBatch], model: LanguageModel):
     for batch in small_batches(batches):
         text, bucket, weight = _triples(batch["text"])
         tables = (model.is_familiar, *model.log_probabilities)
-        familiar, *logs = (np.bincount(text, weight * table[bucket], len(batch)) for table in tables)
+        familiar, *logs = (np.bincount(text, weight * it[bucket], len(batch)) for it in tables)
         logs = np.column_stack(logs) / _OVERLAP
         odds = np.exp(logs - logs.max(axis=1, keepdims=True))
         likelihood = pa.ListArray.from_arrays(
@@ -206,14 +207,14 @@ def _with_host_prior(scored: DataFrame, languages: Sequence[str], smoothing: flo
     rows = spread_join(scored, hosts, ["host"], ["doc_id"])
 
     suggested = [F.col("suffix").isin(*SUFFIXES.get(language, ())) for language in languages]
-    seed = F.array(*(F.when(is_suggested, _SUFFIX_ODDS).otherwise(1.0) for is_suggested in suggested))
+    seed = F.array(*(F.when(it, _SUFFIX_ODDS).otherwise(1.0) for it in suggested))
     rows = rows.withColumn("prior", seed)
     levels = ("in_suffix", "in_domain", "in_host", "likelihood")
     for level, below in zip(levels, levels[1:]):
         # Documents of the level below enter there, and are not counted twice.
         others = F.zip_with(level, below, lambda all_, own: F.greatest(all_ - own, F.lit(0.0)))
         rows = rows.withColumn("scale", smoothing / _total(F.col("prior"))).withColumn(
-            "prior", F.zip_with(others, "prior", lambda count, above: count + above * F.col("scale"))
+            "prior", F.zip_with(others, "prior", lambda seen, above: seen + above * F.col("scale"))
         )
     return rows
 

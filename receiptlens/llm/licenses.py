@@ -127,7 +127,8 @@ class _TemplateIndex:
         # On one number line, the hits within a band of each seed are a range.
         line = ((seeds[:, 0] * len(words.bounds) + seeds[:, 1]) << 32) + seeds[:, 2]
         band, total = np.take(self._bands, seeds[:, 0]), np.append(0, np.cumsum(own))
-        hits = total[line.searchsorted(line + band, "right")] - total[line.searchsorted(line - band)]
+        first, end = line.searchsorted(line - band), line.searchsorted(line + band, "right")
+        hits = total[end] - total[first]
         enough = hits >= np.take(self._min_hits, seeds[:, 0])
         return seeds[enough][np.argsort(-own[enough], kind="stable")].tolist()
 

@@ -60,7 +60,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """From packed pieces with their ``ids``: ``sequence_id``, ``ids`` and the pieces' ``offsets``."""
+    """Join the ``ids`` of packed pieces: ``sequence_id``, ``ids`` and the pieces' ``offsets``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
     sequences = placed.groupBy("sequence_id").agg(parts.alias("parts"))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))

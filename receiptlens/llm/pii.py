@@ -78,7 +78,7 @@ def redact_personal_data(docs: DataFrame, model: SpanModel | None = None) -> Dat
 def fit_span_model(
     docs: DataFrame, truth: DataFrame, settings: TrainingSettings = TrainingSettings()
 ) -> SpanModel:
-    """Fit on annotated ``docs``, whose personal data ``truth`` lists: ``doc_id``, ``start``, ``end``."""
+    """Fit on ``docs`` whose personal data ``truth`` lists as ``doc_id``, ``start`` and ``end``."""
     place = ["doc_id", "start", "end"]
     marked = truth.select(*place).distinct().withColumn("label", F.lit(True))
     labelled = propose_spans(_versioned(docs)).join(marked, place, "left").fillna({"label": False})
@@ -100,7 +100,8 @@ def _with_spans(docs: DataFrame, model: SpanModel | None) -> DataFrame:
     selected = scored.where(F.col("is_base") | (F.col("score") >= threshold))
 
     order = ("start", F.desc("end"), F.desc("is_base"), F.desc("score"), "generator")
-    earlier = Window.partitionBy(*DOCUMENT).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    in_document = Window.partitionBy(*DOCUMENT).orderBy(*order)
+    earlier = in_document.rowsBetween(Window.unboundedPreceding, -1)
     reaching = selected.withColumn("covered", F.zeroifnull(F.max("end").over(earlier)))
     reported = reaching.where(F.col("is_base") | (F.col("end") > F.col("covered")))
 

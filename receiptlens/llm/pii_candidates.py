@@ -84,7 +84,9 @@ GENERATORS = (
         r"(?i)(?<![\w.%+-])[\w.%+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)++",
     ),
     Generator("ip", r"(?i)(?<![\w:])[0-9a-f]{1,4}+(?:::?[0-9a-f]{1,4}+){1,7}+(?![\w:])", _is_ipv6),
-    Generator("card", r"(?<![0-9])[0-9]{4}([ .-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{3,4}(?![0-9])", _is_card),
+    Generator(
+        "card", r"(?<![0-9])[0-9]{4}([ .-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{3,4}(?![0-9])", _is_card
+    ),
     Generator(
         "phone",
         r"(?<![0-9])(?:\+[0-9]{1,3} ?)?(?:\([0-9]{2,4}\) ?|[0-9]{3,4}[ .-])[0-9]{3,4}[ .-][0-9]{4}"
@@ -155,7 +157,7 @@ def propose_spans(texts: DataFrame) -> DataFrame:
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    """The lines that have a digit, ``@``, ``:``, ``[`` or ``(``, as every match has, and their starts.
+    """The lines with a digit, ``@``, ``:``, ``[`` or ``(``, as every match has, and their starts.
 
     A text is tiled by stretches that each end with such a line. Of the rest of a stretch, only the
     length is shuffled.

@@ -75,7 +75,9 @@ def _apply(docs: DataFrame, decisions: DataFrame, once: bool = False) -> DataFra
 
     Only the exceptions are joined. While they fit a broadcast, no text is shuffled.
     """
-    by_id = decisions.groupBy("doc_id").agg(F.bool_or("stays").alias("stays"), F.count("*").alias("n"))
+    by_id = decisions.groupBy("doc_id").agg(
+        F.bool_or("stays").alias("stays"), F.count("*").alias("n")
+    )
     is_exception = ~F.col("stays") | (F.lit(once) & (F.col("n") > 1))
     exceptions = stored(by_id.where(is_exception).drop("n"), "exceptions")
     if fits_broadcast(exceptions):

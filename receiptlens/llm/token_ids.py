@@ -38,7 +38,7 @@ _PLAIN_WORD = r"^ [!-;=-~\x{C0}-\x{52F}][\n!-;=-~\x{C0}-\x{52F}]{0,60}$"
 def cut_into_pieces(
     docs: DataFrame, capacity: int = 2048, end_id: int = 0, tokenizer_file: str | None = None
 ) -> DataFrame:
-    """Tokenise ``docs`` (``doc_id``, ``text``), append ``end_id`` and cut what exceeds ``capacity``.
+    """Tokenise ``docs`` (``doc_id``, ``text``), append ``end_id`` and cut them to ``capacity``.
 
     ``tokenizer_file`` is a file of the ``tokenizers`` library, by default ``byte_bpe_50k.json`` in
     the folder ``$TOKENIZER_DIR``. It is read here and travels with the tasks.

@@ -35,7 +35,8 @@ class TemplateSettings:
     ``min_paths``: a segment seen in fewer distinct paths at its depth of a host is variable.
     ``min_labels``: labels that both a branch and its siblings need before they can be compared.
     ``chi_square``: branches merge if the statistic of their block rates stays below this value.
-    ``smoothing``: labels' worth of the host's rate in a template's, and of ``base_rate`` in a host's.
+    ``smoothing``: as so many labels count the host's rate in a template's, and ``base_rate`` in a
+    host's.
     ``min_purity``: a template is rejected from this smoothed block rate on.
     """
 

@@ -23,7 +23,7 @@ def plain(text):
 
 def test_query_finds_what_comparing_all_pairs_finds(spark, sample_dir, sample_documents):
     items = [plain(item["text"]) for item in read_rows(sample_dir, "benchmark")]
-    runs = {" ".join(words[n : n + 6]) for words in map(str.split, items) for n in range(len(words) - 5)}
+    runs = {" ".join(it[n : n + 6]) for it in map(str.split, items) for n in range(len(it) - 5)}
     found = by_id(queries.benchmark_contamination(spark, sample_dir))
     assert len(found) == len(sample_documents) and any(row.contaminated for row in found.values())
     for doc in sample_documents:
@@ -53,8 +53,8 @@ def test_reworded_items_are_recalled(spark, sample_dir, sample_documents):
 def test_odd_rows_and_kinds_of_evidence_in_several_blocks(spark):
     item, question, answer = prose(1, 48), prose(2, 20).split(), prose(3, 2)
     loose = " ".join(word if n % 5 < 3 else "other" for n, word in enumerate(question))
-    items = [(1, item, None), (2, " ".join(question), answer), (3, None, None), (4, "too short", "")]
-    items += [(1, item, None), (None, item, None)]
+    items = [(1, item, None), (2, " ".join(question), answer), (3, None, None)]
+    items += [(4, "too short", ""), (1, item, None), (None, item, None)]
     long = prose(4, 60_000)
     texts = [None, "", "too short", f"é😀 {item.upper()}! {item}", f"{long} {item}"]
     texts += [f"{loose} {answer}", loose, " ".join(item.split()[10:30])]
@@ -93,7 +93,8 @@ words = st.lists(st.integers(0, 4), max_size=70)
 def test_the_common_subsequence_is_a_longest_one(left, right):
     table = np.zeros((len(left) + 1, len(right) + 1), int)
     for i, j in np.ndindex(len(left), len(right)):
-        table[i + 1, j + 1] = max(table[i, j] + (left[i] == right[j]), table[i, j + 1], table[i + 1, j])
+        extended = table[i, j] + (left[i] == right[j])
+        table[i + 1, j + 1] = max(extended, table[i, j + 1], table[i + 1, j])
     here, there = common_subsequence(left, right)
     assert len(here) == table[-1, -1]
     assert [left[n] for n in sorted(set(here))] == [right[n] for n in sorted(set(there))]
@@ -101,5 +102,6 @@ def test_the_common_subsequence_is_a_longest_one(left, right):
 
 def test_no_items_and_no_rows(spark):
     texts = [prose(0, 30)]
-    assert find_contamination(documents(spark, texts), documents(spark, [], ITEMS)).collect() == [(0, [])]
+    no_items = documents(spark, [], ITEMS)
+    assert find_contamination(documents(spark, texts), no_items).collect() == [(0, [])]
     assert find_contamination(documents(spark, []), documents(spark, texts, ITEMS)).collect() == []

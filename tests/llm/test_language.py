@@ -24,7 +24,8 @@ def model(spark):
         for language, letters in LETTERS.items()
         for n in range(20)
     ]
-    return fit_language_model(documents(spark, [*rows, (0, "xyz", None), (1, None, "de")], LABELLED))
+    rows += [(0, "xyz", None), (1, None, "de")]
+    return fit_language_model(documents(spark, rows, LABELLED))
 
 
 def test_held_out_documents_are_identified(spark, sample_dir, sample_documents):
@@ -36,7 +37,8 @@ def test_held_out_documents_are_identified(spark, sample_dir, sample_documents):
 
 
 def test_query_agrees_with_the_language_folder_of_each_page(spark, sample_dir):
-    found, pages = by_id(queries.page_languages(spark, sample_dir), "page_id"), read_rows(sample_dir, "pages")
+    found = by_id(queries.page_languages(spark, sample_dir), "page_id")
+    pages = read_rows(sample_dir, "pages")
     folders = {page["page_id"]: re.search("/(..)/", page["url"])[1] for page in pages}
     assert sum(found[n].language == folder for n, folder in folders.items()) >= 0.98 * len(pages)
 
@@ -60,14 +62,16 @@ def test_other_evidence_decides_where_the_text_cannot(spark, model):
 
 
 def test_odd_rows(spark, model):
-    texts = [None, "", "12 + 34 …", "это совсем другой язык", prose(1, 100_000, LETTERS["fr"]), "abc"]
-    result = identify_languages(documents(spark, [*enumerate(texts), (5, "abc"), (None, "abc")]), model)
+    texts = [None, "", "12 + 34 …", "это другой язык", prose(1, 100_000, LETTERS["fr"]), "abc"]
+    docs = documents(spark, [*enumerate(texts), (5, "abc"), (None, "abc")])
+    result = identify_languages(docs, model)
     found = [(row.language, row.accepted) for row in sorted(result.collect())]
     assert found == [("und", False)] * 4 + [("fr", True), ("de", True), ("de", True)]
 
 
 def test_pages_give_their_visible_text_host_and_declaration(spark):
-    html = '<HTML xml:lang="de-AT"><script>a="</p>"</script><!-- b --><nav>c</nav><p>d&amp;e<style>f'
+    html = '<HTML xml:lang="de-AT"><script>a="</p>"</script><!-- b --><nav>c</nav>'
+    html += "<p>d&amp;e<style>f"
     rows = [(1, "http://me@Site.de:80/x", html), (2, None, None)]
     found = by_id(page_evidence(documents(spark, rows, "page_id long, url string, html string")))
     assert (found[1].text.split(), *found[1][2:]) == (["d", "e"], "site.de", "de")

@@ -95,7 +95,7 @@ def test_odd_rows_survive_a_round_trip(spark):
 
     sequences = {row.sequence_id: unpack(row.ids) for row in assemble_sequences(placed).collect()}
     assert sequences.keys() == sequences_of(pieces, 8).keys()
-    parts = [sequences[row.sequence_id][row.offset :][: row.length] for row in pieces if row[0] == 5]
+    parts = [sequences[it.sequence_id][it.offset :][: it.length] for it in pieces if it.doc_id == 5]
     assert [sum(parts, [])] == token_ids([texts[5]], tokenizer_file())
 
 

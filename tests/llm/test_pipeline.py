@@ -25,7 +25,12 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, data_dir):
     texts += [f"{prose(3, 50)} {ITEM}", prose(4, 80), prose(5, 80)]
     rows = [(n, text, "en", "web", len(text or "")) for n, text in enumerate(texts)]
     rows += [rows[8], (10, prose(6, 80), None, None, None), (None, prose(7, 80), "en", "web", 0)]
-    expected = [[3, 4, 5, 6, 7, 8, 8, 9, 10], [4, 5, 6, 7, 8, 9, 10], [4, 5, 7, 8, 9, 10], [4, 5, 8, 9, 10]]
+    expected = [
+        [3, 4, 5, 6, 7, 8, 8, 9, 10],
+        [4, 5, 6, 7, 8, 9, 10],
+        [4, 5, 7, 8, 9, 10],
+        [4, 5, 8, 9, 10],
+    ]
 
     docs, (*filters, (_, pack)) = documents(spark, rows, COLUMNS), corpus_pipeline.STAGES
     for (name, stage), ids in zip(filters, expected, strict=True):

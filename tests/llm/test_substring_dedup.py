@@ -39,10 +39,10 @@ def check(spark, rows, size, **options):
 
 
 def test_query_equals_brute_force(spark, sample_dir, sample_documents):
-    expected = []
-    for doc_id, kept, spans in brute_force([(r["doc_id"], r["text"]) for r in sample_documents], 200):
-        gone = sum(end - start for start, end in spans)
-        expected.append((doc_id, len(kept) + gone, gone, len(spans), hashlib.sha256(kept).hexdigest()))
+    rows, expected = [(row["doc_id"], row["text"]) for row in sample_documents], []
+    for doc_id, kept, spans in brute_force(rows, 200):
+        gone, digest = sum(end - start for start, end in spans), hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, len(kept) + gone, gone, len(spans), digest))
     assert sorted(queries.repeated_passages(spark, sample_dir).collect()) == sorted(expected)
 
 
@@ -54,7 +54,8 @@ def test_odd_rows(spark):
     rows = [*enumerate(texts), (20, prose(5, 70)), (20, prose(5, 70)), (None, halves)]
     rows += [(21, prose(6, 70)), (21, prose(7, 70) + passage)]
     removed = check(spark, rows, 200)
-    assert [removed[n] for n in range(8)] == [[], [], [(1, 201)], [(0, 200)], [], [], [], [(0, 201)]]
+    assert [removed[n] for n in (0, 1, 4, 5, 6)] == [[]] * 5
+    assert [removed[n] for n in (2, 3, 7)] == [[(1, 201)], [(0, 200)], [(0, 201)]]
     assert removed[10] == [] and removed[20] == [(0, len(prose(5, 70)))]
 
 
