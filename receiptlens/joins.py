@@ -97,7 +97,8 @@ def _bitmap(receipts: DataFrame) -> DataFrame:
 def _measure(bitmap: DataFrame) -> tuple[int, int, Column]:
     """A bitmap's bytes and rows, and a condition that all its receipts meet."""
     ends = (end(name) for name in ("set_split", "set_block") for end in (F.min, F.max))
-    size, blocks, *splits, first, last = bitmap.agg(total_bytes(bitmap), F.count("*"), *ends).first()
+    measures = bitmap.agg(total_bytes(bitmap), F.count("*"), *ends)
+    size, blocks, *splits, first, last = measures.first()
     if last is None:
         return size, 0, F.lit(False)
     numbered = F.col("idx").between(first, last + _RECEIPTS_PER_BLOCK - 1)

@@ -77,7 +77,8 @@ class KeyedTable:
         if (first := min(next(outgrown, len(live)), len(live) - 2)) == 0:
             self.compact()
         else:
-            self._add_update(self._newest(self._read_changes(live[first:])), "changes", live[:first])
+            merged = self._newest(self._read_changes(live[first:]))
+            self._add_update(merged, "changes", after=live[:first])
 
     def compact(self) -> str:
         """Write the whole table as one plain Parquet folder, read from then on, and return it."""
@@ -128,14 +129,15 @@ class KeyedTable:
         return changes.withColumn("update_number", number.cast("int"))
 
     def _divide(self, base: DataFrame, changes: DataFrame) -> list[DataFrame]:
-        """The rows of ``base`` outside and inside the finest touched ranges that fit a broadcast."""
+        """The ``base`` rows outside and inside the finest touched ranges that fit a broadcast."""
         number, *others = self.key
         for bits in _RANGE_BITS:
             range_of, on = F.shiftright(F.col(number).cast("bigint"), bits), ["key_range", *others]
             touched = changes.withColumn("key_range", range_of).select(on).distinct()
             if fits_broadcast(touched):
                 ranged, touched = base.withColumn("key_range", range_of), F.broadcast(touched)
-                return [ranged.join(touched, on, how).select(base.columns) for how in ("anti", "semi")]
+                parts = (ranged.join(touched, on, how) for how in ("anti", "semi"))
+                return [part.select(base.columns) for part in parts]
         is_touched = F.col(number).between(*changes.agg(F.min(number), F.max(number)).first())
         return [base.where(~is_touched.eqNullSafe(True)), base.where(is_touched)]
 

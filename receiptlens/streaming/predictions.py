@@ -31,7 +31,7 @@ def prediction_stream(
 ) -> StreamingQuery:
     """Append one prediction per arriving record to ``table``. ``sizes`` is a static table.
 
-    Each batch has its own folder, so one that is repeated after a stop adds no row twice. Of the page
+    Each batch has its own folder, so one that is repeated after a stop adds no row twice. Of the
     sizes, only the files in the batch's range of receipts are read, and only its own are joined.
     """
     files.make_folder(records.sparkSession, table)

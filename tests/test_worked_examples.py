@@ -27,12 +27,14 @@ def reading(*words):
 
 TABLES = {
     "ocr_records": [
-        record(0, "Rp 7.500", store_id=1, ocr=reading(("SUM", 0.875), (" ", 0.1), (" 7,500", 0.25))),
+        record(
+            0, "Rp 7.500", store_id=1, ocr=reading(("SUM", 0.875), (" ", 0.1), (" 7,500", 0.25))
+        ),
         record(1, "20,00", store_id=1, ocr=reading(("120", 0.5), ("x", None))),
         record(2, 9, store_id=1, ocr=[]),
         record(3, "FREE", ocr=None),
         record(0, None, split="test", ocr=reading(("4", 0.75)))
-        | {"ground_truth": '{"gt_parse": {"Total": null, "Total": 1, "total": {"total_price": [4]}}}'},
+        | {"ground_truth": '{"gt_parse":{"Total":null,"Total":1,"total":{"total_price":[4]}}}'},
     ],
     "ocr_files": [
         write(1, 0, 10, body(None, "7500")),
@@ -157,7 +159,7 @@ COLUMN_CASES = [
         )
         for name in ("clean_tokens", "flag_low_confidence")
     ),
-    ("token_flag_counts", {"threshold": 0.8}, ["split", "low_conf_words"], [("train", 2), ("test", 1)]),
+    ("token_flag_counts", {"threshold": 0.8}, ["words", "low_conf_words"], [(4, 2), (1, 1)]),
     ("low_confidence_rate", {"threshold": 0.8}, ["low_conf_pct"], [(60.0,)]),
     ("receipt_tokens", {"ids": [1, 2]}, ["idx", "pos", "text"], [(1, 0, "120"), (1, 1, "x")]),
     ("split_train_test", {"test_fraction": 0.5, "seed": 1}, ["fold"], [("train",), ("test",)]),
@@ -165,7 +167,10 @@ COLUMN_CASES = [
         "encode_subwords",
         {"max_length": 5},
         ["idx", "input_ids", "labels"],
-        [(5, [0, 3, 3, 3, 2], [-100, 0, -100, -100, -100]), (6, [0, 3, 3, 2, 1], [-100, 0, 1, -100, -100])],
+        [
+            (5, [0, 3, 3, 3, 2], [-100, 0, -100, -100, -100]),
+            (6, [0, 3, 3, 2, 1], [-100, 0, 1, -100, -100]),
+        ],
     ),
 ]
 
@@ -186,7 +191,8 @@ def test_rows(spark, worked_dir, name, parameters, expected):
 
 @pytest.mark.parametrize(("name", "parameters", "columns", "expected"), COLUMN_CASES)
 def test_columns(spark, worked_dir, name, parameters, columns, expected):
-    assert_same_rows(values(QUERIES[name](spark, worked_dir, **parameters).select(columns)), expected)
+    result = QUERIES[name](spark, worked_dir, **parameters)
+    assert_same_rows(values(result.select(columns)), expected)
 
 
 def test_another_model_can_score_the_words(spark, worked_dir):
