@@ -124,9 +124,10 @@ def _fit(candidates: DataFrame, settings: TrainingSettings) -> SpanModel:
     """Fit trees on three quarters of the documents, and choose thresholds on all the others."""
     is_held_out = F.pmod(F.xxhash64("version", F.lit(settings.seed)), _FOLDS) == 0
     labelled = candidates.where(F.col("label").isNotNull())
-    patterns = labelled.groupBy(is_held_out.alias("is_held_out"), "kind", "label", *FEATURES)
+    described = "kind", "is_base", "label", *FEATURES
+    patterns = labelled.groupBy(is_held_out.alias("is_held_out"), *described)
     patterns = stored(patterns.agg(F.count("*").alias("weight")), "patterns")
-    sample = patterns.where(~F.col("is_held_out")).orderBy(F.xxhash64("label", *FEATURES))
+    sample = patterns.where(~F.col("is_held_out")).orderBy(F.xxhash64(*described))
     examples = stored(sample.limit(settings.max_examples), "examples")
 
     if examples.agg(F.bool_or("label") & ~F.bool_and("label")).first()[0]:
