@@ -6,6 +6,9 @@ without an id go. Decisions are made per id: rows that share one stay if any of
 and the two deduplication stages then keep only the first of them by text. No rows give no rows.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +20,9 @@ from receiptlens.llm.language import fit_language_model, identify_languages
 from receiptlens.llm.queries import packing_plan, read_table
 from receiptlens.llm.simhash import find_near_duplicates
 from receiptlens.scratch import stored
+from receiptlens.session import session_settings
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 DOCUMENT_COLUMNS = {
     "doc_id": "bigint",
@@ -27,6 +33,18 @@ DOCUMENT_COLUMNS = {
 }
 
 
+def _in_small_batches(stage: Stage) -> Stage:
+    """Hand texts to Python 4 MiB at a time. Both sides keep their largest buffers for good."""
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        with session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}):
+            return stage(spark, docs, data_dir)
+
+    return run
+
+
+@_in_small_batches
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language can't be told, such as null, empty and letterless ones.
 
@@ -38,6 +56,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: st
     return _apply(docs, identified.select("doc_id", F.col("accepted").alias("stays")))
 
 
+@_in_small_batches
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of texts that are equal but for the case of A to Z, keep the one with the largest id."""
     docs = _documents(docs)
@@ -45,6 +64,7 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -
     return _apply(docs, groups.select("doc_id", F.col("kept").alias("stays")), once=True)
 
 
+@_in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of linked SimHash fingerprints, keep the document with the smallest id."""
     docs = _documents(docs)
@@ -53,6 +73,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return _apply(docs, groups.select("doc_id", stays.alias("stays")), once=True)
 
 
+@_in_small_batches
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the data folder's ``benchmark``."""
     docs = _documents(docs)
@@ -60,6 +81,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return _apply(docs, found.select("doc_id", (F.size("matches") == 0).alias("stays")))
 
 
+@_in_small_batches
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenise the documents and return the place of every piece in a 2,048-token sequence."""
     return packing_plan(docs)

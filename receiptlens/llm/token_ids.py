@@ -23,8 +23,8 @@ _PIECE_COLUMNS = "doc_id bigint, piece int, start bigint, length bigint, ids bin
 _PIECE_SCHEMA = pa.schema(
     {"doc_id": "int64", "piece": "int32", "start": "int64", "length": "int64", "ids": "binary"}
 )
-# The more text is taken at once, the fewer of its words are new.
-_TEXT_AT_ONCE = 16 * 1024 * 1024
+# The more text is taken at once, the fewer of its words are new, and the more memory it takes.
+_TEXT_AT_ONCE = 4 * 1024 * 1024
 _PIECES_AT_ONCE = 1000
 
 # How byte-level BPE splits a text before it merges bytes.
