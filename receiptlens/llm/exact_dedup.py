@@ -1,7 +1,7 @@
 """Exact deduplication by sorting the texts themselves."""
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 from typing import Literal
 
@@ -11,27 +11,36 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from receiptlens.llm.batches import small_batches
-from receiptlens.llm.frames import document_bytes
+from receiptlens.llm.frames import document_bytes, join_summary
 from receiptlens.scratch import checkpointed
 
 # A splitter holds this many leading bytes and the digest, so that the sample stays small.
 _SPLITTER_BYTES = 48
 _OUTPUT_ROWS = 10_000
-_RUN_COLUMNS = "doc_ids array<bigint>, text_sha256 string, edge_text binary"
+_RUN_COLUMNS = (
+    "text_sha256 string, run_id bigint, doc_ids array<bigint>, run_size bigint, open_text binary"
+)
 _RUN_SCHEMA = pa.schema(
-    {"doc_ids": pa.list_(pa.int64()), "text_sha256": pa.string(), "edge_text": pa.binary()}
+    {
+        "text_sha256": pa.string(),
+        "run_id": pa.int64(),
+        "doc_ids": pa.list_(pa.int64()),
+        "run_size": pa.int64(),
+        "open_text": pa.binary(),
+    }
 )
 
 
 def find_exact_duplicates(
-    docs: DataFrame, keep: Literal["smallest", "largest"] = "smallest"
+    docs: DataFrame, keep: Literal["smallest", "largest"] = "smallest", max_ids: int = 10_000
 ) -> DataFrame:
     """Group the ``docs`` (``doc_id``, ``text``) that are identical after lower-casing A to Z.
 
     Sampled splitters cut the normalised texts into ranges, each range is sorted, spilling to disk
     as needed, and every text is compared in full with the one before it. Splitters end in the id,
     so a large group of copies is spread over many ranges; the texts at the ends of the ranges are
-    compared once more to join such parts.
+    compared once more to join such parts. A task holds ``max_ids`` ids of a group at a time, which
+    bounds its memory and never changes the result.
 
     Returns one row per input row: ``doc_id``, ``keep_id`` (the group's ``keep`` id),
     ``group_size``, ``kept`` and ``text_sha256`` of the normalised text. Null and empty texts form
@@ -47,25 +56,26 @@ def find_exact_duplicates(
         .repartitionByRange(F.substring("text", 1, _SPLITTER_BYTES), "text_sha256", "doc_id")
         .sortWithinPartitions("text", order("doc_id"))
     )
-    runs = checkpointed(ordered.mapInArrow(_runs_of_equals, _RUN_COLUMNS)).withColumns(
-        {"run_id": F.col("doc_ids")[0], "run_size": F.size("doc_ids").cast("bigint")}
-    )
+    runs = ordered.mapInArrow(lambda it: _in_batches(_runs_of_equals(it, max_ids)), _RUN_COLUMNS)
+    runs = checkpointed(runs)
 
-    same_text = Window.partitionBy("edge_text")
-    # At most two rows for each range, and no text.
-    joined_edges = runs.where(F.col("edge_text").isNotNull()).select(
+    # A text has at most one row here for each range.
+    same_text = Window.partitionBy("open_text")
+    joined = runs.where(F.col("open_text").isNotNull()).select(
         "text_sha256",
         "run_id",
         best("run_id").over(same_text).alias("joined_id"),
         F.sum("run_size").over(same_text).alias("joined_size"),
     )
-    members = runs.join(F.broadcast(joined_edges), ["text_sha256", "run_id"], "left").select(
+    runs = join_summary(runs.drop("open_text"), joined, ["text_sha256", "run_id"], ["doc_ids"])
+    members = runs.select(
         F.posexplode("doc_ids").alias("place", "doc_id"),
+        F.col("run_size").isNotNull().alias("starts_run"),
         F.coalesce("joined_id", "run_id").alias("keep_id"),
         F.coalesce("joined_size", "run_size").alias("group_size"),
         "text_sha256",
     )
-    kept = (F.col("doc_id") == F.col("keep_id")) & (F.col("place") == 0)
+    kept = (F.col("doc_id") == F.col("keep_id")) & F.col("starts_run") & (F.col("place") == 0)
     return members.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
 
 
@@ -76,26 +86,39 @@ def _lower_ascii(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"doc_id": batch["doc_id"], "text": lowered.view(pa.binary())})
 
 
-def _runs_of_equals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per run of equal neighbours in a sorted range.
+def _runs_of_equals(batches: Iterator[pa.RecordBatch], max_ids: int) -> Iterator[dict]:
+    """The runs of equal neighbours in a sorted range, as rows of at most ``max_ids`` ids.
 
-    Only the runs nearest to the two splitters can go on in another range. They are held back until
-    the range ends, and are returned with their text.
+    Only the first row of a run has its size. That row also has the text if the run is open: it has
+    further rows, or lies nearest to one of the two splitters and so may go on in another range.
     """
     rows = (
         row
         for batch in small_batches(batches)
         for row in zip(*(batch[name].to_pylist() for name in ("text", "text_sha256", "doc_id")))
     )
-    edges, inner, waiting = [], [], 0
+    edges = []
     for (text, digest), equals in groupby(rows, itemgetter(0, 1)):
-        doc_ids = [doc_id for _, _, doc_id in equals]
-        edges.append({"doc_ids": doc_ids, "text_sha256": digest, "edge_text": text})
+        lots = batched(map(itemgetter(2), equals), max_ids)
+        first = next(lots)
+        run, size = {"text_sha256": digest, "run_id": first[0]}, len(first)
+        for further in lots:
+            size += len(further)
+            yield run | {"doc_ids": further}
+        edges.append(run | {"doc_ids": first, "run_size": size, "open_text": text})
         if len(edges) > 2:
-            edges.sort(key=lambda run: (run["edge_text"][:_SPLITTER_BYTES], run["text_sha256"]))
-            inner.append(edges.pop(1) | {"edge_text": None})
-            waiting += len(inner[-1]["doc_ids"])
-        if waiting >= _OUTPUT_ROWS:
-            yield pa.RecordBatch.from_pylist(inner, _RUN_SCHEMA)
-            inner, waiting = [], 0
-    yield pa.RecordBatch.from_pylist(inner + edges, _RUN_SCHEMA)
+            edges.sort(key=lambda edge: (edge["open_text"][:_SPLITTER_BYTES], edge["text_sha256"]))
+            inner = edges.pop(1)
+            yield inner if inner["run_size"] > max_ids else inner | {"open_text": None}
+    yield from edges
+
+
+def _in_batches(runs: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    held, ids = [], 0
+    for run in runs:
+        held.append(run)
+        ids += len(run["doc_ids"])
+        if ids >= _OUTPUT_ROWS:
+            yield pa.RecordBatch.from_pylist(held, _RUN_SCHEMA)
+            held, ids = [], 0
+    yield pa.RecordBatch.from_pylist(held, _RUN_SCHEMA)

@@ -52,5 +52,23 @@ def test_groups_that_span_ranges_are_joined(spark, keep, choose):
         assert row[1:4] == (choose(copies), len(copies), row.doc_id == choose(copies))
 
 
+def assert_long_runs_stay_whole(spark):
+    rows = [(n, f"text {n % 12 if n % 3 else 0}") for n in range(200)] + [(200, "again")] * 9
+    found = find_exact_duplicates(documents(spark, rows), max_ids=4).collect()
+    expected = []
+    for text in {text for _, text in rows}:
+        ids = [n for n, other in rows if other == text]
+        expected += [(n, ids[0], len(ids), place == 0) for place, n in enumerate(ids)]
+    assert sorted(row[:4] for row in found) == sorted(expected)
+
+
+def test_runs_longer_than_a_task_holds(spark):
+    assert_long_runs_stay_whole(spark)
+
+
+def test_runs_are_joined_without_a_broadcast(spark, no_broadcasts):
+    assert_long_runs_stay_whole(spark)
+
+
 def test_no_rows(spark):
     assert find_exact_duplicates(documents(spark, [])).collect() == []
