@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from receiptlens.functions.binding import let
 from receiptlens.llm.boosting import fit_boosted_trees
 from receiptlens.llm.frames import document_texts
 from receiptlens.llm.pii_candidates import DOCUMENT, FEATURES, KINDS, propose_spans
@@ -16,6 +17,7 @@ from receiptlens.scratch import stored
 
 _SCORE_BINS = 50
 _FOLDS = 4
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 @dataclass(frozen=True)
@@ -58,21 +60,23 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataF
 
 
 def redact_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
-    """Like :func:`find_personal_data`, with a ``text`` in which ``[KIND]`` replaces each span."""
+    """Like :func:`find_personal_data`, with a ``text`` in which ``[KIND]`` replaces each span.
 
-    def append(done: Column, span: Column) -> Column:
-        between = F.substring("text", done.end + 1, span.start - done.end)
-        marked = F.concat(done.text, between, F.lit("["), F.upper(span.kind), F.lit("]"))
-        text = F.when(span.start >= done.end, marked).otherwise(done.text)
-        return F.struct(text.alias("text"), F.greatest(done.end, span.end).alias("end"))
+    Spans that overlap are replaced together, by the kind of the first and longest. The time grows
+    with the length of a text, however many spans it has.
+    """
+
+    def rebuild(wide: Column) -> Column:
+        def piece(cut: Column) -> Column:
+            before = _code_points(wide, cut.covered, cut.start)
+            return F.concat(before, F.lit("["), F.upper(cut.kind), F.lit("]"))
 
-    def close(done: Column) -> Column:
-        return F.concat(done.text, F.substr("text", done.end + 1))
+        rest = _code_points(wide, F.array_max("spans.end"), F.length("text"))
+        return F.concat(F.array_join(F.transform("cuts", piece), ""), rest)
 
-    in_order = F.array_sort("spans", lambda a, b: F.signum(a.start - b.start).cast("int"))
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("bigint").alias("end"))
-    redacted = F.aggregate(in_order, nothing, append, close)
-    return _with_spans(docs, model).select("doc_id", redacted.alias("text"), "spans")
+    redacted = F.when(F.size("spans") > 0, let(F.encode("text", "UTF-32"), rebuild))
+    text = F.coalesce(redacted, "text").alias("text")
+    return _with_spans(docs, model).select("doc_id", text, "spans")
 
 
 def fit_span_model(
@@ -85,6 +89,15 @@ def fit_span_model(
     return _fit(stored(labelled, "candidates"), settings)
 
 
+def _code_points(wide: Column, start: Column, end: Column) -> Column:
+    """Part of a text in UTF-32, where a place is found without counting from the beginning.
+
+    Decoding drops one leading byte order mark, so one is added to protect the text's own.
+    """
+    part = F.substring(wide, 4 * start + 1, 4 * (end - start))
+    return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), part), "UTF-32")
+
+
 def _versioned(docs: DataFrame) -> DataFrame:
     """With a checksum that tells apart different texts with the same id."""
     return document_texts(docs, F.hash("text").alias("version"))
@@ -107,7 +120,9 @@ def _with_spans(docs: DataFrame, model: SpanModel | None) -> DataFrame:
 
     span = F.struct("rank", "kind", "start", "end", "is_base", F.round("score", 4).alias("score"))
     in_order = F.transform(F.array_sort(F.collect_list(span)), lambda it: it.dropFields("rank"))
-    spans = reported.groupBy(*DOCUMENT).agg(in_order.alias("spans"))
+    cut = F.when(F.col("start") >= F.col("covered"), F.struct("start", "covered", "kind"))
+    cuts = F.array_sort(F.collect_list(cut))
+    spans = reported.groupBy(*DOCUMENT).agg(in_order.alias("spans"), cuts.alias("cuts"))
     return texts.join(spans, DOCUMENT, "left").withColumn("spans", F.coalesce("spans", F.array()))
 
 
