@@ -1,5 +1,7 @@
 """Array helpers for the Arrow batches that a task receives."""
 
+import ctypes
+import platform
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -13,12 +15,23 @@ BATCH_BYTES = 256 * 1024
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES):
-    """The rows in batches with about ``limit`` bytes of ``text``. No text is ever divided."""
+    """The rows in batches with about ``limit`` bytes of ``text``. No text is ever divided.
+
+    After the last one, the memory that the work on them has freed goes back to the system.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
         cuts = np.flatnonzero(changes((np.cumsum(sizes) - sizes) // limit))
         for start, end in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, end - start)
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """Python workers are reused, and their allocators would keep every task's peak for good."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def whole_groups(

@@ -34,7 +34,7 @@ DOCUMENT_COLUMNS = {
 
 
 def _in_small_batches(stage: Stage) -> Stage:
-    """Hand texts to Python 4 MiB at a time. Both sides keep their largest buffers for good."""
+    """Hand texts to Python 4 MiB at a time. Both sides hold several batches outside the heap."""
 
     @wraps(stage)
     def run(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
