@@ -76,13 +76,19 @@ def remove_repeated_passages(
         raise ValueError(f"min_bytes must be at least {2 * _HASHED_BYTES}")
     texts = document_bytes(docs).withColumn("version", F.hash("text"))
     runs = union(part.select(*_RUN) for part in _repeated_suffixes(texts, min_bytes, max_bucket))
-    by_document = runs.groupBy(*_DOCUMENT).agg(
-        F.collect_list(F.struct("first", "count")).alias("runs")
-    )
-    marked = texts.join(by_document.hint("shuffle_hash"), _DOCUMENT, "left")
+    marked = texts.join(_by_document(runs, "first", "count"), _DOCUMENT, "left")
     return marked.mapInArrow(partial(_cut, min_bytes=min_bytes), _RESULT_COLUMNS)
 
 
+def _by_document(rows: DataFrame, *fields: str) -> DataFrame:
+    """Each document's distinct ``runs``, to be joined to its text.
+
+    Every copy of a repeated row gets the whole list, so the list must not grow with the copies.
+    """
+    runs = F.collect_set(F.struct(*fields)).alias("runs")
+    return rows.groupBy(*_DOCUMENT).agg(runs).hint("shuffle_hash")
+
+
 def _repeated_suffixes(texts: DataFrame, min_bytes: int, max_bucket: int) -> Iterator[DataFrame]:
     """Runs of positions whose next ``min_bytes`` also start elsewhere."""
 
@@ -190,14 +196,11 @@ def _screen(parse: DataFrame) -> DataFrame:
 
 def _spell(rows: DataFrame, texts: DataFrame, min_bytes: int) -> DataFrame:
     """Fetch the ``bytes`` of each row's context from its document."""
-    wanted = rows.groupBy(*_DOCUMENT).agg(
-        F.collect_list(F.struct("first", "count", "lead", "bucket")).alias("wanted")
-    )
 
     def spell(batches):
         for batch in small_batches(batches):
-            text = batch["wanted"].value_parent_indices().to_numpy()
-            found = pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
+            text = batch["runs"].value_parent_indices().to_numpy()
+            found = pa.RecordBatch.from_struct_array(batch["runs"].flatten())
             data, bounds = flatten(batch["text"])
             first, count = columns(found, "first", "count")
             raw, starts = data.tobytes(), bounds[text] + first
@@ -207,7 +210,7 @@ def _spell(rows: DataFrame, texts: DataFrame, min_bytes: int) -> DataFrame:
                 found = found.append_column(name, batch[name].take(text))
             yield found
 
-    return texts.join(wanted.hint("shuffle_hash"), _DOCUMENT).mapInArrow(
+    return texts.join(_by_document(rows, "first", "count", "lead", "bucket"), _DOCUMENT).mapInArrow(
         spell,
         "first int, count int, lead int, bucket bigint, bytes binary, doc_id bigint, version int",
     )

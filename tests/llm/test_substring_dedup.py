@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from receiptlens.llm import queries
 from receiptlens.llm.substring_dedup import _triggers, remove_repeated_passages
@@ -59,6 +60,17 @@ def test_odd_rows(spark):
     assert removed[10] == [] and removed[20] == [(0, len(prose(5, 70)))]
 
 
+def test_a_much_repeated_row_takes_no_quadratic_work(spark):
+    text = prose(8, 60)[:260]
+    copies = spark.range(60_000).select(F.lit(0).alias("doc_id"), F.lit(text).alias("text"))
+    quoting = documents(spark, [(1, f"<{text[20:230]}>")]).select(*copies.columns)
+    cleaned = remove_repeated_passages(copies.union(quoting))
+    assert sorted(cleaned.groupBy(*cleaned.columns).count().collect()) == [
+        (0, b"", [(0, 260)], 60_000),
+        (1, b"<>", [(1, 211)], 1),
+    ]
+
+
 @pytest.mark.parametrize(("size", "max_bucket"), [(17, 1000), (200, 1000), (200, 3)])
 def test_patchworks_of_shared_fragments(spark, size, max_bucket):
     chance, source = random.Random(size), prose(0, size, "ab")
