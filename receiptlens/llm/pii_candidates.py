@@ -159,19 +159,19 @@ def _lines(texts: DataFrame) -> DataFrame:
     """The lines with a digit, ``@``, ``:``, ``[`` or ``(``, as every match has, and their starts.
 
     A text is tiled by stretches that each end with such a line. Of the rest of a stretch, only the
-    length is shuffled.
+    length is shuffled. Repeated rows are merged before that shuffle, which the windows then reuse.
     """
+
+    def tile(stretch: Column) -> Column:
+        line = F.substring_index(stretch, "\n", -1)
+        return F.struct(F.length(stretch).alias("length"), line.alias("line"))
+
     stretches = F.regexp_extract_all("text", F.lit(r"[^0-9@:\[(]*+[^\n]*+"), 0)
-    tiles = texts.select(*DOCUMENT, F.posexplode(stretches).alias("place", "stretch"))
-    tiles = tiles.select(
-        *DOCUMENT,
-        "place",
-        F.length("stretch").alias("length"),
-        F.substring_index("stretch", "\n", -1).alias("line"),
-    )
-    tiles = tiles.where(F.col("line").rlike(r"[0-9@:\[(]")).repartition(*DOCUMENT).distinct()
-    end = F.sum("length").over(Window.partitionBy(*DOCUMENT).orderBy("place"))
-    return tiles.select(*DOCUMENT, "line", (end - F.length("line")).alias("line_start"))
+    tiles = F.filter(F.transform(stretches, tile), lambda it: it.line.rlike(r"[0-9@:\[(]"))
+    tiled = texts.select(*DOCUMENT, tiles.alias("tiles")).dropDuplicates(DOCUMENT)
+    lines = tiled.select(*DOCUMENT, F.posexplode("tiles").alias("place", "tile"))
+    end = F.sum("tile.length").over(Window.partitionBy(*DOCUMENT).orderBy("place"))
+    return lines.select(*DOCUMENT, "tile.line", (end - F.length("tile.line")).alias("line_start"))
 
 
 def _describe(spans: DataFrame) -> DataFrame:
