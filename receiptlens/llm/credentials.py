@@ -49,6 +49,8 @@ DETECTORS = (
 _PLACEHOLDER = re.compile(r"example|sample|dummy|change_?me|your|x{5}|0{8}|1234567", re.IGNORECASE)
 _MIN_ENTROPY_BITS = 2.8
 
+# The version is a checksum that tells apart different texts with the same id.
+_DOCUMENT = ["doc_id", "version"]
 _COLUMNS = (
     "doc_id bigint, version int, repository string, owner string, found array<struct<"
     "kind: string, start: bigint, end: bigint, is_base: boolean, looks_live: boolean, "
@@ -100,7 +102,7 @@ def scan_secrets(
     )
     scanned = stored(texts.mapInArrow(_scan, _COLUMNS), "secrets")
     found = scanned.select("*", F.posexplode("found").alias("place", "span")).select(
-        "doc_id", "version", "repository", "owner", "place", "span.*"
+        *_DOCUMENT, "repository", "owner", "place", "span.*"
     )
     by_owner = found.groupBy("digest", "owner").agg(F.count_distinct("repository").alias("held"))
     ownership = by_owner.groupBy("digest").agg(
@@ -111,13 +113,15 @@ def scan_secrets(
     )
     by_looks = F.when(F.col("looks_live"), "live").otherwise("placeholder")
     status = F.when(is_example, "example").otherwise(by_looks)
-    judged = spread_join(found, ownership, ["digest"], ["doc_id"]).withColumn("status", status)
+    # No salt can tell the copies of a repeated row apart, so they are merged before the join.
+    distinct = found.drop("repository", "owner").distinct()
+    judged = spread_join(distinct, ownership, ["digest"], _DOCUMENT).withColumn("status", status)
 
     span = F.struct("place", "kind", "start", "end", "is_base", "status", "owners", "repositories")
     in_order = F.transform(F.array_sort(F.collect_set(span)), lambda it: it.dropFields("place"))
     reported = judged.where(F.col("is_base") | (F.col("status") == "live"))
-    spans = reported.groupBy("doc_id", "version").agg(in_order.alias("spans"))
-    return scanned.join(spans, ["doc_id", "version"], "left").select(
+    spans = reported.groupBy(*_DOCUMENT).agg(in_order.alias("spans"))
+    return scanned.join(spans, _DOCUMENT, "left").select(
         "doc_id", F.coalesce("spans", F.array()).alias("spans")
     )
 
