@@ -60,9 +60,12 @@ def spread_over_cores(scan: DataFrame) -> DataFrame:
 
 
 def write_image_shards(images: DataFrame, folder: str) -> None:
-    """Store pictures as Parquet shards in a folder per split, replacing those splits."""
-    writer = images.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("split").parquet(folder)
+    """Store pictures as Parquet shards in a folder per split, replacing those splits.
+
+    The shards that they had before are kept in ``FOLDER.versions``.
+    """
+    with files.replacing_splits(images.sparkSession, folder) as draft:
+        images.write.partitionBy("split").parquet(draft)
 
 
 def scan_image_shards(

@@ -54,21 +54,17 @@ def write_labeled_parquet(labeled: DataFrame, path: str) -> DataFrame:
     places, so a failure leaves the old words as they are, and success keeps them in that folder.
     A folder that holds anything but Spark's output is refused, in case the path is mistyped.
     """
-    spark, versions = labeled.sparkSession, f"{path.rstrip('/')}.versions"
+    spark, sent = labeled.sparkSession, Observation()
     names = files.child_names(spark, path)
     if others := [name for name in names if not name.startswith(("part-", "_", "."))]:
         raise FileExistsError(f"{path} is not a labeled folder: it holds {others[0]}")
     columns = [*LABELED_WORDS.names, *(name for name in WRITE_ORDER if name in labeled.columns)]
-    draft, sent = files.next_numbered_folder(spark, versions, "draft"), Observation()
-    labeled.select(*columns).observe(sent, F.count("*").alias("rows")).write.parquet(draft)
-    balance = dict(scan_labeled_parquet(spark, draft).groupBy("label").count().collect())
-    written, read = sent.get["rows"], sum(balance.values())
-    if written != read:
-        raise RuntimeError(f"wrote {written} labeled words to {draft} but read back {read}")
-
-    if files.exists(spark, path):
-        files.move(spark, path, files.next_numbered_folder(spark, versions, "replaced"))
-    files.move(spark, draft, path)
+    with files.replacing_folder(spark, path, files.versions_folder(path)) as draft:
+        labeled.select(*columns).observe(sent, F.count("*").alias("rows")).write.parquet(draft)
+        balance = dict(scan_labeled_parquet(spark, draft).groupBy("label").count().collect())
+        written, read = sent.get["rows"], sum(balance.values())
+        if written != read:
+            raise RuntimeError(f"wrote {written} labeled words to {draft} but read back {read}")
     log.info("words per label in %s: %s", path, balance)
     return scan_labeled_parquet(spark, path)
 

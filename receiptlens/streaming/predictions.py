@@ -31,16 +31,19 @@ def prediction_stream(
 ) -> StreamingQuery:
     """Append one prediction per arriving record to ``table``. ``sizes`` is a static table.
 
-    Each batch has its own folder, so one that is repeated after a stop adds no row twice. Of the
-    sizes, only the files in the batch's range of receipts are read, and only its own are joined.
+    Each batch has its own folder, which appears once it is complete, so a batch that is repeated
+    after a stop adds no row twice. Of the sizes, only the files in the batch's range of receipts
+    are read, and only its own are joined.
     """
-    files.make_folder(records.sparkSession, table)
+    spark, versions = records.sparkSession, files.versions_folder(table)
+    files.make_folder(spark, table)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             words = record_features(batch, only_receipts(sizes, batch))
             predictions = predicted_totals(score_tokens(words, tagger)).select(*PREDICTIONS.names)
-            predictions.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+            with files.replacing_folder(spark, f"{table}/batch={batch_id}", versions) as draft:
+                predictions.write.parquet(draft)
 
     return start(records.writeStream.foreachBatch(store_batch), checkpoint, every)
 

@@ -123,6 +123,22 @@ def test_exporting_one_split_leaves_the_others(spark, tmp_path):
     assert sorted(exported.collect()) == [("test", ["new"]), ("train", ["café 🙂"])]
 
 
+def test_an_export_keeps_the_files_that_it_replaces_and_survives_a_failure(spark, tmp_path):
+    folder, old = tmp_path / "export", table(spark, "ocr_records", [record(0, "1", "old")])
+    write_ocr_json(old, str(folder))
+    before = files_below(folder)
+    with pytest.raises(Exception, match="stopped"):
+        stopped = F.raise_error("stopped").cast("string")
+        write_ocr_json(old.repartition(1).withColumn("ground_truth", stopped), str(folder))
+    assert files_below(folder) == before
+
+    write_ocr_json(table(spark, "ocr_records", [record(0, "1", "new")]), f"{folder}/")
+    [replaced] = (tmp_path / "export.versions").glob("*-replaced")
+    for path, text in ((folder, "new"), (replaced, "old")):
+        found = scan_ocr_json(spark, str(path)).select("split", "ocr.text")
+        assert found.collect() == [("train", [text])]
+
+
 def test_labeled_words_are_replaced_only_by_a_complete_and_checked_write(
     spark, tmp_path, monkeypatch
 ):
