@@ -26,6 +26,18 @@ def read_inbox(
     return reader.parquet(inbox)
 
 
+def read_table_as_stream(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int
+) -> DataFrame:
+    """A Parquet table as a stream, whether it is a folder, partitioned or not, or a single file."""
+    if not files.is_folder(spark, path):
+        # A stream needs a folder or a pattern, so the file is named by a pattern that only it fits.
+        folder, slash, name = path.rpartition("/")
+        path = folder + slash + "".join(it if it.isalnum() else f"\\{it}" for it in name) + "{}"
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _MAX_FILE_AGE}
+    return spark.readStream.schema(schema).options(**options).parquet(path)
+
+
 def replay(table: DataFrame, inbox: str, key: Sequence[str], deliveries: int) -> Iterator[int]:
     """Move a stored table into a new inbox in parts, pausing after each, to backfill a stream.
 

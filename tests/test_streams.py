@@ -33,6 +33,7 @@ from tests.helpers import (
     png,
     printed,
     record,
+    stop_before_last_commit,
     table,
     write,
 )
@@ -56,14 +57,6 @@ class Inbox:
         return read_inbox(self.spark, str(self.path), TABLES[self.name], **options)
 
 
-def stop_before_last_commit(checkpoint):
-    """Leave the checkpoint as a stop between storing a batch and recording that would."""
-    for commits in checkpoint.rglob("commits"):
-        last = max(int(file.name) for file in commits.glob("[0-9]*"))
-        for name in (str(last), f".{last}.crc"):
-            (commits / name).unlink(missing_ok=True)
-
-
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_streamed_ocr_equals_brute_force(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
