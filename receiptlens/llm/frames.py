@@ -30,6 +30,11 @@ def valid_text(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
+def spaced_words(text: Column) -> Column:
+    """The runs of characters between ASCII white space, as they are written."""
+    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
+
+
 def optional(rows: DataFrame, name: str, kind: str = "string") -> Column:
     """The column ``name`` as ``kind``, or nulls if ``rows`` have no such column."""
     return (F.col(name) if name in rows.columns else F.lit(None)).cast(kind).alias(name)
