@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from receiptlens.llm.credentials import scan_secrets
 from receiptlens.llm.decontamination import find_contamination
 from receiptlens.llm.exact_dedup import find_exact_duplicates
+from receiptlens.llm.filter_audit import audit_filters
 from receiptlens.llm.language import fit_language_model, identify_languages, page_evidence
 from receiptlens.llm.licenses import scan_licenses
 from receiptlens.llm.packing import pack_pieces
@@ -15,6 +16,7 @@ from receiptlens.llm.pii import find_personal_data
 from receiptlens.llm.simhash import find_near_duplicates
 from receiptlens.llm.substring_dedup import remove_repeated_passages
 from receiptlens.llm.token_ids import cut_into_pieces
+from receiptlens.llm.toxicity import fit_toxicity_model, score_toxicity
 from receiptlens.llm.url_filter import Rule, filter_urls
 from receiptlens.sources.tables import table_path
 
@@ -28,7 +30,7 @@ URL_RULES = (
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``documents``, ``pages`` or ``benchmark`` of a data folder."""
+    """A table of a data folder, such as ``documents``, ``pages`` or ``benchmark``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -139,6 +141,72 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_plan(read_table(spark, data_dir, "documents"))
 
 
+FILTER_INTERACTIONS_SQL = r"""
+WITH split AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS content,
+           regexp_extract_all(content, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+    WHERE doc_id IS NOT NULL
+),
+judged AS (
+    SELECT part,
+           doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic,
+           if(len(words) < 200, 'A', '')
+           || if(2 * len(list_distinct(words)) < len(words), 'B', '')
+           || if(100 * len(regexp_extract_all(content, '[A-Z]')) > 3 * length(content), 'C', '')
+           || if(regexp_matches(content, '[#$%&*|]'), 'D', '')
+           || if(doc_id > min(doc_id) OVER (PARTITION BY content), 'E', '') AS failed
+    FROM split
+),
+letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS x),
+steps AS (
+    SELECT a.x || b.x || c.x || d.x || e.x AS filter_order, unnest([1, 2, 3, 4, 5]) AS step
+    FROM letters a, letters b, letters c, letters d, letters e
+    WHERE len(list_distinct([a.x, b.x, c.x, d.x, e.x])) = 5
+),
+applied AS (
+    SELECT *, filter_order[step] AS letter,
+           coalesce(list_min([n FOR n IN range(1, 6) IF contains(failed, filter_order[n])]), 6)
+               AS removed_at
+    FROM judged, steps
+),
+counted AS (
+    SELECT part, filter_order, step, letter,
+           count(*) FILTER (removed_at > step) AS kept,
+           count(*) FILTER (removed_at = step) AS removed,
+           count(*) FILTER (removed_at < step AND contains(failed, letter)) AS redundant,
+           count(*) FILTER (failed = letter) AS unique_fails,
+           count(*) FILTER (removed_at = step AND good) AS good_lost,
+           count(*) FILTER (removed_at = step AND toxic) AS toxic_lost
+    FROM applied
+    GROUP BY part, filter_order, step, letter
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM counted
+"""
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language: what each of five filters removes, in every order of applying them."""
+    labels = read_table(spark, data_dir, "labels")
+    return audit_filters(spark, table_path(data_dir, "documents"), labels)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity. The labels of a fifth of them are held out, to measure it on."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = score_toxicity(docs, fit_toxicity_model(docs, labels.where(~held_out)))
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.to_json("evidence").alias("evidence"),
+    )
+
+
 def _span_summary(base_kinds: Sequence[str]) -> list[Column]:
     """Counts and a digest of the base spans, and all spans as text."""
     base = F.filter("spans", lambda span: span.is_base)
