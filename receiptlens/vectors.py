@@ -1,50 +1,89 @@
 """Adding up the vectors, such as counts or gradients, that tasks compute from their rows."""
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping
+import math
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
+from pyspark.resource import ResourceProfile
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A sum has at most this many parts, and a task computes about this many sums.
+FAN_IN = 64
+SUMS_PER_TASK = 16
 
 _SLICE = 8192
-_COLUMNS = "start bigint, places binary, values binary"
-_SCHEMA = pa.schema({"start": "int64", "places": "binary", "values": "binary"})
+_SLICES_AT_ONCE = 256
+_COLUMNS = "start bigint, sender bigint, places binary, values binary"
+_SCHEMA = pa.schema({"start": "int64", "sender": "int64", "places": "binary", "values": "binary"})
 
 
 def sum_vectors(
-    rows: DataFrame, of_task: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
+    rows: DataFrame,
+    of_task: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+    size: int,
+    dtype: DTypeLike = np.float64,
+    profile: ResourceProfile | None = None,
+    fan_in: int = FAN_IN,
 ) -> np.ndarray:
     """Add up the ``size`` numbers that ``of_task`` computes from each partition of ``rows``.
 
-    The vectors are shuffled and summed in slices without their zeros. Only the total is collected.
+    The vectors are cut into slices, which are summed in a tree: each level adds the slices of
+    ``fan_in`` senders, until one sender is left. More partitions therefore mean more tasks and at
+    times another level, never more input for a task. Only the total is collected.
+
+    ``profile`` asks for accelerators for ``of_task`` alone. Counting the partitions runs any
+    shuffle that ``rows`` come from, so cache or store such rows.
     """
 
-    def cut(batches):
-        vector = of_task(batches).astype(np.float64).ravel()
-        yield _pack({start: vector[start : start + _SLICE] for start in range(0, size, _SLICE)})
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vector = of_task(batches).astype(dtype, copy=False).ravel()
+        return _pack(((it, 0), vector[it : it + _SLICE]) for it in range(0, size, _SLICE))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for key, places, values in _unpack(batches, dtype):
+            if key not in sums:
+                sums[key] = np.zeros(_SLICE, dtype)
+            sums[key][places] += values
+        return _pack(sums.items())
 
-    def add(batches):
-        yield _pack(_add_slices(batches))
+    slices, senders = math.ceil(size / _SLICE), rows.rdd.getNumPartitions()
+    parts = rows.mapInArrow(cut, _COLUMNS, profile=profile)
+    parts = parts.withColumn("sender", F.spark_partition_id().cast("bigint"))
+    while senders > 1:
+        senders = math.ceil(senders / fan_in)
+        grouped = parts.withColumn("sender", F.floor(F.col("sender") / fan_in))
+        tasks = math.ceil(senders * slices / SUMS_PER_TASK)
+        parts = grouped.repartition(max(tasks, 1), "start", "sender").mapInArrow(add, _COLUMNS)
 
-    sums = rows.mapInArrow(cut, _COLUMNS).repartition("start").mapInArrow(add, _COLUMNS)
-    total = np.zeros(size + _SLICE)
-    for start, part in _add_slices(sums.toArrow().to_batches()).items():
-        total[start : start + _SLICE] = part
+    total = np.zeros(slices * _SLICE, dtype)
+    for (start, _), places, values in _unpack(parts.toArrow().to_batches(), dtype):
+        total[start : start + _SLICE][places] += values
     return total[:size]
 
 
-def _pack(slices: Mapping[int, np.ndarray]) -> pa.RecordBatch:
-    rows = [
-        {"start": start, "places": places.tobytes(), "values": part[places].tobytes()}
-        for start, part in slices.items()
-        if len(places := np.flatnonzero(part).astype(np.uint16))
-    ]
-    return pa.RecordBatch.from_pylist(rows, _SCHEMA)
+def _pack(slices: Iterable[tuple[tuple[int, int], np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """A slice that is mostly zeros travels as the places and values of the rest, or not at all."""
+
+    def rows() -> Iterator[dict]:
+        for (start, sender), part in slices:
+            key, filled = {"start": start, "sender": sender}, np.count_nonzero(part)
+            if 3 * filled > 2 * len(part):
+                yield {**key, "values": part.tobytes()}
+            elif filled:
+                places = np.flatnonzero(part).astype(np.uint16)
+                yield {**key, "places": places.tobytes(), "values": part[places].tobytes()}
+
+    for some in batched(rows(), _SLICES_AT_ONCE):
+        yield pa.RecordBatch.from_pylist(list(some), _SCHEMA)
 
 
-def _add_slices(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
-    sums = defaultdict(lambda: np.zeros(_SLICE))
+def _unpack(batches: Iterable[pa.RecordBatch], dtype: DTypeLike) -> Iterator[tuple]:
     for row in (row for batch in batches for row in batch.to_pylist()):
-        sums[row["start"]][np.frombuffer(row["places"], np.uint16)] += np.frombuffer(row["values"])
-    return sums
+        values = np.frombuffer(row["values"], dtype)
+        places = np.frombuffer(row["places"], np.uint16) if row["places"] else slice(len(values))
+        yield (row["start"], row["sender"]), places, values
