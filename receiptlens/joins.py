@@ -44,6 +44,17 @@ def fits_broadcast(side: DataFrame) -> bool:
     return side.agg(total_bytes(side)).first()[0] <= broadcast_limit(side.sparkSession)
 
 
+def broadcastable_parts(side: DataFrame, key: str) -> list[DataFrame]:
+    """``side``, whose ``key`` is unique, in as many parts as it takes to broadcast each of them.
+
+    It is measured, and then read once for each part.
+    """
+    size, rows = side.agg(total_bytes(side), F.count("*")).first()
+    limit = max(broadcast_limit(side.sparkSession), 1)
+    parts = 1 if size <= limit else min(rows, -(-2 * size // limit))
+    return [side.where(F.pmod(F.xxhash64(key), parts) == part) for part in range(parts)]
+
+
 def attach(rows: DataFrame, receipts: DataFrame, *columns: str) -> DataFrame:
     """Add ``columns`` from a table with one row per receipt; they are null without a match.
 

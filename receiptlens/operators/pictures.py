@@ -54,6 +54,11 @@ class OcrSetup:
     decoder: Decoder = decode_png
     profile: ResourceProfile | None = None
 
+    @classmethod
+    def of(cls, engine: Engine) -> "OcrSetup":
+        """``engine`` itself if it is a setup, or else with the defaults."""
+        return engine if isinstance(engine, cls) else cls(engine)
+
     def __call__(self) -> Recogniser:
         return self.engine()
 
@@ -121,11 +126,15 @@ def _failure(kind: str, error: Exception) -> dict[str, str]:
 
 
 def decode_images(
-    pictures: DataFrame, with_pixels: bool = False, decoder: Decoder = decode_png
+    pictures: DataFrame,
+    with_pixels: bool = False,
+    decoder: Decoder = decode_png,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Whether each picture is readable, its size, its sum per colour and the ``error`` if any.
 
-    ``with_pixels`` adds the RGB bytes, row by row, as ``pixels``.
+    ``with_pixels`` adds the RGB bytes, row by row, as ``pixels``. ``keep`` names input columns to
+    carry along.
     """
 
     def measure(pixels: np.ndarray) -> dict[str, Any]:
@@ -135,8 +144,8 @@ def decode_images(
 
     fields = struct_of(_CHANNEL_SUMS, pixels=BinaryType()) if with_pixels else _CHANNEL_SUMS
     readable = F.col("error").isNull().alias("readable")
-    decoded = _map_pictures(pictures, lambda: measure, fields, decoder=decoder)
-    return decoded.select(*RECEIPT, readable, "width", "height", *fields.names, "error")
+    decoded = _map_pictures(pictures, lambda: measure, fields, keep, decoder=decoder)
+    return decoded.select(*RECEIPT, *keep, readable, "width", "height", *fields.names, "error")
 
 
 def picture_sizes(pictures: DataFrame) -> DataFrame:
@@ -168,7 +177,7 @@ def ocr_images(
 
     Every action on the result reads the pictures again, so store what is needed twice.
     """
-    setup = engine if isinstance(engine, OcrSetup) else OcrSetup(engine)
+    setup = OcrSetup.of(engine)
     load_recogniser = setup.engine
 
     def make_reader() -> Callable[[np.ndarray], dict[str, Any]]:

@@ -23,7 +23,12 @@ def tag_pictures(pictures: DataFrame, engine: Engine, tagger: Tagger) -> DataFra
     A bad file has the status ``unreadable`` and a null ``n_words``. A recogniser that keeps failing
     fails the job instead, so no valid picture is ever reported as unreadable.
     """
-    readings = ocr_images(pictures, engine, keep=()).withColumn("read", F.col("error").isNull())
+    return tag_readings(ocr_images(pictures, engine, keep=()), tagger)
+
+
+def tag_readings(readings: DataFrame, tagger: Tagger) -> DataFrame:
+    """:func:`tag_pictures` for pictures that were read already."""
+    readings = readings.withColumn("read", F.col("ocr").isNotNull())
     scored = score_tokens(record_features(readings, keep=["read"]), tagger)
     read = F.col("read")
     outcome = {

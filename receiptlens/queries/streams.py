@@ -16,10 +16,11 @@ from receiptlens.queries.pictures import default_engine
 from receiptlens.queries.scoring import supplied_tagger
 from receiptlens.schemas import RECEIPT, TABLES, WORD
 from receiptlens.scratch import new_folder
+from receiptlens.sources.images import write_picture_files
 from receiptlens.sources.ocr_json import OcrFolder
 from receiptlens.sources.stores import scan_labeled_parquet
 from receiptlens.sources.tables import load_table
-from receiptlens.streaming import daily_capture, ocr_delay, predictions
+from receiptlens.streaming import daily_capture, ocr_delay, picture_totals, predictions
 from receiptlens.streaming.inbox import read_inbox, replay
 from receiptlens.streaming.labeling import labeling_stream
 from receiptlens.streaming.ocr import ocr_stream
@@ -52,6 +53,18 @@ def stream_ocr_images(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_picture_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn picture files into OCR records and totals as they arrive, and return the totals."""
+    inbox, output = new_folder(spark, "inbox"), new_folder(spark, "picture-stream")
+    pictures = load_table(spark, data_dir, "receipt_images")
+    engine, tagger = default_engine(spark, data_dir), supplied_tagger(spark, data_dir)
+    delivery = F.pmod(F.xxhash64(*RECEIPT), DELIVERIES)
+    for number in range(DELIVERIES):
+        write_picture_files(pictures.where(delivery == number), inbox)
+        picture_totals.watch_pictures(spark, inbox, engine, tagger, output)
+    return picture_totals.scan_picture_totals(spark, f"{output}/totals")
+
+
 def stream_labeled_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the labeled words current as the raw OCR files arrive, and return them."""
     job = new_folder(spark, "labeling-stream")

@@ -2,8 +2,8 @@
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import closing, contextmanager
+from collections.abc import Sequence
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -59,12 +59,17 @@ def next_numbered_folder(spark: SparkSession, folder: str, kind: str) -> str:
     return f"{folder}/{max(numbers, default=0) + 1:08d}-{kind}"
 
 
+def split_name(path: str) -> str:
+    """The split that a ``split=NAME`` folder holds."""
+    return unquote(path.rpartition("/")[2].removeprefix("split="))
+
+
 def split_folders(
     spark: SparkSession, folder: str, splits: Sequence[str] | None = None
 ) -> dict[str, str]:
     """The ``split=NAME`` folders inside ``folder`` by name, limited to ``splits`` if given."""
     found = {
-        unquote(name.removeprefix("split=")): f"{folder}/{name}"
+        split_name(name): f"{folder}/{name}"
         for name in child_names(spark, folder)
         if name.startswith("split=")
     }
@@ -109,40 +114,6 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-@contextmanager
-def replacing_folder(spark: SparkSession, folder: str, versions: str) -> Iterator[str]:
-    """Give a new path in ``versions`` to write to; it becomes ``folder`` if the block succeeds.
-
-    Nothing is deleted: a folder that was there before is kept in ``versions``.
-    """
-    draft = next_numbered_folder(spark, versions, "draft")
-    yield draft
-    if exists(spark, folder):
-        move(spark, folder, next_numbered_folder(spark, versions, "replaced"))
-    move(spark, draft, folder)
-
-
-@contextmanager
-def replacing_splits(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Like :func:`replacing_folder`, but only for the ``split=NAME`` folders that are written."""
-    versions = versions_folder(folder)
-    draft = next_numbered_folder(spark, versions, "draft")
-    yield draft
-    make_folder(spark, folder)
-    replaced = next_numbered_folder(spark, versions, "replaced")
-    for written in split_folders(spark, draft).values():
-        name = written.rpartition("/")[2]
-        if exists(spark, f"{folder}/{name}"):
-            make_folder(spark, replaced)
-            move(spark, f"{folder}/{name}", f"{replaced}/{name}")
-        move(spark, written, f"{folder}/{name}")
-
-
-def versions_folder(folder: str) -> str:
-    """The place beside ``folder`` for its drafts and for what they have replaced."""
-    return f"{folder.rstrip('/')}.versions"
-
-
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears under its name only once it is complete."""
     folder, _, name = path.rpartition("/")

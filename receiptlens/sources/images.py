@@ -7,12 +7,15 @@ from functools import reduce
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from receiptlens.schemas import BY_RECEIPT, RECEIPT_IMAGES
+from receiptlens.schemas import BY_RECEIPT, RECEIPT, RECEIPT_IMAGES
 from receiptlens.sources import files
+from receiptlens.sources.commits import live_splits, replacing_splits
+from receiptlens.sources.file_sets import file_column
 
 # A picture file is named after its receipt's idx, zero-padded to this many digits.
 NAME_DIGITS = 4
@@ -36,12 +39,17 @@ def scan_checked_parquet(
 
 
 def scan_dataset_splits(
-    spark: SparkSession, paths: Mapping[str, str], schema: StructType = RECEIPT_IMAGES
+    spark: SparkSession,
+    paths: Mapping[str, str],
+    schema: StructType = RECEIPT_IMAGES,
+    optional: Sequence[str] = (),
 ) -> DataFrame:
-    """Load each named split from its own Parquet path or glob, with its name as ``split``."""
+    """Load each named split from its own Parquet path or glob, adding ``split`` and ``file``."""
     shard_schema = StructType([field for field in schema if field.name != "split"])
     splits = [
-        scan_checked_parquet(spark, path, shard_schema).select(F.lit(name).alias("split"), "*")
+        scan_checked_parquet(spark, path, shard_schema, optional).select(
+            F.lit(name).alias("split"), "*", file_column()
+        )
         for name, path in paths.items()
     ]
     return reduce(DataFrame.unionByName, splits) if splits else spark.createDataFrame([], schema)
@@ -60,11 +68,8 @@ def spread_over_cores(scan: DataFrame) -> DataFrame:
 
 
 def write_image_shards(images: DataFrame, folder: str) -> None:
-    """Store pictures as Parquet shards in a folder per split, replacing those splits.
-
-    The shards that they had before are kept in ``FOLDER.versions``.
-    """
-    with files.replacing_splits(images.sparkSession, folder) as draft:
+    """Store pictures as Parquet shards in a folder per split, replacing those splits at once."""
+    with replacing_splits(images.sparkSession, folder) as draft:
         images.write.partitionBy("split").parquet(draft)
 
 
@@ -72,14 +77,22 @@ def scan_image_shards(
     spark: SparkSession, folder: str, splits: Sequence[str] | None = None
 ) -> DataFrame:
     """Load the named splits, or all, from a folder of :func:`write_image_shards`."""
-    paths = files.split_folders(spark, folder, splits)
+    paths = live_splits(spark, folder, splits)
     if missing := [split for split in splits or () if split not in paths]:
         raise FileNotFoundError(f"{folder} has no shards for the splits {missing}")
     return scan_dataset_splits(spark, paths)
 
 
-def write_picture_files(images: DataFrame, folder: str) -> None:
-    """Lay every non-empty picture out as the file ``SPLIT/IDX.png``.
+def scan_pictures(spark: SparkSession, path: str) -> DataFrame:
+    """The pictures in a folder of shards or in a plain Parquet table, annotated or not."""
+    optional = ("ground_truth", "uploaded_at")
+    if shards := live_splits(spark, path):
+        return scan_dataset_splits(spark, shards, optional=optional)
+    return scan_checked_parquet(spark, path, RECEIPT_IMAGES, optional)
+
+
+def write_picture_files(images: DataFrame, folder: str, suffix: str | Column = "png") -> None:
+    """Lay every non-empty picture out as the file ``SPLIT/IDX.SUFFIX``.
 
     The executors write the files through PyArrow. A file appears under its name only when it is
     complete, and a repeated task writes the same files again.
@@ -101,8 +114,10 @@ def write_picture_files(images: DataFrame, folder: str) -> None:
             yield batch.select(["name"])
 
     # Escaping keeps any split name inside the folder, and visible to Spark's file listing.
-    split = F.regexp_replace(F.regexp_replace(F.url_encode("split"), r"^\.", "%2E"), "^_", "%5F")
-    name = F.format_string(f"%0{NAME_DIGITS}d.png", "idx")
+    split = F.url_encode("split")
+    for pattern, escaped in ((r"\+", "%20"), (r"^\.", "%2E"), ("^_", "%5F")):
+        split = F.regexp_replace(split, pattern, escaped)
+    name = F.format_string(f"%0{NAME_DIGITS}d.%s", "idx", F.lit(suffix))
     named = images.where(F.length("content") > 0).select(
         split.alias("split"), name.alias("name"), "content"
     )
@@ -114,12 +129,25 @@ def scan_receipt_images(spark: SparkSession, folder: str, pattern: str = "*.png"
 
     The receipt is taken from the path. Give a pattern such as ``*.{png,jpg}`` for other formats.
     """
-    pictures = spark.read.load(
-        folder, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True
-    )
-    receipt = r"/([^/]+)/(-?[0-9]+)\.[^/.]+$"
-    return pictures.where(F.col("path").rlike(receipt)).select(
-        F.url_decode(F.regexp_extract("path", receipt, 1)).alias("split"),
-        F.regexp_extract("path", receipt, 2).cast("bigint").alias("idx"),
-        "content",
+    pictures = scan_picture_files(spark.read.format("binaryFile"), folder, pattern)
+    return pictures.select(*RECEIPT, "content")
+
+
+def scan_picture_files(
+    reader: DataFrameReader | DataStreamReader, folder: str, pattern: str
+) -> DataFrame:
+    """What ``reader`` makes of each file ``SPLIT/IDX.SUFFIX``, with its receipt and ``file``."""
+    pictures = reader.load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
+    path, receipt = F.col("_metadata.file_path"), r"/([^/]+)/(-?[0-9]+)\.[^/.]+$"
+    # The path is a URI, in which the folder's name is escaped once more than on disk.
+    named = pictures.select(
+        _unescaped(_unescaped(F.regexp_extract(path, receipt, 1))).alias("split"),
+        F.regexp_extract(path, receipt, 2).try_cast("bigint").alias("idx"),
+        file_column(),
+        "*",
     )
+    return named.where(F.col("idx").isNotNull())
+
+
+def _unescaped(name: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)

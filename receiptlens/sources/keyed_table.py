@@ -2,7 +2,7 @@
 
 ::
 
-    FOLDER/...                          the rows as first written: plain Parquet
+    FOLDER/...                          rows that the table may have started with: plain Parquet
     FOLDER/_updates/00000001-changes/   rows that replace those of the same key
     FOLDER/_updates/00000002-snapshot/  the whole table, superseding everything before it
     FOLDER/_updates/_live/2             the folders that make up the table after its second update
@@ -13,17 +13,18 @@ Tools that read ``FOLDER`` as plain Parquet don't see the updates; give them the
 :meth:`KeyedTable.compact` returns.
 """
 
-from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegralType, StructType
 
 from receiptlens.joins import fits_broadcast
 from receiptlens.sources import files
+from receiptlens.sources.commits import CommitLog
 
 # A read never has to combine more folders of changes than this.
 MAX_CHANGE_FOLDERS = 16
@@ -36,7 +37,7 @@ _RANGE_BITS = (0, 6, 12, 18, 24, 40)
 class KeyedTable:
     """A Parquet table in which, for each ``key``, the rows of the greatest ``version`` count.
 
-    A key starts with an integer column. It may have many rows, which are replaced together. On
+    A key starts with an integer or a date. It may have many rows, which are replaced together. On
     equal versions the later update wins, so applying an update twice, or updates in another order,
     gives the same table.
     """
@@ -47,6 +48,10 @@ class KeyedTable:
     key: Sequence[str]
     version: Sequence[str] = ()
 
+    def __post_init__(self) -> None:
+        if not isinstance(kind := self.schema[self.key[0]].dataType, IntegralType | DateType):
+            raise TypeError(f"a key must start with an integer or a date, not {kind}")
+
     def read(self) -> DataFrame:
         """The table as it is now. Later updates don't affect the returned DataFrame.
 
@@ -84,43 +89,38 @@ class KeyedTable:
         """Write the whole table as one plain Parquet folder, read from then on, and return it."""
         return self._add_update(self.read(), "snapshot", after=[])[0]
 
+    @contextmanager
+    def replacing(self) -> Iterator[str]:
+        """Give a new path to write Parquet to. If the block succeeds, that is the whole table."""
+        snapshot = self._new_folder("snapshot")
+        yield snapshot
+        self._log.commit([snapshot])
+
     def live_folders(self) -> list[str]:
         """The latest snapshot or else the table's own folder, then the changes, oldest first."""
-        lists = self._count_lists()
-        names = files.read_text(self.spark, self._list_path(lists)).split() if lists else []
-        folders = [f"{self._updates}/{name}" for name in names]
-        return folders if names and names[0].endswith("-snapshot") else [self.path, *folders]
+        folders = self._log.live()
+        return folders if folders and folders[0].endswith("-snapshot") else [self.path, *folders]
 
     def superseded(self) -> list[str]:
         """Update folders that no new reader needs, for housekeeping while no job is running."""
-        live = self.live_folders()
-        return [it for it in files.numbered_folders(self.spark, self._updates) if it not in live]
+        live, written = self.live_folders(), files.numbered_folders(self.spark, self._log.folder)
+        return [folder for folder in written if folder not in live]
 
     @property
-    def _updates(self) -> str:
-        return f"{self.path}/_updates"
-
-    def _list_path(self, number: int) -> str:
-        return f"{self._updates}/_live/{number}"
-
-    def _count_lists(self) -> int:
-        """Lists are numbered without gaps, so bisection finds the last without listing them."""
-
-        def is_missing(number: int) -> bool:
-            return not files.exists(self.spark, self._list_path(number))
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, f"{self.path}/_updates")
 
-        beyond = next(2**power for power in count() if is_missing(2**power))
-        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+    def _new_folder(self, kind: str) -> str:
+        newest = self.live_folders()[-1]
+        numbers = count(1 if newest == self.path else files.folder_number(newest) + 1)
+        candidates = (f"{self._log.folder}/{number:08d}-{kind}" for number in numbers)
+        return next(it for it in candidates if not files.exists(self.spark, it))
 
     def _add_update(self, rows: DataFrame, kind: str, after: list[str]) -> list[str]:
         """Write ``rows`` to a new folder, and make it and the folders ``after`` the live ones."""
-        newest = self.live_folders()[-1]
-        numbers = count(1 if newest == self.path else files.folder_number(newest) + 1)
-        candidates = (f"{self._updates}/{number:08d}-{kind}" for number in numbers)
-        live = [*after, next(it for it in candidates if not files.exists(self.spark, it))]
+        live = [*after, self._new_folder(kind)]
         rows.to(self.schema).write.parquet(live[-1])
-        names = "\n".join(folder.rpartition("/")[2] for folder in live if folder != self.path)
-        files.publish_text(self.spark, self._list_path(self._count_lists() + 1), names)
+        self._log.commit(folder for folder in live if folder != self.path)
         return live
 
     def _read_changes(self, folders: list[str]) -> DataFrame:
@@ -130,15 +130,17 @@ class KeyedTable:
 
     def _divide(self, base: DataFrame, changes: DataFrame) -> list[DataFrame]:
         """The ``base`` rows outside and inside the finest touched ranges that fit a broadcast."""
-        number, *others = self.key
+        first, *others = self.key
+        is_date = isinstance(self.schema[first].dataType, DateType)
+        number = (F.unix_date(first) if is_date else F.col(first)).cast("bigint")
         for bits in _RANGE_BITS:
-            range_of, on = F.shiftright(F.col(number).cast("bigint"), bits), ["key_range", *others]
+            range_of, on = F.shiftright(number, bits), ["key_range", *others]
             touched = changes.withColumn("key_range", range_of).select(on).distinct()
             if fits_broadcast(touched):
                 ranged, touched = base.withColumn("key_range", range_of), F.broadcast(touched)
                 parts = (ranged.join(touched, on, how) for how in ("anti", "semi"))
                 return [part.select(base.columns) for part in parts]
-        is_touched = F.col(number).between(*changes.agg(F.min(number), F.max(number)).first())
+        is_touched = number.between(*changes.agg(F.min(number), F.max(number)).first())
         return [base.where(~is_touched.eqNullSafe(True)), base.where(is_touched)]
 
     def _newest(self, rows: DataFrame) -> DataFrame:

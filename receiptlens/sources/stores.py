@@ -50,8 +50,8 @@ def scan_labeled_parquet(spark: SparkSession, path: str) -> DataFrame:
 def write_labeled_parquet(labeled: DataFrame, path: str) -> DataFrame:
     """Replace the whole labeled folder, log its class balance and return its words.
 
-    The words are written and counted in ``PATH.versions`` first. Only then do the folders change
-    places, so a failure leaves the old words as they are, and success keeps them in that folder.
+    The words are written and counted as a new snapshot, which one small file then commits. Until
+    it does, readers find all the old words; afterwards those are among the superseded folders.
     A folder that holds anything but Spark's output is refused, in case the path is mistyped.
     """
     spark, sent = labeled.sparkSession, Observation()
@@ -59,7 +59,7 @@ def write_labeled_parquet(labeled: DataFrame, path: str) -> DataFrame:
     if others := [name for name in names if not name.startswith(("part-", "_", "."))]:
         raise FileExistsError(f"{path} is not a labeled folder: it holds {others[0]}")
     columns = [*LABELED_WORDS.names, *(name for name in WRITE_ORDER if name in labeled.columns)]
-    with files.replacing_folder(spark, path, files.versions_folder(path)) as draft:
+    with labeled_store(spark, path).replacing() as draft:
         labeled.select(*columns).observe(sent, F.count("*").alias("rows")).write.parquet(draft)
         balance = dict(scan_labeled_parquet(spark, draft).groupBy("label").count().collect())
         written, read = sent.get["rows"], sum(balance.values())

@@ -1,4 +1,4 @@
-"""An inbox is a growing folder of Parquet files that a stream reads."""
+"""An inbox is a growing folder of Parquet or picture files that a stream reads."""
 
 from collections.abc import Iterator, Sequence
 
@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from receiptlens.schemas import RECEIPT
 from receiptlens.scratch import new_folder
 from receiptlens.sources import files
+from receiptlens.sources.images import scan_picture_files
 
 # By default Spark ignores a file that is a week older than the newest one. A delivery that was
 # held up keeps its old file times and must not be lost.
 _MAX_FILE_AGE = "36500d"
 
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
 
 def read_inbox(
     spark: SparkSession, inbox: str, schema: StructType, max_batch_bytes: int | None = None
@@ -26,6 +30,24 @@ def read_inbox(
     return reader.parquet(inbox)
 
 
+def read_picture_inbox(
+    spark: SparkSession, inbox: str, pattern: str = "*.png", files_per_batch: int | None = None
+) -> DataFrame:
+    """The files ``SPLIT/IDX.SUFFIX`` in ``inbox`` as a stream of pictures without annotations."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    reader = reader.option("maxFileAge", _MAX_FILE_AGE)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    no_annotation = F.lit(None).cast("string").alias("ground_truth")
+    return scan_picture_files(reader, inbox, pattern).select(*RECEIPT, "content", no_annotation)
+
+
+def read_ocr_lines(spark: SparkSession, ocr_folder: str) -> DataFrame:
+    """The lines that an OCR stream commits, as a stream. A receipt's lines share a batch."""
+    reader = spark.readStream.schema("value string, kind string, split string")
+    return reader.option("maxFileAge", _MAX_FILE_AGE).text(ocr_folder)
+
+
 def read_table_as_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int
 ) -> DataFrame:

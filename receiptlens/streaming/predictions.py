@@ -7,9 +7,10 @@ from pyspark.sql.types import DoubleType, StringType
 from receiptlens.joins import only_receipts
 from receiptlens.operators.features import record_features
 from receiptlens.operators.scoring import Tagger, predicted_totals, score_tokens
-from receiptlens.schemas import RECEIPT_KEY, struct_of
+from receiptlens.schemas import BY_RECEIPT, RECEIPT_KEY, struct_of
 from receiptlens.scratch import cached
 from receiptlens.sources import files
+from receiptlens.sources.keyed_table import KeyedTable
 from receiptlens.streaming.running import start
 
 PREDICTIONS = struct_of(
@@ -31,23 +32,24 @@ def prediction_stream(
 ) -> StreamingQuery:
     """Append one prediction per arriving record to ``table``. ``sizes`` is a static table.
 
-    Each batch has its own folder, which appears once it is complete, so a batch that is repeated
-    after a stop adds no row twice. Of the sizes, only the files in the batch's range of receipts
-    are read, and only its own are joined.
+    Each batch is committed in one step, and one that is repeated after a stop replaces its own
+    rows. Of the sizes, only the files in the batch's range of receipts are read, and only its own
+    are joined.
     """
-    spark, versions = records.sparkSession, files.versions_folder(table)
-    files.make_folder(spark, table)
+    files.make_folder(records.sparkSession, table)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             words = record_features(batch, only_receipts(sizes, batch))
-            predictions = predicted_totals(score_tokens(words, tagger)).select(*PREDICTIONS.names)
-            with files.replacing_folder(spark, f"{table}/batch={batch_id}", versions) as draft:
-                predictions.write.parquet(draft)
+            _table(batch.sparkSession, table).upsert(predicted_totals(score_tokens(words, tagger)))
 
     return start(records.writeStream.foreachBatch(store_batch), checkpoint, every)
 
 
 def scan_predictions(spark: SparkSession, table: str) -> DataFrame:
     """All stored predictions."""
-    return spark.read.schema(PREDICTIONS).parquet(table).select(*PREDICTIONS.names)
+    return _table(spark, table).read()
+
+
+def _table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, PREDICTIONS, key=BY_RECEIPT)

@@ -97,6 +97,14 @@ def png(pixels):
     return png_file(pixels.shape[1], pixels.shape[0], 8, 0 if pixels.ndim == 2 else 2, lines)
 
 
+def jpeg(spark, pixels):
+    """A grey or RGB array as a JPEG file, written by the JVM."""
+    java, image_io = spark._jvm.java, spark._jvm.javax.imageio.ImageIO
+    file = java.io.ByteArrayOutputStream()
+    image_io.write(image_io.read(java.io.ByteArrayInputStream(png(pixels))), "jpeg", file)
+    return bytes(file.toByteArray())
+
+
 def printed(*lines):
     """The lines printed in ``FONT``, with a margin too narrow for another cell."""
     page = np.full((8 * len(lines) + 3, 6 * max(map(len, lines)) + 2), 230, np.uint8)
@@ -184,6 +192,17 @@ def plan_of(frame):
         return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def files_read(frame):
+    """The number of files that the scans for the rows' ``content`` open."""
+    with session_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        frame = frame.select("*")
+        frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(place) for place in range(leaves.size()))
+    of_content = (it for it in scans if {"content", "image"} & set(it.schema().fieldNames()))
+    return sum(scan.metrics().apply("numFiles").value() for scan in of_content)
+
+
 def by_receipt(rows):
     keyed = {(row["split"], row["idx"]): row for row in rows}
     assert len(keyed) == len(rows), "a receipt occurs twice"

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from receiptlens import joins, scratch
 from receiptlens.operators.examples import example_summary
 from receiptlens.operators.pictures import reread_missed_totals
-from receiptlens.plans.ocr import unfinished_pictures
+from receiptlens.plans.ocr import fetch_pictures
 from receiptlens.queries import catalog
 from receiptlens.queries.pictures import default_engine
 from receiptlens.scratch import small_table
 from receiptlens.session import session_settings
+from receiptlens.sources.file_sets import with_file
 from receiptlens.sources.images import spread_over_cores
 from receiptlens.sources.tables import load_table
 from tests.helpers import plan_of
@@ -25,6 +26,12 @@ def shuffles(plan):
     return len(re.findall(r"- Exchange ", plan))
 
 
+def unfinished_pictures(pictures, finished):
+    pictures = with_file(pictures)
+    index = pictures.select("split", "idx", "file").join(finished, ["split", "idx"], "left_anti")
+    return fetch_pictures(pictures, index)
+
+
 def keys(spark, *numbers):
     return small_table(spark, [("train", idx) for idx in numbers], "split string, idx long")
 

@@ -14,6 +14,7 @@ from receiptlens.plans import analysis, labeling
 from receiptlens.scratch import small_table
 from receiptlens.session import session_settings
 from receiptlens.sources import keyed_table, stores
+from receiptlens.sources.commits import live_splits, superseded_splits
 from receiptlens.sources.keyed_table import KeyedTable
 from receiptlens.sources.ocr_json import OcrFolder, scan_ocr_json, write_ocr_json
 from tests.helpers import assert_same_rows, body, files_below, plan_of, record, table, word, write
@@ -82,6 +83,11 @@ def test_a_table_compacts_itself_once_the_changes_outgrow_it(spark, keyed, monke
     assert values(before) == "abcd"
 
 
+def test_a_key_that_has_no_ranges_is_refused(spark):
+    with pytest.raises(TypeError, match="integer or a date"):
+        KeyedTable(spark, "unused", StructType.fromDDL(COLUMNS), ["value"])
+
+
 @pytest.fixture
 def large(spark, tmp_path):
     path = str(tmp_path / "large")
@@ -113,7 +119,7 @@ def test_untouched_ranges_bypass_the_shuffle_when_the_changed_keys_are_too_many(
 def test_exporting_one_split_leaves_the_others(spark, tmp_path):
     first = [record(0, "1", "café 🙂"), record(0, "2", "old", split="test")]
     write_ocr_json(table(spark, "ocr_records", first), str(tmp_path))
-    [train_bytes] = files_below(tmp_path / "split=train").values()
+    [train_bytes] = files_below(live_splits(spark, str(tmp_path))["train"]).values()
     assert "café 🙂".encode() in train_bytes
     assert list(json.loads(train_bytes)) == ["idx", "ground_truth", "ocr"]
 
@@ -133,8 +139,8 @@ def test_an_export_keeps_the_files_that_it_replaces_and_survives_a_failure(spark
     assert files_below(folder) == before
 
     write_ocr_json(table(spark, "ocr_records", [record(0, "1", "new")]), f"{folder}/")
-    [replaced] = (tmp_path / "export.versions").glob("*-replaced")
-    for path, text in ((folder, "new"), (replaced, "old")):
+    [replaced] = superseded_splits(spark, str(folder))
+    for path, text in ((folder, "new"), (Path(replaced).parent, "old")):
         found = scan_ocr_json(spark, str(path)).select("split", "ocr.text")
         assert found.collect() == [("train", [text])]
 
@@ -144,14 +150,15 @@ def test_labeled_words_are_replaced_only_by_a_complete_and_checked_write(
 ):
     words, path = table(spark, "labeled_words", [word(0, 0, "a"), word(0, 1, "b")]), f"{tmp_path}/w"
     assert [stores.write_labeled_parquet(words, path).count() for _ in range(2)] == [2, 2]
-    before = files_below(path)
+    before, live = files_below(path), stores.labeled_store(spark, path).live_folders()
     with pytest.raises(Exception, match="stopped"):
         failing = words.repartition(1).withColumn("text", F.raise_error("stopped").cast("string"))
         stores.write_labeled_parquet(failing, path)
     monkeypatch.setattr(stores, "scan_labeled_parquet", lambda *_: words.limit(1))
     with pytest.raises(RuntimeError, match="wrote 2 .* read back 1"):
         stores.write_labeled_parquet(words, path)
-    assert files_below(path) == before
+    assert stores.labeled_store(spark, path).live_folders() == live
+    assert before.items() <= files_below(path).items()
 
 
 def test_a_mistyped_split_leaves_the_labeled_words(spark, tmp_path):

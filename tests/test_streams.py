@@ -1,24 +1,30 @@
 """The streaming jobs under late and repeated rows and restarts. Broken inputs are made up."""
 
 import itertools
+import os
 from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from receiptlens.operators.scoring import linear_tagger
+from receiptlens.plans.extraction import tag_pictures
 from receiptlens.plans.ocr import failed_pictures, run_ocr, stored_records
 from receiptlens.queries import streams
+from receiptlens.queries.pictures import pictures_and_engine
+from receiptlens.queries.scoring import supplied_tagger
 from receiptlens.schemas import TABLES
 from receiptlens.session import session_settings
+from receiptlens.sources import keyed_table
 from receiptlens.sources.ocr_json import OcrFolder
 from receiptlens.sources.stores import scan_labeled_parquet, scan_quarantine
 from receiptlens.streaming import ocr_delay
 from receiptlens.streaming.daily_capture import daily_capture_streams, scan_daily_capture
-from receiptlens.streaming.inbox import read_inbox
+from receiptlens.streaming.inbox import read_inbox, read_picture_inbox
 from receiptlens.streaming.labeling import labeling_stream
 from receiptlens.streaming.ocr import ocr_stream
 from receiptlens.streaming.ocr_delay import delay_stream, scan_delays
+from receiptlens.streaming.picture_totals import scan_picture_totals, totals_stream, watch_pictures
 from receiptlens.streaming.predictions import prediction_stream, scan_predictions
 from receiptlens.streaming.running import wait_for
 from tests.brute_force import pictures_of
@@ -41,6 +47,12 @@ from tests.helpers import (
 YEAR = 365 * 86_400
 
 
+@pytest.fixture
+def early_compaction(monkeypatch):
+    """Make every second batch merge a table's folders, as every sixteenth otherwise does."""
+    monkeypatch.setattr(keyed_table, "MAX_CHANGE_FOLDERS", 1)
+
+
 class Inbox:
     """A folder to which a test delivers rows of one table."""
 
@@ -108,7 +120,7 @@ def test_a_failing_recogniser_stops_the_stream_and_a_restart_loses_nothing(spark
     assert failed_pictures(folder).select("idx", "error_kind").collect() == [(1, "unreadable")]
 
 
-def test_only_a_newer_valid_write_replaces_a_receipts_words(spark, tmp_path):
+def test_only_a_newer_valid_write_replaces_a_receipts_words(spark, tmp_path, early_compaction):
     inbox, checkpoint = Inbox(spark, tmp_path, "ocr_files"), tmp_path / "checkpoint"
     labeled, quarantine = str(tmp_path / "labeled"), str(tmp_path / "quarantine")
 
@@ -153,6 +165,21 @@ def test_a_late_record_counts_once_in_its_own_utc_day(spark, tmp_path):
     assert [row.idx for row in spark.read.parquet(undated).collect()] == [2]
 
 
+def test_daily_figures_survive_compactions_and_a_restart(spark, tmp_path, early_compaction):
+    inbox, checkpoint = Inbox(spark, tmp_path, "ocr_records"), tmp_path / "checkpoint"
+    folders = str(tmp_path / "days"), str(tmp_path / "undated"), str(checkpoint)
+    for receipts in (range(3), range(3, 6)):
+        for idx in receipts:
+            inbox.deliver(record(idx, "5", "5", scanned_at=at(idx % 3 * 86_400)))
+        wait_for(*daily_capture_streams(inbox.stream(max_batch_bytes=1), *folders))
+        stop_before_last_commit(checkpoint)
+        each = receipts.stop // 3
+        assert sorted(scan_daily_capture(spark, folders[0]).collect()) == [
+            (date(2025, 3, day), each, each, 0, each, each) for day in (1, 2, 3)
+        ]
+    assert len(list(tmp_path.glob("days/_updates/*-snapshot"))) >= 2
+
+
 def test_a_repeated_batch_adds_no_prediction_twice(spark, tmp_path):
     inbox, checkpoint = Inbox(spark, tmp_path, "ocr_records"), tmp_path / "checkpoint"
     weights = table(spark, "tagger_weights", [{"feature": "prev=SUM", "weight": 2.0}])
@@ -170,7 +197,7 @@ def test_a_repeated_batch_adds_no_prediction_twice(spark, tmp_path):
     ]
 
 
-def test_delays_depend_on_the_timestamps_and_not_on_arrival(spark, tmp_path):
+def test_delays_depend_on_the_timestamps_and_not_on_arrival(spark, tmp_path, early_compaction):
     pictures, writes = Inbox(spark, tmp_path, "receipt_images"), Inbox(spark, tmp_path, "ocr_files")
     folder, checkpoint, good = str(tmp_path / "delays"), tmp_path / "checkpoint", body("1")
 
@@ -207,3 +234,66 @@ def test_a_late_row_makes_a_batch_read_only_its_own_day_too(spark, tmp_path, mon
     folders = str(tmp_path / "delays"), str(tmp_path / "checkpoint")
     wait_for(delay_stream(pictures.stream(), writes.stream(), *folders))
     assert [day - min(days_read) for day in sorted(days_read)] == [0, 10]
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_totals_of_arriving_files_equal_those_of_a_batch_job(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    pictures, engine = pictures_and_engine(spark, data_dir)
+    files, tagger = pictures.where("length(content) > 0"), supplied_tagger(spark, data_dir)
+    streamed = streams.stream_picture_totals(spark, data_dir)
+    expected = tag_pictures(files, engine, tagger).select(*streamed.columns)
+    assert_same_rows(streamed.collect(), expected.collect())
+
+
+def after_sum(spark):
+    return linear_tagger(table(spark, "tagger_weights", [{"feature": "prev=SUM", "weight": 2.0}]))
+
+
+def test_a_restart_reads_only_new_picture_files_whatever_their_time(spark, tmp_path):
+    (engine, calls), output, inbox = counting_engine(spark), tmp_path / "out", tmp_path / "in/train"
+    inbox.mkdir(parents=True)
+
+    def watch(tagger):
+        watch_pictures(spark, str(inbox.parent), engine, tagger, str(output), files_per_batch=2)
+
+    (inbox / "0000.png").write_bytes(png(printed("SUM  9.500")))
+    (inbox / "0001.png").write_bytes(b"broken")
+    (inbox / "0002.png").write_bytes(png(printed(" ")))
+    with pytest.raises(Exception, match="ZeroDivisionError"):
+        watch(lambda words: 1 / 0)
+    watch(after_sum(spark))
+    stop_before_last_commit(output / "checkpoints" / "totals")
+    (inbox / "0003.png").write_bytes(png(printed("A")))
+    os.utime(inbox / "0003.png", (1, 1))
+    watch(after_sum(spark))
+
+    assert calls.value == 3
+    assert sorted(scan_picture_totals(spark, f"{output}/totals").collect()) == [
+        ("train", 0, 2, "found", "9.500", 2.0, "9500"),
+        ("train", 1, None, "unreadable", None, None, None),
+        ("train", 2, 0, "no_text", None, None, None),
+        ("train", 3, 1, "none_found", None, None, None),
+    ]
+    folder = OcrFolder(spark, f"{output}/ocr")
+    assert sorted(row.idx for row in stored_records(folder).collect()) == [0, 2, 3]
+    assert [row.idx for row in failed_pictures(folder).collect()] == [1]
+
+
+def test_both_streams_can_keep_running_from_an_empty_inbox_on(spark, tmp_path):
+    (engine, _), inbox, every = counting_engine(spark), tmp_path / "in/007", "100 milliseconds"
+    inbox.mkdir(parents=True)
+    ocr, totals, first, second = (str(tmp_path / name) for name in ("ocr", "totals", "a", "b"))
+    running = [
+        ocr_stream(read_picture_inbox(spark, str(inbox.parent)), ocr, engine, first, every),
+        totals_stream(spark, ocr, after_sum(spark), totals, second, every),
+    ]
+    try:
+        (inbox / ".arriving").write_bytes(png(printed("SUM  8")))
+        (inbox / ".arriving").rename(inbox / "0005.png")
+        for query in running * 2:
+            query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    assert scan_picture_totals(spark, totals).collect() == [("007", 5, 2, "found", "8", 2.0, "8")]
