@@ -8,7 +8,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.resource import ResourceProfileBuilder, TaskResourceRequests
+from pyspark.resource import ResourceProfile, ResourceProfileBuilder, TaskResourceRequests
 from pyspark.sql import DataFrame, SparkSession
 
 from receiptlens import schemas
@@ -21,19 +21,40 @@ from receiptlens.operators.pictures import (
     picture_sizes,
     reread_missed_totals,
 )
-from receiptlens.operators.scoring import linear_tagger
-from receiptlens.plans import analysis, extraction, ingest, labeling, ocr, selection, training
+from receiptlens.operators.scoring import Tagger, linear_tagger
+from receiptlens.operators.transformer import CPU, Device, LayoutModel, Schedule
+from receiptlens.operators.trees import TreeSettings
+from receiptlens.plans import (
+    analysis,
+    extraction,
+    ingest,
+    labeling,
+    ocr,
+    photos,
+    selection,
+    training,
+    transformer,
+    trees,
+)
 from receiptlens.queries import catalog
+from receiptlens.scratch import small_table
 from receiptlens.session import build_session
-from receiptlens.sources.images import scan_checked_parquet, scan_receipt_images, spread_over_cores
-from receiptlens.sources.models import load_tagger
-from receiptlens.sources.ocr_json import write_ocr_json
-from receiptlens.sources.stores import scan_labeled_parquet, scan_ocr_store
+from receiptlens.sources.commits import live_splits
+from receiptlens.sources.images import (
+    scan_checked_parquet,
+    scan_pictures,
+    scan_receipt_images,
+    spread_over_cores,
+)
+from receiptlens.sources.models import load_tagger, load_transformer, save_transformer
+from receiptlens.sources.ocr_json import OcrFolder, write_ocr_json
+from receiptlens.sources.stores import labeled_store, scan_labeled_parquet, scan_ocr_store
 from receiptlens.streaming.daily_capture import daily_capture_streams
 from receiptlens.streaming.inbox import read_inbox
 from receiptlens.streaming.labeling import labeling_stream
 from receiptlens.streaming.ocr import ocr_stream
 from receiptlens.streaming.ocr_delay import DEADLINE, delay_stream
+from receiptlens.streaming.picture_totals import scan_picture_totals, watch_pictures
 from receiptlens.streaming.predictions import prediction_stream
 from receiptlens.streaming.running import wait_for
 
@@ -51,6 +72,13 @@ ARGUMENTS = {
     "quarantine": {"help": "folder for rows that are set aside"},
     "sizes": {"help": "table of page sizes"},
     "model": {"help": "model folder"},
+    "tree_model": {"help": "model folder for the boosted trees"},
+    "start_model": {"help": "model folder of the transformer to start from"},
+    "graphs": {"help": "table of the ONNX graphs forward and gradient"},
+    "tensors": {"help": "table of tensor, shape and columns of weights"},
+    "column": {"help": "the column of weights to take"},
+    "vocabulary": {"help": "table of piece and piece_id"},
+    "folder": {"help": "folder of shards, an export or a store"},
     "inbox": {"help": "growing folder of Parquet files"},
     "writes_inbox": {"help": "growing folder of OCR writes"},
     "checkpoint": {"help": "folder in which the stream remembers its progress"},
@@ -69,6 +97,14 @@ ARGUMENTS = {
         "help": "function from a file's bytes to RGB pixels; the default reads PNG",
     },
     "--gpus": {"type": float, "help": "GPUs, or the share of one, that each OCR task needs"},
+    "--retry-unreadable": {"action": "store_true", "help": "open unchanged bad files again"},
+    "--provider": {"default": CPU.provider, "help": "ONNX Runtime execution provider"},
+    "--model-gpus": {"type": float, "help": "GPUs that each task of the transformer needs"},
+    "--windows-at-once": {"type": int, "default": CPU.windows_at_once},
+    "--batch-windows": {"type": int, "default": Schedule.batch_windows},
+    "--learning-rate": {"type": float, "default": Schedule.learning_rate},
+    "--trees": {"type": int, "default": TreeSettings.trees},
+    "--depth": {"type": int, "default": TreeSettings.depth},
     "--scale": {"type": float, "default": 2, "help": "how much to enlarge the pictures"},
     "--linear": {"action": "store_true", "help": "the model is a table of feature weights"},
     "--total-weight": {"type": float, "default": training.DEFAULTS.total_weight},
@@ -79,7 +115,12 @@ ARGUMENTS = {
     "--deadline-seconds": {"type": float, "default": DEADLINE.total_seconds()},
     "--every": {"metavar": "INTERVAL", "help": "keep running, e.g. '1 minute'; else catch up once"},
 }
-_ENGINE = ("--font", "--engine", "--decoder", "--gpus")
+_RECOGNISER = ("--font", "--engine", "--gpus")
+_ENGINE = (*_RECOGNISER, "--decoder")
+_DEVICE = ("--provider", "--model-gpus", "--windows-at-once")
+_SCHEDULE = ("--total-weight", "--epochs", "--seed", "--batch-windows", "--learning-rate")
+_BOOSTING = ("--total-weight", "--seed", "--trees", "--depth")
+_RERUN = ("--splits", "--retry-unreadable")
 _TRAINING = ("--total-weight", "--epochs", "--held-out-fraction", "--seed", "--width")
 
 _COMMANDS: dict[str, tuple[Job, Sequence[str]]] = {}
@@ -118,11 +159,23 @@ def _page_sizes(spark: SparkSession, args: Namespace) -> DataFrame:
     return decoded.where("readable").select(*schemas.PAGE_SIZES.names)
 
 
-@_command("ocr", "pictures", "ocr_folder", "--splits", *_ENGINE)
+@_command("ocr", "pictures", "ocr_folder", *_RERUN, *_ENGINE)
 def _ocr(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read the pictures that have no record yet."""
-    engine = _engine(spark, args)
-    return ocr.resume_ocr(_pictures(spark, args), args.ocr_folder, engine, args.splits)
+    pictures, engine = _pictures(spark, args), _engine(spark, args)
+    return ocr.resume_ocr(pictures, args.ocr_folder, engine, args.splits, args.retry_unreadable)
+
+
+@_command("ocr-photos", "picture_folder", "ocr_folder", "--annotations", *_RERUN, *_RECOGNISER)
+def _ocr_photos(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read the JPEG and PNG photos that have no record yet, and list those that failed."""
+    if args.annotations is None:
+        annotations = small_table(spark, [], schemas.ANNOTATIONS.toDDL())
+    else:
+        annotations = scan_checked_parquet(spark, args.annotations, schemas.ANNOTATIONS)
+    inputs = args.picture_folder, annotations, _engine(spark, args)
+    photos.run_photo_ocr(*inputs, args.ocr_folder, args.splits, args.retry_unreadable)
+    return ocr.failed_pictures(OcrFolder(spark, args.ocr_folder, args.splits))
 
 
 @_command("reread", "pictures", "--scale", *_ENGINE)
@@ -156,6 +209,13 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     write_ocr_json(scan_ocr_store(spark, args.store), args.target)
 
 
+@_command("locate", "folder")
+def _locate(spark: SparkSession, args: Namespace) -> None:
+    """Print the plain folders that now hold a folder's rows, for other tools to read."""
+    splits = live_splits(spark, args.folder).values()
+    print(*splits or labeled_store(spark, args.folder).live_folders(), sep="\n")
+
+
 @_command("capture-rate", "store")
 def _capture_rate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report the share of annotated totals that OCR read."""
@@ -187,6 +247,52 @@ def _evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
     return training.evaluate_total_tagger(spark, args.labeled, _sizes(spark, args), args.model)
 
 
+@_command("train-trees", "labeled", "sizes", "model", "tree_model", *_BOOSTING)
+def _train_trees(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train and save boosted trees, and score them beside the saved tagger."""
+    settings = TreeSettings(args.total_weight, args.seed, args.trees, args.depth)
+    inputs = args.labeled, _sizes(spark, args), args.model, args.tree_model
+    return trees.model_scores(trees.compare_tree_tagger(spark, *inputs, settings))
+
+
+@_command("import-transformer", "graphs", "tensors", "column", "vocabulary", "model")
+def _import_transformer(spark: SparkSession, args: Namespace) -> None:
+    """Make a model folder from the tables of a layout transformer."""
+    graphs = scan_checked_parquet(spark, args.graphs, schemas.LAYOUT_GRAPHS)
+    pieces = scan_checked_parquet(spark, args.vocabulary, schemas.SUBWORD_VOCAB)
+    model = LayoutModel.from_tables(graphs, spark.read.parquet(args.tensors), args.column, pieces)
+    save_transformer(model, small_table(spark, [], schemas.RECEIPT_KEY.toDDL()), args.model)
+
+
+@_command("finetune", "pictures", "start_model", "model", *_ENGINE, *_SCHEDULE, *_DEVICE)
+def _finetune(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fine-tune a layout transformer on annotated pictures and save it."""
+    schedule = Schedule(
+        args.total_weight,
+        args.epochs,
+        args.seed,
+        args.batch_windows,
+        learning_rate=args.learning_rate,
+    )
+    inputs = _pictures(spark, args), _engine(spark, args), load_transformer(spark, args.start_model)
+    return transformer.finetune_transformer(*inputs, args.model, schedule, _device(args))
+
+
+@_command("evaluate-transformer", "pictures", "model", *_ENGINE, *_DEVICE)
+def _evaluate_transformer(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Score the saved transformer on the receipts that it never saw."""
+    pictures, engine = _pictures(spark, args), _engine(spark, args)
+    return transformer.evaluate_transformer(pictures, engine, args.model, _device(args))
+
+
+@_command("tag", "pictures", "model", "--splits", "--ids", *_ENGINE, *_DEVICE)
+def _tag(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Tag every word of the chosen pictures with the saved transformer."""
+    pictures = ocr.choose_pictures(_pictures(spark, args), args.splits, args.ids)
+    engine, model = _engine(spark, args), load_transformer(spark, args.model)
+    return transformer.tag_with_transformer(pictures, engine, model, _device(args))
+
+
 @_command("tune", "labeled", "sizes")
 def _tune(spark: SparkSession, args: Namespace) -> DataFrame:
     """Choose the weight of the TOTAL class."""
@@ -223,6 +329,16 @@ def _stream_ocr(spark: SparkSession, args: Namespace) -> None:
     wait_for(ocr_stream(pictures, args.ocr_folder, engine, args.checkpoint, args.every))
 
 
+@_command(
+    "watch", "picture_folder", "model", "target", "--pattern", "--linear", "--every", *_ENGINE
+)
+def _watch(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Turn picture files into OCR records and totals as they arrive."""
+    inputs = args.picture_folder, _engine(spark, args), _tagger(spark, args)
+    watch_pictures(spark, *inputs, args.target, args.every, args.pattern)
+    return scan_picture_totals(spark, f"{args.target}/totals")
+
+
 @_command("stream-labels", "writes_inbox", "labeled", "quarantine", "checkpoint", "--every")
 def _stream_labels(spark: SparkSession, args: Namespace) -> None:
     """Keep the labeled words current as OCR writes arrive."""
@@ -241,10 +357,7 @@ def _stream_daily(spark: SparkSession, args: Namespace) -> None:
 @_command("stream-totals", "inbox", "sizes", "model", "target", "checkpoint", "--linear", "--every")
 def _stream_totals(spark: SparkSession, args: Namespace) -> None:
     """Extract each receipt's total as its OCR record arrives."""
-    if args.linear:
-        tagger = linear_tagger(scan_checked_parquet(spark, args.model, schemas.TAGGER_WEIGHTS))
-    else:
-        tagger = load_tagger(spark, args.model)
+    tagger = _tagger(spark, args)
     records, sizes = read_inbox(spark, args.inbox, schemas.OCR_STORE), _sizes(spark, args)
     wait_for(prediction_stream(records, sizes, tagger, args.target, args.checkpoint, args.every))
 
@@ -270,9 +383,13 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _pictures(spark: SparkSession, args: Namespace) -> DataFrame:
-    optional = ("ground_truth", "uploaded_at")
-    scan = scan_checked_parquet(spark, args.pictures, schemas.RECEIPT_IMAGES, optional)
-    return spread_over_cores(scan)
+    return spread_over_cores(scan_pictures(spark, args.pictures))
+
+
+def _tagger(spark: SparkSession, args: Namespace) -> Tagger:
+    if args.linear:
+        return linear_tagger(scan_checked_parquet(spark, args.model, schemas.TAGGER_WEIGHTS))
+    return load_tagger(spark, args.model)
 
 
 def _sizes(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -286,10 +403,17 @@ def _engine(spark: SparkSession, args: Namespace) -> OcrSetup:
         engine = pkgutil.resolve_name(args.engine)
     else:
         engine = glyph_engine(scan_checked_parquet(spark, args.font, schemas.GLYPH_SHAPES))
-    if not args.gpus:
-        return OcrSetup(engine, args.decoder)
-    needs = TaskResourceRequests().resource("gpu", args.gpus)
-    return OcrSetup(engine, args.decoder, ResourceProfileBuilder().require(needs).build)
+    return OcrSetup(engine, getattr(args, "decoder", decode_png), _profile(args.gpus))
+
+
+def _device(args: Namespace) -> Device:
+    return Device(args.provider, _profile(args.model_gpus), args.windows_at_once)
+
+
+def _profile(gpus: float | None) -> ResourceProfile | None:
+    if not gpus:
+        return None
+    return ResourceProfileBuilder().require(TaskResourceRequests().resource("gpu", gpus)).build
 
 
 def _settings(args: Namespace) -> training.TrainingSettings:
