@@ -134,8 +134,71 @@ CASES = [
     ),
     ("rescan_queue", {}, [(1, 1, "train", 2, "9", 1.0), (1, 2, "train", 1, "20", 0.0)]),
     ("rescan_queue", {"per_store": 1}, [(1, 1, "train", 2, "9", 1.0)]),
+    ("words_per_receipt", {}, [(1.7, 1, 2)]),
+    ("label_counts", {}, [("TOTAL", 2), ("OTHER", 4), (None, 1)]),
+    (
+        "example_summary",
+        {},
+        [
+            ("train", 4, 1, 0, [], ["OTHER"]),
+            ("train", 5, 4, 1, [3], ["OTHER", "TOTAL"]),
+            ("train", 6, 2, 1, [1], ["OTHER", "TOTAL"]),
+        ],
+    ),
+    (
+        "compare_total_rules",
+        {},
+        [
+            ("train", 0, "Rp 7.500", "Rp 7500", "Rp 7500", "7500", False),
+            ("train", 1, "20,00", "2000", "2000", "20", False),
+            ("train", 2, "9", "9", "9", "9", True),
+            ("train", 3, "FREE", "FREE", "FREE", None, False),
+            ("test", 0, "4", "4", "4", "4", True),
+        ],
+    ),
+    (
+        "capture_by_confidence_cutoff",
+        {},
+        [(cutoff, 5, 4, 2) for cutoff in (0, 10, 20)]
+        + [(cutoff, 4, 4, 1) for cutoff in (30, 40, 50)]
+        + [(60, 3, 4, 1), (70, 3, 4, 1), (80, 2, 4, 0), (90, 1, 4, 0)],
+    ),
+    ("largest_amount_baseline", {}, [("train", 2, 1, 2, 1, 0.333, 0.5, 0.4)]),
 ]
 
+# A receipt for each way to miss a total, three on which it is read, and annotations without one.
+BROKEN = (None, "{", "[]", '{"gt_parse": {}}', '{"gt_parse": {"total": {}}}')
+MISSES = {
+    "ocr_records": [
+        record(0, "25", " "),
+        record(1, "25", "SUM"),
+        record(2, "25", "25.00"),
+        record(3, "25", "125", "007", "1,25"),
+        record(4, "25", "2", " ", " 5"),
+        record(5, "25", "26"),
+        record(6, "25", "999"),
+        record(7, "25", "25"),
+        record(8, "25", "SUM", "25"),
+        record(9, "25", "SUM", "x", "SUM", "25"),
+        record(9, "FREE", split="test"),
+        *(record(idx, 1, split="test", ground_truth=it) for idx, it in enumerate(BROKEN)),
+    ],
+    "tagger_weights": [{"feature": "prev=SUM", "weight": 1.0}],
+}
+REASONS = ("no_text", "no_digits", "cents", "embedded", "fragmented", "one_digit", "absent")
+OUTCOMES = ("no_annotation", "malformed", "no_parse", "no_total", "no_price", "no_digits")
+NUMBERS = {2: ["2500"], 3: ["007", "125"], 4: ["2", "5"], 5: ["26"], 6: ["999"]}
+BLOBS = {2: "2500", 3: "125 007 125", 4: "2 5", 5: "26", 6: "999", 7: "25", 8: "25", 9: "25"}
+MISS_CASES = {
+    "miss_reasons": [("train", idx, "25", reason) for idx, reason in enumerate(REASONS)],
+    "fragmented_totals": [("train", 4, 0, 2, ["2", "5"], "25")],
+    "receipt_numbers": [("train", idx, NUMBERS.get(idx, ["25"]), it) for idx, it in BLOBS.items()],
+    "missed_totals": [("train", idx, "exact", "25", NUMBERS[idx]) for idx in range(2, 7)]
+    + [("train", idx, "substring", "25", NUMBERS[idx]) for idx in range(4, 7)],
+    "annotation_failures": [("train", "parsed", 10), *(("test", it, 1) for it in OUTCOMES)],
+    "chained_accuracy": [("train", 10, 3, 2, 1, 30.0, 20.0), ("test", 0, 0, 0, 0, None, None)],
+}
+
 # The same for some of a query's columns.
 COLUMN_CASES = [
     (
@@ -150,6 +213,12 @@ COLUMN_CASES = [
         ["true_total", "total_exact"],
         [("7500", True), ("20", False), ("9", None), ("4", True)],
     ),
+    (
+        "total_match_substring",
+        {},
+        ["true_total", "total_substr"],
+        [("7500", True), ("20", True), ("9", None), ("4", True)],
+    ),
     *(
         (
             name,
@@ -195,6 +264,11 @@ def test_columns(spark, worked_dir, name, parameters, columns, expected):
     assert_same_rows(values(result.select(columns)), expected)
 
 
+@pytest.mark.parametrize("name", MISS_CASES)
+def test_misses(spark, tmp_path, name):
+    assert_same_rows(values(QUERIES[name](spark, write_tables(tmp_path, MISSES))), MISS_CASES[name])
+
+
 def test_another_model_can_score_the_words(spark, worked_dir):
     tagger = linear_tagger(table(spark, "tagger_weights", [{"feature": "prev=sum", "weight": 2.0}]))
     tagged = QUERIES["score_tokens"](spark, worked_dir, tagger).where("predicted = 'TOTAL'")
