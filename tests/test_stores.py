@@ -245,5 +245,5 @@ def test_refreshing_relabels_only_what_changed(spark, tmp_path):
 
     expected = [(0, "4", "TOTAL"), (2, "3", "TOTAL"), (9, "x", "OTHER")]
     assert_same_rows(words.select("idx", "text", "label").collect(), expected)
-    second_update = spark.read.parquet(f"{labeled}/_updates/00000002-changes")
+    second_update = spark.read.parquet(stores.labeled_store(spark, labeled).live_folders()[-1])
     assert [row.idx for row in second_update.collect()] == [9]
