@@ -42,6 +42,12 @@ SUFFIXES = {
     "zh": ("cn", "tw"),
 }
 
+# Common suffixes of two labels, under which unrelated sites register.
+LONG_SUFFIXES = (
+    "ac.uk", "co.uk", "gov.uk", "org.uk", "com.ar", "com.au", "net.au", "org.au", "com.br",
+    "com.cn", "co.in", "co.jp", "ne.jp", "co.kr", "com.mx", "co.nz", "com.pl", "com.tw", "co.za",
+)
+
 _BUCKET_BITS = 16
 _BUCKETS = 1 << _BUCKET_BITS
 # Each byte is in three triples, so their likelihoods count it three times.
@@ -50,8 +56,11 @@ _SUFFIX_ODDS = 10.0
 _MIN_FAMILIAR_SHARE = 0.25
 
 _DECLARED = r"""(?i)<html\b[^<>]*?[\s:]lang\s*+=\s*+["']?([a-z]{2,3})\b"""
+# Code and comments run to the page's end unless they are closed. Menus go only if they are closed.
+_OPENS = r"(?:\s[^<>]*+)?(?<!/)>"
 _NOT_CONTENT = (
-    r"(?is)<(script|style|nav|aside|footer)\b.*?(?:</\1\s*>|\z)"
+    rf"(?is)<(script|style){_OPENS}.*?(?:</\1\s*>|\z)"
+    rf"|<(nav|aside|footer){_OPENS}(?:[^<]++|<(?!/?\2[\s>]))*+</\2\s*>"
     r"|<!--.*?(?:-->|\z)|<[^<>]*+>|&#?\w++;"
 )
 
@@ -64,6 +73,11 @@ class LanguageModel:
     log_probabilities: np.ndarray
     is_familiar: np.ndarray
 
+    @property
+    def is_taught(self) -> bool:
+        """Whether it was fitted to any labelled text."""
+        return list(self.languages) != [UNDETERMINED]
+
 
 def fit_language_model(labelled: DataFrame) -> LanguageModel:
     """Count the byte triples of all ``labelled`` rows (``text``, ``lang``) that name a language."""
@@ -103,12 +117,17 @@ def page_evidence(pages: DataFrame) -> DataFrame:
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, min_confidence: float = 0.6, smoothing: float = 10.0
+    docs: DataFrame,
+    model: LanguageModel,
+    min_confidence: float = 0.6,
+    smoothing: float = 10.0,
+    long_suffixes: Sequence[str] = LONG_SUFFIXES,
 ) -> DataFrame:
     """Name the language of ``docs`` (``doc_id``, ``text``, and if present ``host``, ``declared``).
 
     Each level of the prior counts ``smoothing`` documents' worth of the level above it, and leaves
-    out the document itself.
+    out the document itself. A host's suffix is its last label or one of the ``long_suffixes``, and
+    its domain has one label more.
 
     Returns one row per input row: ``doc_id``, ``language``, its probability ``confidence``,
     ``text_language`` (by the text alone) and ``accepted``. A text that is null, has no letters or
@@ -137,7 +156,7 @@ def identify_languages(
         languages, lambda language: F.when(language == F.col("declared"), odds).otherwise(1.0)
     )
 
-    fused = _with_host_prior(scored, model.languages, smoothing).withColumn(
+    fused = _with_host_prior(scored, model.languages, smoothing, long_suffixes).withColumn(
         "joint", _multiply(_multiply(F.col("prior"), declaration), F.col("likelihood"))
     )
     confidence = F.coalesce(F.round(F.array_max("joint") / _total(F.col("joint")), 6), F.lit(0.0))
@@ -190,23 +209,30 @@ def _text_likelihoods(batches: Iterator[pa.RecordBatch], model: LanguageModel):
         yield batch.drop_columns("text").append_column("likelihood", likelihood)
 
 
-def _with_host_prior(scored: DataFrame, languages: Sequence[str], smoothing: float) -> DataFrame:
+def _with_host_prior(
+    scored: DataFrame, languages: Sequence[str], smoothing: float, long_suffixes: Sequence[str]
+) -> DataFrame:
     """Add ``prior``. Counts are rolled up from hosts to suffixes, and joined down again."""
 
     def summed(vectors: str, name: str) -> Column:
         sums = (F.zeroifnull(F.sum(F.col(vectors)[place])) for place in range(len(languages)))
         return F.array(*sums).alias(name)
 
+    def suffix_of(name: str, more_labels: int = 0) -> Column:
+        short, long = (F.substring_index(name, ".", -labels - more_labels) for labels in (1, 2))
+        return F.when(F.substring_index(name, ".", -2).isin(*long_suffixes), long).otherwise(short)
+
     hosts = scored.groupBy("host").agg(summed("likelihood", "in_host"))
-    hosts = stored(hosts.withColumn("domain", F.substring_index("host", ".", -2)), "hosts")
+    hosts = stored(hosts.withColumn("domain", suffix_of("host", more_labels=1)), "hosts")
     domains = hosts.groupBy("domain").agg(summed("in_host", "in_domain"))
-    domains = stored(domains.withColumn("suffix", F.substring_index("domain", ".", -1)), "domains")
+    domains = stored(domains.withColumn("suffix", suffix_of("domain")), "domains")
     suffixes = domains.groupBy("suffix").agg(summed("in_domain", "in_suffix"))
     domains = spread_join(domains, suffixes, ["suffix"], ["domain"])
     hosts = spread_join(hosts, domains, ["domain"], ["host"])
     rows = spread_join(scored, hosts, ["host"], ["doc_id"])
 
-    suggested = [F.col("suffix").isin(*SUFFIXES.get(language, ())) for language in languages]
+    country = F.substring_index("suffix", ".", -1)
+    suggested = [country.isin(*SUFFIXES.get(language, ())) for language in languages]
     seed = F.array(*(F.when(it, _SUFFIX_ODDS).otherwise(1.0) for it in suggested))
     rows = rows.withColumn("prior", seed)
     levels = ("in_suffix", "in_domain", "in_host", "likelihood")

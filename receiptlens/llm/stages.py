@@ -6,7 +6,8 @@ without an id go. Decisions are made per id: rows that share one stay if any of
 and the two deduplication stages then keep only the first of them by text. No rows give no rows.
 """
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Sequence
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,12 +17,14 @@ from receiptlens.joins import fits_broadcast
 from receiptlens.llm.decontamination import find_contamination
 from receiptlens.llm.exact_dedup import find_exact_duplicates
 from receiptlens.llm.frames import optional
-from receiptlens.llm.language import fit_language_model, identify_languages
+from receiptlens.llm.language import LanguageModel, fit_language_model, identify_languages
 from receiptlens.llm.queries import packing_plan, read_table
 from receiptlens.llm.simhash import find_near_duplicates
 from receiptlens.scratch import stored
 from receiptlens.session import session_settings
 
+log = logging.getLogger(__name__)
+
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 DOCUMENT_COLUMNS = {
@@ -37,23 +40,43 @@ def _in_small_batches(stage: Stage) -> Stage:
     """Hand texts to Python 4 MiB at a time. Both sides hold several batches outside the heap."""
 
     @wraps(stage)
-    def run(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    def run(spark: SparkSession, docs: DataFrame, data_dir: str, **options) -> DataFrame:
         with session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}):
-            return stage(spark, docs, data_dir)
+            return stage(spark, docs, data_dir, **options)
 
     return run
 
 
 @_in_small_batches
-def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told, such as null, empty and letterless ones.
-
-    ``lang`` teaches the text model and serves as the declared language, and ``source`` as the host.
+def keep_identified_languages(
+    spark: SparkSession,
+    docs: DataFrame,
+    data_dir: str,
+    model: LanguageModel | None = None,
+    languages: Sequence[str] | None = None,
+) -> DataFrame:
+    """Keep the documents that are in one of the ``languages``, by default in any known one.
+
+    Null, empty and letterless texts are in none. ``source`` serves as the host. With a ``model``,
+    ``lang`` is the declared language; without, it teaches one and is no further evidence.
+
+    If there is neither a model nor a label, no language can be told. All documents then stay, with
+    a warning. It is an error to ask for a language that the model doesn't know.
     """
     docs = _documents(docs)
-    evidence = docs.withColumnsRenamed({"source": "host", "lang": "declared"})
-    identified = identify_languages(evidence, fit_language_model(docs))
-    return _apply(docs, identified.select("doc_id", F.col("accepted").alias("stays")))
+    evidence = docs.withColumnRenamed("source", "host")
+    if model is None:
+        model = fit_language_model(docs)
+    else:
+        evidence = evidence.withColumnRenamed("lang", "declared")
+    if unknown := [language for language in languages or () if language not in model.languages]:
+        raise ValueError(f"no labelled text or model tells what {unknown} looks like")
+    if not model.is_taught:
+        log.warning("no document has a language label and no model was given, so all are kept")
+        return docs
+    is_wanted = F.lit(True) if languages is None else F.col("language").isin(*languages)
+    stays = (F.col("accepted") & is_wanted).alias("stays")
+    return _apply(docs, identify_languages(evidence, model).select("doc_id", stays))
 
 
 @_in_small_batches

@@ -5,7 +5,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from receiptlens.llm.stages import DOCUMENT_COLUMNS
+from receiptlens.llm.language import fit_language_model
+from receiptlens.llm.stages import DOCUMENT_COLUMNS, keep_identified_languages
 from receiptlens.scratch import stored
 from tests.llm.corpus import documents, prose
 
@@ -41,6 +42,26 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, data_dir):
     assert {row.doc_id for row in pack(spark, docs, data_dir).collect()} == set(expected[-1])
 
 
+def test_an_unlabelled_corpus_is_kept_or_judged_by_a_given_model(spark, data_dir, caplog):
+    texts = {"de": prose(1, 50, "abcde"), "fr": prose(2, 50, "klmno")}
+    docs = documents(spark, [*texts.values(), "123"])
+    assert keep_identified_languages(spark, docs, data_dir).count() == 3
+    assert "all are kept" in caplog.text
+    with pytest.raises(ValueError, match="fr"):
+        keep_identified_languages(spark, docs, data_dir, languages=["fr"])
+
+    model = fit_language_model(documents(spark, list(texts.items()), "lang string, text string"))
+    kept = keep_identified_languages(spark, docs, data_dir, model=model, languages=["fr"])
+    assert [row.doc_id for row in kept.collect()] == [1]
+
+
+def test_later_stages_take_null_and_empty_texts_for_equal(spark, data_dir):
+    docs = documents(spark, [None, "", prose(1, 40)])
+    results = (stage(spark, docs, data_dir).collect() for _, stage in corpus_pipeline.STAGES[1:])
+    kept = [sorted(row.doc_id for row in rows) for rows in results]
+    assert kept == [[1, 2], [0, 2], [0, 1, 2], [0, 1, 2]]
+
+
 def test_decisions_apply_without_a_broadcast(spark, data_dir, no_broadcasts):
     stage = dict(corpus_pipeline.STAGES)["exact_dedup"]
     docs = documents(spark, [(1, "a"), (2, "A"), (3, "b"), (3, "b")])
