@@ -16,6 +16,9 @@ _BLANK_ASCII_PUNCTUATION = bytes(
 # Spaces and punctuation beyond ASCII in UTF-8: first byte, highest second byte, bytes in all.
 # They are U+0080 to U+00BF, U+2000 to U+207F and U+3000 to U+303F.
 _WIDE_PUNCTUATION = ((0xC2, 0xBF, 2), (0xE2, 0x81, 3), (0xE3, 0x80, 3))
+# Scripts written without spaces, as ranges of their first two bytes in UTF-8. They are Thai
+# and Lao, Myanmar, Khmer, and U+3040 to U+9FFF with the kana and the Chinese characters.
+_UNSPACED = ((0xE0B8, 0xE0BB), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE381, 0xE9BF))
 
 
 def lower_case(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -36,7 +39,10 @@ def blank_punctuation(data: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """The runs of letters and digits in some texts. Text ``i`` has ``bounds[i]:bounds[i + 1]``."""
+    """The runs of letters and digits in some texts. Text ``i`` has ``bounds[i]:bounds[i + 1]``.
+
+    In a script without spaces, each character is a word.
+    """
 
     hashes: np.ndarray
     bounds: np.ndarray
@@ -48,6 +54,7 @@ class Words:
     def of(cls, texts: pa.Array) -> "Words":
         data, text_starts = lower_case(texts)
         edges = np.flatnonzero(np.diff(blank_punctuation(data) != SPACE, prepend=False))
+        edges = _with_characters_apart(data, edges)
         starts, ends = edges[::2], edges[1::2]
         bounds = np.searchsorted(starts, text_starts)
         return cls(_hash_words(data, starts, ends), bounds, data, text_starts, edges.reshape(-1, 2))
@@ -75,6 +82,17 @@ class Words:
         return list(zip(starts.tolist(), ends.tolist()))
 
 
+def _with_characters_apart(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """The starts and ends of words, after cutting on both sides of every unspaced character."""
+    wide = np.flatnonzero(data >= 0xE0)
+    leads = data[wide].astype(np.int32) << 8 | data[wide + 1]
+    alone = wide[np.any([(low <= leads) & (leads <= high) for low, high in _UNSPACED], axis=0)]
+    if not len(alone):
+        return edges
+    inner = np.setdiff1d(np.append(alone, alone + 3), edges)
+    return np.sort(np.concatenate([edges, inner, inner]))
+
+
 def _hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Its first and last eight bytes cover nearly every word; longer ones are hashed one by one."""
     eight, lengths = octets(data), ends - starts

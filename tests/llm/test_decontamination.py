@@ -64,15 +64,53 @@ def test_odd_rows_and_kinds_of_evidence_in_several_blocks(spark):
     found = {n: row.matches for n, row in by_id(result).items()}
     assert result.count() == len(texts) + 1
     assert {n: [match[:2] for match in matches] for n, matches in found.items() if matches} == {
+        2: [(4, "exact")],
         3: [(1, "copy")],
         4: [(1, "copy")],
         5: [(2, "paraphrase")],
         7: [(1, "excerpt")],
     }
+    assert by_id(find_contamination(docs, benchmark)) == by_id(result)
     assert found[3][0][-2:] == (3, 3 + len(item))
     assert found[4][0][-2:] == (len(long) + 1, len(texts[4]))
 
 
+def test_the_index_recalls_what_scoring_all_pairs_finds(spark, sample_documents):
+    chance = random.Random(1)
+    texts = [doc["text"].split() for doc in sample_documents if len(set(doc["text"].split())) > 150]
+    items = [text[start : start + 40] for text in texts[:200] for start in (0, 50, 100)]
+    rows = []
+    for n, item in enumerate(items[:300]):
+        reworded = [chance.choice(texts[-1]) if chance.random() < 0.35 else it for it in item]
+        planted = (item, reworded, item[n % 20 : n % 20 + 14])[n % 3]
+        host, cut = chance.choice(texts[200:]), chance.randrange(40)
+        rows.append(" ".join(host[:cut] + planted + host[cut:60]))
+    inputs = documents(spark, rows), documents(spark, [" ".join(item) for item in items], ITEMS)
+    indexed, exhaustive = (
+        {(row.doc_id, *match[:2]) for row in found.collect() for match in row.matches}
+        for found in (find_contamination(*inputs, SearchSettings(use_index=it)) for it in (1, 0))
+    )
+    for evidence in ("copy", "paraphrase", "excerpt"):
+        expected = {match for match in exhaustive if match[2] == evidence}
+        assert len(expected & indexed) >= 0.95 * len(expected) > 20
+
+
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    question = "中国的首都是哪一座城市请回答"
+    items = ["Two words", "a b c d e", question, "北京", "?!"]
+    texts = ["say TWO, words: two words", "x a b c d", "e a b c d e", f"问题：{question}吧", "在北京x"]
+    found = find_contamination(documents(spark, texts), documents(spark, items, ITEMS))
+    assert [[(*it[:2], *it[-2:]) for it in row.matches] for row in sorted(found.collect())] == [
+        [(0, "exact", 4, 14)],
+        [],
+        [(1, "exact", 2, 11)],
+        [(2, "copy", 3, 3 + len(question))],
+        [(3, "exact", 1, 3)],
+    ]
+    only_short = find_contamination(documents(spark, texts), documents(spark, items[:1], ITEMS))
+    assert only_short.where("size(matches) > 0").count() == 1
+
+
 def test_the_randomised_svd_is_close_to_the_exact_one(spark):
     chance, idf = np.random.default_rng(0), np.ones(latent.PADDING + 1, np.float32)
     topics = chance.integers(0, 5, (600, 1))
