@@ -1,5 +1,6 @@
 """The published wording of common licences and of the notices that refer to them."""
 
+from importlib import resources
 from typing import NamedTuple
 
 
@@ -87,9 +88,11 @@ def _commons_templates(short: str, long: str) -> list[Template]:
     ]
 
 
-TEMPLATES = (
+_NOTICES = (
     Template("MIT", _MIT_GRANT),
     Template("MIT", "Released under the MIT License.", "MIT"),
+    Template("MIT", "Licensed under the MIT License.", "MIT"),
+    Template("MIT", "Distributed under the MIT License.", "MIT"),
     Template("ISC", _ISC_GRANT),
     Template("BSD-2-Clause", _BSD_TWO_CLAUSES),
     Template("BSD-3-Clause", f"{_BSD_TWO_CLAUSES} {_BSD_THIRD_CLAUSE}", "endorse"),
@@ -102,3 +105,16 @@ TEMPLATES = (
     Template("CC0-1.0", "This work is marked with CC0 1.0 Universal.", "CC0"),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved.", "all rights reserved"),
 )
+
+# The whole texts of the long licences, as their publishers wrote them, each in a file SPDX-ID.txt.
+_FULL_TEXTS = tuple(
+    Template(file.name.removesuffix(".txt"), file.read_text("utf-8"))
+    for file in sorted(resources.files(__package__).joinpath("licenses_in_full").iterdir(), key=str)
+)
+
+_TAGS = tuple(
+    Template(spdx, f"SPDX-License-Identifier: {spdx}", spdx)
+    for spdx in dict.fromkeys(template.license for template in _NOTICES)
+)
+
+TEMPLATES = (*_NOTICES, *_FULL_TEXTS, *_TAGS)

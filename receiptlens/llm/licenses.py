@@ -17,7 +17,10 @@ GRAM_WORDS = 3
 
 # What a matched word earns in an alignment. A changed, missing or extra word costs 1.
 _REWARD = 2
-_FILTER_BITS = 18
+# A few words of a licence are only a mention. Each word of a template lowers the coverage that it
+# needs by this much, from 1 down to the least that the caller allows.
+_LENIENCE_PER_WORD = 1 / 50
+_FILTER_BITS = 20
 _COLUMNS = (
     "doc_id bigint, "
     "matches array<struct<license: string, coverage: double, start: bigint, end: bigint>>"
@@ -39,7 +42,8 @@ def scan_licenses(
     An inverted index holds the least hash of every ``window`` consecutive word triples of each
     template. All triples of a document are looked up, and where enough hits line up, the template
     is aligned with the text, which may drift from it by up to ``band`` words. Short templates get
-    a narrower window and band. The index travels with the tasks, and nothing is shuffled.
+    a narrower window and band, and must be matched almost whole. The index travels with the tasks,
+    and nothing is shuffled.
 
     Returns one row per input row: ``doc_id`` and ``matches`` in text order, each with its
     ``license``, its ``coverage`` (the share of the template's words matched, ``min_coverage`` or
@@ -82,7 +86,7 @@ class _TemplateIndex:
             raise ValueError(f"templates of at least {GRAM_WORDS} words each are needed")
         self._required = [set(required.in_text(number)) for number in range(len(templates))]
         self._bands = [min(band, len(words) // 3) for words in self._words]
-        self._min_coverage = min_coverage
+        self._needed = [max(min_coverage, 1 - _LENIENCE_PER_WORD * len(it)) for it in self._words]
 
         grams = list(map(_grams, self._words))
         chosen = [winnow(hashes, min(window, 1 + len(hashes) // 4)) for hashes in grams]
@@ -108,7 +112,7 @@ class _TemplateIndex:
             aligned.update((template, text, there - here) for here, there in pairs)
             coverage = len(pairs) / len(wanted)
             has_required = self._required[template].issubset(wanted[here] for here, _ in pairs)
-            if coverage >= self._min_coverage and has_required:
+            if coverage >= self._needed[template] and has_required:
                 first, last = (int(words.bounds[text]) + pairs[end][1] for end in (0, -1))
                 yield _Match(first, last, template, score, coverage)
 

@@ -1,13 +1,17 @@
 """Licence scans."""
 
+import random
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from receiptlens.llm import queries
-from receiptlens.llm.license_texts import TEMPLATES
-from receiptlens.llm.licenses import align, scan_licenses, winnow
+from receiptlens.llm.license_texts import TEMPLATES, Template
+from receiptlens.llm.licenses import _TemplateIndex, align, scan_licenses, winnow
+from receiptlens.llm.words import Words
 from tests.llm.corpus import by_id, documents, prose
 
 NOTICES = {
@@ -37,6 +41,38 @@ def test_every_template_is_told_from_its_relatives(spark):
         assert [match[:2] for match in found[number].matches] == [(template.license, 1.0)]
 
 
+def test_whole_licences_and_tags_are_found_but_mentions_are_not(spark):
+    whole = {it.license: it.text for it in TEMPLATES if len(it.text) > 5000}
+    assert {"LGPL-3.0", "CC0-1.0", "GPL-3.0", "MPL-2.0"} <= whole.keys()
+    others = ["// SPDX-License-Identifier: MIT", "We compared the MIT License with others."]
+    found = scan_licenses(documents(spark, [*whole.values(), *others]))
+    *texts, tag, mention = sorted(found.collect())
+    for (name, text), (_, [match]) in zip(whole.items(), texts):
+        assert match.license == name and match.end - match.start > 0.99 * len(text)
+    assert (tag.matches, mention.matches) == ([("MIT", 1.0, 3, 31)], [])
+
+
+def test_the_index_recalls_what_aligning_everywhere_finds(monkeypatch):
+    chance, templates = random.Random(0), [it for it in TEMPLATES if len(it.text) < 5000]
+    index, recalled = _TemplateIndex(templates, 0.6, 4, 16), []
+    for template in templates * 2:
+        kept = (it if chance.random() < 0.85 else "other" for it in template.text.split())
+        words = Words.of(pa.array([f"{prose(1, 9)} {' '.join(kept)}"]))
+        indexed = {match.template for match in index.matches(words)}
+        starts = range(-40, len(words.hashes), 2)
+        everywhere = [(number, 0, start) for number in range(len(templates)) for start in starts]
+        with monkeypatch.context() as patch:
+            patch.setattr(index, "_candidates", lambda _, seeds=everywhere: seeds)
+            recalled += [it in indexed for it in {match.template for match in index.matches(words)}]
+    assert len(recalled) > 40 and np.mean(recalled) >= 0.9
+
+
+def test_a_tie_goes_to_the_template_listed_first(spark):
+    templates = [Template(name, "free for all") for name in ("second", "first")]
+    [row] = scan_licenses(documents(spark, ["Free for all"]), templates).collect()
+    assert [match.license for match in row.matches] == ["second"]
+
+
 def test_odd_rows(spark):
     grant = TEMPLATES[0].text.split()
     edited = " ".join([*grant[:20], "and", "so", "on", *grant[20:45], "new", *grant[50:]])
