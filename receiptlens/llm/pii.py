@@ -6,13 +6,14 @@ Every step over the corpus is a DataFrame operation; no Python runs on the execu
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from receiptlens.functions.binding import let
 from receiptlens.llm.boosting import fit_boosted_trees
 from receiptlens.llm.frames import document_texts
 from receiptlens.llm.pii_candidates import DOCUMENT, FEATURES, KINDS, propose_spans
+from receiptlens.llm.pii_seed import planted_table
 from receiptlens.scratch import stored
 
 _SCORE_BINS = 50
@@ -25,9 +26,11 @@ class TrainingSettings:
     """``max_examples`` bounds the labelled feature patterns that the ``trees`` are fitted on.
 
     When thresholds are chosen, a missed span costs as much as ``miss_cost`` false ones.
+    ``planted`` is the number of made-up sentences that teach the default model.
     """
 
     max_examples: int = 50_000
+    planted: int = 4000
     trees: int = 8
     depth: int = 4
     miss_cost: float = 2.0
@@ -48,7 +51,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataF
     Valid matches of the base generators (e-mail and IPv4 addresses, card numbers, international
     phone numbers) are always reported. The ``model`` selects among all other candidates, and those
     that reach beyond the spans before them are added. Without a model from :func:`fit_span_model`,
-    one is fitted to this corpus, on the candidates that checksums and cue words leave no doubt of.
+    :func:`fit_default_model` supplies one, so a text's spans never depend on the other texts.
 
     Returns one row per input row: ``doc_id`` and ``spans``, ordered by kind and start, each with
     ``kind``, ``start``, ``end`` (code points, end exclusive), ``is_base`` and ``score``. Of equal
@@ -82,11 +85,23 @@ def redact_personal_data(docs: DataFrame, model: SpanModel | None = None) -> Dat
 def fit_span_model(
     docs: DataFrame, truth: DataFrame, settings: TrainingSettings = TrainingSettings()
 ) -> SpanModel:
-    """Fit on ``docs`` whose personal data ``truth`` lists as ``doc_id``, ``start`` and ``end``."""
+    """Fit on ``docs`` whose personal data ``truth`` lists as ``doc_id``, ``start`` and ``end``.
+
+    Rows of ``truth`` with a null or without a candidate mark nothing, and repeated ones count once.
+    It is an error unless there are both true and false candidates to learn from.
+    """
     place = ["doc_id", "start", "end"]
     marked = truth.select(*place).distinct().withColumn("label", F.lit(True))
     labelled = propose_spans(_versioned(docs)).join(marked, place, "left").fillna({"label": False})
-    return _fit(stored(labelled, "candidates"), settings)
+    return _fit(labelled, settings)
+
+
+def fit_default_model(
+    spark: SparkSession, settings: TrainingSettings = TrainingSettings()
+) -> SpanModel:
+    """:func:`fit_span_model` on made-up sentences with planted personal data and decoys."""
+    sentences = stored(planted_table(spark, settings.planted, settings.seed), "planted")
+    return fit_span_model(sentences, sentences.where("is_personal"), settings)
 
 
 def _code_points(wide: Column, start: Column, end: Column) -> Column:
@@ -106,7 +121,7 @@ def _versioned(docs: DataFrame) -> DataFrame:
 def _with_spans(docs: DataFrame, model: SpanModel | None) -> DataFrame:
     texts = _versioned(docs)
     candidates = stored(propose_spans(texts), "candidates")
-    model = model or _fit(candidates.withColumn("label", _weak_label()), TrainingSettings())
+    model = model or fit_default_model(docs.sparkSession)
     rank = F.array_position(F.lit(list(KINDS)), F.col("kind")).cast("int")
     threshold = F.lit([model.thresholds[kind] for kind in KINDS])[rank - 1]
     scored = candidates.withColumns({"score": model.score, "rank": rank})
@@ -126,32 +141,20 @@ def _with_spans(docs: DataFrame, model: SpanModel | None) -> DataFrame:
     return texts.join(spans, DOCUMENT, "left").withColumn("spans", F.coalesce("spans", F.array()))
 
 
-def _weak_label() -> Column:
-    """True or false where checksum, form and cue words agree; null where the trees must decide."""
-    is_apart = ~F.col("is_glued") & ~F.col("is_in_number")
-    is_explicit = F.col("cue_for") | F.col("has_brackets") | (F.col("letters") > 0)
-    return F.when(~F.col("is_valid") | ~is_apart | F.col("cue_against"), False).when(
-        F.col("is_base") | is_explicit, True
-    )
-
-
-def _fit(candidates: DataFrame, settings: TrainingSettings) -> SpanModel:
+def _fit(labelled: DataFrame, settings: TrainingSettings) -> SpanModel:
     """Fit trees on three quarters of the documents, and choose thresholds on all the others."""
     is_held_out = F.pmod(F.xxhash64("version", F.lit(settings.seed)), _FOLDS) == 0
-    labelled = candidates.where(F.col("label").isNotNull())
     described = "kind", "is_base", "label", *FEATURES
     patterns = labelled.groupBy(is_held_out.alias("is_held_out"), *described)
     patterns = stored(patterns.agg(F.count("*").alias("weight")), "patterns")
     sample = patterns.where(~F.col("is_held_out")).orderBy(F.xxhash64(*described))
     examples = stored(sample.limit(settings.max_examples), "examples")
 
-    if examples.agg(F.bool_or("label") & ~F.bool_and("label")).first()[0]:
-        # A logarithmic weight keeps rare formats from being drowned by frequent ones.
-        examples = examples.withColumn("weight", F.log1p("weight"))
-        score = fit_boosted_trees(examples, FEATURES, settings.trees, settings.depth, settings.seed)
-    else:
-        # Nothing can be learnt from one class, so only the undoubted candidates are selected.
-        score = F.when(_weak_label(), 1.0).otherwise(0.0)
+    if not examples.agg(F.bool_or("label") & ~F.bool_and("label")).first()[0]:
+        raise ValueError("the documents must hold both personal data and other candidates")
+    # A logarithmic weight keeps rare formats from being drowned by frequent ones.
+    examples = examples.withColumn("weight", F.log1p("weight"))
+    score = fit_boosted_trees(examples, FEATURES, settings.trees, settings.depth, settings.seed)
 
     score_bin = F.least(F.floor(score * _SCORE_BINS), F.lit(_SCORE_BINS - 1)).alias("bin")
     held_out = patterns.where("is_held_out").groupBy("kind", "label", score_bin)
