@@ -24,7 +24,7 @@ _WORK_AT_ONCE = 1 << 17
 
 @dataclass(frozen=True)
 class SparseRows:
-    """Vectors, of which row ``i`` has the ``terms`` and ``weights`` at ``bounds[i]:bounds[i+1]``."""
+    """Vectors. Row ``i`` has the ``terms`` and ``weights`` at ``bounds[i]:bounds[i+1]``."""
 
     terms: np.ndarray
     weights: np.ndarray

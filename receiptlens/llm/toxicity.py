@@ -4,8 +4,8 @@ A text is the unit vector of its words' TF-IDF weights. A few insults barely tur
 the nearest texts would be those on the same topic. The fit therefore finds the *telling* words,
 which the toxic examples use far more often than the others. Only those can match: any other word
 is a dimension of its own text alone, which adds to its length. The search for the examples with the
-greatest such cosine is exact. Each votes for its label with its cosine, and a logistic curve, fitted
-to what the examples say about each other, turns the two sums of votes into a probability.
+greatest such cosine is exact. Each votes for its label with its cosine, and a logistic curve,
+fitted to what the examples say about each other, turns the two sums of votes into a probability.
 """
 
 import logging
@@ -256,7 +256,7 @@ def _telling_words(examples: DataFrame, settings: ToxicitySettings) -> np.ndarra
 
     def surprise(texts: Column, toxic_texts: Column) -> Column:
         cells = ((toxic_texts, texts * share), (texts - toxic_texts, texts * (1 - share)))
-        return sum(F.when(seen > 0, 2 * seen * F.log(seen / due)).otherwise(0) for seen, due in cells)
+        return 2 * sum(F.when(n > 0, n * F.log(n / due)).otherwise(0) for n, due in cells)
 
     having, toxic_having = F.col("having"), F.col("toxic_having")
     significance = surprise(having, toxic_having) + surprise(total - having, toxic - toxic_having)
@@ -322,8 +322,8 @@ def _index(examples: DataFrame, weighting: _Weighting, settings: ToxicitySetting
         beyond = np.searchsorted(np.cumsum(sizes["count"]), settings.max_postings, "right")
         postings = postings.where(F.col("draw") < sizes["draw"][beyond].as_py())
         log.info("indexing %d of the examples, whose %d postings are too many", beyond, total)
-    table = postings.drop("draw").toArrow()
-    table = table.sort_by([("doc_id", "ascending"), ("weight", "descending"), ("term", "ascending")])
+    heaviest_first = [("doc_id", "ascending"), ("weight", "descending"), ("term", "ascending")]
+    table = postings.drop("draw").toArrow().sort_by(heaviest_first)
 
     ids, is_toxic, terms, weights = (column.to_numpy() for column in table.columns)
     firsts = np.flatnonzero(changes(ids))

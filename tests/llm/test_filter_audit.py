@@ -88,7 +88,7 @@ def test_a_smaller_id_retracts_the_holder_once_even_if_its_batch_is_repeated(
 def test_a_much_copied_text_is_one_entry_of_the_state_and_filters_are_the_callers(spark, tmp_path):
     folder = tmp_path / "docs"
     deliver(folder, *((n, "same", "en") for n in reversed(range(5000))))
-    audit = FilterAudit(spark, str(tmp_path / "audit"), {"O": F.col("doc_id") % 2 == 1}, "C", "part")
+    audit = FilterAudit(spark, f"{tmp_path}/audit", {"O": F.col("doc_id") % 2 == 1}, "C", "part")
     docs = read_inbox(spark, str(folder), spark.read.parquet(str(folder)).schema)
     wait_for(audit.follow(docs, documents(spark, [], LABELS), expected_texts=10_000))
 

@@ -49,7 +49,7 @@ def test_random_conversations_give_the_trie_of_all_their_prefixes(spark):
     # These two are so long that their turns lie in several ranges.
     conversations[50_000] = chance.choices(choices, k=1500)
     conversations[50_001] = conversations[50_000][:1400]
-    rows = [(it, 3 * n, *turn) for it, turns in conversations.items() for n, turn in enumerate(turns)]
+    rows = [(it, 3 * n, *turn) for it in conversations for n, turn in enumerate(conversations[it])]
     chance.shuffle(rows)
     ids = documents(spark, [(it,) for it in conversations], "conv_id bigint")
     trie = build_prefix_trie(documents(spark, rows, TURNS), ids)

@@ -67,10 +67,13 @@ def labelled():
     return texts, [(n, int(n % 4 == 0)) for n in range(120)]
 
 
+def fitted(spark, texts, labels, settings=ToxicitySettings()):
+    return fit_toxicity_model(documents(spark, texts), documents(spark, labels, LABELS), settings)
+
+
 @pytest.fixture(scope="module")
 def model(spark, labelled):
-    texts, labels = labelled
-    return fit_toxicity_model(documents(spark, texts), documents(spark, labels, LABELS))
+    return fitted(spark, *labelled)
 
 
 @pytest.mark.parametrize("every_word", [False, True])
@@ -78,7 +81,7 @@ def test_votes_equal_those_of_brute_force_tf_idf(spark, labelled, model, every_w
     texts, labels = labelled
     if every_word:
         settings = ToxicitySettings(min_significance=0, min_odds_ratio=0)
-        model = fit_toxicity_model(documents(spark, texts), documents(spark, labels, LABELS), settings)
+        model = fitted(spark, texts, labels, settings)
     counts = [Counter(text.split()) for text in texts]
     having = Counter(word for it in counts for word in it)
     idf = {word: math.log((len(texts) + 2) / (n + 1)) for word, n in having.items()}
@@ -116,8 +119,8 @@ def test_held_out_labels_have_no_influence(spark, small_dir, tmp_path):
     flipped = F.expr("if(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic)")
     labels = queries.read_table(spark, small_dir, "labels").withColumn("toxic", flipped)
     labels.write.parquet(f"{tmp_path}/labels.parquet")
-    before, after = (by_id(queries.document_toxicity(spark, str(it))) for it in (small_dir, tmp_path))
-    assert before == after
+    before, after = (queries.document_toxicity(spark, str(it)) for it in (small_dir, tmp_path))
+    assert by_id(before) == by_id(after)
 
 
 def test_copies_of_a_toxic_text_do_not_make_its_other_words_telling(spark, labelled):
@@ -130,10 +133,9 @@ def test_copies_of_a_toxic_text_do_not_make_its_other_words_telling(spark, label
 
 
 def test_the_limits_bound_the_model(spark, labelled, model):
-    texts, labels = labelled
     settings = replace(model.settings, max_examples=80, max_words=2, max_postings=9)
-    voters = fit_toxicity_model(documents(spark, texts), documents(spark, labels, LABELS), settings)
-    assert voters.voters.weighting.terms.n_telling == 2 and 4 <= len(voters.voters.ids) <= 9
+    voters = fitted(spark, *labelled, settings).voters
+    assert voters.weighting.terms.n_telling == 2 and 4 <= len(voters.ids) <= 9
 
 
 def test_odd_rows(spark, labelled):
@@ -155,5 +157,6 @@ def test_no_labels_one_class_and_no_rows(spark, model):
     docs, nothing = documents(spark, ["a b", "c"]), documents(spark, [])
     for known, labels in ((nothing, []), (docs, [(0, 0), (1, 0)])):
         untaught = fit_toxicity_model(known, documents(spark, labels, LABELS))
-        assert [0 < row.score < 0.5 for row in score_toxicity(docs, untaught).collect()] == [True] * 2
+        first, second = score_toxicity(docs, untaught).collect()
+        assert 0 < first.score == second.score < 0.5
     assert score_toxicity(nothing, model).collect() == []
