@@ -51,6 +51,8 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # Otherwise every partition of the state reserves megabytes of disk before it holds anything.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
@@ -201,7 +203,7 @@ class FilterAudit:
         return marked.fillna(0, ["good", "toxic"]).select(*_CLAIM)
 
     def _at_every_step(self, rows: DataFrame) -> DataFrame:
-        """Each row once per order and step, with that step's ``own`` bit and the ``earlier`` ones."""
+        """Each row once per order and step, with its ``own`` bit and the ``earlier`` ones."""
         letters = "".join(self._letters)
         orders = F.lit("".join(map("".join, permutations(letters))))
         each_order = F.explode(F.regexp_extract_all(orders, F.lit(f".{{{len(letters)}}}"), 0))
