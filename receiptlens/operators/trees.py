@@ -1,23 +1,24 @@
 """The boosted-tree tagger: one MLlib pipeline from described words to scores, all in the JVM.
 
 It derives the same terms as the linear tagger. Captions are too many for a tree to split on, so
-each kind of term is hashed and replaced by how often such words were totals. The trees combine
-these rates with the word's place on the page, which a sum of weights can't do.
+each term is hashed and replaced by its *rate*: how often words with that term were totals. The
+trees combine these rates with the word's place on the page, which a sum of weights can't do.
 """
 
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import SQLTransformer, TargetEncoder, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from receiptlens.functions.boxes import EDGES
-from receiptlens.functions.labels import CLASSES, TOTAL
+from receiptlens.functions.labels import CLASSES, label_ids
 from receiptlens.operators.folds import SEED
 from receiptlens.operators.tagger import TERM_KINDS, TOTAL_WEIGHT, WORD_TERMS
 from receiptlens.schemas import RECEIPT
@@ -26,28 +27,23 @@ from receiptlens.scratch import checkpointed, stored
 _MEASURES = (*EDGES, "amount_rank")
 FEATURES = (*TERM_KINDS, *_MEASURES)
 
-_CODES = [f"_code_{kind}" for kind in TERM_KINDS]
-_ENCODED = [f"_encoded_{kind}" for kind in TERM_KINDS]
-_RATES = [f"_rate_{kind}" for kind in TERM_KINDS]
-_NUMBERS = [f"_number_{name}" for name in _MEASURES]
-
 
 @dataclass(frozen=True)
 class TreeSettings:
     """How the ensemble is fitted.
 
-    Each kind of term is hashed to ``categories`` values, which bounds the model. The rate of a
-    category counts ``smoothing`` words' worth of the overall rate. The trees learn from rates that
-    were measured on the other ``folds`` of the receipts, or they would trust a rare caption's rate,
-    which in training is little more than the word's own label.
+    Terms are hashed to ``width`` rates, which bounds the model. Each rate counts ``smoothing``
+    words' worth of the overall one. The trees learn from rates that were measured on the other
+    ``folds`` of the receipts, or they would trust a rare caption's rate, which in training is
+    little more than the word's own label.
     """
 
     total_weight: float = TOTAL_WEIGHT
     seed: int = SEED
     trees: int = 20
-    depth: int = 3
+    depth: int = 4
     learning_rate: float = 0.3
-    categories: int = 4096
+    width: int = 1 << 15
     smoothing: float = 5.0
     folds: int = 4
 
@@ -77,86 +73,85 @@ def train_trees(words: DataFrame, settings: TreeSettings = TreeSettings()) -> Tr
     Labels other than TOTAL and OTHER are left out, and without any words the tagger says OTHER.
     Words that look alike to the trees are trained on as one weighted row.
     """
-    describing = [SQLTransformer(statement=WORD_TERMS.format(words="__THIS__")), _coder(settings)]
+    describing = [SQLTransformer(statement=WORD_TERMS.format(words="__THIS__")), _hasher(settings)]
     known = PipelineModel(describing).transform(words).where(F.col("label").isin(*CLASSES))
-    is_total = (F.col("label") == TOTAL).cast("double").alias("_is_total")
     fold = F.pmod(F.xxhash64(F.lit(settings.seed), *RECEIPT), settings.folds).alias("_fold")
-    coded = stored(known.select(*_CODES, *_NUMBERS, is_total, fold), "codes")
-    if coded.isEmpty():
+    hashed = known.select("_places", "_measures", label_ids(F.col("label")).alias("_label"), fold)
+    hashed = stored(hashed, "terms")
+    counts = _count_terms(hashed, settings)
+    if not counts.any():
         even = VectorAssembler(inputCols=["_zero", "_zero"], outputCol="_margins")
         return TreeTagger(PipelineModel([_adding(["0d AS _zero"]), even]))
 
-    assembler = VectorAssembler(inputCols=_RATES + _NUMBERS, outputCol="_features")
-    examples = assembler.transform(_patterns(_cross_encoded(coded, settings), settings))
-    # Every level of every tree is a job, whose tasks should not carry the plan that led here.
-    examples = checkpointed(examples.select("_features", "_is_total", "_weight"))
-    encoding, trees = _encoder(settings).fit(coded).stages, _booster(settings).fit(examples)
-    return TreeTagger(PipelineModel([*describing, *encoding, assembler, trees]))
-
-
-def _encoder(settings: TreeSettings) -> Pipeline:
-    encoder = TargetEncoder(
-        inputCols=_CODES,
-        outputCols=_ENCODED,
-        labelCol="_is_total",
-        handleInvalid="keep",
-        smoothing=settings.smoothing,
+    in_all = counts.sum(axis=0)
+    rated = (
+        _rater(in_all - in_fold, settings).transform(hashed.where(F.col("_fold") == number))
+        for number, in_fold in enumerate(counts)
     )
-    # The encoder marks its output as categorical; as the result of a sum it is a plain number.
-    as_numbers = _adding(f"{encoded} + 0d AS {rate}" for encoded, rate in zip(_ENCODED, _RATES))
-    return Pipeline(stages=[encoder, as_numbers])
+    # Every level of every tree is a job, whose tasks should not carry the plan that led here.
+    examples = checkpointed(_patterns(reduce(DataFrame.unionByName, rated), settings))
+    boosting = _booster(settings).fit(examples).stages
+    return TreeTagger(PipelineModel([*describing, _rater(in_all, settings), *boosting]))
+
+
+def _adding(columns: Iterable[str]) -> SQLTransformer:
+    return SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
+
 
+def _hasher(settings: TreeSettings) -> SQLTransformer:
+    """A word without digits is no total, so it gets no measures and all such words look alike."""
+    measures = ", ".join(f"if(n_digits > 0, {name}, NULL)" for name in _MEASURES)
+    places = f"transform(terms, term -> pmod(hash(term), {settings.width}))"
+    return _adding([f"{places} AS _places", f"array({measures}) AS _measures"])
 
-def _cross_encoded(coded: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Every word with the rates of the other folds, or of its own if there is no other."""
-    folds = [fold for (fold,) in coded.select("_fold").distinct().collect()]
 
-    def encode(fold: int) -> DataFrame:
-        is_own = F.col("_fold") == fold
-        others = coded.where(~is_own) if len(folds) > 1 else coded
-        return _encoder(settings).fit(others).transform(coded.where(is_own))
+def _count_terms(hashed: DataFrame, settings: TreeSettings) -> np.ndarray:
+    """The number of words by fold, class and hashed term."""
+    terms = hashed.select("_fold", "_label", F.explode("_places"))
+    *cells, words = (it.to_numpy() for it in terms.groupBy(*terms.columns).count().toArrow())
+    counts = np.zeros((settings.folds, len(CLASSES), settings.width))
+    counts[*cells] = words
+    return counts
 
-    return reduce(DataFrame.unionByName, map(encode, folds))
 
+def _rater(counts: np.ndarray, settings: TreeSettings) -> SQLTransformer:
+    """The stage that looks up each term's rate, as log-odds in 128 steps, in a table of bytes.
+
+    MLlib's target encoder does the same by searching a list, which takes milliseconds a word.
+    """
+    overall = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
+    other, total = counts + settings.smoothing * overall
+    table = np.clip(64 + 8 * np.log(total / other), 0, 127).astype(np.uint8).tobytes().hex()
+    return _adding([f"transform(_places, it -> ascii(substring(X'{table}', it + 1, 1))) AS _rates"])
 
-def _patterns(encoded: DataFrame, settings: TreeSettings) -> DataFrame:
+
+def _patterns(rated: DataFrame, settings: TreeSettings) -> DataFrame:
     """The distinct rows with their ``_weight``, in an order that depends on them alone.
 
     MLlib picks its thresholds from a sample of each partition. This way, neither how the words were
     stored nor what was filtered out of them affects the trees.
     """
-    spark, columns = encoded.sparkSession, [*_RATES, *_NUMBERS, "_is_total"]
+    spark, columns = rated.sparkSession, ["_rates", "_measures", "_label"]
     tasks = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
-    class_weight = F.when(F.col("_is_total") == 1, float(settings.total_weight)).otherwise(1.0)
+    class_weight = F.when(F.col("_label") == 1, float(settings.total_weight)).otherwise(1.0)
     return (
-        encoded.groupBy(*columns)
-        .agg(F.sum(class_weight).alias("_weight"))
+        rated.groupBy(*columns)
+        .agg((F.count("*") * class_weight).alias("_weight"))
         .repartition(max(map(int, tasks)), F.xxhash64(*columns))
         .sortWithinPartitions(*columns)
     )
 
 
-def _coder(settings: TreeSettings) -> SQLTransformer:
-    """Terms become categories. A word without digits is no total, so its place is left out."""
-    codes = (
-        f"double(pmod(hash(get(terms, {place})), {settings.categories})) AS {code}"
-        for place, code in enumerate(_CODES)
-    )
-    numbers = (
-        f"double(coalesce(if(n_digits > 0, {name}, NULL), -1)) AS {number}"
-        for name, number in zip(_MEASURES, _NUMBERS)
-    )
-    return _adding([*codes, *numbers])
-
-
-def _adding(columns: Iterable[str]) -> SQLTransformer:
-    return SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
-
-
-def _booster(settings: TreeSettings) -> GBTClassifier:
+def _booster(settings: TreeSettings) -> Pipeline:
+    values = [
+        *(f"get(_rates, {place})" for place in range(len(TERM_KINDS))),
+        *(f"get(_measures, {place})" for place in range(len(_MEASURES))),
+    ]
+    columns = [f"_feature_{name}" for name in FEATURES]
+    unpacker = _adding(f"coalesce({value}, -1) AS {name}" for value, name in zip(values, columns))
     booster = GBTClassifier(
         featuresCol="_features",
-        labelCol="_is_total",
+        labelCol="_label",
         weightCol="_weight",
         predictionCol="_class",
         maxIter=settings.trees,
@@ -164,4 +159,6 @@ def _booster(settings: TreeSettings) -> GBTClassifier:
         stepSize=settings.learning_rate,
         seed=settings.seed,
     )
-    return booster.setRawPredictionCol("_margins").setProbabilityCol("_chances")
+    booster.setRawPredictionCol("_margins").setProbabilityCol("_chances")
+    assembler = VectorAssembler(inputCols=columns, outputCol="_features")
+    return Pipeline(stages=[unpacker, assembler, booster])
