@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from receiptlens.plans.ocr import stored_records
 from receiptlens.queries import shared_sql as sql
-from receiptlens.queries.pictures import default_engine
+from receiptlens.queries.pictures import default_engine, pictures_and_engine
 from receiptlens.queries.scoring import supplied_tagger
 from receiptlens.schemas import RECEIPT, TABLES, WORD
 from receiptlens.scratch import new_folder
@@ -56,8 +56,8 @@ def stream_ocr_images(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_picture_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn picture files into OCR records and totals as they arrive, and return the totals."""
     inbox, output = new_folder(spark, "inbox"), new_folder(spark, "picture-stream")
-    pictures = load_table(spark, data_dir, "receipt_images")
-    engine, tagger = default_engine(spark, data_dir), supplied_tagger(spark, data_dir)
+    pictures, engine = pictures_and_engine(spark, data_dir)
+    tagger = supplied_tagger(spark, data_dir)
     delivery = F.pmod(F.xxhash64(*RECEIPT), DELIVERIES)
     for number in range(DELIVERIES):
         write_picture_files(pictures.where(delivery == number), inbox)

@@ -14,6 +14,7 @@ from receiptlens.operators.pictures import Engine
 from receiptlens.operators.scoring import Tagger
 from receiptlens.plans.extraction import tag_readings
 from receiptlens.schemas import BY_RECEIPT, RECEIPT_KEY, struct_of
+from receiptlens.session import session_settings
 from receiptlens.sources import files
 from receiptlens.sources.keyed_table import KeyedTable
 from receiptlens.sources.ocr_json import line_readings
@@ -33,6 +34,8 @@ TOTALS = struct_of(
 # A stop loses the OCR of one batch at most.
 FILES_PER_BATCH = 10_000
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def watch_pictures(
     spark: SparkSession,
@@ -50,14 +53,17 @@ def watch_pictures(
     it is complete. Its time doesn't matter, and a later change to it is not noticed.
     """
     pictures = read_picture_inbox(spark, inbox, pattern, files_per_batch)
-    reading = ocr_stream(pictures, f"{output}/ocr", engine, f"{output}/checkpoints/ocr", every)
-    try:
-        if every is None:
-            wait_for(reading)
-        folders = f"{output}/totals", f"{output}/checkpoints/totals"
-        wait_for(reading, totals_stream(spark, f"{output}/ocr", tagger, *folders, every))
-    finally:
-        reading.stop()
+    ocr, checkpoints = f"{output}/ocr", f"{output}/checkpoints"
+    # Spark looks up a batch's files in a job that would otherwise have a task for each of them.
+    with session_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        reading = ocr_stream(pictures, ocr, engine, f"{checkpoints}/ocr", every)
+        try:
+            if every is None:
+                wait_for(reading)
+            folders = f"{output}/totals", f"{checkpoints}/totals"
+            wait_for(reading, totals_stream(spark, ocr, tagger, *folders, every))
+        finally:
+            reading.stop()
 
 
 def totals_stream(
