@@ -17,6 +17,7 @@ from receiptlens.joins import fits_broadcast
 from receiptlens.llm.decontamination import find_contamination
 from receiptlens.llm.exact_dedup import find_exact_duplicates
 from receiptlens.llm.frames import optional
+from receiptlens.llm.id_sets import without_ids
 from receiptlens.llm.language import LanguageModel, fit_language_model, identify_languages
 from receiptlens.llm.queries import packing_plan, read_table
 from receiptlens.llm.simhash import find_near_duplicates
@@ -118,18 +119,18 @@ def _documents(docs: DataFrame) -> DataFrame:
 def _apply(docs: DataFrame, decisions: DataFrame, once: bool = False) -> DataFrame:
     """The ``docs`` whose id ``stays``; with ``once``, one row for each such id.
 
-    Only the exceptions are joined. While they fit a broadcast, no text is shuffled.
+    Only the exceptions are joined, and they travel to the texts.
     """
     by_id = decisions.groupBy("doc_id").agg(
         F.bool_or("stays").alias("stays"), F.count("*").alias("n")
     )
     is_exception = ~F.col("stays") | (F.lit(once) & (F.col("n") > 1))
     exceptions = stored(by_id.where(is_exception).drop("n"), "exceptions")
-    if fits_broadcast(exceptions):
-        exceptions = F.broadcast(exceptions)
-    kept = docs.join(exceptions, "doc_id", "left_anti")
-    if exceptions.where("stays").isEmpty():
+    kept, shared_ids = without_ids(docs, exceptions), exceptions.where("stays")
+    if shared_ids.isEmpty():
         return kept
-    repeated = docs.join(exceptions.where("stays"), "doc_id", "left_semi")
+    if fits_broadcast(shared_ids):
+        shared_ids = F.broadcast(shared_ids)
+    repeated = docs.join(shared_ids, "doc_id", "left_semi")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(*docs.columns))
     return kept.unionByName(repeated.withColumn("place", place).where("place = 1").drop("place"))
