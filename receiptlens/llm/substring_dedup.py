@@ -1,26 +1,17 @@
 """Remove repeated passages, found through the suffix order of a prefix-free parse.
 
-A rolling hash marks some short strings as *triggers*. A *phrase* runs from one trigger to the end
-of the next, so no suffix of a phrase that is longer than a trigger begins another such suffix.
-Every suffix of the corpus is therefore ordered by two things (Boucher et al., 2019): the suffix of
-the dictionary phrase that it starts in, and then the suffix of the parse that follows.
-
-Only the first ``min_bytes`` of a suffix matter here, and triggers are chosen so that these bytes
-always hold one. Equal suffixes thus share their first trigger, and each trigger's part of the
-suffix order is built apart from the others. One row stands for all the suffixes that start in one
-occurrence of a phrase:
-
-``doc_id``, ``version``
-    The document, and a checksum that tells apart different texts with the same id.
-``first``, ``count``
-    The suffixes start at ``first`` and the ``count - 1`` bytes after it.
-``lead``
-    The trigger starts this many bytes after ``first``.
-``bucket``, ``context``
-    64-bit names of the trigger, and of all the bytes that the suffixes are compared on.
+Every suffix of the corpus is ordered by two things: the suffix of the dictionary phrase that it
+starts in, and then the suffix of the parse that follows. ``prefix_free`` explains the terms.
+
+1. Text whose triggers occur nowhere else can't repeat, and is set aside. This removes nothing.
+2. The other passages become a ranked dictionary and a parse.
+3. The suffixes of the parse are sorted by their ranks. Runs that tie there and start in the same
+   phrase tie in corpus order too, so a copy costs a row per phrase and not per byte.
+4. For one run of each kind, the suffixes of its phrase are ranked and combined with the order of
+   the parse. Equal suffixes share their first trigger, so each trigger's part is built on its own.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -34,25 +25,27 @@ from receiptlens.llm.batches import (
     columns,
     flatten,
     has_equal_neighbour,
-    hash_spans,
-    octets,
-    scramble,
     small_batches,
     whole_groups,
 )
 from receiptlens.llm.frames import document_bytes, spread_join, union
+from receiptlens.llm.prefix_free import (
+    HASHED_BYTES,
+    PASSAGE,
+    PASSAGE_COLUMNS,
+    RUN,
+    RUN_COLUMNS,
+    SETTLED,
+    build_dictionary,
+    parse_suffixes,
+    trigger_bytes,
+    trigger_runs,
+)
 from receiptlens.scratch import stored
 
-_DOCUMENT = ["doc_id", "version"]
-_RUN = [*_DOCUMENT, "first", "count"]
-_RUN_COLUMNS = "doc_id bigint, version int, first int, count int"
-_PARSE_COLUMNS = f"{_RUN_COLUMNS}, lead int, bucket bigint, context bigint, repeated boolean"
 _RESULT_COLUMNS = "doc_id bigint, kept binary, removed array<struct<start: bigint, end: bigint>>"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
-_HASHED_BYTES = 8
-# The ``lead`` of a row whose suffixes are known to repeat and are represented by another row.
-_SETTLED = -1
 # A crowded bucket is divided by the suffixes' distance from the trigger, in bands of these widths.
 _BANDS = (12, 1, 1)
 
@@ -72,130 +65,100 @@ def remove_repeated_passages(
     each other like any others. A long text needs some 30 times its size in memory. Rows without an
     id and other columns are ignored; no rows give no rows.
     """
-    if min_bytes < 2 * _HASHED_BYTES:
-        raise ValueError(f"min_bytes must be at least {2 * _HASHED_BYTES}")
-    texts = document_bytes(docs).withColumn("version", F.hash("text"))
-    runs = union(part.select(*_RUN) for part in _repeated_suffixes(texts, min_bytes, max_bucket))
-    marked = texts.join(_by_document(runs, "first", "count"), _DOCUMENT, "left")
+    if min_bytes < 2 * HASHED_BYTES:
+        raise ValueError(f"min_bytes must be at least {2 * HASHED_BYTES}")
+    texts = document_bytes(docs).withColumns({"version": F.hash("text"), "origin": F.lit(0)})
+    passages = stored(_passages_with_shared_triggers(texts, min_bytes), "passages")
+    runs = union(part.select(*RUN) for part in _repeated_suffixes(passages, min_bytes, max_bucket))
+    in_texts = runs.withColumns({"first": runs["origin"] + runs["first"], "origin": F.lit(0)})
+    marked = texts.join(_by_passage(in_texts, "first", "count"), PASSAGE, "left")
     return marked.mapInArrow(partial(_cut, min_bytes=min_bytes), _RESULT_COLUMNS)
 
 
-def _by_document(rows: DataFrame, *fields: str) -> DataFrame:
-    """Each document's distinct ``runs``, to be joined to its text.
+def _by_passage(rows: DataFrame, *fields: str) -> DataFrame:
+    """Each passage's distinct ``runs``, to be joined to its text.
 
     Every copy of a repeated row gets the whole list, so the list must not grow with the copies.
     """
     runs = F.collect_set(F.struct(*fields)).alias("runs")
-    return rows.groupBy(*_DOCUMENT).agg(runs).hint("shuffle_hash")
+    return rows.groupBy(*PASSAGE).agg(runs).hint("shuffle_hash")
+
+
+def _passages_with_shared_triggers(texts: DataFrame, min_bytes: int) -> DataFrame:
+    """Disjoint parts of the ``texts`` that hold every string whose first trigger occurs twice."""
+
+    def extract(batches):
+        for batch in small_batches(batches):
+            found = [
+                (row, start, text[start:end])
+                for row, (text, runs) in enumerate(zip(batch["text"].to_pylist(), batch["runs"]))
+                for start, end in zip(*_covered(runs.values, min_bytes))
+            ]
+            rows, origins, parts = map(list, zip(*found))
+            owners = batch.select(["doc_id", "version"]).take(rows)
+            placed = owners.append_column("origin", pa.array(origins, pa.int32()))
+            yield placed.append_column("text", pa.array(parts))
 
+    shared = _by_passage(_find_ties(trigger_runs(texts, min_bytes), ["bucket"]), "first", "count")
+    return texts.join(shared, PASSAGE).mapInArrow(extract, f"{PASSAGE_COLUMNS}, text binary")
 
-def _repeated_suffixes(texts: DataFrame, min_bytes: int, max_bucket: int) -> Iterator[DataFrame]:
+
+def _repeated_suffixes(passages: DataFrame, min_bytes: int, max_bucket: int) -> Iterator[DataFrame]:
     """Runs of positions whose next ``min_bytes`` also start elsewhere."""
 
-    def in_suffix_order(contexts: DataFrame) -> DataFrame:
-        buckets = contexts.repartition("bucket").sortWithinPartitions("bucket")
-        return buckets.mapInArrow(partial(_compare_suffixes, min_bytes=min_bytes), _RUN_COLUMNS)
+    def in_corpus_order(contexts: DataFrame) -> DataFrame:
+        buckets = contexts.repartition("bucket").sortWithinPartitions("bucket", "following")
+        return buckets.mapInArrow(partial(_compare_suffixes, min_bytes=min_bytes), RUN_COLUMNS)
 
-    parse = _screen(texts.mapInArrow(partial(_parse, min_bytes=min_bytes), _PARSE_COLUMNS))
+    dictionary = stored(build_dictionary(passages, min_bytes), "dictionary")
+    parse = _find_ties(parse_suffixes(passages, dictionary, min_bytes), ["following", "phrase"])
     yield parse.where("repeated")
-    contexts = stored(_spell(parse.where("undecided"), texts, min_bytes), "contexts")
+    contexts = stored(_spell(parse.where("undecided"), passages, min_bytes), "contexts")
     for band in _BANDS:
         sizes = contexts.groupBy("bucket").agg(F.count("*").alias("size"))
         crowded = stored(sizes.where(F.col("size") > max_bucket), "crowded")
         if crowded.isEmpty():
             break
-        marked = stored(spread_join(contexts, crowded, ["bucket"], _RUN), "contexts")
-        yield in_suffix_order(marked.where(F.col("size").isNull()))
-        narrowed = _screen(_narrow(marked.where(F.col("size").isNotNull()), band, min_bytes))
+        marked = stored(spread_join(contexts, crowded, ["bucket"], RUN), "contexts")
+        yield in_corpus_order(marked.where(F.col("size").isNull()))
+        bands = _narrow(marked.where(F.col("size").isNotNull()), band, min_bytes)
+        narrowed = _find_ties(bands, ["bucket", "lead", "bytes"])
         yield narrowed.where("repeated")
         contexts = narrowed.where("undecided").select(*contexts.columns)
-    yield in_suffix_order(contexts)
-
-
-def _hashes_per_trigger(min_bytes: int) -> int:
-    """The longest trigger, in hashed positions, of which every ``min_bytes`` hold a whole one."""
-    return (min_bytes - _HASHED_BYTES + 3) // 2
-
-
-def _triggers(data: np.ndarray, width: int) -> np.ndarray:
-    """Where the least of the next ``width`` rolling hashes is the first or the last of them.
+    yield in_corpus_order(contexts)
 
-    As with a hash that is 0 modulo some number, only the string itself decides. Unlike there, no
-    text escapes: one of any ``width - 1`` consecutive positions is a trigger (Edgar, 2021).
-    """
-    hashes = (scramble(octets(data)) >> 32).astype(np.uint32)
-    least, covered = hashes, 1
-    while covered < width:
-        step = min(covered, width - covered)
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    return np.flatnonzero((least == hashes[: len(least)]) | (least == hashes[width - 1 :]))
-
-
-def _parse(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """One row per phrase. Stretches that repeat within a batch are settled here, as one row."""
-    width = _hashes_per_trigger(min_bytes)
-    for batch in small_batches(batches):
-        data, bounds = flatten(batch["text"])
-        trigger = _triggers(data, width)
-        text = np.searchsorted(bounds, trigger, "right") - 1
-        first = np.maximum(np.append(0, trigger + 1)[:-1], bounds[text])
-        last = np.minimum(trigger, bounds[text + 1] - min_bytes)
-        trigger, text, first, last = np.stack([trigger, text, first, last])[:, first <= last]
-        if not len(trigger):
-            continue
-        bucket = hash_spans(data, trigger, trigger + width + _HASHED_BYTES - 1).view(np.int64)
-        context = hash_spans(data, first, last + min_bytes).view(np.int64)
-
-        order = np.argsort(context, kind="stable")
-        is_new, repeated = np.empty((2, len(order)), bool)
-        is_new[order] = changes(context[order], bucket[order])
-        repeated[order] = has_equal_neighbour(is_new[order])
-        rows = np.flatnonzero(is_new | changes(is_new, text))
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(text[rows]),
-                "version": batch["version"].take(text[rows]),
-                "first": (first - bounds[text])[rows].astype(np.int32),
-                "count": np.add.reduceat(last - first + 1, rows).astype(np.int32),
-                "lead": np.where(is_new, trigger - first, _SETTLED)[rows].astype(np.int32),
-                "bucket": bucket[rows],
-                "context": context[rows],
-                "repeated": repeated[rows],
-            }
-        )
 
+def _find_ties(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sort by ``keys``, which keep a bucket together; return ``repeated`` and ``undecided`` runs.
 
-def _screen(parse: DataFrame) -> DataFrame:
-    """Sort the parse by name, and keep the rows that are ``repeated`` or ``undecided``.
-
-    All suffixes of a context that occurs twice repeat, and none does whose trigger occurs once.
-    Elsewhere one row of each context is undecided. Ranges of the sort may end inside a bucket, so
-    a passage that is in most documents is spread over many tasks.
+    A run is repeated if its neighbour has the same keys. One run of each kind is undecided if its
+    bucket may hold another kind. Ranges of the sort may end inside a bucket, so a passage that is
+    in most documents is spread over many tasks.
     """
 
     def decide(batches):
         for batch in filter(len, batches):
-            bucket, context, lead, known = columns(batch, "bucket", "context", "lead", "repeated")
-            is_new = changes(bucket, context)
+            bucket, lead, known = columns(batch, "bucket", "lead", "repeated")
+            is_new = changes(*columns(batch, *keys))
             repeated = known | has_equal_neighbour(is_new)
             number = np.cumsum(changes(bucket)) - 1
             is_open = (np.bincount(number, is_new) > 1) & (np.bincount(number, ~repeated) > 0)
             # The outer buckets may go on in another batch.
             is_open[[0, -1]] = True
-            undecided = is_open[number] & is_new & (lead != _SETTLED)
+            undecided = is_open[number] & is_new & (lead != SETTLED)
             batch = batch.drop_columns("repeated").append_column("repeated", pa.array(repeated))
             yield batch.append_column("undecided", pa.array(undecided)).filter(repeated | undecided)
 
-    ranges = parse.repartitionByRange("bucket", "context", "doc_id")
-    ordered = ranges.sortWithinPartitions("bucket", "context", F.desc("lead"))
+    ordered = runs.repartitionByRange(*keys, "doc_id").sortWithinPartitions(*keys, F.desc("lead"))
     flags = {"repeated": F.lit(None).cast("boolean"), "undecided": F.lit(None).cast("boolean")}
-    decided = ordered.mapInArrow(decide, parse.drop("repeated").withColumns(flags).schema)
-    needed = decided.drop("context").withColumn("bucket", F.when(decided.undecided, decided.bucket))
-    return stored(needed, "parse")
+    decided = ordered.mapInArrow(decide, runs.drop("repeated").withColumns(flags).schema)
+    details = decided.drop(*RUN, *flags).columns
+    needed = {name: F.when(F.col("undecided"), F.col(name)) for name in details}
+    return stored(decided.withColumns(needed), "ties")
 
 
-def _spell(rows: DataFrame, texts: DataFrame, min_bytes: int) -> DataFrame:
-    """Fetch the ``bytes`` of each row's context from its document."""
+def _spell(runs: DataFrame, passages: DataFrame, min_bytes: int) -> DataFrame:
+    """Add each run's context: all the ``bytes`` that its suffixes are compared on."""
 
     def spell(batches):
         for batch in small_batches(batches):
@@ -206,14 +169,13 @@ def _spell(rows: DataFrame, texts: DataFrame, min_bytes: int) -> DataFrame:
             raw, starts = data.tobytes(), bounds[text] + first
             spans = zip(starts.tolist(), (starts + count - 1 + min_bytes).tolist())
             found = found.append_column("bytes", pa.array([raw[a:b] for a, b in spans]))
-            for name in _DOCUMENT:
+            for name in PASSAGE:
                 found = found.append_column(name, batch[name].take(text))
             yield found
 
-    return texts.join(_by_document(rows, "first", "count", "lead", "bucket"), _DOCUMENT).mapInArrow(
-        spell,
-        "first int, count int, lead int, bucket bigint, bytes binary, doc_id bigint, version int",
-    )
+    wanted = _by_passage(runs, "first", "count", "lead", "bucket", "following")
+    fields = "first int, count int, lead int, bucket bigint, following binary, bytes binary"
+    return passages.join(wanted, PASSAGE).mapInArrow(spell, f"{fields}, {PASSAGE_COLUMNS}")
 
 
 def _narrow(contexts: DataFrame, band: int, min_bytes: int) -> DataFrame:
@@ -234,12 +196,12 @@ def _narrow(contexts: DataFrame, band: int, min_bytes: int) -> DataFrame:
     shared = bytes_from(number * band, F.lit(min_bytes - band + 1))
     own = bytes_from(far, count - 1 + min_bytes)
     return contexts.withColumn("band", F.explode(numbers)).select(
-        *_DOCUMENT,
+        *PASSAGE,
         (F.col("first") + lead - far).alias("first"),
         count.alias("count"),
         far.alias("lead"),
         F.xxhash64(number, shared).alias("bucket"),
-        F.xxhash64(far, count, own).alias("context"),
+        "following",
         own.alias("bytes"),
         F.lit(False).alias("repeated"),
     )
@@ -255,8 +217,7 @@ def _compare_suffixes(batches: Iterator[pa.RecordBatch], min_bytes: int):
         rows, near, beyond = rows[::2], edges[::2], edges[1::2]
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"].take(rows),
-                "version": batch["version"].take(rows),
+                **{name: batch[name].take(rows) for name in PASSAGE},
                 "first": (first[rows] + lead[rows] - beyond + 1).astype(np.int32),
                 "count": (beyond - near).astype(np.int32),
             }
@@ -268,26 +229,24 @@ def _repeats_by_distance(
 ) -> np.ndarray:
     """For each row and each distance before its trigger: whether the suffix there repeats.
 
-    The parse's suffixes are sorted once. The phrases' suffixes are ranked from the trigger
+    The rows come in the order of the parse. The phrases' suffixes are ranked from the trigger
     leftward, each length by a stable sort on one more byte, which keeps equal ones in parse order:
     that is corpus order. Neighbours in it match if their phrase suffixes have the same rank and
     their parse suffixes agree on the remaining bytes.
     """
     tails = sliding_window_view(np.pad(data, (0, min_bytes)), min_bytes)[trigger]
-    parse_order = np.argsort(tails.view(f"V{min_bytes}").ravel())
-    tails, trigger, nearest, lead = (part[parse_order] for part in (tails, trigger, nearest, lead))
     differs = tails[1:] != tails[:-1]
     common = np.append(0, np.where(differs.any(axis=1), differs.argmax(axis=1), min_bytes))
 
     repeats = np.zeros((len(trigger), lead.max() + 1), bool)
     parse_rank = np.arange(len(trigger))
-    phrase_rank = np.cumsum(common < _hashes_per_trigger(min_bytes) + _HASHED_BYTES - 1)
+    phrase_rank = np.cumsum(common < trigger_bytes(min_bytes))
     for distance in range(lead.max() + 1):
         is_whole = nearest[parse_rank] <= distance
         suffixes = parse_rank[is_whole]
         continuation = np.cumsum(common < min_bytes - distance)[suffixes]
         equal = has_equal_neighbour(changes(phrase_rank[is_whole], continuation))
-        repeats[parse_order[suffixes[equal]], distance] = True
+        repeats[suffixes[equal], distance] = True
 
         longer = np.flatnonzero(lead[parse_rank] > distance)
         byte = data[trigger[parse_rank[longer]] - distance - 1]

@@ -6,12 +6,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from receiptlens.llm import queries
-from receiptlens.llm.substring_dedup import _triggers, remove_repeated_passages
+from receiptlens.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpus import documents, prose
 
 
@@ -84,11 +82,10 @@ def test_patchworks_of_shared_fragments(spark, size, max_bucket):
     check(spark, list(enumerate(texts)), size, max_bucket=max_bucket)
 
 
-@given(st.binary(min_size=1, max_size=40), st.binary(max_size=300), st.integers(5, 97))
-def test_no_stretch_is_without_a_trigger(unit, rest, width):
-    data = np.frombuffer(unit * 200 + rest, np.uint8)
-    triggers = [-1, *_triggers(data, width), len(data) - width + 1]
-    assert np.diff(triggers).max() <= width - 1
+def test_a_long_periodic_text_and_texts_that_begin_one_another(spark):
+    text = prose(9, 120)
+    texts = ["ab" * 200_000, "ba" * 100, *(text[:size] for size in range(190, 420, 7))]
+    check(spark, list(enumerate(texts)), 200)
 
 
 def test_no_rows(spark):
