@@ -19,10 +19,10 @@ always hold one. A *run* is one row for all the suffixes whose first trigger is
 ``bucket``
     A 64-bit hash of the trigger.
 ``repeated``
-    Whether the same batch held an equal run.
+    Whether an equal run is already known.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property, partial
 
 import numpy as np
@@ -50,7 +50,7 @@ RUN_COLUMNS = f"{PASSAGE_COLUMNS}, first int, count int"
 
 HASHED_BYTES = 8
 
-# The ``lead`` of adjoining runs that were merged because each equals another run of their batch.
+# The ``lead`` of adjoining runs that were merged because each is known to equal another run.
 SETTLED = -1
 
 _TRIGGER_COLUMNS = f"{RUN_COLUMNS}, lead int, bucket bigint, repeated boolean"
@@ -75,13 +75,18 @@ def find_triggers(data: np.ndarray, width: int) -> np.ndarray:
     return np.flatnonzero((least == hashes[: len(least)]) | (least == hashes[width - 1 :]))
 
 
-def trigger_runs(passages: DataFrame, min_bytes: int) -> DataFrame:
-    """The runs of all ``passages``; those with the same ``bucket`` count as equal."""
+def trigger_runs(passages: DataFrame, min_bytes: int, shared: Sequence[int] = ()) -> DataFrame:
+    """The runs of all ``passages``; those with the same ``bucket`` count as equal.
+
+    ``shared`` lists buckets that are known to occur twice. Their runs are all settled.
+    """
+    shared = np.sort(np.array(shared, np.int64))
 
     def runs(batches):
         for batch in small_batches(batches):
             cuts = _Cuts(batch, min_bytes)
-            yield from (rows for rows, _ in cuts.runs(cuts.buckets))
+            known = shared.searchsorted(cuts.buckets) < shared.searchsorted(cuts.buckets, "right")
+            yield from (rows for rows, _ in cuts.runs(cuts.buckets, known=known))
 
     return passages.mapInArrow(runs, _TRIGGER_COLUMNS)
 
@@ -136,11 +141,13 @@ class _Cuts:
         places = [seen.setdefault((text, raw[start:end]), len(seen)) for text, start, end in spans]
         return list(seen), places
 
-    def runs(self, *keys: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    def runs(
+        self, *keys: np.ndarray, known: np.ndarray | None = None
+    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
         """The runs, if there are any, and the number of each one's trigger.
 
         ``keys`` say for each trigger which runs are equal. Adjoining runs that each equal an
-        earlier one become one row, so periodic text doesn't give a row per byte.
+        earlier one, or are ``known`` to repeat, become one row. Periodic text thus gives few rows.
         """
         first = np.maximum(np.append(0, self.trigger + 1)[:-1], self.bounds[self.text])
         last = np.minimum(self.trigger, self.bounds[self.text + 1] - self.min_bytes)
@@ -151,6 +158,8 @@ class _Cuts:
         is_new, repeated = np.empty((2, len(used)), bool)
         is_new[order] = changes(*(key[used[order]] for key in keys))
         repeated[order] = has_equal_neighbour(is_new[order])
+        if known is not None:
+            is_new, repeated = is_new & ~known[used], repeated | known[used]
         rows = np.flatnonzero(is_new | changes(is_new, self.text[used]))
         numbers = used[rows]
         text, lead = self.text[numbers], (self.trigger - first)[numbers]

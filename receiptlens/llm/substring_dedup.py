@@ -49,6 +49,11 @@ _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 # A crowded bucket is divided by the suffixes' distance from the trigger, in bands of these widths.
 _BANDS = (12, 1, 1)
 
+# At most so many frequent triggers are looked for in this share of the texts. The sample only
+# balances a shuffle: the result is the same whatever it finds.
+_FREQUENT_TRIGGERS = 1 << 16
+_SAMPLED_SHARE = 0.01
+
 
 def remove_repeated_passages(
     docs: DataFrame, min_bytes: int = 200, max_bucket: int = 20_000
@@ -99,8 +104,20 @@ def _passages_with_shared_triggers(texts: DataFrame, min_bytes: int) -> DataFram
             placed = owners.append_column("origin", pa.array(origins, pa.int32()))
             yield placed.append_column("text", pa.array(parts))
 
-    shared = _by_passage(_find_ties(trigger_runs(texts, min_bytes), ["bucket"]), "first", "count")
-    return texts.join(shared, PASSAGE).mapInArrow(extract, f"{PASSAGE_COLUMNS}, text binary")
+    runs = trigger_runs(texts, min_bytes, _frequent_buckets(texts, min_bytes))
+    # Settled runs need not meet the others of their bucket, so they are spread by document.
+    dealt = runs.repartition("bucket", F.when(F.col("lead") == SETTLED, F.col("doc_id")))
+    shared = _find_ties(dealt.sortWithinPartitions("bucket"), ["bucket"])
+    marked = texts.join(_by_passage(shared, "first", "count"), PASSAGE)
+    return marked.mapInArrow(extract, f"{PASSAGE_COLUMNS}, text binary")
+
+
+def _frequent_buckets(texts: DataFrame, min_bytes: int) -> list[int]:
+    """The most frequent of the buckets that occur twice even in a sample of the ``texts``."""
+    runs = trigger_runs(texts.sample(_SAMPLED_SHARE, seed=0), min_bytes)
+    seen = runs.groupBy("bucket").agg((F.count("*") + F.count_if("repeated")).alias("times"))
+    frequent = seen.where("times > 1").orderBy(F.desc("times"), "bucket").limit(_FREQUENT_TRIGGERS)
+    return [row.bucket for row in frequent.collect()]
 
 
 def _repeated_suffixes(passages: DataFrame, min_bytes: int, max_bucket: int) -> Iterator[DataFrame]:
@@ -110,8 +127,8 @@ def _repeated_suffixes(passages: DataFrame, min_bytes: int, max_bucket: int) ->
         buckets = contexts.repartition("bucket").sortWithinPartitions("bucket", "following")
         return buckets.mapInArrow(partial(_compare_suffixes, min_bytes=min_bytes), RUN_COLUMNS)
 
-    dictionary = stored(build_dictionary(passages, min_bytes), "dictionary")
-    parse = _find_ties(parse_suffixes(passages, dictionary, min_bytes), ["following", "phrase"])
+    ranks = stored(build_dictionary(passages, min_bytes), "dictionary")
+    parse = _sort_for_ties(parse_suffixes(passages, ranks, min_bytes), ["following", "phrase"])
     yield parse.where("repeated")
     contexts = stored(_spell(parse.where("undecided"), passages, min_bytes), "contexts")
     for band in _BANDS:
@@ -122,18 +139,27 @@ def _repeated_suffixes(passages: DataFrame, min_bytes: int, max_bucket: int) ->
         marked = stored(spread_join(contexts, crowded, ["bucket"], RUN), "contexts")
         yield in_corpus_order(marked.where(F.col("size").isNull()))
         bands = _narrow(marked.where(F.col("size").isNotNull()), band, min_bytes)
-        narrowed = _find_ties(bands, ["bucket", "lead", "bytes"])
+        narrowed = _sort_for_ties(bands, ["bucket", "lead", "bytes"])
         yield narrowed.where("repeated")
         contexts = narrowed.where("undecided").select(*contexts.columns)
     yield in_corpus_order(contexts)
 
 
+def _sort_for_ties(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sort all ``runs`` by ``keys`` and apply :func:`_find_ties`.
+
+    Ranges of the sort may end inside a bucket, so a passage that is in most documents is spread
+    over many tasks.
+    """
+    ranges = runs.repartitionByRange(*keys, "doc_id")
+    return _find_ties(ranges.sortWithinPartitions(*keys, F.desc("lead")), keys)
+
+
 def _find_ties(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sort by ``keys``, which keep a bucket together; return ``repeated`` and ``undecided`` runs.
+    """The ``repeated`` and ``undecided`` ones of runs sorted by ``keys`` that keep buckets whole.
 
     A run is repeated if its neighbour has the same keys. One run of each kind is undecided if its
-    bucket may hold another kind. Ranges of the sort may end inside a bucket, so a passage that is
-    in most documents is spread over many tasks.
+    bucket may hold another kind.
     """
 
     def decide(batches):
@@ -149,9 +175,8 @@ def _find_ties(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
             batch = batch.drop_columns("repeated").append_column("repeated", pa.array(repeated))
             yield batch.append_column("undecided", pa.array(undecided)).filter(repeated | undecided)
 
-    ordered = runs.repartitionByRange(*keys, "doc_id").sortWithinPartitions(*keys, F.desc("lead"))
     flags = {"repeated": F.lit(None).cast("boolean"), "undecided": F.lit(None).cast("boolean")}
-    decided = ordered.mapInArrow(decide, runs.drop("repeated").withColumns(flags).schema)
+    decided = runs.mapInArrow(decide, runs.drop("repeated").withColumns(flags).schema)
     details = decided.drop(*RUN, *flags).columns
     needed = {name: F.when(F.col("undecided"), F.col(name)) for name in details}
     return stored(decided.withColumns(needed), "ties")

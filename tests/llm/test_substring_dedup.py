@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from receiptlens.llm import queries
+from receiptlens.llm import queries, substring_dedup
 from receiptlens.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpus import documents, prose
 
@@ -69,8 +69,12 @@ def test_a_much_repeated_row_takes_no_quadratic_work(spark):
     ]
 
 
-@pytest.mark.parametrize(("size", "max_bucket"), [(17, 1000), (200, 1000), (200, 3)])
-def test_patchworks_of_shared_fragments(spark, size, max_bucket):
+@pytest.mark.parametrize(
+    ("size", "max_bucket", "sampled"),
+    [(17, 1000, 0.01), (200, 1000, 0.01), (200, 3, 0.01), (200, 1000, 0.5)],
+)
+def test_patchworks_of_shared_fragments(spark, monkeypatch, size, max_bucket, sampled):
+    monkeypatch.setattr(substring_dedup, "_SAMPLED_SHARE", sampled)
     chance, source = random.Random(size), prose(0, size, "ab")
 
     def fragment():
