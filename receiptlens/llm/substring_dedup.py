@@ -127,7 +127,7 @@ def _repeated_suffixes(passages: DataFrame, min_bytes: int, max_bucket: int) ->
         buckets = contexts.repartition("bucket").sortWithinPartitions("bucket", "following")
         return buckets.mapInArrow(partial(_compare_suffixes, min_bytes=min_bytes), RUN_COLUMNS)
 
-    ranks = stored(build_dictionary(passages, min_bytes), "dictionary")
+    ranks = stored(build_dictionary(passages, min_bytes).drop("phrase"), "dictionary")
     parse = _sort_for_ties(parse_suffixes(passages, ranks, min_bytes), ["following", "phrase"])
     yield parse.where("repeated")
     contexts = stored(_spell(parse.where("undecided"), passages, min_bytes), "contexts")
