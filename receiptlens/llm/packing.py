@@ -60,8 +60,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Join the ``ids`` of packed pieces: ``sequence_id``, ``ids`` and the pieces' ``offsets``."""
-    parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
+    """Join the ``ids`` of packed pieces: ``sequence_id``, ``ids`` and the pieces' ``offsets``.
+
+    A repeated row counts once, and different pieces at one offset follow in the order of their
+    bytes. A piece with null ``ids`` makes its sequence's ``ids`` null, since those after it would
+    be out of place. Rows without a sequence or an offset and other columns are ignored; no rows
+    give no rows.
+    """
+    placed = placed.select("sequence_id", "offset", "ids").dropna(subset=["sequence_id", "offset"])
+    parts = F.array_sort(F.collect_set(F.struct("offset", "ids")))
     sequences = placed.groupBy("sequence_id").agg(parts.alias("parts"))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     return sequences.select("sequence_id", ids.alias("ids"), F.col("parts.offset").alias("offsets"))

@@ -108,6 +108,20 @@ def test_other_columns_are_carried_and_empty_pieces_left_out(spark):
     }
 
 
+def test_assembling_odd_rows(spark):
+    columns = "sequence_id long, offset long, ids binary"
+    rows = [(1, 1, b"bbbb"), (1, 0, b"aaaa"), (2, 0, None), (2, 1, b"cccc"), (3, 0, b"")]
+    rows += [(4, 0, b"eeee"), (4, 0, b"dddd"), (None, 0, b"ffff"), (1, None, b"gggg")]
+    sequences = assemble_sequences(documents(spark, rows * 5, columns).repartition(3))
+    assert {row.sequence_id: row[1:] for row in sequences.collect()} == {
+        1: (b"aaaabbbb", [0, 1]),
+        2: (None, [0, 1]),
+        3: (b"", [0]),
+        4: (b"ddddeeee", [0, 0]),
+    }
+    assert assemble_sequences(documents(spark, [], columns)).collect() == []
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.integers(3, 24), max_size=10))
 def test_fixed_sets_never_cost_a_bin(items):
