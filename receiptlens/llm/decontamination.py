@@ -37,7 +37,6 @@ class SearchSettings:
     """How candidates are found, and what confirms one. Shares of words are weighted by IDF.
 
     ``rank``: dimensions of the latent space.
-    ``fit_passages``: the most corpus passages that the SVD sees beside the benchmark's own.
     ``min_cosine``: a window of text is a candidate from this cosine to an item's passage on.
     ``min_overlap``: a *copy* has this share of an item's words, in order.
     ``min_paraphrase_overlap``, ``min_answer_overlap``: a *paraphrase* has the first share of the
@@ -51,7 +50,6 @@ class SearchSettings:
     """
 
     rank: int = 128
-    fit_passages: int = 20_000
     min_cosine: float = 0.36
     min_overlap: float = 0.7
     min_paraphrase_overlap: float = 0.5
@@ -68,13 +66,14 @@ def find_contamination(
 ) -> DataFrame:
     """Search all of ``docs`` (``doc_id``, ``text``) for the ``benchmark`` (``item_id``, ``text``).
 
-    Term weights come from the whole corpus. Every window of 32 words, in steps of 16, is looked up
-    in an index of the items' 16-word passages by their rarer words. Of the passages that it meets,
-    those with a high cosine in the latent space are its candidates, however many. A candidate is
-    checked by the longest common subsequence of the item and the text around the window, and by
-    the item's ``answer``. Without that column, or where it is empty, the last quarter of the item
-    stands for its answer. Case and punctuation don't matter, and in a script without spaces each
-    character is a word.
+    Term weights and the latent space come from every passage of the corpus.
+
+    Every window of 32 words, in steps of 16, is looked up in an index of the items' 16-word
+    passages by their rarer words. Of the passages that it meets, those with a high cosine in the
+    latent space are its candidates, however many. A candidate is checked by the longest common
+    subsequence of the item and the text around the window, and by the item's ``answer``. Without
+    that column, or where it is empty, the last quarter of the item stands for its answer. Case and
+    punctuation don't matter, and in a script without spaces each character is a word.
 
     Returns one row per input row: ``doc_id`` and ``matches``, one for each item found, by
     ``item_id``. Each has its ``evidence``, ``overlap``, ``answer_overlap``, ``cosine``, ``start``
@@ -87,8 +86,7 @@ def find_contamination(
     idf, passages = latent.inverse_frequencies(texts)
     found = [small_table(docs.sparkSession, [], _MATCH_COLUMNS)]
     if blocks := _benchmark_blocks(benchmark, settings.block_bytes):
-        sample = latent.sample_passages(texts, passages, settings.fit_passages, settings.seed)
-        space = _fit_space(union(blocks), sample, idf, settings)
+        space = _fit_space(union(blocks), texts, passages, idf, settings)
         for block in blocks:
             search = _Search(_Items(block.toArrow(), settings), space, settings)
             found.append(stored(texts.mapInArrow(search.run, _MATCH_COLUMNS), "matches"))
@@ -142,7 +140,7 @@ class _Items:
 
 
 def _fit_space(
-    items: DataFrame, sample: DataFrame, idf: np.ndarray, settings: SearchSettings
+    items: DataFrame, texts: DataFrame, passages: int, idf: np.ndarray, settings: SearchSettings
 ) -> LatentSpace:
     """Fit on the items' terms, the only ones that can match. Items weigh as much as the corpus."""
 
@@ -154,10 +152,17 @@ def _fit_space(
     # Terms are hashes of 20 bits, which bounds this list.
     terms = own.select(F.explode("terms")).distinct().toArrow()[0].to_numpy()
     count = own.count()
-    share = min(1.0, count / max(settings.fit_passages, 1))
-    passages = sample.withColumn("weight", F.lit(share)).union(own.select("*", F.lit(1.0)))
-    vocabulary, count = np.setdiff1d(terms, PADDING), count + settings.fit_passages
-    return latent.fit_latent_space(passages, count, vocabulary, idf, settings.rank, settings.seed)
+    vocabulary, share = np.setdiff1d(terms, PADDING), min(1.0, count / max(passages, 1))
+    return latent.fit_latent_space(
+        own.withColumn("weight", F.lit(1.0)),
+        count,
+        vocabulary,
+        idf,
+        settings.rank,
+        settings.seed,
+        texts,
+        share,
+    )
 
 
 def _repeats(terms: np.ndarray) -> np.ndarray:

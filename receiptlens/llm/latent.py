@@ -3,16 +3,17 @@
 A term counts once in a passage however often it occurs, so a repeated word can't drown the others.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from receiptlens.llm.batches import ranges, small_batches
 from receiptlens.llm.words import Words
-from receiptlens.scratch import stored
 from receiptlens.vectors import sum_vectors
 
 PASSAGE_WORDS = 16
@@ -28,6 +29,9 @@ _POWER_PASSES = 2
 _PASSAGES_AT_ONCE = 500
 _PASSAGES_PER_TASK = 4000
 
+# A task keeps a table of the pairs of this many terms, the commonest. It changes only the speed.
+_PAIRED_TERMS = 2048
+
 
 def terms_of(hashes: np.ndarray) -> np.ndarray:
     """The term of each hashed word."""
@@ -79,18 +83,6 @@ def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     return weights.astype(np.float32), int(counts[PADDING])
 
 
-def sample_passages(texts: DataFrame, passages: int, limit: int, seed: int) -> DataFrame:
-    """The ``terms`` of at most ``limit`` of the ``passages`` in ``texts``, chosen by hash."""
-
-    def cut(batches):
-        for batch in small_batches(batches):
-            yield as_batch(Passages.of(Words.of(batch["text"])).terms)
-
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(max(passages, 1)))
-    drawn = texts.where(draw < limit).mapInArrow(cut, "terms array<int>")
-    return stored(drawn.orderBy(F.xxhash64("terms")).limit(limit), "passages")
-
-
 def as_batch(terms: np.ndarray) -> pa.RecordBatch:
     """Passages as rows with the column ``terms``."""
     offsets = np.arange(0, terms.size + 1, PASSAGE_WORDS, dtype=np.int32)
@@ -122,11 +114,19 @@ class LatentSpace:
 
 
 def fit_latent_space(
-    passages: DataFrame, count: int, vocabulary: np.ndarray, idf: np.ndarray, rank: int, seed: int
+    passages: DataFrame,
+    count: int,
+    vocabulary: np.ndarray,
+    idf: np.ndarray,
+    rank: int,
+    seed: int,
+    texts: DataFrame | None = None,
+    text_weight: float = 1.0,
 ) -> LatentSpace:
-    """The ``rank`` leading right singular vectors of about ``count`` passages (Halko et al., 2011).
+    """The ``rank`` leading right singular vectors of a matrix A of passages (Halko et al., 2011).
 
-    Row ``i`` of the matrix A is a passage's unit TF-IDF vector times the root of its ``weight``,
+    A has a row for each of about ``count`` ``passages``, and for every passage of all ``texts``.
+    It is the passage's unit TF-IDF vector times the root of its ``weight`` or of ``text_weight``,
     restricted to the terms in ``vocabulary``. Tasks multiply their rows' part of AᵀA with a thin
     basis, which starts at random; only that basis and the summed product are held in one place.
     """
@@ -141,20 +141,21 @@ def fit_latent_space(
     def times_gram(basis: np.ndarray) -> np.ndarray:
         space = space_of(basis)
 
-        def product(batches):
-            total = np.zeros(space.vectors.shape)
-            for batch in batches:
-                for start in range(0, len(batch), _PASSAGES_AT_ONCE):
-                    part = batch.slice(start, _PASSAGES_AT_ONCE)
-                    terms = part["terms"].flatten().to_numpy().reshape(-1, PASSAGE_WORDS)
-                    weight = part["weight"].to_numpy() / norms(terms, idf) ** 2
-                    passage, place = np.nonzero(row_of[terms])
-                    images = space.project(terms) * weight[:, None]
-                    used = terms[passage, place]
-                    np.add.at(total, row_of[used], images[passage] * idf[used, None])
-            return total
-
-        return sum_vectors(passages, product, basis.size).reshape(basis.shape)
+        def of_passages(batches):
+            lots = (
+                (it["terms"].flatten().to_numpy().reshape(-1, PASSAGE_WORDS), it["weight"])
+                for it in batches
+            )
+            return _gram_product(lots, space)
+
+        def of_texts(batches):
+            cut = (Passages.of(Words.of(it["text"])) for it in small_batches(batches))
+            return _gram_product(((it.terms, text_weight) for it in cut), space)
+
+        total = sum_vectors(passages, of_passages, basis.size)
+        if texts is not None:
+            total += sum_vectors(texts.select("text"), of_texts, basis.size, np.float32)
+        return total.reshape(basis.shape)
 
     width = min(rank + _OVERSAMPLING, len(is_used))
     product = np.random.default_rng(seed).standard_normal((len(is_used), width))
@@ -163,3 +164,56 @@ def fit_latent_space(
         product = times_gram(basis)
     rotation = np.linalg.eigh(basis.T @ product).eigenvectors
     return space_of(basis @ rotation[:, ::-1][:, :rank])
+
+
+def _gram_product(lots: Iterable[tuple[np.ndarray, ArrayLike]], space: LatentSpace) -> np.ndarray:
+    """AᵀA times the vectors of ``space``, for lots of passages and their weights.
+
+    Most passages have only common terms. They are added up by pair of terms, and that table is
+    multiplied once, which is far less work than projecting each of them.
+    """
+    known = np.flatnonzero(space.row_of)
+    common = known[np.argsort(space.idf[known], kind="stable")[:_PAIRED_TERMS]]
+    # Place 0 is for the terms outside the space, and -1 marks its rarer ones.
+    place_of, side = np.zeros(PADDING + 1, np.int16), len(common) + 1
+    place_of[known] = -1
+    place_of[common] = np.arange(1, side)
+    pairs, total = np.zeros(side * side), np.zeros(space.vectors.shape[::-1])
+    for terms, weight in lots:
+        scale = np.asarray(weight, float) / norms(terms, space.idf).astype(float) ** 2
+        places = place_of[terms]
+        has_rare = (places < 0).any(axis=1)
+        _add_projections(total, terms[has_rare], scale[has_rare], space)
+        paired = (places > 0) & ~has_rare[:, None]
+        counts = paired.sum(axis=1)
+        values = space.idf[terms[paired]] * np.repeat(np.sqrt(scale), counts)
+        _add_pairs(pairs, side, places[paired].astype(np.intp), values, counts)
+
+    rows, half = space.row_of[common], pairs.reshape(side, side)[1:, 1:]
+    vectors = space.vectors[rows].astype(float)
+    np.add.at(total.T, rows, half @ vectors + half.T @ vectors - half.diagonal()[:, None] * vectors)
+    return total.T
+
+
+def _add_pairs(
+    pairs: np.ndarray, side: int, places: np.ndarray, values: np.ndarray, counts: np.ndarray
+) -> None:
+    """Within each run of ``counts`` values, add each one's product with itself and the later."""
+    starts = counts.cumsum() - counts
+    for count in np.unique(counts[counts > 0]):
+        run = starts[counts == count] + np.arange(count)[:, None]
+        place, value = places[run], values[run]
+        first, second = np.triu_indices(count)
+        keys, products = (place * side)[first] + place[second], value[first] * value[second]
+        np.add.at(pairs, keys.ravel(), products.ravel())
+
+
+def _add_projections(
+    total: np.ndarray, terms: np.ndarray, scale: np.ndarray, space: LatentSpace
+) -> None:
+    """Add each passage's scaled projection to the columns of ``total`` that its terms have."""
+    passage, place = np.nonzero(space.row_of[terms])
+    used = terms[passage, place]
+    rows, values = space.row_of[used].astype(np.intp), space.idf[used] * scale[passage]
+    for sums, images in zip(total, space.project(terms).T.astype(float, order="C")):
+        np.add.at(sums, rows, images[passage] * values)

@@ -5,12 +5,14 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from receiptlens.llm import latent, queries
 from receiptlens.llm.decontamination import SearchSettings, common_subsequence, find_contamination
+from receiptlens.llm.words import Words
 from tests.helpers import read_rows
 from tests.llm.corpus import by_id, documents, prose
 
@@ -143,3 +145,30 @@ def test_no_items_and_no_rows(spark):
     no_items = documents(spark, [], ITEMS)
     assert find_contamination(documents(spark, texts), no_items).collect() == [(0, [])]
     assert find_contamination(documents(spark, []), documents(spark, texts, ITEMS)).collect() == []
+
+
+@pytest.mark.parametrize("paired_terms", [0, 20, 2048])
+def test_the_latent_space_is_that_of_every_passage(spark, monkeypatch, paired_terms):
+    chance, items = random.Random(2), [prose(seed, 16) for seed in range(3)]
+    known = sorted(set(" ".join(items).split()))
+    choice = [*known, *sorted(set(prose(9, 30).split()) - set(known))]
+    weights = [1 / rank for rank in range(1, len(choice) + 1)]
+    texts = [" ".join(chance.choices(choice, weights, k=6)) for _ in range(25_000)]
+    fit, spaces = latent.fit_latent_space, []
+
+    def recording(*arguments):
+        spaces.append(fit(*arguments))
+        return spaces[-1]
+
+    monkeypatch.setattr(latent, "fit_latent_space", recording)
+    monkeypatch.setattr(latent, "_PAIRED_TERMS", paired_terms, raising=False)
+    find_contamination(documents(spark, texts), documents(spark, items, ITEMS))
+    [space] = spaces
+
+    terms = latent.terms_of(Words.of(pa.array([" ".join(choice)])).hashes)
+    matrix = np.array([np.isin(choice, text.split()) for text in texts + items]) * space.idf[terms]
+    matrix = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True))[:, : len(known)].astype(float)
+    matrix[: len(texts)] *= np.sqrt(len(items) / len(texts))
+    vectors = space.vectors[space.row_of[terms[: len(known)]], : len(known)]
+    exact = np.linalg.svd(matrix, compute_uv=False)
+    assert np.allclose((matrix @ vectors).T @ (matrix @ vectors), np.diag(exact**2), atol=1e-5)
