@@ -39,6 +39,9 @@ UNREADABLE, UNRECOGNISED = "unreadable", "unrecognised"
 # The font travels with every task, so its size is bounded.
 MAX_FONT_SYMBOLS = 10_000
 
+# As Python objects, results are many times the size of their files, so a task holds only a few.
+PICTURES_AT_ONCE = 64
+
 _CHANNEL_SUMS = struct_of(red_sum=LongType(), green_sum=LongType(), blue_sum=LongType())
 
 
@@ -71,6 +74,13 @@ def glyph_engine(glyph_shapes: DataFrame) -> Engine:
     return partial(GlyphReader, dict(font))
 
 
+def few_rows(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """All rows of ``batches`` in their order, at most ``limit`` at a time. Nothing is copied."""
+    for batch in batches:
+        for start in range(0, len(batch), limit):
+            yield batch.slice(start, limit)
+
+
 def _map_pictures(
     pictures: DataFrame,
     make_worker: Callable[[], Callable[[np.ndarray], dict[str, Any]]],
@@ -112,7 +122,7 @@ def _map_pictures(
                     raise
                 return _failure(UNRECOGNISED, error)
 
-        for batch in batches:
+        for batch in few_rows(batches, PICTURES_AT_ONCE):
             results = pa.RecordBatch.from_pylist(list(map(outcome, batch["content"])), added_arrow)
             yield pa.record_batch(batch.select(kept).columns + results.columns, kept + added.names)
 
