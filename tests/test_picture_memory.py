@@ -5,6 +5,7 @@ import sys
 import pyarrow as pa
 import pytest
 
+from receiptlens.operators.pictures import ocr_images
 from receiptlens.plans.transformer import tag_with_transformer
 from receiptlens.queries.transformer import supplied_model
 from tests.helpers import picture, png, printed, table
@@ -41,6 +42,11 @@ def engine():
     return load
 
 
+def test_reading_holds_few_results(pictures, engine):
+    gained = [int(row.ocr[0].text) for row in ocr_images(pictures, engine).collect()]
+    assert len(gained) == PICTURES and max(gained) < MOST_OBJECTS
+
+
 def test_tagging_with_a_transformer_holds_few_results(spark, small_dir, pictures, engine):
     model = supplied_model(spark, small_dir, "total_tagger")
     gained = [int(row.text) for row in tag_with_transformer(pictures, engine, model).collect()]
