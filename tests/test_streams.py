@@ -280,6 +280,17 @@ def test_a_restart_reads_only_new_picture_files_whatever_their_time(spark, tmp_p
     assert [row.idx for row in failed_pictures(folder).collect()] == [1]
 
 
+def test_many_small_picture_files_share_a_task(spark, tmp_path):
+    (engine, calls), output, inbox = counting_engine(spark), tmp_path / "out", tmp_path / "in/train"
+    inbox.mkdir(parents=True)
+    cores, page = spark.sparkContext.defaultParallelism, png(printed("SUM  8"))
+    for idx in range(100 * cores):
+        (inbox / f"{idx}.png").write_bytes(page)
+    watch_pictures(spark, str(inbox.parent), engine, after_sum(spark), str(output))
+    assert calls.value == scan_picture_totals(spark, f"{output}/totals").count() == 100 * cores
+    assert len(list(output.glob("ocr/kind=records/*/part-*"))) <= cores + 1
+
+
 def test_both_streams_can_keep_running_from_an_empty_inbox_on(spark, tmp_path):
     (engine, _), inbox, every = counting_engine(spark), tmp_path / "in/007", "100 milliseconds"
     inbox.mkdir(parents=True)
