@@ -6,8 +6,10 @@ import pyarrow as pa
 import pytest
 
 from receiptlens.operators.pictures import ocr_images
+from receiptlens.plans.ocr import resume_ocr, run_ocr, stored_records
 from receiptlens.plans.transformer import tag_with_transformer
 from receiptlens.queries.transformer import supplied_model
+from receiptlens.sources.ocr_json import OcrFolder
 from tests.helpers import picture, png, printed, table
 
 PICTURES, WORDS = 2000, 10
@@ -51,3 +53,10 @@ def test_tagging_with_a_transformer_holds_few_results(spark, small_dir, pictures
     model = supplied_model(spark, small_dir, "total_tagger")
     gained = [int(row.text) for row in tag_with_transformer(pictures, engine, model).collect()]
     assert len(gained) == PICTURES * WORDS and max(gained) < MOST_OBJECTS
+
+
+def test_a_resumed_run_holds_few_results(spark, tmp_path, pictures, engine):
+    run_ocr(pictures.where("idx < 5"), str(tmp_path), engine)
+    assert resume_ocr(pictures, str(tmp_path), engine).first().done == PICTURES - 5
+    records = stored_records(OcrFolder(spark, str(tmp_path))).collect()
+    assert max(int(row.ocr[0].text) for row in records) < MOST_OBJECTS
